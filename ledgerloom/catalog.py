@@ -1,0 +1,32 @@
+"""All jobs of the library, found by their signature."""
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+from functools import cache
+
+from pyspark.sql import DataFrame
+
+from ledgerloom import models, plans, streaming
+
+Job = Callable[..., DataFrame]
+
+
+@cache
+def jobs() -> dict[str, Job]:
+    """Every public function that takes a session and then a folder, by name."""
+    found = {}
+    for package in (plans, streaming, models):
+        for entry in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
+            module = importlib.import_module(entry.name)
+            for name, function in inspect.getmembers(module, inspect.isfunction):
+                if function.__module__ == entry.name and _is_job(function):
+                    found[name] = function
+    return found
+
+
+def _is_job(function: Callable) -> bool:
+    positional = inspect.getfullargspec(function).args
+    takes_folder = positional in (["spark", "data_dir"], ["spark", "extract_dir"])
+    return takes_folder and not function.__name__.startswith("_")

@@ -1,0 +1,43 @@
+"""Applying a table to a store in increments of calendar time, so that a job can resume."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ledgerloom.functions.dates import month_number
+from ledgerloom.sources.store import Draft, Store
+
+
+def apply_in_increments(
+    rows: DataFrame,
+    time_column: str,
+    months_per_increment: int,
+    store: Store,
+    apply: Callable[[Draft, DataFrame], None],
+) -> None:
+    """Call `apply` with the rows of each span of months, oldest first, and commit after each.
+
+    The commit notes a fingerprint of the span's rows. A later run skips the spans that are
+    unchanged and applies the others again in full, so `apply` must ignore rows it has seen.
+    """
+    if months_per_increment < 1:
+        raise ValueError("months_per_increment must be at least 1")
+    moment = F.col(time_column)
+    spans = rows.groupBy(F.floor(month_number(moment) / months_per_increment)).agg(
+        F.min(moment).cast("string").alias("first"),
+        F.max(moment).cast("string").alias("last"),
+        F.sum(F.xxhash64(*rows.columns).cast("decimal(20,0)")).cast("string").alias("fingerprint"),
+    )
+    spans = sorted(spans.collect())
+    for span in spans:
+        if store.progress.get(span.first) == span.fingerprint:
+            continue
+        first, last = (F.lit(text).cast("timestamp_ntz") for text in (span.first, span.last))
+        with store.commit() as draft:
+            apply(draft, rows.where(moment.between(first, last)))
+            draft.progress[span.first] = span.fingerprint
+    if not spans:
+        # An input without rows still leaves readable tables.
+        with store.commit() as draft:
+            apply(draft, rows)
