@@ -1,5 +1,6 @@
 """Helpers for building inputs and comparing results."""
 
+import itertools
 from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
@@ -7,9 +8,12 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from ledgerloom.sources import store
+from ledgerloom.sources.files import create_text
 from ledgerloom.sources.schemas import SCHEMAS
 
 _SPARK_TYPES = {
@@ -95,6 +99,22 @@ def settings(spark, values):
             spark.conf.set(key, value)
 
 
+@contextmanager
+def stop_before_commit(number):
+    """The code in the block must die at its n-th commit, after writing that commit's files."""
+    commits = itertools.count(1)
+
+    def create_or_stop(*arguments):
+        if next(commits) >= number:
+            raise InterruptedError("stopped by the test")
+        create_text(*arguments)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(store, "create_text", create_or_stop)
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield
+
+
 def final_plan(result):
     """The physical plan as it was really run."""
     result.collect()
