@@ -41,6 +41,11 @@ BILLING_BOOK = "STD"
 CONTRACT_BOOK = "ASC606_ME"
 CONTRACT_BOOK_NO = 5
 
+# Statuses of a schedule line.
+PENDING = "P"
+HELD = "H"
+POSTED = "JE"
+
 # The deferred-revenue accounts whose net is an order's contract asset or liability.
 POSITION_ACCOUNTS = (
     "DS810-23410-9000-999999-00000-000000000000000",

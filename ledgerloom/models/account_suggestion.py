@@ -1,5 +1,6 @@
 """Suggesting a ledger account for journal lines that the rules miss."""
 
+import json
 from datetime import date
 from itertools import combinations
 
@@ -81,18 +82,19 @@ def suggest_accounts(examples: DataFrame, cases: DataFrame) -> DataFrame:
 
 
 def _with_patterns(cases: DataFrame) -> DataFrame:
-    """One row per case and `pattern` that it fits, as a hash. Pattern 0 fits every case."""
-    terms = [f"xxhash64(logical_acnt, '{name}', {name})" for name in RULE_ATTRIBUTES]
-    places = range(len(terms))
-    patterns = [
-        "xxhash64(terms)",
-        "0L",
-        "xxhash64(logical_acnt)",
-        *(f"terms[{place}]" for place in places),
-        *(f"terms[{first}] ^ terms[{second}]" for first, second in combinations(places, 2)),
-    ]
+    """One row per case and `pattern` that it fits, as a hash. Pattern 0 fits every case.
+
+    A pattern is a pair of terms. The first three terms stand for nothing, for the whole case and
+    for its logical account; the others each for an attribute within that account.
+    """
+    attributes = [F.xxhash64("logical_acnt", F.lit(name), name) for name in RULE_ATTRIBUTES]
+    terms = F.array(F.lit(0), F.xxhash64(*attributes), F.xxhash64("logical_acnt"), *attributes)
+    places = range(len(attributes) + 3)
+    pairs = [(0, place) for place in places] + list(combinations(places[3:], 2))
+    all_pairs = F.from_json(F.lit(json.dumps(pairs)), "array<array<int>>")
     return (
-        cases.withColumn("terms", F.expr(f"array({', '.join(terms)})"))
-        .selectExpr("*", f"posexplode(array({', '.join(patterns)})) AS (place, pattern)")
-        .withColumn("is_exact", F.col("place") == 0)
+        cases.withColumn("terms", terms)
+        .withColumn("pair", F.explode(all_pairs))
+        .withColumn("pattern", F.expr("terms[pair[0]] ^ terms[pair[1]]"))
+        .withColumn("is_exact", F.col("pair")[1] == 1)
     )

@@ -66,7 +66,8 @@ def _with_list_price(items: DataFrame, issues: DataFrame) -> DataFrame:
     prices = list_prices(issues)
     usual = prices.groupBy(*directory).agg(F.avg("list_price").alias("usual_price"))
     priced = lookup_join(items, prices, PRICE_KEY, "left")
-    priced = lookup_join(priced.withColumn("udac", F.upper(F.trim("udac"))), usual, directory, "left")
+    tidied = priced.withColumn("udac", F.upper(F.trim("udac")))
+    priced = lookup_join(tidied, usual, directory, "left")
     list_price = F.coalesce("list_price", "usual_price").cast("double").alias("list_price")
     return priced.select(
         "contract_id", "udac", "contract_term", "transaction_amount", "created_ts", list_price

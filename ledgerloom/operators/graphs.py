@@ -18,11 +18,13 @@ from ledgerloom.functions.columns import or_else
 from ledgerloom.operators.joins import lookup_join
 from ledgerloom.sources.scratch import materialize
 
-EDGES_PER_TASK = 250_000
+# A task holds its edges in memory. Fewer than the minimum are not worth a task of their own.
+MAX_EDGES_PER_TASK = 500_000
+MIN_EDGES_PER_TASK = 20_000
 HOPS_PER_PASS = 4
 
 
-def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int = MAX_EDGES_PER_TASK) -> DataFrame:
     """Label every `node` that has an edge (`src`, `dst`) to another with its `component`.
 
     The label is some node of the component. Each pass deals the edges into tasks of bounded size,
@@ -34,7 +36,8 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     levels = []
     for pass_no in itertools.count():
         edges = materialize(edges.select("src", "dst").distinct(), "edges")
-        tasks = max(1, math.ceil(edges.count() / edges_per_task))
+        count, cores = edges.count(), edges.sparkSession.sparkContext.defaultParallelism
+        tasks = max(math.ceil(count / edges_per_task), min(count // MIN_EDGES_PER_TASK, cores), 1)
         roots = materialize(_contract(edges, tasks, pass_no), "roots")
         if tasks == 1:
             break

@@ -11,33 +11,28 @@ from ledgerloom.sources.store import Draft, Store
 
 def apply_in_increments(
     rows: DataFrame,
-    time_column: str,
+    id_column: str,
     months_per_increment: int,
     store: Store,
     apply: Callable[[Draft, DataFrame], None],
 ) -> None:
-    """Call `apply` with the rows of each span of months, oldest first, and commit after each.
+    """Call `apply` with the rows of each span of `created_ts`, oldest first, and commit after each.
 
     The commit notes a fingerprint of the span's rows. A later run skips the spans that are
     unchanged and applies the others again in full, so `apply` must ignore rows it has seen.
+    `id_column` lets the scan of a span skip the rest of the table, as far as ids rise with time.
     """
     if months_per_increment < 1:
         raise ValueError("months_per_increment must be at least 1")
-    moment = F.col(time_column)
-    spans = rows.groupBy(F.floor(month_number(moment) / months_per_increment)).agg(
-        F.min(moment).cast("string").alias("first"),
-        F.max(moment).cast("string").alias("last"),
-        F.sum(F.xxhash64(*rows.columns).cast("decimal(20,0)")).cast("string").alias("fingerprint"),
-    )
-    spans = sorted(spans.collect())
-    for span in spans:
-        if store.progress.get(span.first) == span.fingerprint:
-            continue
-        first, last = (F.lit(text).cast("timestamp_ntz") for text in (span.first, span.last))
-        with store.commit() as draft:
-            apply(draft, rows.where(moment.between(first, last)))
-            draft.progress[span.first] = span.fingerprint
-    if not spans:
-        # An input without rows still leaves readable tables.
-        with store.commit() as draft:
-            apply(draft, rows)
+    span_no = F.floor(month_number("created_ts") / months_per_increment)
+    fingerprint = F.sum(F.xxhash64(*rows.columns).cast("decimal(20,0)")).cast("string")
+    spans = rows.groupBy(span_no).agg(fingerprint, F.min(id_column), F.max(id_column)).collect()
+    # An input without rows gets one empty increment, so that it still leaves readable tables.
+    for number, content, lowest, highest in sorted(spans) or [(0, "empty", 0, 0)]:
+        year, month_index = divmod(number * months_per_increment, 12)
+        label = f"{months_per_increment} months from {year:04d}-{month_index + 1:02d}"
+        if store.progress.get(label) != content:
+            in_span = (span_no == number) & F.col(id_column).between(lowest, highest)
+            with store.commit() as draft:
+                apply(draft, rows.where(in_span))
+                draft.progress[label] = content

@@ -56,3 +56,13 @@ def update_matched(target: DataFrame, matches: DataFrame, **new_values: Column)
         for name, value in new_values.items()
     }
     return lookup_join(target, marks, matches.columns, "left").withColumns(updates).drop("_matched")
+
+
+def within_range_of(rows: DataFrame, wanted: DataFrame, id_column: str) -> DataFrame:
+    """The rows whose id lies between the least and the greatest id among `wanted`.
+
+    Spark hands such a range to the Parquet scan, which a join or a test of a timestamp without time
+    zone is not. Where ids rise with time, this spares reading the rest of a table's history.
+    """
+    lowest, highest = wanted.agg(F.min(id_column), F.max(id_column)).first()
+    return rows.where(F.col(id_column).between(lowest, highest))

@@ -109,7 +109,7 @@ class RuleIndex:
         Rows that agree in `keep` are taken to be copies. The one shuffle here removes them.
         """
         hits = rows.join(self._blocks(), self._key, "left").withColumn("_hits", self._hit_bits())
-        lowest_bit = F.bit_count(F.bitwise_not("_hits").bitwiseAND(F.col("_hits") - 1))
+        lowest_bit = F.expr("bit_count(~_hits & (_hits - 1))")
         first = F.when(F.col("_hits") != 0, F.col("_block") * RULES_PER_BLOCK + lowest_bit)
         return hits.groupBy(*dict.fromkeys([*keep, self._key])).agg(
             F.min(first).alias("_first"), self._bits_by_block("_hits").alias("_matches")
@@ -167,25 +167,22 @@ class RuleIndex:
         values = cells.groupBy(self._key, "_block", "attribute", "cell").agg(
             F.bit_or("_bit").alias("bits")
         )
-        is_wildcard = F.col("cell") == WILDCARD
         lookups = []
         for name in self._attributes:
-            own = F.col("attribute") == name
-            named = F.collect_list(F.when(own & ~is_wildcard, F.struct("cell", "bits")))
-            wild = F.bit_or(F.when(own & is_wildcard, F.col("bits")).otherwise(0))
-            lookups += [F.map_from_entries(named).alias(f"_named_{name}"), wild.alias(f"_any_{name}")]
+            named = f"attribute = '{name}' AND cell <> '{WILDCARD}'"
+            wild = f"attribute = '{name}' AND cell = '{WILDCARD}'"
+            entries = f"collect_list(struct(cell, bits)) FILTER (WHERE {named})"
+            lookups.append(F.expr(f"map_from_entries({entries}) AS _named_{name}"))
+            lookups.append(F.expr(f"bit_or(if({wild}, bits, 0)) AS _any_{name}"))
         return self._sized(values.groupBy(self._key, "_block").agg(*lookups))
 
     def _hit_bits(self) -> Column:
         """For a row beside a block: the bits of the rules that accept every attribute."""
         accepted = (
-            F.col(f"_any_{name}").bitwiseOR(
-                or_else(F.try_element_at(f"_named_{name}", or_else(name, NULL_CELL)), 0)
-            )
+            f"(_any_{name} | coalesce(_named_{name}[coalesce({name}, '{NULL_CELL}')], 0))"
             for name in self._attributes
         )
-        complete = all_present(self._key, *self._required)
-        return F.when(complete, reduce(Column.bitwiseAND, accepted))
+        return F.when(all_present(self._key, *self._required), F.expr(" & ".join(accepted)))
 
     def _bits_by_block(self, bits: str) -> Column:
         """Aggregate: an array with the union of the bits in each block."""

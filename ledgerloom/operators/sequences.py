@@ -10,7 +10,7 @@ from ledgerloom.functions.columns import or_else
 from ledgerloom.operators.joins import lookup_join
 
 # A slice is a fraction of a shuffle partition, and no more than a task can sort in comfort.
-SLICES_PER_PARTITION = 2
+SLICES_PER_PARTITION = 4
 MAX_ROWS_PER_SLICE = 5_000_000
 # Bounds what is sampled and broadcast, whatever the size of the input.
 MAX_SLICES = 50_000
@@ -58,17 +58,17 @@ class Sequences:
         if not self._most_cuts:
             return local
         earlier = self._across_slices().rowsBetween(Window.unboundedPreceding, -1)
-        opening = [F.sum(total).over(earlier).alias(f"_open_{name}") for name, total in sums.items()]
+        opening = [F.sum(sums[name]).over(earlier).alias(f"_open_{name}") for name in sums]
         totals = {name: F.col(name) + or_else(f"_open_{name}", 0) for name in sums}
         carried = self._carry(local, sliced, opening).withColumns(totals)
         return carried.drop(*(f"_open_{name}" for name in sums))
 
     def with_previous(self, rows: DataFrame, *columns: str) -> DataFrame:
-        """Add `previous`, a struct of the columns in the row before; null in a group's first row."""
+        """Add `previous`, a struct of the columns in the row before; null if there is none."""
         return self._with_neighbour(rows, "previous", columns, F.lag, F.max_by)
 
     def with_next(self, rows: DataFrame, *columns: str) -> DataFrame:
-        """Add `next`, a struct of the columns in the row after; null in a group's last row."""
+        """Add `next`, a struct of the columns in the row after; null if there is none."""
         return self._with_neighbour(rows, "next", columns, F.lead, F.min_by)
 
     def _with_neighbour(

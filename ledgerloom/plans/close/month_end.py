@@ -60,10 +60,12 @@ def month_end_close(
 ) -> DataFrame:
     """Run the monthly reports, store each, and return a manifest of row counts and control totals.
 
-    `job_parameters` maps a report's name to its keyword arguments, such as its month. The inputs
-    are checked before anything is written. The reports run side by side, and each is committed as
-    a table of its name when it is complete. A later run on the same folder does only those that
-    are missing or whose parameters have changed.
+    `run_date` goes to every report that takes one. `job_parameters` maps a report's name to its
+    other keyword arguments; a report that has a period of its own must be given it there.
+
+    The inputs are checked before anything is written. The reports run side by side, and each is
+    committed as a table of its name when it is complete. A later run on the same folder does only
+    those that are missing or whose parameters have changed.
     """
     arguments = _arguments(run_date, job_parameters or {})
     check_tables(spark, data_dir, INPUT_TABLES)

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import contracts
-from ledgerloom.functions.dates import month_end
+from ledgerloom.functions.dates import leading_year, month_end
+from ledgerloom.functions.money import total_or_zero
 from ledgerloom.operators.joins import lookup_join, update_matched
 from ledgerloom.operators.versions import latest_by_id
 from ledgerloom.plans.contracts.obligations import (
@@ -15,6 +16,7 @@ from ledgerloom.plans.contracts.obligations import (
     lines_of_active_orders,
     with_item_totals,
 )
+from ledgerloom.sources.scratch import materialize
 from ledgerloom.sources.store import Store
 from ledgerloom.sources.tables import read_table
 
@@ -38,11 +40,11 @@ def with_autorenewal_flags(
 
     An excluded line is no longer a candidate, so applying this to its own result changes nothing.
     """
-    links = marked_links(versions, _counts_by_item(valuation_date)).select("link").distinct()
-    renewed = lookup_join(_candidates(obligations, year, valuation_date), links, ["link"], "semi")
+    renewed = _renewed(obligations, versions, year, valuation_date)
+    # Once Spark knows how few ids there are, it can update the wide table without shuffling it.
     return update_matched(
         obligations,
-        renewed.select("obligation_id"),
+        materialize(renewed.select("obligation_id"), "renewed"),
         exclude_n=F.lit("Y"),
         source_flag=F.lit("Y"),
         source_reason=F.concat_ws("; ", F.nullif("source_reason", F.lit("")), F.lit(REASON)),
@@ -112,6 +114,41 @@ def autorenewal_evidence(
     )
 
 
+def autorenewal_impact(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    year: int = RESTATED_YEAR,
+    valuation_date: date = VALUATION_DATE,
+) -> DataFrame:
+    """The revenue that `flag_autorenewals` would exclude, by year of publication and kind of link.
+
+    It sizes the restatement before anything is flagged.
+    """
+    obligations = read_table(spark, data_dir, "obligations")
+    versions = read_table(spark, data_dir, "contract_versions")
+    return (
+        _renewed(obligations, versions, year, valuation_date)
+        .groupBy(
+            leading_year("revenue_start").alias("revenue_year"),
+            contracts.link_type().alias("link_type"),
+        )
+        .agg(
+            F.count("*").alias("obligation_count"),
+            F.count_distinct("order_code").alias("order_count"),
+            total_or_zero("amount").alias("excluded_amount"),
+        )
+    )
+
+
+def _renewed(
+    obligations: DataFrame, versions: DataFrame, year: int, valuation_date: date
+) -> DataFrame:
+    """The candidates that some marked version leads to, each once."""
+    links = marked_links(versions, _counts_by_item(valuation_date)).select("link").distinct()
+    return lookup_join(_candidates(obligations, year, valuation_date), links, ["link"], "semi")
+
+
 def _candidates(obligations: DataFrame, year: int, valuation_date: date) -> DataFrame:
     """Open print lines of the year's orders, unless their sold item nets to nothing."""
     lines = lines_of_active_orders(obligations, year, valuation_date)

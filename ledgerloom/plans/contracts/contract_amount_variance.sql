@@ -1,13 +1,6 @@
-WITH lives AS (
-    SELECT *, end_date + 1 AS stop_date,
-        31 * date_diff('month', start_date, stop_date) + if(
-            day(start_date + 1) = 1 AND day(stop_date + 1) = 1, 0, day(stop_date) - day(start_date)
-        ) AS life_in_31sts
-    FROM {{priced_obligations}}
-    WHERE start_date BETWEEN DATE '2022-07-01' AND DATE '2022-09-30'
-)
 SELECT obligation_id, transaction_date, order_id, item_id, revenue_start, revenue_end,
     product_type, amount, txn_status_code, life_in_31sts / 31 AS life_months, billing_cycle,
     transaction_amount, cycle_amount, life_months * transaction_amount::DOUBLE AS life_amount
-FROM lives
-WHERE life_in_31sts * transaction_amount::DECIMAL(28, 2) <> 31 * amount::DECIMAL(28, 2)
+FROM {{obligation_lives}}
+WHERE start_date BETWEEN DATE '2022-07-01' AND DATE '2022-09-30'
+    AND life_in_31sts * transaction_amount::DECIMAL(28, 2) <> 31 * amount::DECIMAL(28, 2)

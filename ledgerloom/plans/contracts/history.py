@@ -62,7 +62,9 @@ def contract_upsert(
     """
     store = Store(spark, output_dir)
     versions = read_table(spark, data_dir, "contract_versions")
-    apply_in_increments(versions, "created_ts", months_per_increment, store, merge_contract_extract)
+    apply_in_increments(
+        versions, "contract_id", months_per_increment, store, merge_contract_extract
+    )
     return store.read("contracts")
 
 

@@ -81,6 +81,32 @@ def billing_cycle_variance(
     )
 
 
+def extended_term_obligations(
+    spark: SparkSession, data_dir: str, *, cutoff_month: str = CUTOFF_MONTH
+) -> DataFrame:
+    """Obligations whose life or whose issue's billing cycle is longer than twelve months.
+
+    Extending a directory is the usual cause of a variance. `priced_as_year` marks the lines that
+    still carry twelve monthly amounts.
+    """
+    life = F.col("life_in_31sts")
+    return (
+        _with_life(_priced_obligations(spark, data_dir, cutoff_month))
+        .where((life > 12 * 31) | (F.col("billing_cycle") > 12))
+        .select(
+            "obligation_id",
+            "order_id",
+            "item_id",
+            (life / 31).alias("life_months"),
+            "billing_cycle",
+            "transaction_amount",
+            "cycle_amount",
+            "amount",
+            (F.col("amount") == 12 * F.col("transaction_amount")).alias("priced_as_year"),
+        )
+    )
+
+
 def _priced_obligations(spark: SparkSession, data_dir: str, cutoff_month: str) -> DataFrame:
     """Directory sales of the newer system, with their latest live contract and issue version.
 

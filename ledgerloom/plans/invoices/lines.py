@@ -33,7 +33,9 @@ def charge_invoice_tie_out(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = _billed_elements(spark, data_dir).select(
         F.col("entity_id").alias("element_id"), F.col("line_amt").alias("amount")
     )
-    breaks = tie_out(elements, lines, "element_id", missing="not_invoiced", unsupported="no_element")
+    breaks = tie_out(
+        elements, lines, "element_id", missing="not_invoiced", unsupported="no_element"
+    )
     return breaks.select(
         "element_id",
         "finding",

@@ -7,7 +7,7 @@ from ledgerloom.functions.columns import or_else
 from ledgerloom.functions.dates import month_days, within_days
 from ledgerloom.functions.money import total, total_or_zero
 from ledgerloom.operators.increments import apply_in_increments
-from ledgerloom.operators.joins import lookup_join
+from ledgerloom.operators.joins import lookup_join, within_range_of
 from ledgerloom.operators.versions import latest_by_version
 from ledgerloom.sources.reports import write_report
 from ledgerloom.sources.store import Draft, Store
@@ -166,13 +166,14 @@ def invoice_reload_merge(
             same_file = F.col("stored_file") == F.col("file_seq_num")
             as_high = F.col("stored_version") >= F.col("version_num")
             newer = newer.join(stored, same_file & as_high, "anti")
-        new_lines = lookup_join(invoice_lines, newer, newer.columns, "semi")
+        nearby = within_range_of(invoice_lines, loads, "file_seq_num")
+        new_lines = lookup_join(nearby, newer, newer.columns, "semi")
         draft.replace_keys("lines", newer.select("file_seq_num"), new_lines)
         draft.upsert("versions", newer, ["file_seq_num"], _highest_versions)
 
     store = Store(spark, output_dir)
     loads = _complete_loads(spark, data_dir)
-    apply_in_increments(loads, "created_ts", months_per_increment, store, apply_loads)
+    apply_in_increments(loads, "file_seq_num", months_per_increment, store, apply_loads)
     return (
         store.read("lines")
         .groupBy("file_seq_num", "invoice_id", "account_id", "version_num")

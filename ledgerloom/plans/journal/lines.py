@@ -1,8 +1,12 @@
-"""The journal without its redelivered rows."""
+"""Selecting journal lines."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame
 
 from ledgerloom.functions.columns import ColumnLike
+from ledgerloom.functions.dates import within_days
+from ledgerloom.operators.joins import within_range_of
 
 
 def distinct_lines(journal: DataFrame, *columns: ColumnLike) -> DataFrame:
@@ -12,3 +16,13 @@ def distinct_lines(journal: DataFrame, *columns: ColumnLike) -> DataFrame:
     to find them.
     """
     return journal.select("journal_id", *columns).distinct()
+
+
+def batched_between(journal: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """The rows whose batch ran on the given days.
+
+    A scan of two columns first finds the ids between which they lie, so that the other columns are
+    read for that stretch only.
+    """
+    on_days = journal.where(within_days("batch_ts", first_day, last_day))
+    return within_range_of(on_days, on_days, "journal_id")

@@ -60,12 +60,12 @@ def _with_outcomes(records: DataFrame, store: Store) -> DataFrame:
         .otherwise(LOADED)
     )
     further_outcome = F.when(is_parsed, "repeat").otherwise(UNPARSABLE)
-    outcomes = F.stack(F.lit(2), first_outcome, F.expr("1L"), further_outcome, F.col("count") - 1)
-    return (
-        _mark_seen_before(counted, store)
-        .select(*records.columns, "batch_month", outcomes.alias("outcome", "copies"))
-        .where(F.col("copies") > 0)
+    record = [*records.columns, "batch_month"]
+    first_copies = _mark_seen_before(counted, store).select(
+        *record, first_outcome.alias("outcome"), F.lit(1).alias("copies")
     )
+    repeated = counted.where(F.col("count") > 1)
+    return first_copies.union(repeated.select(*record, further_outcome, F.col("count") - 1))
 
 
 def _mark_seen_before(records: DataFrame, store: Store) -> DataFrame:
@@ -82,12 +82,13 @@ def _mark_seen_before(records: DataFrame, store: Store) -> DataFrame:
 def _summary(store: Store) -> DataFrame:
     loaded = store.read("lines").withColumns({"outcome": F.lit(LOADED), "copies": F.lit(1)})
     copies = F.col("copies")
+    without_sub_type = F.when(F.isnull("activity_sub_type"), copies).otherwise(0)
     return (
         loaded.unionByName(store.read("quarantine"), allowMissingColumns=True)
         .groupBy("batch_month", "outcome")
         .agg(
             F.sum(copies).alias("line_count"),
             total_or_zero(F.col("activity_amt") * copies).alias("amount"),
-            F.sum(F.when(F.isnull("activity_sub_type"), copies).otherwise(0)).alias("null_sub_types"),
+            F.sum(without_sub_type).alias("null_sub_types"),
         )
     )

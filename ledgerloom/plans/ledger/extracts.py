@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.codes import RULE_ATTRIBUTES, RUN_DATE
-from ledgerloom.functions.dates import month_days, within_days
+from ledgerloom.functions.dates import month_days
 from ledgerloom.functions.journal import line_description
 from ledgerloom.functions.money import total_or_zero
+from ledgerloom.plans.journal.lines import batched_between
 from ledgerloom.plans.ledger.rules import ledger_rules, with_ledger_columns
 from ledgerloom.sources.files import join_path
 from ledgerloom.sources.reports import write_report
@@ -39,7 +40,7 @@ def ledger_extract(
 ) -> DataFrame:
     """The distinct lines batched on the given days, once for each rule that fits them best."""
     rules = ledger_rules(gl_rules, run_date)
-    lines = with_ledger_columns(journal.where(within_days("batch_ts", first_day, last_day)))
+    lines = with_ledger_columns(batched_between(journal, first_day, last_day))
     described = lines.withColumn("description", line_description())
     matched = rules.match(described, [*_EXTRACT_COLUMNS, "signed_amount"])
     return rules.best_rules(matched, "gl_physical_acnt").select(
@@ -85,7 +86,7 @@ def journal_gl_assignment(
     own_rules = read_table(spark, data_dir, "gl_rules").where(F.col("gl_physical_acnt") == account)
     rules = ledger_rules(own_rules, run_date)
     journal = read_table(spark, data_dir, "journal_lines")
-    lines = with_ledger_columns(journal.where(within_days("batch_ts", first_day, last_day)))
+    lines = with_ledger_columns(batched_between(journal, first_day, last_day))
     shown = ["je_date", "trans_id", "journal_id", "logical_acnt", *RULE_ATTRIBUTES]
     matched = rules.match(lines, [*shown, "signed_amount"])
     report = rules.best_rules(matched, "gl_physical_acnt").select(
@@ -112,7 +113,8 @@ def gl_posting_export(
     """
     journal = read_table(spark, data_dir, "journal_lines")
     gl_rules = read_table(spark, data_dir, "gl_rules")
-    ledger_journal, ledger_line = ["je_date", "business_entity"], ["gl_physical_acnt", "description"]
+    ledger_journal = ["je_date", "business_entity"]
+    ledger_line = ["gl_physical_acnt", "description"]
     amount = F.col("activity_amt")
     figures = {
         "source_lines": F.count("*"),

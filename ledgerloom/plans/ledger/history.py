@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.codes import RUN_DATE
-from ledgerloom.functions.dates import month_days, month_label, within_days
+from ledgerloom.functions.dates import month_days, month_label
 from ledgerloom.functions.journal import debit_and_credit_totals
 from ledgerloom.functions.money import TOTAL
 from ledgerloom.operators.rules import RuleIndex
 from ledgerloom.operators.sequences import period_to_date
+from ledgerloom.plans.journal.lines import batched_between
 from ledgerloom.plans.ledger.rules import ledger_rules, with_account, with_ledger_columns
 from ledgerloom.sources.store import Store
 from ledgerloom.sources.tables import read_table
@@ -67,7 +68,8 @@ def gl_monthly_backfill(
     wanted = {month: {"rows": rows, "run_date": str(run_date)} for month, rows in sizes}
     months = sorted(wanted.keys() | store.progress.keys())
     if first_month or last_month:
-        due = [month for month in months if (first_month or month) <= month <= (last_month or month)]
+        first, last = first_month or "0001-01", last_month or "9999-12"
+        due = [month for month in months if first <= month <= last]
     else:
         due = [month for month in months if store.progress.get(month) != wanted.get(month)]
 
@@ -76,9 +78,9 @@ def gl_monthly_backfill(
     for start in range(0, len(due), months_per_commit):
         batch = due[start : start + months_per_commit]
         days = [month_days(month) for month in batch]
-        in_span = within_days("batch_ts", days[0][0], days[-1][1])
+        span = batched_between(lines, days[0][0], days[-1][1])
         in_batch = F.col("month").isin([first_day for first_day, _ in days])
-        resolved = _assignments(rules, lines.where(in_span & in_batch))
+        resolved = _assignments(rules, span.where(in_batch))
         with store.commit() as draft:
             by_month = resolved.hint("rebalance", "batch_month")
             draft.replace_partitions("assignments", by_month, "batch_month", batch)

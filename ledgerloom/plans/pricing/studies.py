@@ -107,9 +107,8 @@ def discount_to_list(spark: SparkSession, data_dir: str) -> DataFrame:
     versions = processed_versions(read_table(spark, data_dir, "contract_versions")).select(
         *SOLD_ITEM, "contract_id", *PRICE_KEY, "transaction_type", sold
     )
-    items = latest_per_item(versions).where(
-        (sold > 0) & ~F.col("transaction_type").eqNullSafe("C") & all_present("product_code", "udac")
-    )
+    is_sale = (sold > 0) & ~F.col("transaction_type").eqNullSafe("C")
+    items = latest_per_item(versions).where(is_sale & all_present("product_code", "udac"))
     prices = list_prices(read_table(spark, data_dir, "product_issues"))
     return (
         lookup_join(items, prices, PRICE_KEY, "left")

@@ -15,24 +15,25 @@ from ledgerloom.sources.tables import read_table
 PERIOD = ["fiscal_year", "period_month"]
 
 
-def position_movements(entries: DataFrame, items: DataFrame) -> DataFrame:
-    """Postings to the position accounts as a signed `net_amount`, with their `order_group`.
-
-    A posting counts once for each active order link of its item.
-    """
-    postings = entries.where(
+def position_postings(entries: DataFrame) -> DataFrame:
+    """The postings to the position accounts, with their item, period and signed `net_amount`."""
+    amount = strict_signed_amount("entry_type", "D", "C", "transactional_amt")
+    return entries.where(
         (F.col("book_no") == CONTRACT_BOOK_NO)
         & F.col("acct_str").isin(*POSITION_ACCOUNTS)
         & alive("row_deleted", "je_deleted", "period_deleted")
-    )
+    ).select("rev_item_id", *PERIOD, "period_code", amount.alias("net_amount"))
+
+
+def with_order_groups(postings: DataFrame, items: DataFrame) -> DataFrame:
+    """Each posting once for every active order link of its item, with that `order_group`."""
     groups = (
         items.where(alive("row_deleted"))
         .select("rev_item_id", F.inline(revenue.live_links("O")))
         .where(F.col("status") == "A")
         .select("rev_item_id", revenue.order_group("ext_id").alias("order_group"))
     )
-    amount = strict_signed_amount("entry_type", "D", "C", "transactional_amt").alias("net_amount")
-    return postings.join(groups, "rev_item_id").select("order_group", *PERIOD, "period_code", amount)
+    return postings.join(groups, "rev_item_id")
 
 
 def net_positions(movements: DataFrame, *also: Column) -> DataFrame:
@@ -110,5 +111,5 @@ def deferred_revenue_rollforward(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def _movements(spark: SparkSession, data_dir: str) -> DataFrame:
-    entries = read_table(spark, data_dir, "accounting_entries")
-    return position_movements(entries, read_table(spark, data_dir, "revenue_items"))
+    postings = position_postings(read_table(spark, data_dir, "accounting_entries"))
+    return with_order_groups(postings, read_table(spark, data_dir, "revenue_items"))

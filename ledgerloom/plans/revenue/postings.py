@@ -44,12 +44,15 @@ def posting_extract(
         _known_items(items)
         .where((F.col("source") == LEGACY_SOURCE) & F.col("product_type").isin(*DEFERRED_TYPES))
         .drop("book", "row_deleted")
-        .fillna({"issue_num": 0, **dict.fromkeys(_BLANK_IF_NULL, "")})
+    )
+    rows = (
+        postings.join(details, "rev_item_id")
         .withColumn("customer", F.explode_outer(customer_links))
         .withColumn("forecast", F.explode("forecasts"))
+        .fillna({"issue_num": 0, **dict.fromkeys(_BLANK_IF_NULL, "")})
     )
     day_from = "create_date" if true_create_date else "je_create_date"
-    return postings.join(details, "rev_item_id").select(
+    return rows.select(
         mixed_date_key("create_date", day_from).alias("item_create_date"),
         date_key("je_date").alias("je_date"),
         date_key("trx_date").alias("trx_date"),
@@ -86,19 +89,29 @@ def posting_extract(
 
 
 def deferred_revenue_ar_extract(
-    spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run_date: date = RUN_DATE,
+    true_create_date: bool = False,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Last month's deferred-revenue postings that came from billing."""
     wanted = (F.col("acct_type") == "DR") & F.col("forecast_line_id").isNull()
-    return write_report(_extract(spark, data_dir, wanted, run_date), output_dir)
+    return write_report(_extract(spark, data_dir, wanted, run_date, true_create_date), output_dir)
 
 
 def deferred_revenue_release_extract(
-    spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run_date: date = RUN_DATE,
+    true_create_date: bool = False,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Last month's deferred-revenue postings that released a schedule line to revenue."""
     wanted = (F.col("acct_type") == "DR") & F.col("forecast_line_id").isNotNull()
-    return write_report(_extract(spark, data_dir, wanted, run_date), output_dir)
+    return write_report(_extract(spark, data_dir, wanted, run_date, true_create_date), output_dir)
 
 
 def receivable_and_sales_extract(
@@ -107,13 +120,15 @@ def receivable_and_sales_extract(
     *,
     account_types: Sequence[str] = ("AR", "SALES"),
     run_date: date = RUN_DATE,
+    true_create_date: bool = False,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Last month's receivable and sales postings, written to one folder per account type.
 
     They are the other sides of the two deferred-revenue extracts.
     """
-    extract = _extract(spark, data_dir, F.col("acct_type").isin(*account_types), run_date)
+    wanted = F.col("acct_type").isin(*account_types)
+    extract = _extract(spark, data_dir, wanted, run_date, true_create_date)
     return write_report(extract, output_dir, partition_by=["acct_type"])
 
 
@@ -183,7 +198,7 @@ def top_customers_by_revenue(spark: SparkSession, data_dir: str, *, places: int
         .groupBy(*period, "customer_id")
         .agg(total_or_zero(-signed_amount("entry_type", "D", "functional_amt")).alias("revenue"))
     )
-    # With a filter straight after the rank, each task keeps only its own leaders before the shuffle.
+    # With a filter straight after the rank, each task shuffles only its own leaders.
     place = F.rank().over(Window.partitionBy(*period).orderBy(F.desc("revenue")))
     leaders = revenues.withColumn("place", place).where(F.col("place") <= places)
     totals = revenues.groupBy(*period).agg(total("revenue").alias("all_revenue"))
@@ -197,6 +212,9 @@ def _known_items(items: DataFrame) -> DataFrame:
     return items.where(alive("row_deleted") & F.col("activity_type").isNotNull())
 
 
-def _extract(spark: SparkSession, data_dir: str, wanted: Column, run_date: date) -> DataFrame:
+def _extract(
+    spark: SparkSession, data_dir: str, wanted: Column, run_date: date, true_create_date: bool
+) -> DataFrame:
     entries = read_table(spark, data_dir, "accounting_entries").where(wanted)
-    return posting_extract(entries, read_table(spark, data_dir, "revenue_items"), run_date)
+    items = read_table(spark, data_dir, "revenue_items")
+    return posting_extract(entries, items, run_date, true_create_date=true_create_date)

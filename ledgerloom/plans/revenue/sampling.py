@@ -40,6 +40,6 @@ def monetary_unit_sample(
     return (
         Sequences(postings, ["book"], ["entry_id"])
         .running_totals(postings, cumulative_amount=size)
+        .where((through >= start) & ((through - start) % interval < size))
         .withColumns({"cumulative_amount": through.cast(TOTAL), "hits": hits})
-        .where(F.col("hits") > 0)
     )

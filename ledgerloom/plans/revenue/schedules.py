@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.codes import CONTRACT_BOOK
+from ledgerloom.codes import CONTRACT_BOOK, PENDING, POSTED
 from ledgerloom.functions import revenue
 from ledgerloom.functions.columns import alive, or_else
 from ledgerloom.functions.dates import month_number, month_start, period_key
@@ -21,29 +21,35 @@ def schedule_lines(items: DataFrame, lines: DataFrame, forecasts: Column) -> Dat
     return lines.where(alive("row_deleted")).join(schedules, ["rev_item_id", "forecast_no"])
 
 
+def active_schedule_lines(items: DataFrame, lines: DataFrame, *statuses: str) -> DataFrame:
+    """The `schedule_lines` of the given statuses in the active forecasts of active items."""
+    return schedule_lines(
+        items.where(revenue.is_active()),
+        lines.where(F.col("status").isin(*statuses)),
+        revenue.active_forecasts(),
+    )
+
+
 def deferred_revenue_waterfall(
     spark: SparkSession, data_dir: str, *, book: str = CONTRACT_BOOK, output_dir: str | None = None
 ) -> DataFrame:
     """A book's pending revenue by the month it falls due, allocation mapping and product.
 
     Missing journal and source codes print as empty text only after grouping, so rows may look
-    alike. `schedule_status` would mark posted lines and is empty, as only pending ones count.
+    alike. `schedule_status` marks posted lines, so it is always empty here.
     """
-    item = ["book", "alloc_map", "product_type", "udac"]
-    codes = ["je_code", "source", "je_id", "je_period_code"]
-    waterfall = (
-        _pending_lines(spark, data_dir, book)
-        .groupBy(month_start("recognition_date").alias("month"), *item, *codes)
-        .agg(total("trx_amount").alias("amount"))
-        .select(
-            "amount",
-            period_key("month").alias("accounting_period"),
-            *item,
-            F.lit("").alias("schedule_status"),
-            *(or_else(F.col(name).cast("string"), "").alias(name) for name in codes),
-        )
-    )
-    return write_report(waterfall, output_dir)
+    return write_report(_waterfall(_book_lines(spark, data_dir, book, PENDING)), output_dir)
+
+
+def full_revenue_waterfall(
+    spark: SparkSession, data_dir: str, *, book: str = CONTRACT_BOOK
+) -> DataFrame:
+    """The deferred-revenue waterfall together with the revenue that has been posted.
+
+    A posted line stands in the month of its journal, so the rows span each contract's whole life
+    and the past months agree with the ledger.
+    """
+    return _waterfall(_book_lines(spark, data_dir, book, PENDING, POSTED))
 
 
 def remaining_obligations(
@@ -64,7 +70,7 @@ def remaining_obligations(
         "undated_amount": due.isNull(),
     }
     return (
-        _pending_lines(spark, data_dir, book)
+        _book_lines(spark, data_dir, book, PENDING)
         .groupBy("account_id")
         .agg(
             F.count_distinct("rev_item_id").alias("item_count"),
@@ -125,11 +131,24 @@ def daily_rate_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _pending_lines(spark: SparkSession, data_dir: str, book: str) -> DataFrame:
-    items = read_table(spark, data_dir, "revenue_items")
-    lines = read_table(spark, data_dir, "forecast_lines")
-    return schedule_lines(
-        items.where((F.col("book") == book) & revenue.is_active()),
-        lines.where(F.col("status") == "P"),
-        revenue.active_forecasts(),
+def _book_lines(spark: SparkSession, data_dir: str, book: str, *statuses: str) -> DataFrame:
+    items = read_table(spark, data_dir, "revenue_items").where(F.col("book") == book)
+    return active_schedule_lines(items, read_table(spark, data_dir, "forecast_lines"), *statuses)
+
+
+def _waterfall(lines: DataFrame) -> DataFrame:
+    item = ["book", "alloc_map", "product_type", "udac"]
+    codes = ["je_code", "source", "je_id", "je_period_code"]
+    is_posted = F.col("status") == POSTED
+    month = month_start(F.coalesce(F.when(is_posted, F.col("je_date")), "recognition_date"))
+    return (
+        lines.groupBy(month.alias("month"), "status", *item, *codes)
+        .agg(total("trx_amount").alias("amount"))
+        .select(
+            "amount",
+            period_key("month").alias("accounting_period"),
+            *item,
+            F.when(is_posted, "Posted").otherwise("").alias("schedule_status"),
+            *(or_else(F.col(name).cast("string"), "").alias(name) for name in codes),
+        )
     )

@@ -3,12 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.codes import BILLING_BOOK, DEFERRED_TYPES, LEGACY_SOURCE, UNBILLED
+from ledgerloom import codes
 from ledgerloom.functions import revenue
 from ledgerloom.functions.columns import alive, or_else
 from ledgerloom.functions.journal import credit_signed
-from ledgerloom.functions.money import TOTAL, signed_amount, total, total_or_zero
+from ledgerloom.functions.money import (
+    TOTAL,
+    signed_amount,
+    strict_signed_amount,
+    total,
+    total_or_zero,
+)
 from ledgerloom.operators.reconcile import tie_out
+from ledgerloom.plans.revenue.schedules import active_schedule_lines
 from ledgerloom.sources.tables import read_table
 
 
@@ -19,7 +26,8 @@ def billing_subledger_tie_out(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     billed = (
         read_table(spark, data_dir, "journal_lines")
-        .where((F.col("logical_acnt") == UNBILLED) & F.col("product_type").isin(*DEFERRED_TYPES))
+        .where(F.col("logical_acnt") == codes.UNBILLED)
+        .where(F.col("product_type").isin(*codes.DEFERRED_TYPES))
         .select(
             F.col("journal_id").cast("string").alias("reference"),
             F.to_date("batch_ts").alias("batch_day"),
@@ -28,7 +36,7 @@ def billing_subledger_tie_out(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     items = (
         read_table(spark, data_dir, "revenue_items")
-        .where((F.col("book") == BILLING_BOOK) & (F.col("source") == LEGACY_SOURCE))
+        .where((F.col("book") == codes.BILLING_BOOK) & (F.col("source") == codes.LEGACY_SOURCE))
         .where(alive("row_deleted") & F.col("code").isNotNull())
         .select(
             F.substring_index("code", ".", 1).alias("reference"),
@@ -94,7 +102,7 @@ def schedule_ledger_tie_out(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posted schedule lines whose sales postings are missing or differ, and stray postings."""
     scheduled = (
         read_table(spark, data_dir, "forecast_lines")
-        .where((F.col("status") == "JE") & alive("row_deleted"))
+        .where((F.col("status") == codes.POSTED) & alive("row_deleted"))
         .select("forecast_line_id", F.col("trx_amount").alias("amount"))
     )
     earned = -signed_amount("entry_type", "D", "transactional_amt")
@@ -105,7 +113,11 @@ def schedule_ledger_tie_out(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("forecast_line_id", earned.alias("amount"))
     )
     breaks = tie_out(
-        scheduled, posted, "forecast_line_id", missing="not_in_ledger", unsupported="not_in_schedule"
+        scheduled,
+        posted,
+        "forecast_line_id",
+        missing="not_in_ledger",
+        unsupported="not_in_schedule",
     )
     return breaks.select(
         "forecast_line_id",
@@ -115,3 +127,58 @@ def schedule_ledger_tie_out(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("actual_amount").alias("posted_amount"),
         "difference",
     )
+
+
+def deferred_balance_tie_out(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items whose deferred revenue in the ledger is not what their schedule has left to release.
+
+    Such a balance will never run off to zero. The finding is 'not_deferred' for a schedule without
+    postings, 'nothing_scheduled' for a balance without open lines, and else 'amount_differs'.
+    """
+    items = read_table(spark, data_dir, "revenue_items")
+    lines = read_table(spark, data_dir, "forecast_lines")
+    still_open = (
+        active_schedule_lines(items, lines, codes.PENDING, codes.HELD)
+        .groupBy("rev_item_id")
+        .agg(total("trx_amount").alias("amount"))
+    )
+    credit = -strict_signed_amount("entry_type", "D", "C", "transactional_amt")
+    deferred = (
+        read_table(spark, data_dir, "accounting_entries")
+        .where((F.col("acct_type") == "DR") & revenue.is_live_entry())
+        .where(F.col("rev_item_id").isNotNull())
+        .select("rev_item_id", credit.alias("amount"))
+    )
+    breaks = tie_out(
+        still_open, deferred, "rev_item_id", missing="not_deferred", unsupported="nothing_scheduled"
+    )
+    return breaks.where(F.col("difference") != 0).select(
+        "rev_item_id",
+        "finding",
+        F.col("expected_amount").alias("scheduled_amount"),
+        F.col("actual_amount").alias("deferred_amount"),
+        "difference",
+    )
+
+
+def unbalanced_subledger_journals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subledger journals whose debits and credits differ, or with an entry that is neither.
+
+    The extracts take such an entry for a credit while the balances ignore it, so these journals are
+    where the two disagree.
+    """
+    side, difference = F.col("entry_type"), F.col("debit_amount") - F.col("credit_amount")
+    return (
+        read_table(spark, data_dir, "accounting_entries")
+        .where(revenue.is_live_entry())
+        .groupBy("je_id")
+        .agg(
+            F.min("je_date").alias("je_date"),
+            F.count("*").alias("entry_count"),
+            (F.count("*") - F.count_if(side.isin("D", "C"))).alias("untyped_entries"),
+            total_or_zero("functional_amt", side == "D").alias("debit_amount"),
+            total_or_zero("functional_amt", side == "C").alias("credit_amount"),
+        )
+        .withColumn("difference", difference.cast(TOTAL))
+        .where((F.col("difference") != 0) | (F.col("untyped_entries") > 0))
+    )

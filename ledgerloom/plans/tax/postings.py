@@ -19,15 +19,13 @@ SERVICE_ADJUSTMENT = "SCADJ"
 SERVICE_TAX = "SCTX"
 
 
-def charge_and_tax_postings(journal: DataFrame, elements: DataFrame, run_date: date) -> DataFrame:
-    """The distinct charge and tax lines of the fiscal window, with their receivable elements.
+def charge_and_tax_lines(journal: DataFrame, run_date: date) -> DataFrame:
+    """The charge and tax lines of the run date's fiscal window, copies included.
 
-    `is_tax` tells the two apart, and `je_amount` has debits positive. The journal does not say
-    which charge a tax is for, so `tax_sync` is derived on both sides: from the account for service
-    charges, else from the middle of the billing record id, else from the charged element.
+    `is_tax` tells the two apart, and `je_amount` has debits positive.
     """
     in_window = F.col("batch_ts") >= fiscal_window_start(F.lit(run_date))
-    lines = journal.where(in_window & (is_charge() | is_tax())).select(
+    return journal.where(in_window & (is_charge() | is_tax())).select(
         "journal_id",
         "account_id",
         F.col("ar_entity_id").alias("element_id"),
@@ -39,6 +37,15 @@ def charge_and_tax_postings(journal: DataFrame, elements: DataFrame, run_date: d
         is_tax().alias("is_tax"),
         debit_signed().alias("je_amount"),
     )
+
+
+def charge_and_tax_postings(lines: DataFrame, elements: DataFrame) -> DataFrame:
+    """The distinct `charge_and_tax_lines` with their receivable elements and `tax_sync`.
+
+    The journal does not say which charge a tax is for, so that key is derived on both sides: from
+    the account for service charges, else from the middle of the billing record id, else from the
+    charged element.
+    """
     tax, reason = F.col("is_tax"), F.col("reason_code")
     service_tax = tax & (reason == SERVICE_TAX)
     service_charge = (

@@ -1,5 +1,6 @@
 """Charges against their taxes, and audits of what that comparison loses or repeats."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from ledgerloom.functions.dates import month_label
 from ledgerloom.functions.money import total, total_or_zero
 from ledgerloom.operators.joins import lookup_join
 from ledgerloom.plans.invoices.lines import current_lines
-from ledgerloom.plans.tax.postings import MATCH_KEY, charge_and_tax_postings
+from ledgerloom.plans.tax.postings import MATCH_KEY, charge_and_tax_lines, charge_and_tax_postings
 from ledgerloom.sources.reports import write_report
 from ledgerloom.sources.tables import read_table
 
@@ -59,26 +60,19 @@ def charge_tax_match(spark: SparkSession, data_dir: str, *, run_date: date = RUN
 
     Charges that share a tax key each get the whole tax; `tax_fanout_audit` measures the effect.
     """
-    postings = _postings(spark, data_dir, run_date)
-    charges = (
-        postings.where(~F.col("is_tax"))
-        .groupBy(*_CHARGE_KEY)
-        .agg(total("cr_dr_amt").alias("charge_amount"), total("je_amount").alias("je_amount"))
-    )
-    taxes = (
-        postings.where("is_tax")
-        .groupBy(*MATCH_KEY)
-        .agg(
-            F.lit("Y").alias("tax_charged"),
-            total("cr_dr_amt").alias("charge_tax_amount"),
-            total("je_amount").alias("je_tax_amount"),
-        )
+    detail = [name for name in _CHARGE_KEY if name not in MATCH_KEY]
+    charges, taxes = _sides(spark, data_dir, run_date, charge_detail=detail)
+    taxes = taxes.select(
+        *MATCH_KEY,
+        F.lit("Y").alias("tax_charged"),
+        F.col("billed").alias("charge_tax_amount"),
+        F.col("journalled").alias("je_tax_amount"),
     )
-    return lookup_join(charges, taxes, MATCH_KEY, "left").select(
+    return lookup_join(charges, taxes, MATCH_KEY, "left", match_nulls=True).select(
         *_CHARGE_KEY,
         or_else("tax_charged", "N").alias("tax_charged"),
-        "charge_amount",
-        "je_amount",
+        F.col("billed").alias("charge_amount"),
+        F.col("journalled").alias("je_amount"),
         "charge_tax_amount",
         "je_tax_amount",
     )
@@ -123,9 +117,8 @@ def tax_fanout_audit(spark: SparkSession, data_dir: str, *, run_date: date = RUN
     `reported_*` are its totals; `single_*` count each charge and each tax once. The gap comes from
     charges with several invoice lines and from charges that share a tax.
     """
-    accounts = read_table(spark, data_dir, "billing_accounts")
-    matched = charge_tax_match(spark, data_dir, run_date=run_date)
-    charges = matched.join(accounts, "account_id", "semi")
+    accounts = read_table(spark, data_dir, "billing_accounts").select("account_id")
+    charges = charge_tax_match(spark, data_dir, run_date=run_date).join(accounts, "account_id")
     lines, tax = F.col("line_count"), F.col("charge_tax_amount")
     taxed_rows = F.count_if(F.col("tax_charged") == "Y")
     counts = {
@@ -157,17 +150,17 @@ def orphan_taxes(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DAT
     The cause is 'no_key' if nothing ties the tax to a charge, 'other_batch' if its charge was
     journalled at another time, and otherwise 'no_charge'.
     """
-    postings = _postings(spark, data_dir, run_date)
-    charged = postings.where(~F.col("is_tax")).select(*MATCH_KEY).distinct()
+    charges, taxes = _sides(spark, data_dir, run_date, tax_detail=["journal_id", "je_amount"])
+    charged = charges.select(*MATCH_KEY)
     any_batch = ["account_id", "tax_sync"]
     ever_charged = charged.groupBy(*any_batch).count()
-    orphans = lookup_join(postings.where("is_tax"), charged, MATCH_KEY, "anti")
+    orphans = lookup_join(taxes, charged, MATCH_KEY, "anti", match_nulls=True)
     cause = (
         F.when(F.col("tax_sync").isNull(), "no_key")
         .when(F.col("count") > 0, "other_batch")
         .otherwise("no_charge")
     )
-    return lookup_join(orphans, ever_charged, any_batch, "left").select(
+    return lookup_join(orphans, ever_charged, any_batch, "left", match_nulls=True).select(
         "journal_id",
         "account_id",
         "batch_ts",
@@ -177,9 +170,36 @@ def orphan_taxes(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DAT
     )
 
 
-def _postings(spark: SparkSession, data_dir: str, run_date: date) -> DataFrame:
-    journal = read_table(spark, data_dir, "journal_lines")
-    return charge_and_tax_postings(journal, read_table(spark, data_dir, "ar_elements"), run_date)
+def _sides(
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date,
+    charge_detail: Sequence[str] = (),
+    tax_detail: Sequence[str] = (),
+) -> tuple[DataFrame, DataFrame]:
+    """Charges and taxes, each `billed` and `journalled` per match key and its own detail columns.
+
+    Both come from one aggregation and are told apart by an aggregate, a test that Spark cannot move
+    below it. So the journal is read, joined and shuffled once for both. A charge's match key has no
+    nulls, so the two can be joined with `match_nulls`, which adds no filter to either.
+    """
+    lines = charge_and_tax_lines(read_table(spark, data_dir, "journal_lines"), run_date)
+    is_tax = F.col("is_tax")
+    totals = (
+        charge_and_tax_postings(lines, read_table(spark, data_dir, "ar_elements"))
+        .groupBy(
+            *MATCH_KEY,
+            is_tax,
+            *(F.when(~is_tax, F.col(name)).alias(name) for name in charge_detail),
+            *(F.when(is_tax, F.col(name)).alias(name) for name in tax_detail),
+        )
+        .agg(
+            F.bool_or(is_tax).alias("of_taxes"),
+            total("cr_dr_amt").alias("billed"),
+            total("je_amount").alias("journalled"),
+        )
+    )
+    return totals.where(~F.col("of_taxes")), totals.where("of_taxes")
 
 
 def _with_line_count(charges: DataFrame, invoice_lines: DataFrame, *split_by: str) -> DataFrame:

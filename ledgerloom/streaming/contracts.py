@@ -10,7 +10,7 @@ from ledgerloom.operators.joins import lookup_join
 from ledgerloom.plans.contracts.autorenewals import marked_links
 from ledgerloom.sources.store import Draft, Store
 from ledgerloom.sources.tables import read_table
-from ledgerloom.streaming.runner import INCREMENTS, append_unseen, catch_up
+from ledgerloom.streaming.runner import INCREMENTS, append_unseen, catch_up, landed_stream
 
 
 def stream_autorenewal_watch(
@@ -24,17 +24,22 @@ def stream_autorenewal_watch(
 
     It warns of what `flag_autorenewals` may exclude, without waiting for a valuation.
     """
-    apply = partial(watch_versions, read_table(spark, data_dir, "obligations"))
     store = Store(spark, output_dir)
-    catch_up(spark, data_dir, "contract_versions", increments, store, apply)
+    versions = landed_stream(store, data_dir, "contract_versions", increments, marked_versions)
+    catch_up(versions, store, partial(watch_versions, read_table(spark, data_dir, "obligations")))
     return store.read("review_list")
 
 
+def marked_versions(versions: DataFrame) -> DataFrame:
+    """The versions with a renewal marker, and the `created_year` under which they are kept."""
+    marked = versions.where(contracts.has_autorenewal_marker())
+    return marked.withColumn("created_year", F.year("created_ts"))
+
+
 def watch_versions(obligations: DataFrame, draft: Draft, batch: DataFrame) -> None:
     """Apply one micro-batch of `stream_autorenewal_watch`."""
-    marked = batch.where(contracts.has_autorenewal_marker()).distinct()
-    by_year = marked.withColumn("created_year", F.year("created_ts"))
-    new, _ = append_unseen(draft, "marked_versions", by_year, "contract_id", "created_year")
+    years = batch.select("created_year")
+    new, _ = append_unseen(draft, "marked_versions", batch.distinct(), ["contract_id"], years)
     marks = (
         marked_links(new, counts_by_item=contracts.is_processed())
         .groupBy("link")

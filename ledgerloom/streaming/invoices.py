@@ -7,10 +7,14 @@ from ledgerloom.functions.money import total_or_zero
 from ledgerloom.operators.versions import latest_by_version
 from ledgerloom.plans.invoices.loads import invoice_type
 from ledgerloom.sources.store import Draft, Store
-from ledgerloom.streaming.runner import INCREMENTS, catch_up
+from ledgerloom.streaming.runner import INCREMENTS, append_unseen, catch_up, landed_stream
 
 _FILE_VERSION = ["file_seq_num", "version_num"]
 
+# Counted invoices are kept in partitions of neighbouring files, which tend to arrive together.
+FILES_PER_PARTITION = 128
+MAX_PARTITIONS = 1024
+
 
 def stream_invoice_loads(
     spark: SparkSession,
@@ -25,22 +29,29 @@ def stream_invoice_loads(
     count nowhere, whenever they arrive.
     """
     store = Store(spark, output_dir)
-    catch_up(spark, data_dir, "invoice_lines", increments, store, total_loads)
+    lines = landed_stream(store, data_dir, "invoice_lines", increments, loaded_amounts)
+    catch_up(lines, store, total_loads)
     return store.read("totals")
 
 
+def loaded_amounts(invoice_lines: DataFrame) -> DataFrame:
+    """The columns of invoice lines that the totals need, and their partition, `file_range`."""
+    file_range = F.pmod(F.floor(F.col("file_seq_num") / FILES_PER_PARTITION), MAX_PARTITIONS)
+    return invoice_lines.select(
+        *_FILE_VERSION, "invoice_id", "line_amt", file_range.alias("file_range")
+    )
+
+
 def total_loads(draft: Draft, batch: DataFrame) -> None:
     """Apply one micro-batch of `stream_invoice_loads`.
 
     An invoice's lines may be spread over micro-batches, so the table `invoices` remembers which
     invoices have been counted.
     """
-    invoices = batch.select(*_FILE_VERSION, "invoice_id").distinct()
-    if "invoices" in draft:
-        invoices = invoices.join(draft.read("invoices"), invoices.columns, "anti")
-    new_invoices = draft.append("invoices", invoices).select(
-        *_FILE_VERSION, invoice_type(), F.lit(1).alias("invoice_count")
-    )
+    invoice = [*_FILE_VERSION, "invoice_id"]
+    invoices = batch.select(*invoice, "file_range").distinct()
+    unseen, _ = append_unseen(draft, "invoices", invoices, invoice, batch.select("file_range"))
+    new_invoices = unseen.select(*_FILE_VERSION, invoice_type(), F.lit(1).alias("invoice_count"))
     new_lines = batch.select(
         *_FILE_VERSION,
         invoice_type(),

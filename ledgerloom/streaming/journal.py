@@ -10,12 +10,18 @@ from ledgerloom.codes import RUN_DATE, UNASSIGNED
 from ledgerloom.functions.dates import month_label
 from ledgerloom.functions.journal import debit_and_credit_totals
 from ledgerloom.functions.money import total_or_zero
+from ledgerloom.operators.joins import within_range_of
 from ledgerloom.operators.rules import RuleIndex
 from ledgerloom.plans.ledger.rules import ledger_rules, with_account, with_ledger_columns
-from ledgerloom.plans.tax.postings import MATCH_KEY, charge_and_tax_postings
+from ledgerloom.plans.tax.postings import MATCH_KEY, charge_and_tax_lines, charge_and_tax_postings
 from ledgerloom.sources.store import Draft, Store
 from ledgerloom.sources.tables import read_table
-from ledgerloom.streaming.runner import INCREMENTS, append_unseen, catch_up
+from ledgerloom.streaming.runner import INCREMENTS, append_unseen, catch_up, landed_stream
+
+
+def with_batch_month(journal: DataFrame) -> DataFrame:
+    """Add `batch_month`, by which these jobs partition the lines they remember."""
+    return journal.withColumn("batch_month", month_label("batch_ts"))
 
 
 def stream_journal_ingest(
@@ -25,9 +31,10 @@ def stream_journal_ingest(
     increments: int = INCREMENTS,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Append arriving journal lines to the table `lines`, and keep `daily_totals` to check it by."""
+    """Append arriving journal lines to the table `lines`, and keep its `daily_totals`."""
     store = Store(spark, output_dir)
-    catch_up(spark, data_dir, "journal_lines", increments, store, ingest_lines)
+    lines = landed_stream(store, data_dir, "journal_lines", increments, with_batch_month)
+    catch_up(lines, store, ingest_lines)
     return store.read("daily_totals")
 
 
@@ -43,7 +50,7 @@ def ingest_lines(draft: Draft, batch: DataFrame) -> None:
             F.max("last_journal_id").alias("last_journal_id"),
         )
 
-    new, _ = _append_lines(draft, "lines", batch.distinct())
+    new, _ = _append_lines(draft, "lines", batch.distinct(), batch)
     totals = new.groupBy(F.to_date("batch_ts").alias("batch_day"), "logical_acnt").agg(
         F.count("*").alias("line_count"),
         *debit_and_credit_totals(),
@@ -66,7 +73,8 @@ def stream_gl_totals(
     """
     rules = ledger_rules(read_table(spark, data_dir, "gl_rules"), run_date)
     store = Store(spark, output_dir)
-    catch_up(spark, data_dir, "journal_lines", increments, store, partial(post_lines, rules))
+    lines = landed_stream(store, data_dir, "journal_lines", increments, with_batch_month)
+    catch_up(lines, store, partial(post_lines, rules))
     return store.read("totals")
 
 
@@ -79,9 +87,9 @@ def post_lines(rules: RuleIndex, draft: Draft, batch: DataFrame) -> None:
             F.sum("line_count").alias("line_count"), total_or_zero("net_amount").alias("net_amount")
         )
 
-    line = ["journal_id", "batch_ts", "signed_amount"]
+    line = ["journal_id", "batch_month", "signed_amount"]
     posted = with_account(rules, rules.match(with_ledger_columns(batch), line))
-    new, _ = _append_lines(draft, "postings", posted.select(*line, "account"))
+    new, _ = _append_lines(draft, "postings", posted.select(*line, "account"), batch)
     unassigned = new.where(F.col("account") == UNASSIGNED)
     draft.append("suspense", batch.join(unassigned, "journal_id", "semi").distinct())
     changes = new.select(
@@ -102,18 +110,23 @@ def stream_charge_tax_pairs(
 
     Either may come first. Both wait in the table `postings`, for as long as it takes.
     """
-    apply = partial(pair_lines, read_table(spark, data_dir, "ar_elements"), run_date)
+
+    def prepare(journal: DataFrame) -> DataFrame:
+        return with_batch_month(charge_and_tax_lines(journal, run_date))
+
     store = Store(spark, output_dir)
-    catch_up(spark, data_dir, "journal_lines", increments, store, apply)
+    lines = landed_stream(store, data_dir, "journal_lines", increments, prepare)
+    catch_up(lines, store, partial(pair_lines, read_table(spark, data_dir, "ar_elements")))
     return store.read("pairs")
 
 
-def pair_lines(elements: DataFrame, run_date: date, draft: Draft, batch: DataFrame) -> None:
+def pair_lines(elements: DataFrame, draft: Draft, batch: DataFrame) -> None:
     """Apply one micro-batch of `stream_charge_tax_pairs`."""
-    postings = charge_and_tax_postings(batch, elements, run_date).select(
-        "journal_id", *MATCH_KEY, "is_tax", (-F.col("je_amount")).alias("amount")
+    nearby = within_range_of(elements, batch, "element_id")
+    postings = charge_and_tax_postings(batch, nearby).select(
+        "journal_id", "batch_month", *MATCH_KEY, "is_tax", (-F.col("je_amount")).alias("amount")
     )
-    new, earlier = _append_lines(draft, "postings", postings)
+    new, earlier = _append_lines(draft, "postings", postings, batch)
     draft.append("pairs", _pairs(new, new.unionByName(earlier)).union(_pairs(earlier, new)))
 
 
@@ -135,6 +148,7 @@ def _pairs(charges_from: DataFrame, taxes_from: DataFrame) -> DataFrame:
     )
 
 
-def _append_lines(draft: Draft, table: str, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    by_month = lines.withColumn("batch_month", month_label("batch_ts"))
-    return append_unseen(draft, table, by_month, "journal_id", "batch_month")
+def _append_lines(
+    draft: Draft, table: str, lines: DataFrame, batch: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    return append_unseen(draft, table, lines, ["journal_id"], batch.select("batch_month"))

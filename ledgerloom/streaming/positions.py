@@ -4,10 +4,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.plans.revenue.positions import net_positions, position_movements
+from ledgerloom.plans.revenue.positions import net_positions, position_postings, with_order_groups
 from ledgerloom.sources.store import Draft, Store
 from ledgerloom.sources.tables import read_table
-from ledgerloom.streaming.runner import INCREMENTS, catch_up
+from ledgerloom.streaming.runner import INCREMENTS, catch_up, landed_stream
 
 
 def stream_order_positions(
@@ -21,13 +21,13 @@ def stream_order_positions(
 
     A group whose net returns to zero is removed, and comes back with its next posting.
     """
-    apply = partial(move_positions, read_table(spark, data_dir, "revenue_items"))
     store = Store(spark, output_dir)
-    catch_up(spark, data_dir, "accounting_entries", increments, store, apply)
+    postings = landed_stream(store, data_dir, "accounting_entries", increments, position_postings)
+    catch_up(postings, store, partial(move_positions, read_table(spark, data_dir, "revenue_items")))
     return store.read("positions")
 
 
 def move_positions(items: DataFrame, draft: Draft, batch: DataFrame) -> None:
     """Apply one micro-batch of `stream_order_positions`."""
-    movements = position_movements(batch, items).select("order_group", "net_amount")
+    movements = with_order_groups(batch, items).select("order_group", "net_amount")
     draft.upsert("positions", movements, ["order_group"], net_positions)

@@ -1,13 +1,12 @@
-"""Feeding a landed table to a store in micro-batches, each applied exactly once."""
+"""Feeding a stream to a store in micro-batches, each applied exactly once."""
 
 import math
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.sources.files import is_folder, join_path
-from ledgerloom.sources.schemas import SCHEMAS
 from ledgerloom.sources.store import Draft, Store
 from ledgerloom.sources.tables import read_table, table_path
 
@@ -15,10 +14,37 @@ ApplyBatch = Callable[[Draft, DataFrame], None]
 
 INCREMENTS = 3
 MAX_FILES_PER_BATCH = 1000
+MIN_ROWS_PER_TASK = 20_000
+
+
+def landed_stream(
+    store: Store,
+    data_dir: str,
+    table: str,
+    increments: int,
+    prepare: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """A landed table as a stream of about `increments` micro-batches, passed through `prepare`.
+
+    A table landed as a folder is watched in place, so a later run picks up the files added since.
+    One landed as a single file cannot grow; it is cut into deliveries once, under the store.
+
+    `prepare` filters rows and picks columns. That reaches the scan only here, not in a micro-batch.
+    """
+    spark, path = store.spark, table_path(data_dir, table)
+    landed = read_table(spark, data_dir, table)
+    if is_folder(spark, path):
+        return prepare(_watch(path, landed, increments))
+    prepared = prepare(landed)
+    if "deliveries" not in store.progress:
+        with store.commit() as draft:
+            draft.progress["deliveries"] = store.new_folder("_deliveries")
+            _write_deliveries(prepared, increments, draft.progress["deliveries"])
+    return _watch(store.progress["deliveries"], prepared, increments)
 
 
 def start(stream: DataFrame, store: Store, apply: ApplyBatch, **trigger: object) -> StreamingQuery:
-    """Start applying a stream from any source to the store; by default until it is caught up.
+    """Start applying a stream from any source to the store, with the given trigger.
 
     All that `apply` changes is committed together with the number of the micro-batch. After a
     restart Spark delivers the last micro-batch again, and it is skipped if that commit was made.
@@ -33,57 +59,50 @@ def start(stream: DataFrame, store: Store, apply: ApplyBatch, **trigger: object)
     return (
         stream.writeStream.foreachBatch(apply_once)
         .option("checkpointLocation", join_path(store.root, "_stream"))
-        .trigger(**(trigger or {"availableNow": True}))
+        .trigger(**trigger)
         .start()
     )
 
 
-def catch_up(
-    spark: SparkSession, data_dir: str, table: str, increments: int, store: Store, apply: ApplyBatch
-) -> None:
-    """Apply all rows of a landed table that the store has not had yet, then stop.
-
-    A table landed as a folder is watched in place, so the next call picks up the files added
-    since. One landed as a single file cannot grow, and is cut into `increments` deliveries once.
-    """
-    folder = table_path(data_dir, table)
-    if is_folder(spark, folder):
-        file_count = len(read_table(spark, data_dir, table).inputFiles())
-        files_per_batch = min(max(file_count // increments, 1), MAX_FILES_PER_BATCH)
-    else:
-        folder = _deliveries(read_table(spark, data_dir, table), increments, store)
-        files_per_batch = 1
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
-    # By default Spark would skip files that are a week older than the newest it has seen.
-    start(reader.option("maxFileAge", "36500d").parquet(folder), store, apply).awaitTermination()
+def catch_up(stream: DataFrame, store: Store, apply: ApplyBatch) -> None:
+    """Apply all that has arrived and that the store has not had yet, then stop."""
+    start(stream, store, apply, availableNow=True).awaitTermination()
     if "batch" not in store.progress:
         # A source without files still leaves readable tables.
         with store.commit() as draft:
-            apply(draft, spark.createDataFrame([], SCHEMAS[table]))
+            apply(draft, store.spark.createDataFrame([], stream.schema))
 
 
 def append_unseen(
-    draft: Draft, table: str, rows: DataFrame, id_column: str, partition_by: str
+    draft: Draft, table: str, rows: DataFrame, keys: list[str], partitions: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
-    """Append the distinct rows whose id the table lacks.
+    """Of rows with distinct keys, append those whose key the table lacks.
 
-    A redelivered row falls in the same partition as its original, so only the partitions that the
-    batch touches are searched. Returns the added rows, and what those partitions held before.
+    `partitions` is the micro-batch's partition column, such as its months. A redelivered row falls
+    in the same partition as its original, so no other partition is searched. Returns the added
+    rows, and what those partitions held before.
     """
+    (partition_by,) = partitions.columns
     if table in draft:
-        partitions = {str(value) for (value,) in rows.select(partition_by).distinct().collect()}
-        earlier = draft.read(table, partitions)
-        rows = rows.join(earlier, id_column, "anti").select(rows.columns)
+        earlier = draft.read(table, {str(value) for (value,) in partitions.distinct().collect()})
+        rows = rows.join(earlier, keys, "anti").select(rows.columns)
     else:
         earlier = rows.limit(0)
     return draft.append(table, rows.hint("rebalance", partition_by), partition_by), earlier
 
 
-def _deliveries(rows: DataFrame, increments: int, store: Store) -> str:
-    """A folder with the rows in order of arrival; the same folder again after a restart."""
-    if "deliveries" not in store.progress:
-        with store.commit() as draft:
-            folder = draft.progress["deliveries"] = store.new_folder("_deliveries")
-            rows_per_file = math.ceil(rows.count() / increments)
-            rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
-    return store.progress["deliveries"]
+def _watch(folder: str, like: DataFrame, increments: int) -> DataFrame:
+    spark = like.sparkSession
+    file_count = len(spark.read.schema(like.schema).parquet(folder).inputFiles())
+    files_per_batch = min(max(math.ceil(file_count / increments), 1), MAX_FILES_PER_BATCH)
+    # By default Spark would skip files that are a week older than the newest it has seen.
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    return reader.schema(like.schema).parquet(folder)
+
+
+def _write_deliveries(rows: DataFrame, increments: int, folder: str) -> None:
+    """Write enough files that each increment can keep the cluster busy."""
+    rows_per_increment = math.ceil(rows.count() / increments)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(max(rows_per_increment // MIN_ROWS_PER_TASK, 1), cores)
+    rows.write.option("maxRecordsPerFile", math.ceil(rows_per_increment / tasks)).parquet(folder)

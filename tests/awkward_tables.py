@@ -145,7 +145,11 @@ def awkward_tables(seed):
     elements = make.rows("ar_elements", 120, account_id=account, taxable_element_id=element)
     owners = {row["element_id"]: row["account_id"] for row in elements[:110]}
     journal = make.rows(
-        "journal_lines", 2500, trans_id=any_of(range(900)), ar_entity_id=element, batch_ts=batch_time
+        "journal_lines",
+        2500,
+        trans_id=any_of(range(900)),
+        ar_entity_id=element,
+        batch_ts=batch_time,
     )
     for line in journal:
         line["account_id"] = owners.get(line["ar_entity_id"]) or account()

@@ -72,7 +72,7 @@ def assert_same_rows(actual, expected):
     actual, expected = bag(actual), bag(expected)
     surplus, missing = list((actual - expected).items()), list((expected - actual).items())
     assert not surplus and not missing, (
-        f"{len(surplus)} surplus, such as {surplus[:2]}; {len(missing)} missing, such as {missing[:2]}"
+        f"{len(surplus)} surplus, like {surplus[:2]}; {len(missing)} missing, like {missing[:2]}"
     )
 
 

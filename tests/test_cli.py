@@ -18,7 +18,7 @@ def test_the_help_describes_every_job():
 
 def test_options_get_the_types_of_the_parameters():
     parse = build_parser().parse_args
-    assert parse(["receivable_aging", "in", "--run-date", "2025-02-03"]).run_date == date(2025, 2, 3)
+    assert parse(["orphan_taxes", "in", "--run-date", "2025-02-03"]).run_date == date(2025, 2, 3)
     assert parse(["monetary_unit_sample", "in", "--interval", "0.10"]).interval == Decimal("0.10")
     assert parse(["allocation_detail", "in"]).order_code is None
     assert parse_job_parameters(["revenue_by_period.month=11", "revenue_by_period.book=STAT"]) == {

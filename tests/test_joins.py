@@ -63,5 +63,9 @@ def test_tie_out_findings(spark):
     )
     assert_same_rows(
         breaks.select("key", "finding", "actual_count", "difference").collect(),
-        [("short", "amount_differs", 1, -5), ("lost", "missing", 0, 0), ("stray", "unsupported", 1, 0)],
+        [
+            ("short", "amount_differs", 1, -5),
+            ("lost", "missing", 0, 0),
+            ("stray", "unsupported", 1, 0),
+        ],
     )

@@ -54,7 +54,8 @@ def test_account_suggestions_generalise_to_unseen_combinations(spark, sample_dir
         sample_dir,
         f"""
         SELECT journal_id, gl_physical_acnt,
-            mode(gl_physical_acnt) FILTER (batch_month < '2024-10') OVER (PARTITION BY logical_acnt),
+            mode(gl_physical_acnt) FILTER (batch_month < '2024-10')
+                OVER (PARTITION BY logical_acnt),
             min(batch_month) OVER (PARTITION BY {", ".join(FEATURES)}) >= '2024-10'
         FROM ({sql_text("line_accounts")})
         WHERE gl_physical_acnt IS NOT NULL
@@ -70,7 +71,7 @@ def test_account_suggestions_generalise_to_unseen_combinations(spark, sample_dir
 def test_every_odd_line_gets_a_known_account(spark, awkward_dir):
     rows = gl_account_suggestion(spark, awkward_dir).collect()
     assert_same_rows([row[:2] for row in rows], query(awkward_dir, LINES_TO_SUGGEST))
-    accounts = {account for (account,) in query(awkward_dir, "SELECT gl_physical_acnt FROM gl_rules")}
+    accounts = {row[0] for row in query(awkward_dir, "SELECT gl_physical_acnt FROM gl_rules")}
     assert {row.suggested_account for row in rows} <= accounts - {None}
     assert all(0 <= row.confidence <= 1 for row in rows)
 

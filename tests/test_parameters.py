@@ -14,7 +14,11 @@ from tests.support import assert_matches_sql, assert_same_rows, settings
 # Per job: other arguments, and the changes that make its SQL statement say the same.
 VARIANTS = {
     "journal_gl_extract": (
-        {"first_day": date(2024, 5, 1), "last_day": date(2024, 5, 31), "run_date": date(2024, 6, 1)},
+        {
+            "first_day": date(2024, 5, 1),
+            "last_day": date(2024, 5, 31),
+            "run_date": date(2024, 6, 1),
+        },
         {"'2024-10'": "'2024-05'", "2024-12-04": "2024-06-01"},
     ),
     "journal_gl_assignment": ({"account": "40000"}, {"12125": "40000"}),
@@ -33,8 +37,12 @@ VARIANTS = {
         {"order_code": "ORD0~N-O", "run_date": date(2027, 1, 1)},
         {"2024-12-04": "2027-01-01", "g.ext_id IS NOT NULL": "g.ext_id = 'ORD0~N-O'"},
     ),
-    "asset_liability_position": ({"fiscal_year": 2023, "fiscal_month": 8}, {"2024 + 7": "2023 + 8"}),
+    "asset_liability_position": (
+        {"fiscal_year": 2023, "fiscal_month": 8},
+        {"2024 + 7": "2023 + 8"},
+    ),
     "receivable_and_sales_extract": ({"run_date": date(2025, 1, 31)}, {"2024-11-30": "2024-12-31"}),
+    "deferred_revenue_ar_extract": ({"true_create_date": True}, {"je_create_date": "create_date"}),
     "deferred_revenue_waterfall": ({"book": "STD"}, {"ASC606_ME": "STD"}),
     "revenue_by_period": (
         {"year": 2025, "month": 11, "book": "ASC606_ME", "account_type": "DR"},

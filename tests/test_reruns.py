@@ -2,11 +2,8 @@
 
 import csv
 from datetime import date, datetime
-from decimal import Decimal
 from pathlib import Path
 
-import pytest
-
 from ledgerloom.plans.contracts.autorenewals import flag_autorenewals, with_autorenewal_flags
 from ledgerloom.plans.contracts.history import contract_upsert, merge_contract_extract
 from ledgerloom.plans.contracts.obligations import obligation_validation
@@ -36,7 +33,8 @@ def test_contract_upsert_resumes_after_a_stop(spark, awkward_dir, tmp_path):
 
     resumed = contract_upsert(spark, awkward_dir, output_dir=tmp_path)
     assert_matches_sql(resumed, sql_text("contract_upsert"), awkward_dir)
-    assert contract_upsert(spark, awkward_dir, output_dir=tmp_path).inputFiles() == resumed.inputFiles()
+    repeated = contract_upsert(spark, awkward_dir, output_dir=tmp_path)
+    assert repeated.inputFiles() == resumed.inputFiles()
 
 
 def test_contract_extracts_may_come_backwards_and_twice(spark, awkward_dir):
@@ -73,7 +71,7 @@ def test_the_backfill_resumes_and_restates_only_the_months_asked_for(spark, tmp_
 
     def backfill(**options):
         stored = gl_monthly_backfill(spark, tmp_path, output_dir=tmp_path / "out", **options)
-        return sorted(tuple(row) for row in stored.select("journal_id", "gl_physical_acnt").collect())
+        return sorted((row.journal_id, row.gl_physical_acnt) for row in stored.collect())
 
     with stop_before_commit(2):
         backfill(months_per_commit=2)
@@ -101,7 +99,10 @@ def test_a_rerun_replaces_the_months_export(spark, tmp_path):
         for file in export.files("control_totals")
         for row in csv.DictReader(Path(file).read_text().splitlines())
     ]
-    assert sorted(totals) == [("2024-10-02", "1", "20.00", "0.00"), ("2024-10-03", "1", "10.00", "0.00")]
+    assert sorted(totals) == [
+        ("2024-10-02", "1", "20.00", "0.00"),
+        ("2024-10-03", "1", "10.00", "0.00"),
+    ]
 
 
 def test_flagging_keeps_all_else_and_never_repeats_the_reason(spark, awkward_dir, tmp_path):

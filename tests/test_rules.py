@@ -57,7 +57,8 @@ def test_rules_and_priority_records_lapse_on_their_last_day(spark):
 def test_many_blocks_agree_with_brute_force(spark, max_broadcast_rules):
     pick = random.Random(5).choice
     values = [*"ABCDEFGHIJKLMNOPQRSTUVWXYZ", "NULL", "*", None]
-    cells = [(pick("LLLM"), pick(values), pick(values)) for _ in range(300)] + [("L", "A", "*")] * 70
+    cells = [(pick("LLLM"), pick(values), pick(values)) for _ in range(300)]
+    cells += [("L", "A", "*")] * 70
     rows = [(number, pick("LMN"), pick(values), pick(values)) for number in range(600)]
 
     matches, winners = [], {}

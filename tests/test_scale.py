@@ -25,7 +25,7 @@ AS_IF_LARGE = {
 HOT_KEY_OPERATORS = {
     "group totals": lambda rows: with_group_totals(rows, ["key"], F.sum("id").alias("total")),
     "groups having": lambda rows: groups_having(rows, ["key"], F.col("id") > 5),
-    "running totals": lambda rows: Sequences(rows, ["key"], ["id"]).running_totals(rows, n=F.lit(1)),
+    "row numbers": lambda rows: Sequences(rows, ["key"], ["id"]).running_totals(rows, n=F.lit(1)),
     "previous row": lambda rows: Sequences(rows, ["key"], ["id"]).with_previous(rows, "id"),
 }
 
@@ -33,7 +33,7 @@ HOT_KEY_OPERATORS = {
 @pytest.mark.parametrize("operator", HOT_KEY_OPERATORS)
 def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(spark, operator):
     key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 5000).alias("key")
-    rows = spark.range(ROW_COUNT, numPartitions=12).select(key, "id", F.xxhash64("id").alias("load"))
+    rows = spark.range(ROW_COUNT, numPartitions=12).select(key, "id", F.xxhash64("id"))
     with settings(spark, AS_IF_LARGE):
         result = HOT_KEY_OPERATORS[operator](rows).withColumn("task", F.spark_partition_id())
         rows_per_task = Counter(row.task for row in result.collect()).values()

@@ -66,7 +66,8 @@ def test_a_bundle_replaced_on_its_first_day_has_no_window(spark):
 def test_exact_quantiles_agree_with_sorting(spark):
     numbers = random.Random(9)
     groups = {size: sorted(numbers.randrange(900) for _ in range(size)) for size in (1, 2, 6, 3001)}
-    values = frame(spark, "key int, value int", [(k, v) for k, each in groups.items() for v in each])
+    pairs = [(size, value) for size, each in groups.items() for value in each]
+    values = frame(spark, "key int, value int", pairs)
     shares = {"third": Fraction(1, 3), "median": Fraction(1, 2), "top": Fraction(1)}
     result = exact_quantiles(values.groupBy("key", "value").count(), ["key"], "value", **shares)
     expected = [

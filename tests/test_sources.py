@@ -24,7 +24,8 @@ def add_up(rows):
 
 def test_delimited_text_survives_a_round_trip(spark, tmp_path):
     # Deliberately troublesome text.
-    texts = [None, "", " ", " a ", "NULL", "\\N", '"', '""', "a,b", "a\nb", "a\r\nb", "a\r", "é\\", "#"]
+    texts = [None, "", " ", " a ", "NULL", "\\N", '"', '""', "a,b"]
+    texts += ["a\nb", "a\r\nb", "a\r", "é\\", "#"]
     moment, amount = datetime(2024, 3, 10, 2, 30, 0, 123456), Decimal("-9999999999999999.01")
     rows = [(text, moment, amount, text) for text in texts] + [(None,) * 4]
     schema = "first string, at timestamp_ntz, amount decimal(18,2), last string"
@@ -35,7 +36,7 @@ def test_delimited_text_survives_a_round_trip(spark, tmp_path):
 
 
 def test_a_landed_table_gets_the_declared_types(spark, tmp_path):
-    schema = "extra int, created_ts string, file_status string, version_num bigint, file_seq_num int"
+    schema = "x int, created_ts string, file_status string, version_num bigint, file_seq_num int"
     remote = frame(spark, schema, [(0, "2024-11-02 03:04:05", "LC", 2, 7)])
     land_table(remote, tmp_path, "invoice_files")
     check_tables(spark, tmp_path, ["invoice_files"])

@@ -64,7 +64,11 @@ def test_late_lines_count_and_unassigned_ones_go_to_suspense_once(spark, tmp_pat
         totals = stream_gl_totals(spark, tmp_path, output_dir=tmp_path / "out")
     assert_same_rows(
         totals.collect(),
-        [("2024-10", "12000", 1, 10), ("2024-10", "UNASSIGNED", 1, 10), ("2019-01", "12000", 1, 10)],
+        [
+            ("2024-10", "12000", 1, 10),
+            ("2024-10", "UNASSIGNED", 1, 10),
+            ("2019-01", "12000", 1, 10),
+        ],
     )
     suspense = Store(spark, tmp_path / "out").read("suspense")
     assert [row.journal_id for row in suspense.collect()] == [2]
@@ -98,7 +102,8 @@ def test_a_position_leaves_at_zero_and_comes_back(spark, tmp_path):
     posting |= {"transactional_amt": Decimal(40), "je_deleted": "N", "period_deleted": "N"}
 
     def positions_after(number, side):
-        deliver(tmp_path, "accounting_entries", [posting | {"entry_id": number, "entry_type": side}])
+        entry = posting | {"entry_id": number, "entry_type": side}
+        deliver(tmp_path, "accounting_entries", [entry])
         return stream_order_positions(spark, tmp_path, output_dir=tmp_path / "out").collect()
 
     assert positions_after(1, "C") == [("G1", "Liability", -40)]
