@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.columns import or_else
 from ledgerloom.operators.joins import lookup_join
 
-# A slice is a fraction of a shuffle partition, and no more than a task can sort in comfort.
+# A slice is a fraction of a shuffle partition, but worth a task, and no more than one can sort.
 SLICES_PER_PARTITION = 4
+MIN_ROWS_PER_SLICE = 20_000
 MAX_ROWS_PER_SLICE = 5_000_000
 # Bounds what is sampled and broadcast, whatever the size of the input.
 MAX_SLICES = 50_000
@@ -115,7 +116,8 @@ class Sequences:
         row_count = max(rows.count(), 1)
         if slices is None:
             partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-            slices = max(SLICES_PER_PARTITION * partitions, row_count // MAX_ROWS_PER_SLICE)
+            worthwhile = min(SLICES_PER_PARTITION * partitions, row_count // MIN_ROWS_PER_SLICE)
+            slices = max(worthwhile, row_count // MAX_ROWS_PER_SLICE)
         wanted = min(slices, MAX_SLICES) * SAMPLES_PER_SLICE
         sample = rows.sample(min(1.0, wanted / row_count), seed=0).limit(2 * wanted)
         place = F.row_number().over(Window.partitionBy(*self._keys).orderBy(*self._order))

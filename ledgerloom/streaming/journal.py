@@ -10,7 +10,7 @@ from ledgerloom.codes import RUN_DATE, UNASSIGNED
 from ledgerloom.functions.dates import month_label
 from ledgerloom.functions.journal import debit_and_credit_totals
 from ledgerloom.functions.money import total_or_zero
-from ledgerloom.operators.joins import within_range_of
+from ledgerloom.operators.joins import lookup_join, within_range_of
 from ledgerloom.operators.rules import RuleIndex
 from ledgerloom.plans.ledger.rules import ledger_rules, with_account, with_ledger_columns
 from ledgerloom.plans.tax.postings import MATCH_KEY, charge_and_tax_lines, charge_and_tax_postings
@@ -91,7 +91,7 @@ def post_lines(rules: RuleIndex, draft: Draft, batch: DataFrame) -> None:
     posted = with_account(rules, rules.match(with_ledger_columns(batch), line))
     new, _ = _append_lines(draft, "postings", posted.select(*line, "account"), batch)
     unassigned = new.where(F.col("account") == UNASSIGNED)
-    draft.append("suspense", batch.join(unassigned, "journal_id", "semi").distinct())
+    draft.append("suspense", lookup_join(batch, unassigned, ["journal_id"], "semi").distinct())
     changes = new.select(
         *month, F.lit(1).alias("line_count"), F.col("signed_amount").alias("net_amount")
     )

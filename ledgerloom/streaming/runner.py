@@ -87,7 +87,7 @@ def append_unseen(
         earlier = draft.read(table, {str(value) for (value,) in partitions.distinct().collect()})
         rows = rows.join(earlier, keys, "anti").select(rows.columns)
     else:
-        earlier = rows.limit(0)
+        earlier = rows.where("false")
     return draft.append(table, rows.hint("rebalance", partition_by), partition_by), earlier
 
 

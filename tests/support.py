@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from ledgerloom.sources import store
 from ledgerloom.sources.files import create_text
 from ledgerloom.sources.schemas import SCHEMAS
+from ledgerloom.sqltext import sql_text
 
 _SPARK_TYPES = {
     "varchar": "string",
@@ -57,6 +58,11 @@ def connect(data_dir):
     return connection
 
 
+def sql_rows(name, data_dir):
+    """The rows of one of the library's SQL statements."""
+    return connect(data_dir).execute(sql_text(name)).fetchall()
+
+
 def bag(rows):
     """Rows as a multiset, with doubles cut to eleven digits."""
 

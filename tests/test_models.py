@@ -2,42 +2,31 @@
 
 import math
 import shutil
-from datetime import date, datetime, timedelta
+from datetime import datetime, timedelta
 from decimal import Decimal
-from statistics import mean
 
 import pandas as pd
 import pytest
 
-from ledgerloom.models.account_suggestion import FEATURES, gl_account_suggestion
+from ledgerloom.models.account_suggestion import gl_account_suggestion
 from ledgerloom.models.anomalies import journal_anomaly_scores
 from ledgerloom.models.billing import billing_forecast
 from ledgerloom.models.prices import selling_price_model
 from ledgerloom.models.renewals import renewal_propensity
 from ledgerloom.sources.schemas import SCHEMAS
-from ledgerloom.sqltext import sql_text
+from ledgerloom.sources.tables import read_table
 from tests.rows import journal_line
-from tests.support import assert_same_rows, connect, write_table
+from tests.support import assert_same_rows, connect, sql_rows, write_table
 
-LINES_TO_SUGGEST = f"""
-    SELECT journal_id, gl_physical_acnt FROM ({sql_text("line_accounts")})
-    WHERE gl_physical_acnt IS NULL OR batch_month >= '2024-10'
-"""
-ITEMS_TO_PRICE = f"SELECT * FROM ({sql_text('contract_upsert')}) WHERE transaction_amount > 0"
-SERIALS_TO_SCORE = """
-    SELECT serial_id, bool_or(year(created_ts) = 2024) FROM contract_versions
-    WHERE serial_id IS NOT NULL AND transaction_type IN ('N', 'R')
-    GROUP BY serial_id HAVING bool_or(year(created_ts) = 2023)
-"""
-DAILY_CHARGES = f"""
-    SELECT coalesce(nullif(upper(trim(business_entity)), ''), 'UNK'), batch_day,
-        coalesce(sum(-signed_amount), 0)
-    FROM ({sql_text("distinct_journal_lines")}) WHERE is_charge GROUP BY ALL
-"""
 
+def error_ratio(actual, predicted, naive):
+    """The total absolute error of a prediction, relative to that of a naive one."""
 
-def query(data_dir, sql):
-    return connect(data_dir).execute(sql).fetchall()
+    def error(guesses):
+        pairs = zip(actual, guesses, strict=True)
+        return sum(abs(float(value) - float(guess)) for value, guess in pairs)
+
+    return error(predicted) / error(naive)
 
 
 def altered_copy(data_dir, folder, table, sql):
@@ -50,18 +39,7 @@ def altered_copy(data_dir, folder, table, sql):
 
 def test_account_suggestions_generalise_to_unseen_combinations(spark, sample_dir):
     suggested = {row[0]: row[2] for row in gl_account_suggestion(spark, sample_dir).collect()}
-    held_out = query(
-        sample_dir,
-        f"""
-        SELECT journal_id, gl_physical_acnt,
-            mode(gl_physical_acnt) FILTER (batch_month < '2024-10')
-                OVER (PARTITION BY logical_acnt),
-            min(batch_month) OVER (PARTITION BY {", ".join(FEATURES)}) >= '2024-10'
-        FROM ({sql_text("line_accounts")})
-        WHERE gl_physical_acnt IS NOT NULL
-        QUALIFY batch_month >= '2024-10'
-        """,
-    )
+    held_out = [line for line in sql_rows("lines_to_suggest", sample_dir) if line[1] is not None]
     for lines in (held_out, [line for line in held_out if line[3]]):
         errors = sum(suggested[number] != account for number, account, _, _ in lines)
         baseline_errors = sum(commonest != account for _, account, commonest, _ in lines)
@@ -70,15 +48,16 @@ def test_account_suggestions_generalise_to_unseen_combinations(spark, sample_dir
 
 def test_every_odd_line_gets_a_known_account(spark, awkward_dir):
     rows = gl_account_suggestion(spark, awkward_dir).collect()
-    assert_same_rows([row[:2] for row in rows], query(awkward_dir, LINES_TO_SUGGEST))
-    accounts = {row[0] for row in query(awkward_dir, "SELECT gl_physical_acnt FROM gl_rules")}
+    expected = sql_rows("lines_to_suggest", awkward_dir)
+    assert_same_rows([row[:2] for row in rows], [line[:2] for line in expected])
+    accounts = {row[3] for row in sql_rows("gl_monthly_backfill", awkward_dir)}
     assert {row.suggested_account for row in rows} <= accounts - {None}
     assert all(0 <= row.confidence <= 1 for row in rows)
 
 
 def test_renewed_advertisements_outscore_the_others(spark, large_sample_dir):
     rows = renewal_propensity(spark, large_sample_dir).collect()
-    assert_same_rows([row[::2] for row in rows], query(large_sample_dir, SERIALS_TO_SCORE))
+    assert_same_rows([row[::2] for row in rows], sql_rows("serials_to_score", large_sample_dir))
     scores = pd.DataFrame(rows, columns=["serial_id", "probability", "renewed"])
     renewed, lapsed = scores.renewed.sum(), (~scores.renewed).sum()
     pairs_won = scores.probability.rank()[scores.renewed].sum() - renewed * (renewed + 1) / 2
@@ -102,20 +81,15 @@ def test_renewal_scores_without_examples_of_both_outcomes(spark, tmp_path, years
 
 
 def test_predicted_prices_halve_the_error_of_the_median(spark, sample_dir):
-    rows = selling_price_model(spark, sample_dir).collect()
-    ((median,),) = query(
-        sample_dir,
-        f"SELECT median(transaction_amount) FROM ({ITEMS_TO_PRICE}) WHERE year(created_ts) < 2024",
-    )
-    error = mean(abs(float(row.actual_amount) - row.predicted_amount) for row in rows)
-    assert error <= 0.5 * mean(abs(float(row.actual_amount) - float(median)) for row in rows)
+    _, _, predicted = zip(*sorted(selling_price_model(spark, sample_dir).collect()))
+    _, actual, medians = zip(*sorted(sql_rows("items_to_price", sample_dir)))
+    assert error_ratio(actual, predicted, medians) <= 0.5
 
 
 def test_predicted_prices_are_sane_and_ignore_the_amounts_to_predict(spark, awkward_dir, tmp_path):
     rows = selling_price_model(spark, awkward_dir).collect()
-    targets = f"FROM ({ITEMS_TO_PRICE}) WHERE year(created_ts) >= 2024"
-    expected = query(awkward_dir, f"SELECT contract_id, transaction_amount {targets}")
-    assert_same_rows([row[:2] for row in rows], expected)
+    expected = sql_rows("items_to_price", awkward_dir)
+    assert_same_rows([row[:2] for row in rows], [item[:2] for item in expected])
     assert all(0 <= row.predicted_amount < math.inf for row in rows)
 
     tripled = """
@@ -130,22 +104,15 @@ def test_predicted_prices_are_sane_and_ignore_the_amounts_to_predict(spark, awkw
 
 
 def test_the_billing_forecast_beats_last_months_mean(spark, large_sample_dir):
-    rows = billing_forecast(spark, large_sample_dir).collect()
-    october = dict.fromkeys((row.entity for row in rows), 0)
-    for entity, day, amount in query(large_sample_dir, DAILY_CHARGES):
-        if (day.year, day.month) == (2024, 10):
-            october[entity] += amount / 31
-    error = sum(abs(float(row.actual_amount) - row.forecast_amount) for row in rows)
-    assert error <= 0.8 * float(sum(abs(row.actual_amount - october[row.entity]) for row in rows))
+    *_, forecast = zip(*sorted(billing_forecast(spark, large_sample_dir).collect()))
+    *_, actual, october_means = zip(*sorted(sql_rows("days_to_forecast", large_sample_dir)))
+    assert error_ratio(actual, forecast, october_means) <= 0.8
 
 
 def test_the_billing_forecast_is_complete_and_ignores_its_own_month(spark, awkward_dir, tmp_path):
     rows = billing_forecast(spark, awkward_dir).collect()
-    charges = {row[:2]: row[2] for row in query(awkward_dir, DAILY_CHARGES)}
-    november = [date(2024, 11, day) for day in range(1, 31)]
-    entities = {entity for entity, day in charges if day < november[0]}
-    expected = [(each, day, charges.get((each, day), 0)) for each in entities for day in november]
-    assert_same_rows([row[:3] for row in rows], expected)
+    expected = sql_rows("days_to_forecast", awkward_dir)
+    assert_same_rows([row[:3] for row in rows], [day[:3] for day in expected])
     assert all(math.isfinite(row.forecast_amount) for row in rows)
 
     past = "SELECT * FROM journal_lines WHERE batch_ts < TIMESTAMP '2024-11-01'"
@@ -180,6 +147,6 @@ def test_planted_oddities_get_the_top_anomaly_scores(spark, tmp_path):
 
 def test_every_odd_transaction_gets_a_finite_score(spark, awkward_dir):
     scores = journal_anomaly_scores(spark, awkward_dir).collect()
-    expected = query(awkward_dir, "SELECT DISTINCT trans_id FROM journal_lines")
+    expected = set(read_table(spark, awkward_dir, "journal_lines").select("trans_id").collect())
     assert_same_rows([row[:1] for row in scores], expected)
     assert all(0 <= row.score < math.inf for row in scores)

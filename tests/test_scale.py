@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.catalog import jobs
+from ledgerloom.operators import sequences
 from ledgerloom.operators.joins import groups_having, with_group_totals
 from ledgerloom.operators.sequences import Sequences
 from tests.support import final_plan, settings
@@ -31,7 +32,8 @@ HOT_KEY_OPERATORS = {
 
 
 @pytest.mark.parametrize("operator", HOT_KEY_OPERATORS)
-def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(spark, operator):
+def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(spark, monkeypatch, operator):
+    monkeypatch.setattr(sequences, "MIN_ROWS_PER_SLICE", 100)
     key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 5000).alias("key")
     rows = spark.range(ROW_COUNT, numPartitions=12).select(key, "id", F.xxhash64("id"))
     with settings(spark, AS_IF_LARGE):

@@ -9,9 +9,12 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from ledgerloom.catalog import jobs
+from ledgerloom.operators import sequences
 from ledgerloom.operators.quantiles import exact_quantiles
 from ledgerloom.operators.sequences import Sequences, validity_windows
-from tests.support import assert_same_rows, frame
+from ledgerloom.sqltext import sql_text
+from tests.support import assert_matches_sql, assert_same_rows, final_plan, frame
 
 
 def plain(function):
@@ -29,7 +32,7 @@ def rows(spark):
     return frame(spark, "key string, day int, id bigint, amount int", made)
 
 
-@pytest.mark.parametrize("slices", [1, 7, 150])
+@pytest.mark.parametrize("slices", [0, 7, 150])
 def test_running_totals_and_neighbours(rows, slices):
     in_order = Sequences(rows, ["key"], ["day", "id"], slices)
     totals = in_order.running_totals(rows, number=F.lit(1), balance=F.col("amount"))
@@ -75,3 +78,22 @@ def test_exact_quantiles_agree_with_sorting(spark):
         for size, each in groups.items()
     ]
     assert_same_rows(result.collect(), expected)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        "account_running_balance",
+        "allocation_windows",
+        "contract_history",
+        "double_postings",
+        "monetary_unit_sample",
+        "standalone_price_study",
+    ],
+)
+def test_jobs_give_the_same_rows_when_their_groups_are_cut(spark, awkward_dir, monkeypatch, job):
+    monkeypatch.setattr(sequences, "MIN_ROWS_PER_SLICE", 1)
+    monkeypatch.setattr(sequences, "SAMPLES_PER_SLICE", 2)
+    result = jobs()[job](spark, awkward_dir)
+    assert_matches_sql(result, sql_text(job), awkward_dir)
+    assert "_slice" in final_plan(result)

@@ -7,7 +7,7 @@ import pytest
 
 from ledgerloom.plans.invoices.lines import MONITORED_QUANTILES, approx_invoice_quantiles
 from ledgerloom.plans.journal.monitoring import approx_active_accounts, heavy_accounts
-from tests.support import connect, write_table
+from tests.support import sql_rows, write_table
 
 
 @pytest.fixture(params=["awkward_dir", "large_sample_dir"])
@@ -16,15 +16,7 @@ def data_dir(request):
 
 
 def test_distinct_counts_are_within_five_percent(spark, data_dir):
-    exact = connect(data_dir).execute(
-        """
-        SELECT coalesce(month, 'ALL'), activity_type,
-            count(DISTINCT account_id), count(DISTINCT trans_id)
-        FROM (SELECT *, strftime(batch_ts, '%Y-%m') AS month FROM journal_lines)
-        GROUP BY activity_type, ROLLUP (month)
-        """
-    )
-    exact = {row[:2]: row[2:] for row in exact.fetchall()}
+    exact = {row[:2]: row[2:] for row in sql_rows("exact_active_accounts", data_dir)}
     estimated = approx_active_accounts(spark, data_dir).collect()
     assert len(estimated) == len(exact) and {row[:2] for row in estimated} == exact.keys()
     for row in estimated:
@@ -32,16 +24,7 @@ def test_distinct_counts_are_within_five_percent(spark, data_dir):
 
 
 def test_quantiles_are_real_amounts_near_their_rank(spark, data_dir):
-    exact = connect(data_dir).execute(
-        """
-        SELECT udac, year(invoice_date), list(line_amt ORDER BY line_amt)
-        FROM invoice_lines
-        WHERE last_version_ind = 'Y' AND record_type = 'CHG' AND line_amt > 0
-            AND udac IS NOT NULL AND invoice_date IS NOT NULL
-        GROUP BY ALL
-        """
-    )
-    exact = {row[:2]: row[2] for row in exact.fetchall()}
+    exact = {row[:2]: row[2] for row in sql_rows("sorted_invoice_amounts", data_dir)}
     estimated = approx_invoice_quantiles(spark, data_dir).collect()
     assert len(estimated) == len(exact)
     for row in estimated:
@@ -55,16 +38,9 @@ def test_quantiles_are_real_amounts_near_their_rank(spark, data_dir):
 
 
 def assert_heavy_accounts_found(spark, data_dir):
-    exact = connect(data_dir).execute(
-        """
-        SELECT month, account_id, count(*), sum(count(*)) OVER (PARTITION BY month)
-        FROM (SELECT *, strftime(batch_ts, '%Y-%m') AS month FROM journal_lines)
-        GROUP BY month, account_id
-        """
-    )
     listed = {row[:2]: row for row in heavy_accounts(spark, data_dir).collect()}
     assert listed
-    for month, account, rows, month_rows in exact.fetchall():
+    for month, account, rows, month_rows in sql_rows("exact_account_rows", data_dir):
         if found := listed.pop((month, account), None):
             assert rows >= 0.005 * month_rows and found.month_rows == month_rows
             assert abs(found.estimated_rows - rows) <= 0.005 * month_rows
