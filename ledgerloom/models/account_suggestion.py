@@ -4,7 +4,7 @@ import json
 from datetime import date
 from itertools import combinations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.codes import RULE_ATTRIBUTES, RUN_DATE
@@ -69,16 +69,22 @@ def suggest_accounts(examples: DataFrame, cases: DataFrame) -> DataFrame:
         commonest.alias("suggested_account"),
         (F.max("count") / (F.sum("count") + doubt)).alias("confidence"),
     )
-    is_specific = F.col("confidence").isNotNull() & (F.col("pattern") != 0)
-    best = F.max(F.struct(is_specific, "confidence", "suggested_account"))
-    return (
-        lookup_join(_with_patterns(cases), model, ["pattern", "is_exact"], "left")
-        .groupBy(*cases.columns)
-        .agg(
-            best.suggested_account.alias("suggested_account"),
-            or_else(best.confidence, 0.0).alias("confidence"),
-        )
+    best = F.max(F.struct(F.col("pattern") != 0, "confidence", "suggested_account"))
+    chosen = (
+        lookup_join(_with_patterns(cases), model, ["pattern", "is_exact"])
+        .groupBy("case_id")
+        .agg(best.suggested_account.alias("suggested_account"), best.confidence.alias("confidence"))
     )
+    suggested = lookup_join(_with_case_id(cases), chosen, ["case_id"], "left")
+    return suggested.withColumn("confidence", or_else("confidence", 0.0)).drop("case_id")
+
+
+def _attribute_hashes() -> list[Column]:
+    return [F.xxhash64("logical_acnt", F.lit(name), name) for name in RULE_ATTRIBUTES]
+
+
+def _with_case_id(cases: DataFrame) -> DataFrame:
+    return cases.withColumn("case_id", F.xxhash64(*_attribute_hashes()))
 
 
 def _with_patterns(cases: DataFrame) -> DataFrame:
@@ -87,13 +93,13 @@ def _with_patterns(cases: DataFrame) -> DataFrame:
     A pattern is a pair of terms. The first three terms stand for nothing, for the whole case and
     for its logical account; the others each for an attribute within that account.
     """
-    attributes = [F.xxhash64("logical_acnt", F.lit(name), name) for name in RULE_ATTRIBUTES]
-    terms = F.array(F.lit(0), F.xxhash64(*attributes), F.xxhash64("logical_acnt"), *attributes)
-    places = range(len(attributes) + 3)
+    terms = F.array(F.lit(0), "case_id", F.xxhash64("logical_acnt"), *_attribute_hashes())
+    places = range(3 + len(RULE_ATTRIBUTES))
     pairs = [(0, place) for place in places] + list(combinations(places[3:], 2))
     all_pairs = F.from_json(F.lit(json.dumps(pairs)), "array<array<int>>")
     return (
-        cases.withColumn("terms", terms)
+        _with_case_id(cases)
+        .withColumn("terms", terms)
         .withColumn("pair", F.explode(all_pairs))
         .withColumn("pattern", F.expr("terms[pair[0]] ^ terms[pair[1]]"))
         .withColumn("is_exact", F.col("pair")[1] == 1)

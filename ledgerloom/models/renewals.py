@@ -12,7 +12,7 @@ from ledgerloom.functions.contracts import has_autorenewal_marker
 from ledgerloom.sources.scratch import materialize
 from ledgerloom.sources.tables import read_table
 
-PREDICTORS = ["marked", "cancelled", "was_renewal", "term_band", "price_band", "family"]
+PREDICTORS = ["udac", "source", "marked", "amended", "sale_month", "term_band", "price_band"]
 HASHED_FEATURES = 4096
 
 
@@ -50,25 +50,25 @@ def renewal_propensity(
 
 def _yearly_sales(versions: DataFrame, first_year: int, last_year: int) -> DataFrame:
     """One row per serial and year in which it was sold, described by that year's versions."""
-    kind = F.col("transaction_type")
-    family = F.substring(F.upper(F.trim("udac")), 1, 2)
+    is_sale = F.col("transaction_type").isin("N", "R")
     years = (
         versions.withColumn("year", F.year("created_ts"))
         .where(F.col("serial_id").isNotNull() & F.col("year").between(first_year, last_year + 1))
         .groupBy("serial_id", "year")
         .agg(
-            F.bool_or(kind.isin("N", "R")).alias("sold"),
+            F.month(F.max(F.when(is_sale, F.col("created_ts")))).alias("sale_month"),
+            # Codes are only hashed later on; as numbers they aggregate without a sort.
+            F.max_by(F.hash(F.upper(F.trim("udac"))), "contract_id").alias("udac"),
+            F.max_by(F.hash("source"), "contract_id").alias("source"),
             (F.count_if(has_autorenewal_marker()) > 0).alias("marked"),
-            (F.count_if(kind == "C") > 0).alias("cancelled"),
-            (F.count_if(kind == "R") > 0).alias("was_renewal"),
+            (F.min("contract_id") != F.max("contract_id")).alias("amended"),
             F.round(F.max("contract_term") / 6).alias("term_band"),
             F.floor(F.ln(F.max("transaction_amount"))).alias("price_band"),
-            F.max_by(F.hash(family), "contract_id").alias("family"),
         )
     )
     next_sale = F.lead("year").over(Window.partitionBy("serial_id").orderBy("year"))
     return (
-        years.where("sold")
+        years.where(F.col("sale_month").isNotNull())
         .withColumn("renewed", or_else(next_sale == F.col("year") + 1, False))
         .where(F.col("year") <= last_year)
     )

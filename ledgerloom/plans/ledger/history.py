@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.codes import RUN_DATE
-from ledgerloom.functions.dates import month_days, month_label
+from ledgerloom.functions.dates import month_label
 from ledgerloom.functions.journal import debit_and_credit_totals
 from ledgerloom.functions.money import TOTAL
 from ledgerloom.operators.rules import RuleIndex
 from ledgerloom.operators.sequences import period_to_date
-from ledgerloom.plans.journal.lines import batched_between
 from ledgerloom.plans.ledger.rules import ledger_rules, with_account, with_ledger_columns
 from ledgerloom.sources.store import Store
 from ledgerloom.sources.tables import read_table
@@ -64,8 +63,8 @@ def gl_monthly_backfill(
     lines = with_ledger_columns(read_table(spark, data_dir, "journal_lines"))
     store = Store(spark, output_dir)
 
-    sizes = lines.groupBy("month").count().select(month_label("month"), "count").collect()
-    wanted = {month: {"rows": rows, "run_date": str(run_date)} for month, rows in sizes}
+    found = {month.label: month for month in _monthly_extents(lines).collect()}
+    wanted = {label: {"rows": found[label].rows, "run_date": str(run_date)} for label in found}
     months = sorted(wanted.keys() | store.progress.keys())
     if first_month or last_month:
         first, last = first_month or "0001-01", last_month or "9999-12"
@@ -74,13 +73,13 @@ def gl_monthly_backfill(
         due = [month for month in months if store.progress.get(month) != wanted.get(month)]
 
     if not due and "assignments" not in store:
-        return _assignments(rules, lines.where(F.lit(False)))
+        return _assignments(rules, lines.where("false"))
     for start in range(0, len(due), months_per_commit):
         batch = due[start : start + months_per_commit]
-        days = [month_days(month) for month in batch]
-        span = batched_between(lines, days[0][0], days[-1][1])
-        in_batch = F.col("month").isin([first_day for first_day, _ in days])
-        resolved = _assignments(rules, span.where(in_batch))
+        # The range of ids lets the scan skip the other months' data.
+        ids = [bound for month in batch if month in found for bound in found[month].id_range]
+        nearby = F.col("journal_id").between(min(ids, default=None), max(ids, default=None))
+        resolved = _assignments(rules, lines.where(nearby & month_label("month").isin(batch)))
         with store.commit() as draft:
             by_month = resolved.hint("rebalance", "batch_month")
             draft.replace_partitions("assignments", by_month, "batch_month", batch)
@@ -88,6 +87,14 @@ def gl_monthly_backfill(
     return store.read("assignments")
 
 
+def _monthly_extents(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("month").agg(
+        month_label("month").alias("label"),
+        F.count("*").alias("rows"),
+        F.array(F.min("journal_id"), F.max("journal_id")).alias("id_range"),
+    )
+
+
 def _assignments(rules: RuleIndex, lines: DataFrame) -> DataFrame:
     line = ["journal_id", "month", "signed_amount", "logical_acnt"]
     best = rules.best_rules(rules.match(lines, line), "rule_id", "gl_physical_acnt")

@@ -1,7 +1,7 @@
 """Delimited text that keeps nulls, empty text, spaces, line breaks and microseconds apart.
 
 Files are comma-separated with a header line and doubled quotes. A null is an empty field; empty
-text is a pair of quotes.
+text is a pair of quotes. The one character that does not survive is NUL.
 """
 
 from collections.abc import Sequence
