@@ -13,11 +13,11 @@ PRICE_KEY = [*ISSUE_KEY, "udac"]
 
 def latest_versions(issues: DataFrame) -> DataFrame:
     """Each issue's highest version; several rows where that number was given out twice."""
-    highest = F.array_max("versions.version").alias("highest")
     revenue_start = month_start(F.coalesce("gl_revenue_date", "issue_date"))
     return (
         issues.where(all_present(*ISSUE_KEY))
-        .select(*ISSUE_KEY, highest, F.inline("versions"))
+        .withColumn("highest", F.array_max("versions.version"))
+        .select(*ISSUE_KEY, "highest", F.inline("versions"))
         .where(F.col("version") == F.col("highest"))
         .select(*ISSUE_KEY, "version", revenue_start.alias("first_month"), "billing_cycle")
     )

@@ -174,7 +174,8 @@ def combined_orders(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "revenue_items")
         .where(alive("row_deleted"))
         .select("original_amount", revenue.order_codes().alias("codes"))
-        .withColumns({"anchor": F.array_min("codes"), "order_code": F.explode("codes")})
+        .withColumn("anchor", F.array_min("codes"))
+        .withColumn("order_code", F.explode("codes"))
         .groupBy("order_code", "anchor")
         .agg(
             F.count_if(is_anchor).alias("items"),

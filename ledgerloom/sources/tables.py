@@ -1,4 +1,8 @@
-"""The landed tables: one Parquet file or folder each, `<data_dir>/<name>.parquet`."""
+"""The input tables.
+
+`data_dir` is usually a folder with one Parquet file or folder per table, `<name>.parquet`. It may
+instead be `catalog:<database>`, for tables and views of any format in the session's catalog.
+"""
 
 from collections.abc import Iterable
 
@@ -8,43 +12,62 @@ from pyspark.sql.types import StructType
 from ledgerloom.sources.files import join_path
 from ledgerloom.sources.schemas import SCHEMAS
 
+CATALOG_PREFIX = "catalog:"
+
 
 class SchemaMismatch(ValueError):
-    """A landed table lacks a declared column or holds it with another type."""
+    """An input table lacks a declared column or holds it with another type."""
 
 
 def table_path(data_dir: str, name: str) -> str:
-    """Where the table lies."""
+    """Where a table of an input folder lies."""
     return join_path(data_dir, f"{name}.parquet")
 
 
+def catalog_name(data_dir: str, name: str) -> str | None:
+    """The table's qualified name if `data_dir` names a database, and None if it is a folder."""
+    if str(data_dir).startswith(CATALOG_PREFIX):
+        return f"{data_dir.removeprefix(CATALOG_PREFIX)}.{name}"
+    return None
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan a table under its declared schema."""
+    if qualified := catalog_name(data_dir, name):
+        return conform(spark.table(qualified), name)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def land_table(rows: DataFrame, data_dir: str, name: str) -> None:
-    """Store a copy of a remote table, such as a JDBC read, in the declared column order and types.
-
-    A table that was landed in `data_dir` before is not overwritten.
-    """
+def conform(rows: DataFrame, name: str) -> DataFrame:
+    """The rows with just the columns declared for the table, in their order and types."""
     declared = StructType.fromDDL(SCHEMAS[name])
-    missing = [column for column in declared.names if column not in rows.columns]
+    present = {column.lower() for column in rows.columns}
+    missing = [column for column in declared.names if column not in present]
     if missing:
         raise SchemaMismatch(f"{name} lacks {', '.join(missing)}")
-    typed = rows.select([rows[field.name].cast(field.dataType) for field in declared])
-    typed.write.parquet(table_path(data_dir, name))
+    return rows.select([rows[each.name].cast(each.dataType).alias(each.name) for each in declared])
+
+
+def land_table(rows: DataFrame, data_dir: str, name: str) -> None:
+    """Store a copy of a remote table, such as a JDBC read, in an input folder.
+
+    A table that was landed there before is not overwritten.
+    """
+    conform(rows, name).write.parquet(table_path(data_dir, name))
 
 
 def check_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> None:
-    """Raise `SchemaMismatch`, naming every fault, unless the tables are as declared.
+    """Raise `SchemaMismatch` unless the tables can be read as declared.
 
-    A scan under a declared schema reads a missing column as nulls, so jobs that publish results
-    call this first. Extra columns are allowed.
+    A Parquet scan under a declared schema reads a missing column as nulls, so the month-end close
+    calls this first. Extra columns are allowed.
     """
     faults = []
     for name in names:
-        found = dict(spark.read.parquet(table_path(data_dir, name)).dtypes)
+        if catalog_name(data_dir, name):
+            found = dict(read_table(spark, data_dir, name).dtypes)
+        else:
+            found = dict(spark.read.parquet(table_path(data_dir, name)).dtypes)
         for field in StructType.fromDDL(SCHEMAS[name]):
             expected, actual = field.dataType.simpleString(), found.get(field.name, "missing")
             if actual != expected:

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.sources.files import is_folder, join_path
 from ledgerloom.sources.store import Draft, Store
-from ledgerloom.sources.tables import read_table, table_path
+from ledgerloom.sources.tables import catalog_name, conform, read_table, table_path
 
 ApplyBatch = Callable[[Draft, DataFrame], None]
 
@@ -16,6 +16,9 @@ INCREMENTS = 3
 MAX_FILES_PER_BATCH = 1000
 MIN_ROWS_PER_TASK = 20_000
 
+# By default Spark would skip files that are a week older than the newest it has seen.
+_ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 
 def landed_stream(
     store: Store,
@@ -24,14 +27,18 @@ def landed_stream(
     increments: int,
     prepare: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
-    """A landed table as a stream of about `increments` micro-batches, passed through `prepare`.
+    """An input table as a stream, passed through `prepare`.
 
-    A table landed as a folder is watched in place, so a later run picks up the files added since.
-    One landed as a single file cannot grow; it is cut into deliveries once, under the store.
+    A catalog table or a folder is watched in place, so a later run picks up what was added since.
+    A single file cannot grow; it is cut into deliveries once, under the store. A folder or file
+    arrives in about `increments` micro-batches.
 
     `prepare` filters rows and picks columns. That reaches the scan only here, not in a micro-batch.
     """
     spark, path = store.spark, table_path(data_dir, table)
+    if qualified := catalog_name(data_dir, table):
+        reader = spark.readStream.option("maxFilesPerTrigger", MAX_FILES_PER_BATCH)
+        return prepare(conform(reader.options(**_ANY_FILE_AGE).table(qualified), table))
     landed = read_table(spark, data_dir, table)
     if is_folder(spark, path):
         return prepare(_watch(path, landed, increments))
@@ -95,8 +102,7 @@ def _watch(folder: str, like: DataFrame, increments: int) -> DataFrame:
     spark = like.sparkSession
     file_count = len(spark.read.schema(like.schema).parquet(folder).inputFiles())
     files_per_batch = min(max(math.ceil(file_count / increments), 1), MAX_FILES_PER_BATCH)
-    # By default Spark would skip files that are a week older than the newest it has seen.
-    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, **_ANY_FILE_AGE)
     return reader.schema(like.schema).parquet(folder)
 
 

@@ -23,7 +23,6 @@ def spark(tmp_path_factory):
             "spark.driver.extraJavaOptions": (
                 "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
             ),
-            "spark.sql.codegen.cache.maxEntries": "5000",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

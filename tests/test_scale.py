@@ -2,15 +2,20 @@
 
 import re
 from collections import Counter
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.catalog import jobs
+from ledgerloom.functions.dates import month_days
 from ledgerloom.operators import sequences
 from ledgerloom.operators.joins import groups_having, with_group_totals
 from ledgerloom.operators.sequences import Sequences
-from tests.support import final_plan, settings
+from ledgerloom.plans.journal.lines import batched_between
+from ledgerloom.sources.tables import read_table
+from tests.rows import journal_line
+from tests.support import final_plan, settings, write_table
 
 ROW_COUNT = 90_000
 
@@ -62,6 +67,16 @@ def test_filters_and_columns_reach_the_scan(spark, sample_dir):
     assert "channel_code" not in plan
 
 
+def test_a_month_of_the_journal_is_read_by_its_range_of_ids(spark, tmp_path):
+    lines = [journal_line(n, batch_ts=datetime(2024, n // 10, 5)) for n in range(10, 130)]
+    write_table(tmp_path, "journal_lines", lines)
+    march = batched_between(read_table(spark, tmp_path, "journal_lines"), *month_days("2024-03"))
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = final_plan(march)
+    assert "GreaterThanOrEqual(journal_id,30), LessThanOrEqual(journal_id,39)" in plan
+    assert march.count() == 10
+
+
 @pytest.mark.parametrize(
     "job", ["charge_invoice_tie_out", "schedule_ledger_tie_out", "billing_subledger_tie_out"]
 )

@@ -8,12 +8,15 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerloom.plans.invoices.loads import invoice_file_status
 from ledgerloom.sources.delimited import UNPARSED, read_delimited, write_delimited
 from ledgerloom.sources.reports import write_report
 from ledgerloom.sources.scratch import scratch_folder
 from ledgerloom.sources.store import FEW_FILES, Store
 from ledgerloom.sources.tables import SchemaMismatch, check_tables, land_table, read_table
-from tests.support import assert_same_rows, frame
+from ledgerloom.sqltext import sql_text
+from ledgerloom.streaming.invoices import stream_invoice_loads
+from tests.support import assert_matches_sql, assert_same_rows, frame
 
 PAIRS = "key string, number bigint"
 
@@ -53,6 +56,22 @@ def test_the_schema_check_names_every_fault(spark, tmp_path):
         check_tables(spark, tmp_path, ["invoice_files"])
 
 
+def test_jobs_read_catalog_tables_and_views(spark, awkward_dir):
+    spark.sql("CREATE DATABASE finance")
+    read_table(spark, awkward_dir, "invoice_lines").write.saveAsTable(
+        "finance.invoice_lines", format="orc", partitionBy="version_num"
+    )
+    read_table(spark, awkward_dir, "invoice_files").write.saveAsTable("finance.load_log")
+    spark.sql(
+        """CREATE VIEW finance.invoice_files AS
+        SELECT created_ts, bigint(version_num) AS VERSION_NUM, file_status, file_seq_num, 1 AS extra
+        FROM finance.load_log"""
+    )
+    check_tables(spark, "catalog:finance", ["invoice_lines", "invoice_files"])
+    for job in (invoice_file_status, stream_invoice_loads):
+        assert_matches_sql(job(spark, "catalog:finance"), sql_text(job.__name__), awkward_dir)
+
+
 def test_a_report_is_never_overwritten(spark, tmp_path):
     stored = write_report(frame(spark, PAIRS, [("a", 1)]), tmp_path)
     with pytest.raises(FileExistsError):
