@@ -38,13 +38,12 @@ def selling_price_model(
     # A sale with a list price teaches both estimates.
     lessons = F.when(has_list, F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(False)))
     history = _with_segment(items.where(is_history).withColumn("by_list", F.explode(lessons)))
+    # In steps of 0.1% a segment has few distinct prices, so its exact median takes little memory.
+    log_price = F.round(F.ln(F.col("transaction_amount") / F.col("unit")), 3)
     medians = (
         history.withColumn("segment", F.explode(F.array("segment", F.lit(_ALL_SALES))))
         .groupBy("by_list", "segment")
-        .agg(
-            F.percentile_approx(F.col("transaction_amount") / F.col("unit"), 0.5).alias("median"),
-            F.count("*").alias("sales"),
-        )
+        .agg(F.exp(F.median(log_price)).alias("median"), F.count("*").alias("sales"))
     )
     specific = medians.where(F.col("sales") >= MIN_SEGMENT_SALES)
     general = medians.where(F.col("segment") == _ALL_SALES).select(

@@ -4,9 +4,8 @@ Both operators need a number of passes that grows with the logarithm of the inpu
 written to the shared scratch folder, so a lost executor repeats only its part of one pass.
 """
 
-import itertools
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.columns import or_else
 from ledgerloom.operators.joins import lookup_join
-from ledgerloom.sources.scratch import materialize
+from ledgerloom.sources.scratch import materialize, working_tables
 
 # A task holds its edges in memory. Fewer than the minimum are not worth a task of their own.
 MAX_EDGES_PER_TASK = 500_000
@@ -32,27 +31,9 @@ def connected_components(edges: DataFrame, edges_per_task: int = MAX_EDGES_PER_T
     single root. Nodes that several tasks saw tie those tasks' roots together, and these ties are
     the smaller graph of the next pass.
     """
-    edges = edges.where(F.col("src") != F.col("dst"))
-    levels = []
-    for pass_no in itertools.count():
-        edges = materialize(edges.select("src", "dst").distinct(), "edges")
-        count, cores = edges.count(), edges.sparkSession.sparkContext.defaultParallelism
-        tasks = max(math.ceil(count / edges_per_task), min(count // MIN_EDGES_PER_TASK, cores), 1)
-        roots = materialize(_contract(edges, tasks, pass_no), "roots")
-        if tasks == 1:
-            break
-        chosen = F.min_by("root", F.struct(F.xxhash64("root", F.lit(pass_no)), "root"))
-        parents = materialize(roots.groupBy("node").agg(chosen.alias("parent")), "parents")
-        levels.append(parents)
-        ties = roots.join(parents, "node").where(F.col("root") != F.col("parent"))
-        edges = ties.select(F.col("root").alias("src"), F.col("parent").alias("dst"))
-
-    labels = roots.toDF("node", "component")
-    for parents in reversed(levels):
-        inherited = parents.join(labels.withColumnRenamed("node", "parent"), "parent", "left")
-        component = F.coalesce("component", "parent").alias("component")
-        labels = materialize(inherited.select("node", component), "labels")
-    return labels
+    with working_tables(edges.sparkSession, "graph") as keep:
+        between_nodes = edges.where(F.col("src") != F.col("dst"))
+        return materialize(_label(between_nodes, keep, edges_per_task, pass_no=0), "components")
 
 
 def with_component(rows: DataFrame, node: str, labels: DataFrame) -> DataFrame:
@@ -61,6 +42,26 @@ def with_component(rows: DataFrame, node: str, labels: DataFrame) -> DataFrame:
     return labelled.withColumn("component", F.coalesce("component", node))
 
 
+def _label(
+    edges: DataFrame, keep: Callable[[DataFrame], DataFrame], edges_per_task: int, pass_no: int
+) -> DataFrame:
+    """One pass of `connected_components`, and then the others on what it leaves."""
+    edges = keep(edges.select("src", "dst").distinct())
+    count, cores = edges.count(), edges.sparkSession.sparkContext.defaultParallelism
+    tasks = max(math.ceil(count / edges_per_task), min(count // MIN_EDGES_PER_TASK, cores), 1)
+    roots = _contract(edges, tasks, pass_no)
+    if tasks == 1:
+        return roots.toDF("node", "component")
+
+    roots = keep(roots)
+    chosen = F.min_by("root", F.struct(F.xxhash64("root", F.lit(pass_no)), "root"))
+    parents = keep(roots.groupBy("node").agg(chosen.alias("parent")))
+    ties = roots.join(parents, "node").where(F.col("root") != F.col("parent"))
+    smaller = ties.select(F.col("root").alias("src"), F.col("parent").alias("dst"))
+    labels = keep(_label(smaller, keep, edges_per_task, pass_no + 1))
+    return with_component(parents, "parent", labels).select("node", "component")
+
+
 def _contract(edges: DataFrame, tasks: int, seed: int) -> DataFrame:
     """(`node`, `root`) for each task that sees the node.
 

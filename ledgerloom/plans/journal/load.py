@@ -11,7 +11,7 @@ from ledgerloom.functions.money import total_or_zero
 from ledgerloom.sources.delimited import UNPARSED, read_delimited
 from ledgerloom.sources.files import join_path, list_names
 from ledgerloom.sources.schemas import SCHEMAS
-from ledgerloom.sources.scratch import materialize
+from ledgerloom.sources.scratch import working_tables
 from ledgerloom.sources.store import Store
 
 LOADED = "loaded"
@@ -32,21 +32,21 @@ def load_journal_extracts(
     new_names = [name for name in names if name not in store.progress]
     if new_names or "lines" not in store:
         paths = [join_path(extract_dir, name) for name in new_names]
-        rows = _with_outcomes(read_delimited(spark, paths, SCHEMAS["journal_lines"]), store)
-        is_loaded = F.col("outcome") == LOADED
-        loaded = rows.where(is_loaded).drop("outcome", "copies", UNPARSED)
-        with store.commit() as draft:
+        records = read_delimited(spark, paths, SCHEMAS["journal_lines"])
+        counted = records.groupBy(*records.columns).count()
+        with working_tables(spark, "records") as keep, store.commit() as draft:
+            # The text is parsed once, for both tables.
+            parsed = keep(counted.withColumn("batch_month", month_label("batch_ts")))
+            rows, is_loaded = _with_outcomes(parsed, store), F.col("outcome") == LOADED
+            loaded = rows.where(is_loaded).drop("outcome", "copies", UNPARSED)
             draft.append("lines", loaded.hint("rebalance", "batch_month"), "batch_month")
             draft.append("quarantine", rows.where(~is_loaded).hint("rebalance"))
             draft.progress.update(dict.fromkeys(new_names, True))
     return _summary(store)
 
 
-def _with_outcomes(records: DataFrame, store: Store) -> DataFrame:
+def _with_outcomes(counted: DataFrame, store: Store) -> DataFrame:
     """Each distinct record with an `outcome` for its first copy and one for the further copies."""
-    counted = records.groupBy(*records.columns).count()
-    # Text is parsed once, for both tables.
-    counted = materialize(counted.withColumn("batch_month", month_label("batch_ts")), "records")
     is_parsed = F.col(UNPARSED).isNull() & all_present(
         "journal_id", "trans_id", "account_id", "batch_ts"
     )
@@ -60,7 +60,7 @@ def _with_outcomes(records: DataFrame, store: Store) -> DataFrame:
         .otherwise(LOADED)
     )
     further_outcome = F.when(is_parsed, "repeat").otherwise(UNPARSABLE)
-    record = [*records.columns, "batch_month"]
+    record = counted.drop("count").columns
     first_copies = _mark_seen_before(counted, store).select(
         *record, first_outcome.alias("outcome"), F.lit(1).alias("copies")
     )

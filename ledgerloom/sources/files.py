@@ -2,6 +2,7 @@
 
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -12,13 +13,13 @@ def join_path(folder: str, *names: str) -> str:
 
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether the path exists and is a folder."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.isDirectory(location)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names of a folder's entries; none if the folder does not exist."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
@@ -26,7 +27,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode("utf-8")
@@ -36,8 +37,8 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that appears whole or not at all. An existing file is an error."""
-    file_system, location = _locate(spark, path)
-    _, unfinished = _locate(spark, f"{path}.{uuid.uuid4().hex}.tmp")
+    file_system, location = locate(spark, path)
+    _, unfinished = locate(spark, f"{path}.{uuid.uuid4().hex}.tmp")
     stream = file_system.create(unfinished, False)
     try:
         stream.write(text.encode("utf-8"))
@@ -47,7 +48,8 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The path's Hadoop `FileSystem` and `Path`."""
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     settings = spark._jsparkSession.sessionState().newHadoopConf()
     return location.getFileSystem(settings), location

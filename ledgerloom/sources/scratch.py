@@ -2,10 +2,12 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.sources.files import join_path
+from ledgerloom.sources.files import join_path, locate
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -29,6 +31,20 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     This cuts the lineage in a way that survives lost executors, and tells the optimizer the real
     size of the rows.
     """
-    folder = scratch_folder(rows.sparkSession, label)
+    return _write(rows, scratch_folder(rows.sparkSession, label))
+
+
+@contextmanager
+def working_tables(spark: SparkSession, label: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A `materialize` for tables that are needed only inside the block, and removed after it."""
+    folder = scratch_folder(spark, label)
+    try:
+        yield lambda rows: _write(rows, join_path(folder, uuid.uuid4().hex))
+    finally:
+        file_system, location = locate(spark, folder)
+        file_system.delete(location, True)
+
+
+def _write(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

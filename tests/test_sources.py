@@ -4,6 +4,7 @@ from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from ledgerloom.plans.invoices.loads import invoice_file_status
 from ledgerloom.sources.delimited import UNPARSED, read_delimited, write_delimited
 from ledgerloom.sources.reports import write_report
-from ledgerloom.sources.scratch import scratch_folder
+from ledgerloom.sources.scratch import materialize, scratch_folder, working_tables
 from ledgerloom.sources.store import FEW_FILES, Store
 from ledgerloom.sources.tables import SchemaMismatch, check_tables, land_table, read_table
 from ledgerloom.sqltext import sql_text
@@ -91,6 +92,15 @@ def test_scratch_space_on_a_cluster_must_be_the_shared_folder():
         scratch_folder(session({}), "step")
 
 
+def test_working_tables_remove_only_themselves(spark):
+    lasting = materialize(spark.range(3), "step")
+    with working_tables(spark, "step") as keep:
+        files = [Path(urlparse(uri).path) for uri in keep(spark.range(3)).inputFiles()]
+        assert files and all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+    assert lasting.count() == 3
+
+
 def test_a_failed_commit_changes_nothing(spark, tmp_path):
     store = Store(spark, tmp_path / "with space")
     with store.commit() as draft:
