@@ -45,7 +45,7 @@ def percentage_of(amount: ColumnLike, percent: ColumnLike) -> Column:
 def prorate(amount: ColumnLike, part: ColumnLike, whole: ColumnLike) -> Column:
     """`amount * part / whole` to the cent, with halves going away from zero.
 
-    Decimal division rounds its quotient, which can lift a value just below half a cent onto it.
+    A decimal quotient is already rounded, which can lift a value just below half a cent onto it.
     Counting whole half-cents first leaves only one rounding.
     """
     scaled = as_column(amount) * as_column(part) * 200

@@ -66,6 +66,7 @@ def _yearly_sales(versions: DataFrame, first_year: int, last_year: int) -> DataF
             F.floor(F.ln(F.max("transaction_amount"))).alias("price_band"),
         )
     )
+    # This window sees one row per year of a serial.
     next_sale = F.lead("year").over(Window.partitionBy("serial_id").orderBy("year"))
     return (
         years.where(F.col("sale_month").isNotNull())

@@ -105,7 +105,10 @@ class Sequences:
         return sliced.withColumn("_is_cut", F.col("_cuts").isNotNull()).drop("_cuts")
 
     def _carry(self, local: DataFrame, sliced: DataFrame, values: Sequence[Column]) -> DataFrame:
-        """Give each row of a cut group the values that its slice takes from the other slices."""
+        """Give each row of a cut group the values that its slice takes from the other slices.
+
+        There are at most two such slices per cut point, so the values are safe to broadcast.
+        """
         slice_keys = [*self._keys, "_slice"]
         per_slice = sliced.where("_is_cut").groupBy(*slice_keys).agg(*values)
         carried = lookup_join(local, F.broadcast(per_slice), slice_keys, "left", match_nulls=True)

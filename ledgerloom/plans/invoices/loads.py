@@ -113,6 +113,7 @@ def invoice_version_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     shuffled.
     """
     lines = read_table(spark, data_dir, "invoice_lines")
+    # This window sees one row per version of a file, not its lines.
     in_order = Window.partitionBy("file_seq_num").orderBy("later")
     sides = (
         lines.select("file_seq_num", F.col("version_num").alias("later"))

@@ -25,7 +25,8 @@ def load_journal_extracts(
 
     Usable lines go to the table `lines`, partitioned by month. All other rows go to `quarantine`
     with their `outcome`; equal rows are kept there once, with their number of `copies`. Files are
-    remembered by name, so loading a folder again picks up only what is new.
+    remembered by name, so loading a folder again picks up only what is new. Rows that share a
+    `journal_id` are expected to be exact copies.
     """
     store = Store(spark, output_dir)
     names = [name for name in list_names(spark, extract_dir) if not name.startswith(("_", "."))]

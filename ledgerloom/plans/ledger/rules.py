@@ -60,6 +60,7 @@ def gl_rule_candidates(
     distinct = lines.select("journal_id", *combination).distinct()
     counted = distinct.groupBy(*combination).agg(F.count("*").alias("line_count"))
     matched = rules.match(counted, counted.columns)
+    # This window sees only the rules that match one combination.
     by_score = Window.partitionBy(*counted.columns).orderBy(F.desc("score"))
     return (
         rules.all_rules(matched, "rule_id", "gl_physical_acnt", "score")

@@ -25,15 +25,14 @@ def position_postings(entries: DataFrame) -> DataFrame:
     ).select("rev_item_id", *PERIOD, "period_code", amount.alias("net_amount"))
 
 
-def with_order_groups(postings: DataFrame, items: DataFrame) -> DataFrame:
-    """Each posting once for every active order link of its item, with that `order_group`."""
-    groups = (
+def order_groups(items: DataFrame) -> DataFrame:
+    """An item's `order_group` for each of its active order links. Its postings count in each."""
+    return (
         items.where(alive("row_deleted"))
         .select("rev_item_id", F.inline(revenue.live_links("O")))
         .where(F.col("status") == "A")
         .select("rev_item_id", revenue.order_group("ext_id").alias("order_group"))
     )
-    return postings.join(groups, "rev_item_id")
 
 
 def net_positions(movements: DataFrame, *also: Column) -> DataFrame:
@@ -112,4 +111,4 @@ def deferred_revenue_rollforward(spark: SparkSession, data_dir: str) -> DataFram
 
 def _movements(spark: SparkSession, data_dir: str) -> DataFrame:
     postings = position_postings(read_table(spark, data_dir, "accounting_entries"))
-    return with_order_groups(postings, read_table(spark, data_dir, "revenue_items"))
+    return postings.join(order_groups(read_table(spark, data_dir, "revenue_items")), "rev_item_id")

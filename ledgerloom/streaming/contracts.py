@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions import contracts
 from ledgerloom.operators.joins import lookup_join
 from ledgerloom.plans.contracts.autorenewals import marked_links
+from ledgerloom.sources.scratch import working_tables
 from ledgerloom.sources.store import Draft, Store
 from ledgerloom.sources.tables import read_table
 from ledgerloom.streaming.runner import INCREMENTS, append_unseen, catch_up, landed_stream
@@ -26,18 +27,26 @@ def stream_autorenewal_watch(
     """
     store = Store(spark, output_dir)
     versions = landed_stream(store, data_dir, "contract_versions", increments, marked_versions)
-    catch_up(versions, store, partial(watch_versions, read_table(spark, data_dir, "obligations")))
+    with working_tables(spark, "watched") as keep:
+        watched = keep(watched_lines(read_table(spark, data_dir, "obligations")))
+        catch_up(versions, store, partial(watch_versions, watched))
     return store.read("review_list")
 
 
+def watched_lines(obligations: DataFrame) -> DataFrame:
+    """The open print obligations, with the `link` by which a version reaches them."""
+    lines = obligations.where(contracts.is_complete_order_line() & contracts.is_open_print_line())
+    return lines.select("obligation_id", "amount", contracts.obligation_link().alias("link"))
+
+
 def marked_versions(versions: DataFrame) -> DataFrame:
     """The versions with a renewal marker, and the `created_year` under which they are kept."""
     marked = versions.where(contracts.has_autorenewal_marker())
     return marked.withColumn("created_year", F.year("created_ts"))
 
 
-def watch_versions(obligations: DataFrame, draft: Draft, batch: DataFrame) -> None:
-    """Apply one micro-batch of `stream_autorenewal_watch`."""
+def watch_versions(watched: DataFrame, draft: Draft, batch: DataFrame) -> None:
+    """Apply a micro-batch of `marked_versions`, given the `watched_lines`."""
     years = batch.select("created_year")
     new, _ = append_unseen(draft, "marked_versions", batch.distinct(), ["contract_id"], years)
     marks = (
@@ -49,9 +58,7 @@ def watch_versions(obligations: DataFrame, draft: Draft, batch: DataFrame) -> No
             F.max("contract_id").alias("latest_contract_id"),
         )
     )
-    watched = obligations.where(contracts.is_complete_order_line() & contracts.is_open_print_line())
-    links = watched.select("obligation_id", "amount", contracts.obligation_link().alias("link"))
-    hits = lookup_join(links, marks, ["link"]).drop("link")
+    hits = lookup_join(watched, marks, ["link"]).drop("link")
     draft.upsert("review_list", hits, ["obligation_id"], _add_up)
 
 

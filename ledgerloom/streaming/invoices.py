@@ -43,7 +43,7 @@ def loaded_amounts(invoice_lines: DataFrame) -> DataFrame:
 
 
 def total_loads(draft: Draft, batch: DataFrame) -> None:
-    """Apply one micro-batch of `stream_invoice_loads`.
+    """Add a micro-batch of `loaded_amounts` to the totals.
 
     An invoice's lines may be spread over micro-batches, so the table `invoices` remembers which
     invoices have been counted.

@@ -39,7 +39,7 @@ def stream_journal_ingest(
 
 
 def ingest_lines(draft: Draft, batch: DataFrame) -> None:
-    """Apply one micro-batch of `stream_journal_ingest`."""
+    """Store and total a micro-batch of journal lines `with_batch_month`."""
     day = ["batch_day", "logical_acnt"]
 
     def add_up(totals: DataFrame) -> DataFrame:
@@ -79,7 +79,7 @@ def stream_gl_totals(
 
 
 def post_lines(rules: RuleIndex, draft: Draft, batch: DataFrame) -> None:
-    """Apply one micro-batch of `stream_gl_totals`."""
+    """Post a micro-batch of journal lines `with_batch_month` to their ledger accounts."""
     month = ["batch_month", "account"]
 
     def add_up(totals: DataFrame) -> DataFrame:
@@ -121,7 +121,7 @@ def stream_charge_tax_pairs(
 
 
 def pair_lines(elements: DataFrame, draft: Draft, batch: DataFrame) -> None:
-    """Apply one micro-batch of `stream_charge_tax_pairs`."""
+    """Pair a micro-batch of `charge_and_tax_lines` with each other and with earlier ones."""
     nearby = within_range_of(elements, batch, "element_id")
     postings = charge_and_tax_postings(batch, nearby).select(
         "journal_id", "batch_month", *MATCH_KEY, "is_tax", (-F.col("je_amount")).alias("amount")

@@ -4,7 +4,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.plans.revenue.positions import net_positions, position_postings, with_order_groups
+from ledgerloom.plans.revenue.positions import net_positions, order_groups, position_postings
+from ledgerloom.sources.scratch import working_tables
 from ledgerloom.sources.store import Draft, Store
 from ledgerloom.sources.tables import read_table
 from ledgerloom.streaming.runner import INCREMENTS, catch_up, landed_stream
@@ -23,11 +24,13 @@ def stream_order_positions(
     """
     store = Store(spark, output_dir)
     postings = landed_stream(store, data_dir, "accounting_entries", increments, position_postings)
-    catch_up(postings, store, partial(move_positions, read_table(spark, data_dir, "revenue_items")))
+    with working_tables(spark, "order-groups") as keep:
+        groups = keep(order_groups(read_table(spark, data_dir, "revenue_items")))
+        catch_up(postings, store, partial(move_positions, groups))
     return store.read("positions")
 
 
-def move_positions(items: DataFrame, draft: Draft, batch: DataFrame) -> None:
-    """Apply one micro-batch of `stream_order_positions`."""
-    movements = with_order_groups(batch, items).select("order_group", "net_amount")
+def move_positions(groups: DataFrame, draft: Draft, batch: DataFrame) -> None:
+    """Apply a micro-batch of `position_postings`, given the items' `order_groups`."""
+    movements = batch.join(groups, "rev_item_id").select("order_group", "net_amount")
     draft.upsert("positions", movements, ["order_group"], net_positions)
