@@ -7,7 +7,7 @@ import typing
 from collections.abc import Mapping, Sequence
 from datetime import date
 
-from ledgerloom.catalog import Job, jobs
+from ledgerloom.registry import Job, jobs
 from ledgerloom.session import build_session
 from ledgerloom.sources.reports import write_report
 

@@ -41,6 +41,10 @@ BILLING_BOOK = "STD"
 CONTRACT_BOOK = "ASC606_ME"
 CONTRACT_BOOK_NO = 5
 
+# Account types of the subledger, beside the receivable.
+DEFERRED_REVENUE = "DR"
+SALES = "SALES"
+
 # Statuses of a schedule line.
 PENDING = "P"
 HELD = "H"

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.columns import ColumnLike, alive, as_column, or_else
 from ledgerloom.functions.dates import month_number, period_key
-from ledgerloom.functions.money import percentage_of
+from ledgerloom.functions.money import percentage_of, signed_amount, strict_signed_amount
 
 
 def is_live_entry() -> Column:
@@ -13,6 +13,21 @@ def is_live_entry() -> Column:
     return alive("row_deleted", "detail_deleted", "je_deleted")
 
 
+def posts_to(account_type: str) -> Column:
+    """True for a live entry on an account of that type."""
+    return (F.col("acct_type") == account_type) & is_live_entry()
+
+
+def debit_signed(amount: ColumnLike) -> Column:
+    """An entry's amount with debits positive, as extracts show it: any other type is a credit."""
+    return signed_amount("entry_type", "D", amount)
+
+
+def balance_effect(amount: ColumnLike) -> Column:
+    """What an entry adds to a debit balance; null if it is neither a debit nor a credit."""
+    return strict_signed_amount("entry_type", "D", "C", amount)
+
+
 def business_unit(account: ColumnLike = "acct_str") -> Column:
     """The first segment of an account string."""
     return F.substring(account, 1, 5)

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.contracts import is_processed
 from ledgerloom.operators.graphs import connected_components, with_component
-from ledgerloom.operators.increments import apply_in_increments
 from ledgerloom.operators.joins import lookup_join, with_group_totals
 from ledgerloom.operators.sequences import Sequences
 from ledgerloom.operators.versions import latest_by_id
+from ledgerloom.sources.increments import apply_in_increments
 from ledgerloom.sources.scratch import materialize
 from ledgerloom.sources.store import Draft, Store
 from ledgerloom.sources.tables import read_table
@@ -58,10 +58,10 @@ def contract_upsert(
     """Keep the table `contracts` at each sold item's latest processed version.
 
     Versions are merged in increments of creation time, each in one commit. A later run resumes
-    with the increments that are missing or have changed.
+    with the increments that are missing or have gained rows.
     """
     store = Store(spark, output_dir)
-    versions = read_table(spark, data_dir, "contract_versions")
+    versions = processed_versions(read_table(spark, data_dir, "contract_versions"))
     apply_in_increments(
         versions, "contract_id", months_per_increment, store, merge_contract_extract
     )

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.columns import or_else
 from ledgerloom.functions.dates import month_days, within_days
 from ledgerloom.functions.money import total, total_or_zero
-from ledgerloom.operators.increments import apply_in_increments
 from ledgerloom.operators.joins import lookup_join, within_range_of
 from ledgerloom.operators.versions import latest_by_version
+from ledgerloom.sources.increments import apply_in_increments
 from ledgerloom.sources.reports import write_report
 from ledgerloom.sources.store import Draft, Store
 from ledgerloom.sources.tables import read_table

@@ -16,11 +16,8 @@ from ledgerloom.sources.reports import write_report
 from ledgerloom.sources.store import Store
 from ledgerloom.sources.tables import read_table
 
-_EXTRACT_COLUMNS = (
-    "je_date",
-    "journal_id",
-    "trans_id",
-    "description",
+_LINE_IDS = ("je_date", "journal_id", "trans_id")
+_LINE_DETAILS = (
     "account_id",
     "product_code",
     "issue_num",
@@ -41,10 +38,13 @@ def ledger_extract(
     """The distinct lines batched on the given days, once for each rule that fits them best."""
     rules = ledger_rules(gl_rules, run_date)
     lines = with_ledger_columns(batched_between(journal, first_day, last_day))
-    described = lines.withColumn("description", line_description())
-    matched = rules.match(described, [*_EXTRACT_COLUMNS, "signed_amount"])
-    return rules.best_rules(matched, "gl_physical_acnt").select(
-        *_EXTRACT_COLUMNS, "gl_physical_acnt", F.col("signed_amount").alias("activity_amt")
+    kept = [*_LINE_IDS, *_LINE_DETAILS, "activity_type", "activity_sub_type", "signed_amount"]
+    return rules.best_rules(rules.match(lines, kept), "gl_physical_acnt").select(
+        *_LINE_IDS,
+        line_description().alias("description"),
+        *_LINE_DETAILS,
+        "gl_physical_acnt",
+        F.col("signed_amount").alias("activity_amt"),
     )
 
 

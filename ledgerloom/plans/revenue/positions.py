@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.codes import CONTRACT_BOOK_NO, POSITION_ACCOUNTS
+from ledgerloom.codes import CONTRACT_BOOK_NO, DEFERRED_REVENUE, POSITION_ACCOUNTS
 from ledgerloom.functions import revenue
 from ledgerloom.functions.columns import alive, all_present
 from ledgerloom.functions.dates import through_period
-from ledgerloom.functions.money import TOTAL, strict_signed_amount, total, total_or_zero
+from ledgerloom.functions.money import TOTAL, total, total_or_zero
 from ledgerloom.operators.sequences import period_to_date
 from ledgerloom.sources.reports import write_report
 from ledgerloom.sources.tables import read_table
@@ -17,7 +17,7 @@ PERIOD = ["fiscal_year", "period_month"]
 
 def position_postings(entries: DataFrame) -> DataFrame:
     """The postings to the position accounts, with their item, period and signed `net_amount`."""
-    amount = strict_signed_amount("entry_type", "D", "C", "transactional_amt")
+    amount = revenue.balance_effect("transactional_amt")
     return entries.where(
         (F.col("book_no") == CONTRACT_BOOK_NO)
         & F.col("acct_str").isin(*POSITION_ACCOUNTS)
@@ -84,13 +84,13 @@ def position_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def deferred_revenue_rollforward(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deferred revenue per book, business unit and period: opening, billed, released, closing."""
     unit = ["book", "business_unit"]
-    deferred = -strict_signed_amount("entry_type", "D", "C", "functional_amt")
+    deferred = -revenue.balance_effect("functional_amt")
     from_billing = F.isnull("forecast_line_id")
     movement = F.col("billed_amount") - F.col("released_amount")
     closing = F.sum(movement).over(period_to_date(unit, PERIOD))
     return (
         read_table(spark, data_dir, "accounting_entries")
-        .where((F.col("acct_type") == "DR") & revenue.is_live_entry())
+        .where(revenue.posts_to(DEFERRED_REVENUE))
         .where(alive("period_deleted") & all_present(*PERIOD))
         .withColumn("business_unit", revenue.business_unit())
         .groupBy(*unit, *PERIOD)

@@ -6,11 +6,20 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.codes import BILLING_BOOK, DEFERRED_TYPES, LEGACY_SOURCE, RUN_DATE, UNKNOWN
+from ledgerloom.codes import (
+    BILLING_BOOK,
+    DEFERRED_REVENUE,
+    DEFERRED_TYPES,
+    LEGACY_SOURCE,
+    RECEIVABLE,
+    RUN_DATE,
+    SALES,
+    UNKNOWN,
+)
 from ledgerloom.functions import revenue
 from ledgerloom.functions.columns import alive, or_else
 from ledgerloom.functions.dates import date_key, mixed_date_key, month_end, within_days
-from ledgerloom.functions.money import ratio, signed_amount, total, total_or_zero
+from ledgerloom.functions.money import ratio, total, total_or_zero
 from ledgerloom.operators.joins import lookup_join
 from ledgerloom.sources.reports import write_report
 from ledgerloom.sources.tables import read_table
@@ -74,7 +83,7 @@ def posting_extract(
         "order_id",
         "charge_type",
         "udac",
-        signed_amount("entry_type", "D", "transactional_amt").alias("je_amount"),
+        revenue.debit_signed("transactional_amt").alias("je_amount"),
         "product_code",
         "issue_num",
         "reason_code",
@@ -97,7 +106,7 @@ def deferred_revenue_ar_extract(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Last month's deferred-revenue postings that came from billing."""
-    wanted = (F.col("acct_type") == "DR") & F.col("forecast_line_id").isNull()
+    wanted = (F.col("acct_type") == DEFERRED_REVENUE) & F.col("forecast_line_id").isNull()
     return write_report(_extract(spark, data_dir, wanted, run_date, true_create_date), output_dir)
 
 
@@ -110,7 +119,7 @@ def deferred_revenue_release_extract(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Last month's deferred-revenue postings that released a schedule line to revenue."""
-    wanted = (F.col("acct_type") == "DR") & F.col("forecast_line_id").isNotNull()
+    wanted = (F.col("acct_type") == DEFERRED_REVENUE) & F.col("forecast_line_id").isNotNull()
     return write_report(_extract(spark, data_dir, wanted, run_date, true_create_date), output_dir)
 
 
@@ -118,7 +127,7 @@ def receivable_and_sales_extract(
     spark: SparkSession,
     data_dir: str,
     *,
-    account_types: Sequence[str] = ("AR", "SALES"),
+    account_types: Sequence[str] = (RECEIVABLE, SALES),
     run_date: date = RUN_DATE,
     true_create_date: bool = False,
     output_dir: str | None = None,
@@ -139,7 +148,7 @@ def revenue_by_period(
     year: int = 2024,
     month: int = 10,
     book: str = BILLING_BOOK,
-    account_type: str = "SALES",
+    account_type: str = SALES,
     output_dir: str | None = None,
 ) -> DataFrame:
     """A month's postings by journal, account and advertisement code, with debits positive.
@@ -170,7 +179,7 @@ def revenue_by_period(
             "source",
             "activity_type",
         )
-        .agg(total(signed_amount("entry_type", "D", "functional_amt")).alias("amount"))
+        .agg(total(revenue.debit_signed("functional_amt")).alias("amount"))
         .withColumn("je_date", date_key("je_date"))
         .drop("source", "activity_type")
         .orderBy("je_code", "je_id", "je_date", "business_unit", "gl_account")
@@ -193,10 +202,10 @@ def top_customers_by_revenue(spark: SparkSession, data_dir: str, *, places: int
     )
     revenues = (
         read_table(spark, data_dir, "accounting_entries")
-        .where((F.col("acct_type") == "SALES") & revenue.is_live_entry() & alive("period_deleted"))
+        .where(revenue.posts_to(SALES) & alive("period_deleted"))
         .join(customers, "rev_item_id")
         .groupBy(*period, "customer_id")
-        .agg(total_or_zero(-signed_amount("entry_type", "D", "functional_amt")).alias("revenue"))
+        .agg(total_or_zero(-revenue.debit_signed("functional_amt")).alias("revenue"))
     )
     # With a filter straight after the rank, each task shuffles only its own leaders.
     place = F.rank().over(Window.partitionBy(*period).orderBy(F.desc("revenue")))

@@ -5,8 +5,9 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.codes import SALES
 from ledgerloom.functions.money import TOTAL
-from ledgerloom.functions.revenue import is_live_entry
+from ledgerloom.functions.revenue import posts_to
 from ledgerloom.operators.sequences import Sequences
 from ledgerloom.sources.tables import read_table
 
@@ -33,7 +34,7 @@ def monetary_unit_sample(
     size, through = F.abs("functional_amt"), F.col("cumulative_amount")
     postings = (
         read_table(spark, data_dir, "accounting_entries")
-        .where((F.col("acct_type") == "SALES") & is_live_entry() & (F.col("functional_amt") != 0))
+        .where(posts_to(SALES) & (F.col("functional_amt") != 0))
         .select("entry_id", "book", "rev_item_id", "je_id", "functional_amt")
     )
     hits = points_through(through) - points_through(through - size)

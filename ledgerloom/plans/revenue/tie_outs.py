@@ -7,13 +7,7 @@ from ledgerloom import codes
 from ledgerloom.functions import revenue
 from ledgerloom.functions.columns import alive, or_else
 from ledgerloom.functions.journal import credit_signed
-from ledgerloom.functions.money import (
-    TOTAL,
-    signed_amount,
-    strict_signed_amount,
-    total,
-    total_or_zero,
-)
+from ledgerloom.functions.money import TOTAL, total, total_or_zero
 from ledgerloom.operators.reconcile import tie_out
 from ledgerloom.plans.revenue.schedules import active_schedule_lines
 from ledgerloom.sources.tables import read_table
@@ -105,10 +99,10 @@ def schedule_ledger_tie_out(spark: SparkSession, data_dir: str) -> DataFrame:
         .where((F.col("status") == codes.POSTED) & alive("row_deleted"))
         .select("forecast_line_id", F.col("trx_amount").alias("amount"))
     )
-    earned = -signed_amount("entry_type", "D", "transactional_amt")
+    earned = -revenue.debit_signed("transactional_amt")
     posted = (
         read_table(spark, data_dir, "accounting_entries")
-        .where((F.col("acct_type") == "SALES") & revenue.is_live_entry())
+        .where(revenue.posts_to(codes.SALES))
         .where(F.col("forecast_line_id").isNotNull())
         .select("forecast_line_id", earned.alias("amount"))
     )
@@ -142,10 +136,10 @@ def deferred_balance_tie_out(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("rev_item_id")
         .agg(total("trx_amount").alias("amount"))
     )
-    credit = -strict_signed_amount("entry_type", "D", "C", "transactional_amt")
+    credit = -revenue.balance_effect("transactional_amt")
     deferred = (
         read_table(spark, data_dir, "accounting_entries")
-        .where((F.col("acct_type") == "DR") & revenue.is_live_entry())
+        .where(revenue.posts_to(codes.DEFERRED_REVENUE))
         .where(F.col("rev_item_id").isNotNull())
         .select("rev_item_id", credit.alias("amount"))
     )

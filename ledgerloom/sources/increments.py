@@ -18,14 +18,14 @@ def apply_in_increments(
 ) -> None:
     """Call `apply` with the rows of each span of `created_ts`, oldest first, and commit after each.
 
-    The commit notes a fingerprint of the span's rows. A later run skips the spans that are
-    unchanged and applies the others again in full, so `apply` must ignore rows it has seen.
-    `id_column` lets the scan of a span skip the rest of the table, as far as ids rise with time.
+    The commit notes a fingerprint of the span's ids and times. A later run skips the spans that
+    have gained no rows and applies the others again in full, so `apply` must ignore rows it has
+    seen. As far as ids rise with time, the scan of a span skips the rest of the table.
     """
     if months_per_increment < 1:
         raise ValueError("months_per_increment must be at least 1")
     span_no = F.floor(month_number("created_ts") / months_per_increment)
-    fingerprint = F.sum(F.xxhash64(*rows.columns).cast("decimal(20,0)")).cast("string")
+    fingerprint = F.sum(F.xxhash64(id_column, "created_ts").cast("decimal(20,0)")).cast("string")
     spans = rows.groupBy(span_no).agg(fingerprint, F.min(id_column), F.max(id_column)).collect()
     # An input without rows gets one empty increment, so that it still leaves readable tables.
     for number, content, lowest, highest in sorted(spans) or [(0, "empty", 0, 0)]:

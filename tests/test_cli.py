@@ -5,8 +5,8 @@ from decimal import Decimal
 
 import pytest
 
-from ledgerloom.catalog import jobs
 from ledgerloom.cli import build_parser, main, parse_job_parameters
+from ledgerloom.registry import jobs
 from ledgerloom.sqltext import sql_text
 from tests.support import assert_matches_sql
 

@@ -7,7 +7,7 @@ from decimal import Decimal
 import pyarrow.parquet as pq
 import pytest
 
-from ledgerloom.catalog import jobs
+from ledgerloom.registry import jobs
 from ledgerloom.sqltext import sql_text
 from tests.support import assert_matches_sql, assert_same_rows, settings
 

@@ -7,12 +7,12 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerloom.catalog import jobs
 from ledgerloom.functions.dates import month_days
 from ledgerloom.operators import sequences
 from ledgerloom.operators.joins import groups_having, with_group_totals
 from ledgerloom.operators.sequences import Sequences
 from ledgerloom.plans.journal.lines import batched_between
+from ledgerloom.registry import jobs
 from ledgerloom.sources.tables import read_table
 from tests.rows import journal_line
 from tests.support import final_plan, settings, write_table

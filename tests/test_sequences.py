@@ -9,10 +9,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from ledgerloom.catalog import jobs
 from ledgerloom.operators import sequences
 from ledgerloom.operators.quantiles import exact_quantiles
 from ledgerloom.operators.sequences import Sequences, validity_windows
+from ledgerloom.registry import jobs
 from ledgerloom.sqltext import sql_text
 from tests.support import assert_matches_sql, assert_same_rows, final_plan, frame
 
