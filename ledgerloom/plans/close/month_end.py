@@ -65,7 +65,8 @@ def month_end_close(
 
     The inputs are checked before anything is written. The reports run side by side, and each is
     committed as a table of its name when it is complete. A later run on the same folder does only
-    those that are missing or whose parameters have changed.
+    those that are missing or whose parameters have changed. The table `manifest` is there only
+    while it agrees with the stored reports.
     """
     arguments = _arguments(run_date, job_parameters or {})
     check_tables(spark, data_dir, INPUT_TABLES)
@@ -82,6 +83,7 @@ def month_end_close(
             if run.exception() is None:
                 job = runs[run]
                 with store.commit() as draft:
+                    draft.withdraw("manifest")
                     draft.publish(job.__name__, run.result())
                     draft.progress[job.__name__] = notes[job]
     # A failure is raised only now, so that it does not cost the reports that succeeded.

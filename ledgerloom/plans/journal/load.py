@@ -9,7 +9,7 @@ from ledgerloom.functions.dates import month_label
 from ledgerloom.functions.journal import has_bad_indicator
 from ledgerloom.functions.money import total_or_zero
 from ledgerloom.sources.delimited import UNPARSED, read_delimited
-from ledgerloom.sources.files import join_path, list_names
+from ledgerloom.sources.files import is_folder, join_path, list_names
 from ledgerloom.sources.schemas import SCHEMAS
 from ledgerloom.sources.scratch import working_tables
 from ledgerloom.sources.store import Store
@@ -28,6 +28,8 @@ def load_journal_extracts(
     remembered by name, so loading a folder again picks up only what is new. Rows that share a
     `journal_id` are expected to be exact copies.
     """
+    if not is_folder(spark, extract_dir):
+        raise FileNotFoundError(extract_dir)
     store = Store(spark, output_dir)
     names = [name for name in list_names(spark, extract_dir) if not name.startswith(("_", "."))]
     new_names = [name for name in names if name not in store.progress]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.codes import RUN_DATE
-from ledgerloom.functions.dates import month_label
+from ledgerloom.functions.dates import month_days, month_label
 from ledgerloom.functions.journal import debit_and_credit_totals
 from ledgerloom.functions.money import TOTAL
 from ledgerloom.operators.rules import RuleIndex
@@ -56,8 +56,9 @@ def gl_monthly_backfill(
     """Every journal line with its best rules, stored by month as the table `assignments`.
 
     Without a range, the job does the months that are missing, or whose row count or run date has
-    changed, so it resumes after a stop. With `first_month` or `last_month` ('yyyy-mm') it restates
-    exactly the months in that range, which is the way to apply corrected rules.
+    changed, so it resumes after a stop. Months that have left the journal stay stored. With
+    `first_month` or `last_month` ('yyyy-mm') it restates exactly the months in that range, which is
+    the way to apply corrected rules.
     """
     rules = ledger_rules(read_table(spark, data_dir, "gl_rules"), run_date)
     lines = with_ledger_columns(read_table(spark, data_dir, "journal_lines"))
@@ -65,12 +66,12 @@ def gl_monthly_backfill(
 
     found = {month.label: month for month in _monthly_extents(lines).collect()}
     wanted = {label: {"rows": found[label].rows, "run_date": str(run_date)} for label in found}
-    months = sorted(wanted.keys() | store.progress.keys())
     if first_month or last_month:
-        first, last = first_month or "0001-01", last_month or "9999-12"
-        due = [month for month in months if first <= month <= last]
+        first, last = month_days(first_month or "0001-01"), month_days(last_month or "9999-12")
+        known = wanted.keys() | store.progress.keys()
+        due = sorted(month for month in known if first <= month_days(month) <= last)
     else:
-        due = [month for month in months if store.progress.get(month) != wanted.get(month)]
+        due = sorted(month for month in wanted if store.progress.get(month) != wanted[month])
 
     if not due and "assignments" not in store:
         return _assignments(rules, lines.where("false"))

@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 UNPARSED = "unparsed_text"
 
-_DIALECT = {"header": "true", "escape": '"', "lineSep": "\n"}
+_DIALECT = {"header": "true", "escape": '"'}
 WRITE_OPTIONS = {
     **_DIALECT,
+    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -28,6 +29,10 @@ def write_delimited(rows: DataFrame, folder: str, rows_per_file: int = 1_000_000
 
 
 def read_delimited(spark: SparkSession, paths: Sequence[str], schema: str) -> DataFrame:
-    """Read files under a declared schema. A record that does not fit it has `UNPARSED` set."""
+    """Read files under a declared schema.
+
+    A record that does not fit it has `UNPARSED` set. A header that does not fit it is an error,
+    because every value under it could land in the wrong column.
+    """
     reader = spark.read.schema(f"{schema}, {UNPARSED} string").options(**READ_OPTIONS)
-    return reader.csv(list(paths), mode="PERMISSIVE", columnNameOfCorruptRecord=UNPARSED)
+    return reader.csv(list(paths), enforceSchema=False, columnNameOfCorruptRecord=UNPARSED)

@@ -126,6 +126,10 @@ class Draft(Snapshot):
             rows = rows.unionByName(others)
         self._write(table, rows, kept)
 
+    def withdraw(self, table: str) -> None:
+        """Take the table out of the store, if it is there. Its files stay."""
+        self._record["tables"].pop(table, None)
+
     def _current(self, table: str) -> list[str]:
         return self._record["tables"][table]["files"] if table in self else []
 

@@ -56,6 +56,9 @@ def start(stream: DataFrame, store: Store, apply: ApplyBatch, **trigger: object)
     All that `apply` changes is committed together with the number of the micro-batch. After a
     restart Spark delivers the last micro-batch again, and it is skipped if that commit was made.
     """
+    checkpoint = join_path(store.root, "_stream")
+    if "batch" in store.progress and not is_folder(store.spark, checkpoint):
+        raise FileNotFoundError(f"{checkpoint} is gone, so it is unknown which rows were applied")
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         if batch_id > store.progress.get("batch", -1):
@@ -65,7 +68,7 @@ def start(stream: DataFrame, store: Store, apply: ApplyBatch, **trigger: object)
 
     return (
         stream.writeStream.foreachBatch(apply_once)
-        .option("checkpointLocation", join_path(store.root, "_stream"))
+        .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
         .start()
     )

@@ -30,7 +30,9 @@ def test_the_close_redoes_only_what_is_unfinished_or_changed(spark, awkward_dir,
     assert all(complete[report] == files for report, files in finished.items())
 
     changed = {"revenue_by_period": {"month": 11}}
-    month_end_close(spark, awkward_dir, job_parameters=changed, output_dir=tmp_path)
+    with stop_before_commit(2):
+        month_end_close(spark, awkward_dir, job_parameters=changed, output_dir=tmp_path)
+    assert "manifest" not in Store(spark, tmp_path)
     redone = [report for report, files in report_files().items() if files != complete[report]]
     assert redone == ["revenue_by_period"]
 

@@ -39,6 +39,18 @@ def test_delimited_text_survives_a_round_trip(spark, tmp_path):
     assert_same_rows(read_back.collect(), [(*row, None) for row in rows])
 
 
+def test_windows_line_ends_are_read_but_swapped_columns_are_refused(spark, tmp_path):
+    (tmp_path / "good.csv").write_bytes(b"a,b\r\nx,y\r\n")
+    (tmp_path / "swapped.csv").write_bytes(b"b,a\nx,y\n")
+
+    def read(name):
+        return read_delimited(spark, [str(tmp_path / name)], "a string, b string").collect()
+
+    assert read("good.csv") == [("x", "y", None)]
+    with pytest.raises(Exception, match="swapped.csv"):
+        read("swapped.csv")
+
+
 def test_a_landed_table_gets_the_declared_types(spark, tmp_path):
     schema = "x int, created_ts string, file_status string, version_num bigint, file_seq_num int"
     remote = frame(spark, schema, [(0, "2024-11-02 03:04:05", "LC", 2, 7)])

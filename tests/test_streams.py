@@ -123,3 +123,11 @@ def test_a_newer_invoice_version_retracts_the_older(spark, tmp_path):
     assert totals_after([invoice_line(2, 7, 2, "INV1")]) == [(7, "INV", 2, 1, 1, 10)]
     stragglers = [invoice_line(3, 7, 1, "NAT1"), invoice_line(4, 7, 2, "INV1")]
     assert totals_after(stragglers) == [(7, "INV", 2, 2, 1, 20)]
+
+
+def test_a_store_that_lost_its_stream_checkpoint_is_refused(spark, tmp_path):
+    deliver(tmp_path, "invoice_lines", [invoice_line(1, 7, 1)])
+    with Store(spark, tmp_path / "out").commit() as draft:
+        draft.progress["batch"] = 4
+    with pytest.raises(FileNotFoundError, match="_stream"):
+        stream_invoice_loads(spark, tmp_path, output_dir=tmp_path / "out")
