@@ -47,7 +47,7 @@ def gl_account_suggestion(
         cases=cases.where(F.col("in_holdout") | unlabelled).select(*FEATURES, "rule_account"),
     )
     return (
-        lookup_join(journal, suggestions, FEATURES, match_nulls=True)
+        lookup_join(journal, materialize(suggestions, "suggestions"), FEATURES, match_nulls=True)
         .where(held_out | unlabelled)
         .select("journal_id", "rule_account", "suggested_account", "confidence")
         .distinct()

@@ -1,19 +1,18 @@
 """Scoring journal transactions by how unusual they are, to steer audit testing."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from itertools import chain
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.columns import or_else
-from ledgerloom.functions.journal import debit_signed
-from ledgerloom.functions.money import total_or_zero
 from ledgerloom.operators.joins import lookup_join
-from ledgerloom.plans.journal.lines import distinct_lines
 from ledgerloom.sources.scratch import materialize
 from ledgerloom.sources.tables import read_table
 
 # Each aspect of a transaction, with the columns that describe it.
 ASPECTS = {
-    "accounts": ["postings", "is_balanced"],
+    "accounts": ["postings", "has_unequal_lines"],
     "amount": ["amount_band", "is_whole_hundred"],
     "timing": ["is_weekend", "batch_hour", "delay_band"],
 }
@@ -24,20 +23,15 @@ def journal_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
     An aspect scores -log2 of the share of those transactions that look the same in it, so 10 means
     one in a thousand. `accounts_score` looks at which accounts are debited and credited and whether
-    they balance; `amount_score` at the order of magnitude and at whole hundreds; `timing_score` at
+    by one amount; `amount_score` at the order of magnitude and at whole hundreds; `timing_score` at
     weekends, the hour, and how far the posting is backdated. `score` is their sum, and
     `main_reason` names the greatest.
     """
-    scored = transactions = materialize(
-        _transactions(read_table(spark, data_dir, "journal_lines")), "transactions"
-    )
-    # These windows run over counts, one per combination of codes and bands.
-    of_type = F.sum("count").over(Window.partitionBy("activity_type"))
-    for aspect, columns in ASPECTS.items():
-        look = ["activity_type", *columns]
-        surprise = F.log2(of_type / F.col("count")).alias(f"{aspect}_score")
-        rarities = transactions.groupBy(*look).count().select(*look, surprise)
-        scored = lookup_join(scored, rarities, look, match_nulls=True)
+    journal = read_table(spark, data_dir, "journal_lines")
+    transactions = materialize(_transactions(journal), "transactions")
+    profile = ["activity_type", *chain.from_iterable(ASPECTS.values())]
+    rarities = materialize(_with_scores(transactions.groupBy(*profile).count()), "rarities")
+    scored = lookup_join(transactions, rarities, profile, match_nulls=True)
 
     scores = {aspect: F.col(f"{aspect}_score") for aspect in ASPECTS}
     labelled = (
@@ -57,27 +51,31 @@ def journal_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _with_scores(profiles: DataFrame) -> DataFrame:
+    """Score each aspect. The windows see one counted row per combination of codes and bands."""
+
+    def alike_in(*columns: str) -> Column:
+        return F.sum("count").over(Window.partitionBy("activity_type", *columns))
+
+    return profiles.withColumns(
+        {
+            f"{aspect}_score": F.log2(alike_in() / alike_in(*columns))
+            for aspect, columns in ASPECTS.items()
+        }
+    )
+
+
 def _transactions(journal: DataFrame) -> DataFrame:
-    """One row per transaction, with the columns of all aspects."""
+    """One row per transaction, with the columns of all aspects. Copies of lines change none."""
     posting = F.concat_ws(":", or_else("cr_dr_ind", "?"), or_else("logical_acnt", "?"))
-    lines = distinct_lines(
-        journal,
-        "trans_id",
-        "account_id",
-        "batch_ts",
-        "activity_type",
-        posting.alias("posting"),
-        debit_signed().alias("signed_amount"),
-        F.datediff("batch_ts", "posting_date").alias("delay"),
-    )
-    delay = F.max("delay")
+    size, delay = F.abs("activity_amt"), F.max(F.datediff("batch_ts", "posting_date"))
     return (
-        lines.groupBy("trans_id")
+        journal.groupBy("trans_id")
         .agg(
             *(F.min(name).alias(name) for name in ("account_id", "batch_ts", "activity_type")),
-            F.array_join(F.sort_array(F.collect_set("posting")), " ").alias("postings"),
-            (total_or_zero("signed_amount") == 0).alias("is_balanced"),
-            F.max(F.abs("signed_amount")).alias("amount"),
+            F.array_join(F.sort_array(F.collect_set(posting)), " ").alias("postings"),
+            (F.min(size) < F.max(size)).alias("has_unequal_lines"),
+            F.max(size).alias("amount"),
             (F.signum(delay) * F.ceil(F.log2(F.abs(delay) + 1))).cast("int").alias("delay_band"),
         )
         .withColumns(

@@ -7,8 +7,10 @@ from ledgerloom.functions.columns import all_present
 from ledgerloom.functions.dates import month_label, month_start
 from ledgerloom.functions.journal import debit_and_credit_totals, debit_signed, has_bad_indicator
 from ledgerloom.functions.money import TOTAL, total_or_zero
+from ledgerloom.operators.joins import lookup_join
 from ledgerloom.operators.sequences import Sequences
 from ledgerloom.plans.journal.lines import distinct_lines
+from ledgerloom.sources.scratch import materialize
 from ledgerloom.sources.tables import read_table
 
 
@@ -38,8 +40,9 @@ def double_postings(spark: SparkSession, data_dir: str, *, max_days_apart: int =
     """
     series = ["account_id", "ar_entity_id", "logical_acnt", "cr_dr_ind", "activity_amt"]
     journal = read_table(spark, data_dir, "journal_lines").where(all_present(*series))
-    lines = distinct_lines(journal, *series, "trans_id", "batch_ts")
-    in_order = Sequences(journal, series, ["batch_ts", "journal_id"])
+    suspects = _in_several_transactions(journal, series)
+    lines = materialize(distinct_lines(suspects, *series, "trans_id", "batch_ts"), "repeats")
+    in_order = Sequences(lines, series, ["batch_ts", "journal_id"])
     days_apart = F.datediff("batch_ts", "previous.batch_ts")
     return (
         in_order.with_previous(lines, "journal_id", "trans_id", "batch_ts")
@@ -75,3 +78,17 @@ def late_posting_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max(F.datediff("batch_ts", "posting_date")).alias("max_days_late"),
         )
     )
+
+
+def _in_several_transactions(journal: DataFrame, series: list[str]) -> DataFrame:
+    """At least the lines whose series occurs in more than one transaction.
+
+    Few do, and finding them shuffles only a hash. A collision merely lets more lines through.
+    """
+    hashed = journal.withColumn("series_hash", F.xxhash64(*series))
+    several = (
+        hashed.groupBy("series_hash")
+        .agg((F.min("trans_id") < F.max("trans_id")).alias("is_repeated"))
+        .where("is_repeated")
+    )
+    return lookup_join(hashed, materialize(several, "series"), ["series_hash"], "semi")

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.codes import RUN_DATE
@@ -77,10 +77,8 @@ def gl_monthly_backfill(
         return _assignments(rules, lines.where("false"))
     for start in range(0, len(due), months_per_commit):
         batch = due[start : start + months_per_commit]
-        # The range of ids lets the scan skip the other months' data.
-        ids = [bound for month in batch if month in found for bound in found[month].id_range]
-        nearby = F.col("journal_id").between(min(ids, default=None), max(ids, default=None))
-        resolved = _assignments(rules, lines.where(nearby & month_label("month").isin(batch)))
+        extents = [found[month] for month in batch if month in found]
+        resolved = _assignments(rules, _in_months(lines, extents))
         with store.commit() as draft:
             by_month = resolved.hint("rebalance", "batch_month")
             draft.replace_partitions("assignments", by_month, "batch_month", batch)
@@ -92,16 +90,26 @@ def _monthly_extents(lines: DataFrame) -> DataFrame:
     return lines.groupBy("month").agg(
         month_label("month").alias("label"),
         F.count("*").alias("rows"),
-        F.array(F.min("journal_id"), F.max("journal_id")).alias("id_range"),
+        month_number("month").alias("number"),
+        F.min("journal_id").alias("lowest_id"),
+        F.max("journal_id").alias("highest_id"),
     )
 
 
+def _in_months(lines: DataFrame, extents: list[Row]) -> DataFrame:
+    """The lines of those months. Their range of ids lets the scan skip the other months' data."""
+    lowest = min((month.lowest_id for month in extents), default=None)
+    highest = max((month.highest_id for month in extents), default=None)
+    in_months = month_number("batch_ts").isin([month.number for month in extents])
+    return lines.where(F.col("journal_id").between(lowest, highest) & in_months)
+
+
 def _assignments(rules: RuleIndex, lines: DataFrame) -> DataFrame:
-    line = ["journal_id", "month", "signed_amount", "logical_acnt"]
-    best = rules.best_rules(rules.match(lines, line), "rule_id", "gl_physical_acnt")
-    # Keeping all the columns that the match grouped by lets this run without another shuffle.
-    once_per_rule = best.select(*line, "rule_id", "gl_physical_acnt", "score").distinct()
-    return once_per_rule.select(
+    # A rule whose priority records give it the same score twice is listed once.
+    twin_no = F.row_number().over(Window.partitionBy("rule_id", "score").orderBy("priority_no"))
+    matched = rules.match(lines, ["journal_id", "month", "signed_amount"])
+    best = rules.best_rules(matched, "rule_id", "gl_physical_acnt", twin_no.alias("twin_no"))
+    return best.where(F.col("twin_no") == 1).select(
         "journal_id",
         "rule_id",
         month_label("month").alias("batch_month"),

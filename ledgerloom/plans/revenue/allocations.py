@@ -50,45 +50,6 @@ def allocation_detail(
     allocations = _order_allocations(read_table(spark, data_dir, "revenue_items"))
     if order_code is not None:
         allocations = allocations.where(F.col("order_code") == order_code)
-    allocation, forecast = F.col("allocation"), F.col("forecast")
-    items = (
-        allocations.where(alive("row_deleted", allocation.row_deleted))
-        .where(~F.col("code").contains("."))
-        .withColumn("forecast", F.explode("forecasts"))
-        .where(alive(forecast.row_deleted))
-        .fillna({"issue_num": 0, **dict.fromkeys(_BLANK_IF_NULL, "")})
-        .select(
-            "rev_item_id",
-            forecast.forecast_no.alias("forecast_no"),
-            "order_code",
-            "allocation.bundle_id",
-            "code",
-            "source",
-            "account_id",
-            "item_id",
-            "order_id",
-            "charge_type",
-            "udac",
-            "product_code",
-            "issue_num",
-            F.col("term_days").cast("int").alias("item_term_days"),
-            date_key(forecast.start_date).alias("forecast_start_date"),
-            date_key(forecast.end_date).alias("forecast_end_date"),
-            "product_type",
-            "account_type",
-            F.col("status").alias("item_status"),
-            "original_amount",
-            "ssp_amount",
-            "allocation.excluded",
-            "allocation.orig_amount",
-            revenue.remaining_percent(allocation).cast("decimal(9,4)").alias("remaining_pct"),
-            allocation.term_days.alias("allocation_term_days"),
-            "allocation.fmv",
-            revenue.amount_to_allocate(allocation).cast(AMOUNT).alias("amount_to_allocate"),
-            "allocation.alloc_amount",
-            allocation.trx_amount.alias("allocation_trx_amount"),
-        )
-    )
     schedule, bundle = ["rev_item_id", "forecast_no"], ["order_code", "bundle_id"]
     window_keys = (date_key(name).alias(name) for name in ("begin_date", "end_date"))
     windows = _windows(allocations, run_date).select(*bundle, *window_keys, "alloc_option")
@@ -104,21 +65,19 @@ def allocation_detail(
             F.col("status").alias("line_status"),
         )
     )
-    in_window = F.col("counts_on").between(F.col("begin_date"), F.col("end_date"))
+    items = _allocated_items(allocations)
+    # As one struct, these thirty columns are copied and compared in one piece for each line.
+    heading = F.struct(*windows.columns, *items.drop(*schedule, *bundle).columns)
+    headings = lookup_join(items, windows, bundle).select(*schedule, heading.alias("heading"))
+    in_window = F.col("counts_on").between(F.col("heading.begin_date"), F.col("heading.end_date"))
+    line = ["recognition_date", "recognition_label", "forecast_amount", "line_status"]
     detail = (
-        lookup_join(items, windows, bundle)
-        .join(lines, schedule)
-        .select(
-            *windows.columns,
-            *items.drop(*schedule, *bundle).columns,
-            "recognition_date",
-            "recognition_label",
-            F.when(in_window, F.col("trx_amount")).otherwise(0).alias("forecast_amount"),
-            "line_status",
-            "trx_amount",
-        )
+        lines.join(headings, schedule)
+        .withColumn("forecast_amount", F.when(in_window, F.col("trx_amount")).otherwise(0))
+        .dropDuplicates(["heading", *line, "trx_amount"])
+        .select("heading.*", *line)
     )
-    return write_report(detail.distinct().drop("trx_amount"), output_dir)
+    return write_report(detail, output_dir)
 
 
 def allocation_recalculation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -204,6 +163,49 @@ def _order_allocations(items: DataFrame) -> DataFrame:
     return allocations.withColumn("order_code", F.explode(revenue.order_codes()))
 
 
+def _allocated_items(allocations: DataFrame) -> DataFrame:
+    """What the detail report shows of each order, whole item, allocation and forecast."""
+    allocation, forecast = F.col("allocation"), F.col("forecast")
+    return (
+        allocations.where(alive("row_deleted", allocation.row_deleted))
+        .where(~F.col("code").contains("."))
+        .withColumn("forecast", F.explode("forecasts"))
+        .where(alive(forecast.row_deleted))
+        .fillna({"issue_num": 0, **dict.fromkeys(_BLANK_IF_NULL, "")})
+        .select(
+            "rev_item_id",
+            forecast.forecast_no.alias("forecast_no"),
+            "order_code",
+            "allocation.bundle_id",
+            "code",
+            "source",
+            "account_id",
+            "item_id",
+            "order_id",
+            "charge_type",
+            "udac",
+            "product_code",
+            "issue_num",
+            F.col("term_days").cast("int").alias("item_term_days"),
+            date_key(forecast.start_date).alias("forecast_start_date"),
+            date_key(forecast.end_date).alias("forecast_end_date"),
+            "product_type",
+            "account_type",
+            F.col("status").alias("item_status"),
+            "original_amount",
+            "ssp_amount",
+            "allocation.excluded",
+            "allocation.orig_amount",
+            revenue.remaining_percent(allocation).cast("decimal(9,4)").alias("remaining_pct"),
+            allocation.term_days.alias("allocation_term_days"),
+            "allocation.fmv",
+            revenue.amount_to_allocate(allocation).cast(AMOUNT).alias("amount_to_allocate"),
+            "allocation.alloc_amount",
+            allocation.trx_amount.alias("allocation_trx_amount"),
+        )
+    )
+
+
 def _windows(allocations: DataFrame, run_date: date) -> DataFrame:
     bundle = ["bundle_id", "alloc_date", "alloc_option"]
     allocated = allocations.where(revenue.is_allocated(F.col("allocation")))

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.codes import RUN_DATE, UNASSIGNED
+from ledgerloom.codes import RULE_ATTRIBUTES, RUN_DATE, UNASSIGNED
 from ledgerloom.functions.dates import month_label
 from ledgerloom.functions.journal import debit_and_credit_totals
 from ledgerloom.functions.money import total_or_zero
@@ -73,13 +73,19 @@ def stream_gl_totals(
     """
     rules = ledger_rules(read_table(spark, data_dir, "gl_rules"), run_date)
     store = Store(spark, output_dir)
-    lines = landed_stream(store, data_dir, "journal_lines", increments, with_batch_month)
+    lines = landed_stream(store, data_dir, "journal_lines", increments, lines_to_post)
     catch_up(lines, store, partial(post_lines, rules))
     return store.read("totals")
 
 
+def lines_to_post(journal: DataFrame) -> DataFrame:
+    """The columns of journal lines that it takes to post them, or to clear them from suspense."""
+    line = ["journal_id", "trans_id", "batch_ts", "cr_dr_ind", "activity_amt", "logical_acnt"]
+    return with_batch_month(journal.select(*line, *RULE_ATTRIBUTES))
+
+
 def post_lines(rules: RuleIndex, draft: Draft, batch: DataFrame) -> None:
-    """Post a micro-batch of journal lines `with_batch_month` to their ledger accounts."""
+    """Post a micro-batch of `lines_to_post` to their ledger accounts."""
     month = ["batch_month", "account"]
 
     def add_up(totals: DataFrame) -> DataFrame:
