@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.codes import RUN_DATE
-from ledgerloom.functions.dates import month_days, month_label
+from ledgerloom.functions.dates import month_days, month_label, month_number
 from ledgerloom.functions.journal import debit_and_credit_totals
 from ledgerloom.functions.money import TOTAL
 from ledgerloom.operators.rules import RuleIndex
