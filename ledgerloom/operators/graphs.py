@@ -47,7 +47,9 @@ def _label(
 ) -> DataFrame:
     """One pass of `connected_components`, and then the others on what it leaves."""
     edges = keep(edges.select("src", "dst").distinct())
-    count, cores = edges.count(), edges.sparkSession.sparkContext.defaultParallelism
+    count = edges.count()
+    # The first pass uses all cores. Later ones use as few tasks as fit, which saves passes.
+    cores = edges.sparkSession.sparkContext.defaultParallelism if pass_no == 0 else 1
     tasks = max(math.ceil(count / edges_per_task), min(count // MIN_EDGES_PER_TASK, cores), 1)
     roots = _contract(edges, tasks, pass_no)
     if tasks == 1:
