@@ -42,11 +42,12 @@ def write_table(folder, name, rows):
 
 
 def deliver(folder, name, rows):
-    """Add a file with the rows to a table that is landed as a folder."""
+    """Add a file to a table that is landed as a folder. A running stream sees it only whole."""
     inbox = Path(folder, f"{name}.parquet")
     inbox.mkdir(exist_ok=True)
     number = len(list(inbox.iterdir()))
-    pq.write_table(arrow_table(SCHEMAS[name], rows), inbox / f"part-{number}.parquet")
+    pq.write_table(arrow_table(SCHEMAS[name], rows), inbox / "_unfinished")
+    (inbox / "_unfinished").rename(inbox / f"part-{number}.parquet")
 
 
 def connect(data_dir):

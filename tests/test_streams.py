@@ -8,17 +8,21 @@ import pytest
 from ledgerloom.codes import POSITION_ACCOUNTS
 from ledgerloom.sources import store
 from ledgerloom.sources.files import create_text
+from ledgerloom.sources.schemas import SCHEMAS
 from ledgerloom.sources.store import Store
 from ledgerloom.sources.tables import read_table
 from ledgerloom.sqltext import sql_text
 from ledgerloom.streaming.contracts import stream_autorenewal_watch
 from ledgerloom.streaming.invoices import stream_invoice_loads
 from ledgerloom.streaming.journal import (
+    ingest_lines,
     stream_charge_tax_pairs,
     stream_gl_totals,
     stream_journal_ingest,
+    with_batch_month,
 )
 from ledgerloom.streaming.positions import stream_order_positions
+from ledgerloom.streaming.runner import start
 from tests.rows import catch_all_rule, invoice_line, journal_line
 from tests.support import (
     assert_matches_sql,
@@ -131,3 +135,26 @@ def test_a_store_that_lost_its_stream_checkpoint_is_refused(spark, tmp_path):
         draft.progress["batch"] = 4
     with pytest.raises(FileNotFoundError, match="_stream"):
         stream_invoice_loads(spark, tmp_path, output_dir=tmp_path / "out")
+
+
+def test_a_continuous_stream_still_knows_its_lines_after_their_files_are_merged(spark, tmp_path):
+    def run(*deliveries):
+        lines = spark.readStream.schema(SCHEMAS["journal_lines"]).parquet(str(inbox))
+        query = start(with_batch_month(lines), tables, ingest_lines, processingTime="1 second")
+        try:
+            for numbers in deliveries:
+                deliver(tmp_path, "journal_lines", [journal_line(number) for number in numbers])
+                # The first wait may end on a listing that began before the delivery.
+                query.processAllAvailable()
+                query.processAllAvailable()
+        finally:
+            query.stop()
+
+    inbox, tables = tmp_path / "journal_lines.parquet", Store(spark, tmp_path / "out")
+    inbox.mkdir()
+    run([1, 2], [2, 3])
+    with tables.commit() as draft:
+        draft.replace("lines", draft.read("lines").hint("rebalance", "batch_month"), "batch_month")
+    assert len(tables.files("lines")) == 1
+    run([1, 4])
+    assert sorted(row.journal_id for row in tables.read("lines").collect()) == [1, 2, 3, 4]
