@@ -36,12 +36,17 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small UTF-8 file, as `create_file` does."""
+    create_file(spark, path, text.encode("utf-8"))
+
+
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file that appears whole or not at all. An existing file is an error."""
     file_system, location = locate(spark, path)
     _, unfinished = locate(spark, f"{path}.{uuid.uuid4().hex}.tmp")
     stream = file_system.create(unfinished, False)
     try:
-        stream.write(text.encode("utf-8"))
+        stream.write(content)
     finally:
         stream.close()
     if file_system.exists(location) or not file_system.rename(unfinished, location):

@@ -1,6 +1,5 @@
 """Working space in the cluster's shared checkpoint folder."""
 
-import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -9,19 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.sources.files import join_path, locate
 
+Keep = Callable[[DataFrame], DataFrame]
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A path that nothing has used yet, under `spark.checkpoint.dir`.
 
-    Only a session on one machine may leave that setting out; it then gets a temporary folder.
+    A session without a checkpoint folder uses its warehouse, which executors share as well.
     """
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerloom-"))
-        root = context.getCheckpointDir()
+    root = (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getCheckpointDir()
+        or join_path(spark.conf.get("spark.sql.warehouse.dir"), "scratch-space")
+    )
     return join_path(root, "ledgerloom", f"{label}-{uuid.uuid4().hex}")
 
 
@@ -35,7 +34,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 
 @contextmanager
-def working_tables(spark: SparkSession, label: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def working_tables(spark: SparkSession, label: str) -> Iterator[Keep]:
     """A `materialize` for tables that are needed only inside the block, and removed after it."""
     folder = scratch_folder(spark, label)
     try:
