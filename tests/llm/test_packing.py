@@ -5,6 +5,7 @@ import random
 import struct
 import zlib
 from collections import defaultdict
+from itertools import combinations, permutations, product
 
 import pytest
 
@@ -41,13 +42,18 @@ def test_exchanges_empty_a_bin_that_best_fit_needs():
     assert sorted(map(sorted, pack_lengths(lengths, 10))) == [[3, 3, 4], [3, 3, 4]]
 
 
-def test_the_search_nearly_recovers_full_bins_of_three():
+def test_the_search_saves_bins_and_leaves_no_exchange_undone():
     rng, lengths = random.Random(1), []
     for _ in range(300):
         first, second = rng.randint(380, 490), rng.randint(250, 255)
         lengths += [first, second, 1000 - first - second]
-    assert len(best_fit(lengths, 1000)) > 335
-    assert len(pack_lengths(lengths, 1000)) <= 310
+    bins = pack_lengths(lengths, 1000)
+    assert len(bins) - 300 < (len(best_fit(lengths, 1000)) - 300) / 2
+    for receiver, donor in permutations([each for each in bins if sum(each) < 1000], 2):
+        for gives, takes in ((0, 1), (1, 1), (2, 1), (1, 2)):
+            for given, taken in product(combinations(receiver, gives), combinations(donor, takes)):
+                fill = sum(receiver) - sum(given) + sum(taken)
+                assert not max(sum(receiver), sum(donor)) < fill <= 1000
 
 
 @pytest.mark.parametrize("longest", [1, 7, 40, 100])
