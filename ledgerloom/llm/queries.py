@@ -10,9 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.byte_bpe import decode_documents, encode_documents
-from ledgerloom.llm.documents import read_corpus_table
+from ledgerloom.llm.documents import in_fold, read_corpus_table
+from ledgerloom.llm.embedding_dedup import embedding_duplicates
 from ledgerloom.llm.exact_dedup import exact_duplicates
+from ledgerloom.llm.line_dedup import deduplicate_lines
+from ledgerloom.llm.maxent import score_documents, train_language_model
+from ledgerloom.llm.minhash import Similarity, near_duplicates
 from ledgerloom.llm.packing import cut_pieces, pack_pieces
+from ledgerloom.llm.quality import MIN_SCORE, train_quality_model
 from ledgerloom.llm.tokens import count_tokens
 from ledgerloom.llm.warc import read_archive, write_archive
 from ledgerloom.sources.scratch import materialize, scratch_folder
@@ -22,6 +27,21 @@ SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
 
 
+def minhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's component of near copies, which share 80% of their word pairs."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return near_duplicates(documents, Similarity(shingle_words=2, min_percent=80)).drop("text_key")
+
+
+def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score. A quarter of the ids are held out of training."""
+    documents, held_out = read_corpus_table(spark, data_dir, "documents"), in_fold(4, 2)
+    labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
+    score = train_quality_model(documents, labels).score(spark)
+    scored = documents.select("doc_id", held_out.alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= MIN_SCORE).cast("int"))
+
+
 def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the pages and read them back: each page's payload size and digest, and its record.
 
@@ -44,6 +64,31 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that repeat an earlier one to within two edits."""
+    return deduplicate_lines(read_corpus_table(spark, data_dir, "documents"))
+
+
+def embedding_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links and component among those of its label, from a cosine of 0.93."""
+    return embedding_duplicates(read_corpus_table(spark, data_dir, "embeddings"), min_cosine=0.93)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log probability. A fifth of the ids are held out of training."""
+    documents, held_out = read_corpus_table(spark, data_dir, "documents"), in_fold(5, 1)
+    model = train_language_model(documents.where(~held_out))
+    return score_documents(documents, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
 def bpe_round_trip(
     spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None
 ) -> DataFrame:
