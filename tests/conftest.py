@@ -21,7 +21,8 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "6g",
             # The inputs are tiny, so the time goes into warming up the JVM.
             "spark.driver.extraJavaOptions": (
-                "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+                "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
+                "-XX:+UseTransparentHugePages"
             ),
         },
     )
