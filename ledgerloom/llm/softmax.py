@@ -18,7 +18,7 @@ ROWS_PER_KIND = 1 << 17
 WEIGHT_ROWS = FEATURE_KINDS * ROWS_PER_KIND
 
 TOKENS_PER_STEP = 1024
-LEARNING_RATE = 0.5
+LEARNING_RATE = 1.0
 # A row starts as if it had been used this often, so that a single token cannot move it far.
 PRIOR_VISITS = 16
 LOGIT_LIMIT = 40
