@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.columns import all_present
 
+MAX_LISTED_VALUES = 1000
+
 
 def lookup_join(
     rows: DataFrame,
@@ -66,3 +68,18 @@ def within_range_of(rows: DataFrame, wanted: DataFrame, id_column: str) -> DataF
     """
     lowest, highest = wanted.agg(F.min(id_column), F.max(id_column)).first()
     return rows.where(F.col(id_column).between(lowest, highest))
+
+
+def narrowed_to(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """At least the rows whose value, null included, occurs in `wanted`; by a test for the scan.
+
+    Few values are listed, and many are covered by their range. Either way Parquet skips most of a
+    table that is stored in the order of the column.
+    """
+    value = F.col(column)
+    listed = [each for (each,) in wanted.select(column).distinct().take(MAX_LISTED_VALUES + 1)]
+    if len(listed) > MAX_LISTED_VALUES:
+        lowest, highest = wanted.agg(F.min(value), F.max(value)).first()
+        return rows.where(value.between(lowest, highest) | value.isNull())
+    is_listed = value.isin([each for each in listed if each is not None])
+    return rows.where(is_listed | value.isNull() if None in listed else is_listed)

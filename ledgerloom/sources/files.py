@@ -1,6 +1,7 @@
 """Small-file access through Hadoop, so that every path may be local, HDFS or an object store."""
 
 import uuid
+from collections.abc import Iterable
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -11,6 +12,12 @@ def join_path(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    file_system, location = locate(spark, path)
+    return file_system.exists(location)
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether the path exists and is a folder."""
     file_system, location = locate(spark, path)
@@ -25,6 +32,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def sizes_and_times(spark: SparkSession, folder: str, names: Iterable[str]) -> dict[str, list[int]]:
+    """For files under a folder, their bytes and the millisecond of their last change."""
+    file_system, location = locate(spark, folder)
+    statuses = {name: file_system.getFileStatus(location.suffix(f"/{name}")) for name in names}
+    return {name: [each.getLen(), each.getModificationTime()] for name, each in statuses.items()}
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, location = locate(spark, path)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import month_number
+from ledgerloom.sources.fingerprints import content_fingerprint
 from ledgerloom.sources.store import Draft, Store
 
 
@@ -25,7 +26,7 @@ def apply_in_increments(
     if months_per_increment < 1:
         raise ValueError("months_per_increment must be at least 1")
     span_no = F.floor(month_number("created_ts") / months_per_increment)
-    fingerprint = F.sum(F.xxhash64(id_column, "created_ts").cast("decimal(20,0)")).cast("string")
+    fingerprint = content_fingerprint(id_column, "created_ts")
     spans = rows.groupBy(span_no).agg(fingerprint, F.min(id_column), F.max(id_column)).collect()
     # An input without rows gets one empty increment, so that it still leaves readable tables.
     for number, content, lowest, highest in sorted(spans) or [(0, "empty", 0, 0)]:

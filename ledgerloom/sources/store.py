@@ -10,9 +10,12 @@ A job that stops before its record is written has changed nothing. Files are nev
 removed, so a reader keeps a consistent view while a job runs. One job writes to a root at a time.
 """
 
+import bisect
 import copy
 import json
+import math
 import uuid
+from collections import Counter, defaultdict
 from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -20,13 +23,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerloom.operators.joins import lookup_join
+from ledgerloom.operators.joins import lookup_join, narrowed_to
 from ledgerloom.sources import delimited
-from ledgerloom.sources.files import create_text, join_path, list_names, read_text
+from ledgerloom.sources.files import create_text, exists, join_path, read_text, sizes_and_times
 from ledgerloom.sources.scratch import scratch_folder
 
 # A table of up to this many files is rewritten without first asking which of them a change touches.
 FEW_FILES = 8
+# Once more than this many writes have left small files in a partition, those are merged.
+FEW_WRITES = 8
+SMALL_FILE_BYTES = 32 << 20
+MERGED_FILE_BYTES = 128 << 20
 
 
 class Snapshot:
@@ -61,7 +68,7 @@ class Snapshot:
         """An unused folder for files of the table. Readers ignore it until it is committed."""
         return join_path(self.root, table, f"write=w{uuid.uuid4().hex}")
 
-    def _scan(self, table: str, files: Sequence[str]) -> DataFrame:
+    def _scan(self, table: str, files: Collection[str]) -> DataFrame:
         entry = self._record["tables"][table]
         schema = StructType.fromJson(entry["schema"])
         base = join_path(self.root, table)
@@ -110,35 +117,65 @@ class Draft(Snapshot):
         """Merge rows into the table, rewriting only the files that hold one of their keys.
 
         `combine` gets the rows of those files together with the new ones and returns what is to be
-        stored for each key. A key that it leaves out is removed.
+        stored for each key. A key that it leaves out is removed. Rows are stored in the order of
+        their keys, so a change to neighbouring keys reads and rewrites few files.
         """
         touched, kept = self._split(table, rows.select(*keys))
         if touched:
             rows = rows.unionByName(self._scan(table, touched).select(rows.columns))
-        self._write(table, combine(rows), kept)
+        self._write(table, combine(rows).orderBy(*keys), kept)
+        self.merge_small_files(table, keys)
 
     def replace_keys(self, table: str, keys: DataFrame, rows: DataFrame) -> None:
-        """Remove all stored rows that have one of the keys, and add the given rows."""
+        """Remove all stored rows that have one of the keys, and add the given rows.
+
+        Rows are stored in the order of their keys; those of a very common key span several files.
+        """
         touched, kept = self._split(table, keys)
         if touched:
             stored = self._scan(table, touched)
             others = lookup_join(stored, keys.distinct(), keys.columns, "anti", match_nulls=True)
             rows = rows.unionByName(others)
-        self._write(table, rows, kept)
+        self._write(table, rows.orderBy(*keys.columns, rows.columns[0]), kept)
+        self.merge_small_files(table, keys.columns)
+
+    def merge_small_files(
+        self, table: str, order: Sequence[str], partition_by: str | None = None
+    ) -> None:
+        """Keep a table that is written often from growing a file with every write.
+
+        Where many writes have left small files in a partition, all but the largest write's are
+        rewritten as few sorted ones. So the number of files follows the size of the table.
+        """
+        files = self._current(table)
+        small = {file: size for file, size in files.items() if size < SMALL_FILE_BYTES}
+        writes = defaultdict(Counter)
+        for file, size in small.items():
+            writes[_partition_of(file)][file.rpartition("/")[0]] += size
+        crowded = (sizes for sizes in writes.values() if len(sizes) > FEW_WRITES)
+        folders = {folder for sizes in crowded for folder, _ in sizes.most_common()[1:]}
+        if merged := [file for file in small if file.rpartition("/")[0] in folders]:
+            tasks = math.ceil(sum(map(small.get, merged)) / MERGED_FILE_BYTES)
+            rows = self._scan(table, merged).repartitionByRange(tasks, *order)
+            kept = files.keys() - merged
+            self._write(table, rows.sortWithinPartitions(*order), kept, partition_by)
 
     def withdraw(self, table: str) -> None:
         """Take the table out of the store, if it is there. Its files stay."""
         self._record["tables"].pop(table, None)
 
-    def _current(self, table: str) -> list[str]:
-        return self._record["tables"][table]["files"] if table in self else []
+    def _current(self, table: str) -> dict[str, int]:
+        """The table's files with their bytes."""
+        return self._record["tables"][table]["files"] if table in self else {}
 
     def _split(self, table: str, keys: DataFrame) -> tuple[list[str], list[str]]:
         """The table's files that may hold one of the keys, and those that do not."""
-        files = self._current(table)
+        files = list(self._current(table))
         if len(files) <= FEW_FILES:
             return files, []
         stored = self._scan(table, files).select(*keys.columns, F.col("_metadata.file_name"))
+        for column in keys.columns:
+            stored = narrowed_to(stored, keys, column)
         hits = lookup_join(stored, keys.distinct(), keys.columns, "semi", match_nulls=True)
         names = {row.file_name for row in hits.select("file_name").distinct().collect()}
         touched = [file for file in files if file.rpartition("/")[2] in names]
@@ -148,7 +185,7 @@ class Draft(Snapshot):
         self,
         table: str,
         rows: DataFrame,
-        kept: list[str],
+        kept: Collection[str],
         partition_by: str | None = None,
         file_format: str = "parquet",
     ) -> DataFrame:
@@ -156,11 +193,14 @@ class Draft(Snapshot):
         options = delimited.WRITE_OPTIONS if file_format == "csv" else {}
         rows.write.save(folder, format=file_format, partitionBy=partition_by, **options)
         added = _files_of(self.spark.read.load(folder, format=file_format, schema=rows.schema))
-        self._set(table, rows, file_format, kept + added)
+        self._set(table, rows, file_format, [*kept, *added])
         return self._scan(table, added)
 
     def _set(self, table: str, rows: DataFrame, file_format: str, files: list[str]) -> None:
-        entry = {"format": file_format, "schema": rows.schema.jsonValue(), "files": files}
+        known = self._current(table)
+        new = sizes_and_times(self.spark, join_path(self.root, table), set(files) - known.keys())
+        sizes = {file: new[file][0] if file in new else known[file] for file in sorted(files)}
+        entry = {"format": file_format, "schema": rows.schema.jsonValue(), "files": sizes}
         self._record["tables"][table] = entry
 
 
@@ -170,10 +210,12 @@ class Store(Snapshot):
     def __init__(self, spark: SparkSession, root: str | None = None):
         root = str(root or scratch_folder(spark, "store"))
         super().__init__(spark, root, {"number": 0, "progress": {}, "tables": {}})
-        self._commits = join_path(root, "_commits")
-        records = [name for name in list_names(spark, self._commits) if name.endswith(".json")]
-        if records:
-            self._record = json.loads(read_text(spark, join_path(self._commits, records[-1])))
+        # Records are numbered without gaps, so a search finds the last one without listing them.
+        beyond = 1
+        while not self._lacks(beyond):
+            beyond *= 2
+        if last := bisect.bisect_left(range(1, beyond), True, key=self._lacks):
+            self._record = json.loads(read_text(spark, self._record_path(last)))
 
     @contextmanager
     def commit(self) -> Iterator[Draft]:
@@ -184,10 +226,15 @@ class Store(Snapshot):
         record = copy.deepcopy(self._record)
         yield Draft(self.spark, self.root, record)
         record["number"] += 1
-        path = join_path(self._commits, f"{record['number']:010d}.json")
-        create_text(self.spark, path, json.dumps(record))
+        create_text(self.spark, self._record_path(record["number"]), json.dumps(record))
         self._record = record
 
+    def _record_path(self, number: int) -> str:
+        return join_path(self.root, "_commits", f"{number:010d}.json")
+
+    def _lacks(self, number: int) -> bool:
+        return not exists(self.spark, self._record_path(number))
+
 
 def _files_of(scan: DataFrame) -> list[str]:
     """The scan's files, relative to their table's folder."""

@@ -40,15 +40,17 @@ def watched_lines(obligations: DataFrame) -> DataFrame:
 
 
 def marked_versions(versions: DataFrame) -> DataFrame:
-    """The versions with a renewal marker, and the `created_year` under which they are kept."""
+    """The versions with a renewal marker, and the year and day under which they are kept."""
     marked = versions.where(contracts.has_autorenewal_marker())
-    return marked.withColumn("created_year", F.year("created_ts"))
+    return marked.withColumns(
+        {"created_year": F.year("created_ts"), "created_day": F.to_date("created_ts")}
+    )
 
 
 def watch_versions(watched: DataFrame, draft: Draft, batch: DataFrame) -> None:
     """Apply a micro-batch of `marked_versions`, given the `watched_lines`."""
-    years = batch.select("created_year")
-    new, _ = append_unseen(draft, "marked_versions", batch.distinct(), ["contract_id"], years)
+    places = batch.select("created_year", "created_day", "contract_id")
+    new, _ = append_unseen(draft, "marked_versions", batch.distinct(), ["contract_id"], places)
     marks = (
         marked_links(new, counts_by_item=contracts.is_processed())
         .groupBy("link")

@@ -12,6 +12,7 @@ from ledgerloom.streaming.runner import INCREMENTS, append_unseen, catch_up, lan
 _FILE_VERSION = ["file_seq_num", "version_num"]
 
 # Counted invoices are kept in partitions of neighbouring files, which tend to arrive together.
+# Within a partition they lie in the order of their files, and a micro-batch reads only its own.
 FILES_PER_PARTITION = 128
 MAX_PARTITIONS = 1024
 
@@ -50,7 +51,8 @@ def total_loads(draft: Draft, batch: DataFrame) -> None:
     """
     invoice = [*_FILE_VERSION, "invoice_id"]
     invoices = batch.select(*invoice, "file_range").distinct()
-    unseen, _ = append_unseen(draft, "invoices", invoices, invoice, batch.select("file_range"))
+    places = batch.select("file_range", "file_seq_num", "invoice_id")
+    unseen, _ = append_unseen(draft, "invoices", invoices, invoice, places)
     new_invoices = unseen.select(*_FILE_VERSION, invoice_type(), F.lit(1).alias("invoice_count"))
     new_lines = batch.select(
         *_FILE_VERSION,

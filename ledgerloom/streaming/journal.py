@@ -18,10 +18,15 @@ from ledgerloom.sources.store import Draft, Store
 from ledgerloom.sources.tables import read_table
 from ledgerloom.streaming.runner import INCREMENTS, append_unseen, catch_up, landed_stream
 
+# Copies of a line agree in all of these, and a charge agrees with its taxes in month and day.
+_PLACE = ("batch_month", "batch_day", "journal_id")
+
 
 def with_batch_month(journal: DataFrame) -> DataFrame:
-    """Add `batch_month`, by which these jobs partition the lines they remember."""
-    return journal.withColumn("batch_month", month_label("batch_ts"))
+    """Add `batch_month` and `batch_day`, by which these jobs lay out the lines they remember."""
+    return journal.withColumns(
+        {"batch_month": month_label("batch_ts"), "batch_day": F.to_date("batch_ts")}
+    )
 
 
 def stream_journal_ingest(
@@ -51,7 +56,7 @@ def ingest_lines(draft: Draft, batch: DataFrame) -> None:
         )
 
     new, _ = _append_lines(draft, "lines", batch.distinct(), batch)
-    totals = new.groupBy(F.to_date("batch_ts").alias("batch_day"), "logical_acnt").agg(
+    totals = new.groupBy(*day).agg(
         F.count("*").alias("line_count"),
         *debit_and_credit_totals(),
         F.max("journal_id").alias("last_journal_id"),
@@ -93,11 +98,12 @@ def post_lines(rules: RuleIndex, draft: Draft, batch: DataFrame) -> None:
             F.sum("line_count").alias("line_count"), total_or_zero("net_amount").alias("net_amount")
         )
 
-    line = ["journal_id", "batch_month", "signed_amount"]
+    line = [*_PLACE, "signed_amount"]
     posted = with_account(rules, rules.match(with_ledger_columns(batch), line))
     new, _ = _append_lines(draft, "postings", posted.select(*line, "account"), batch)
     unassigned = new.where(F.col("account") == UNASSIGNED)
     draft.append("suspense", lookup_join(batch, unassigned, ["journal_id"], "semi").distinct())
+    draft.merge_small_files("suspense", ["journal_id"])
     changes = new.select(
         *month, F.lit(1).alias("line_count"), F.col("signed_amount").alias("net_amount")
     )
@@ -130,10 +136,11 @@ def pair_lines(elements: DataFrame, draft: Draft, batch: DataFrame) -> None:
     """Pair a micro-batch of `charge_and_tax_lines` with each other and with earlier ones."""
     nearby = within_range_of(elements, batch, "element_id")
     postings = charge_and_tax_postings(batch, nearby).select(
-        "journal_id", "batch_month", *MATCH_KEY, "is_tax", (-F.col("je_amount")).alias("amount")
+        *_PLACE, *MATCH_KEY, "is_tax", (-F.col("je_amount")).alias("amount")
     )
     new, earlier = _append_lines(draft, "postings", postings, batch)
     draft.append("pairs", _pairs(new, new.unionByName(earlier)).union(_pairs(earlier, new)))
+    draft.merge_small_files("pairs", ["charge_journal_id"])
 
 
 def _pairs(charges_from: DataFrame, taxes_from: DataFrame) -> DataFrame:
@@ -157,4 +164,4 @@ def _pairs(charges_from: DataFrame, taxes_from: DataFrame) -> DataFrame:
 def _append_lines(
     draft: Draft, table: str, lines: DataFrame, batch: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
-    return append_unseen(draft, table, lines, ["journal_id"], batch.select("batch_month"))
+    return append_unseen(draft, table, lines, ["journal_id"], batch.select(*_PLACE))

@@ -4,6 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerloom.operators.joins import narrowed_to
 from ledgerloom.plans.revenue.positions import net_positions, order_groups, position_postings
 from ledgerloom.sources.scratch import working_tables
 from ledgerloom.sources.store import Draft, Store
@@ -25,12 +26,14 @@ def stream_order_positions(
     store = Store(spark, output_dir)
     postings = landed_stream(store, data_dir, "accounting_entries", increments, position_postings)
     with working_tables(spark, "order-groups") as keep:
-        groups = keep(order_groups(read_table(spark, data_dir, "revenue_items")))
+        items = read_table(spark, data_dir, "revenue_items")
+        groups = keep(order_groups(items).sortWithinPartitions("rev_item_id"))
         catch_up(postings, store, partial(move_positions, groups))
     return store.read("positions")
 
 
 def move_positions(groups: DataFrame, draft: Draft, batch: DataFrame) -> None:
-    """Apply a micro-batch of `position_postings`, given the items' `order_groups`."""
-    movements = batch.join(groups, "rev_item_id").select("order_group", "net_amount")
+    """Apply a micro-batch of `position_postings`, given the items' `order_groups` by item."""
+    nearby = narrowed_to(groups, batch, "rev_item_id")
+    movements = batch.join(nearby, "rev_item_id").select("order_group", "net_amount")
     draft.upsert("positions", movements, ["order_group"], net_positions)

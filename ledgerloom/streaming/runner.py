@@ -6,7 +6,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerloom.operators.joins import narrowed_to, within_range_of
 from ledgerloom.sources.files import is_folder, join_path
+from ledgerloom.sources.fingerprints import table_fingerprint
 from ledgerloom.sources.store import Draft, Store
 from ledgerloom.sources.tables import catalog_name, conform, read_table, table_path
 
@@ -30,12 +32,19 @@ def landed_stream(
     """An input table as a stream, passed through `prepare`.
 
     A catalog table or a folder is watched in place, so a later run picks up what was added since.
-    A single file cannot grow; it is cut into deliveries once, under the store. A folder or file
-    arrives in about `increments` micro-batches.
+    A single file cannot grow; it is cut into deliveries once, under the store, and a later run
+    refuses any other input in its place. A folder or file arrives in about `increments`
+    micro-batches.
 
     `prepare` filters rows and picks columns. That reaches the scan only here, not in a micro-batch.
     """
     spark, path = store.spark, table_path(data_dir, table)
+    source = store.progress.get("source")
+    if source and source != table_fingerprint(spark, data_dir, table):
+        raise ValueError(
+            f"{table} is no longer the file that {store.root} was built from; use a new output "
+            "folder, and land a table that grows as a folder"
+        )
     if qualified := catalog_name(data_dir, table):
         reader = spark.readStream.option("maxFilesPerTrigger", MAX_FILES_PER_BATCH)
         return prepare(conform(reader.options(**_ANY_FILE_AGE).table(qualified), table))
@@ -45,6 +54,7 @@ def landed_stream(
     prepared = prepare(landed)
     if "deliveries" not in store.progress:
         with store.commit() as draft:
+            draft.progress["source"] = table_fingerprint(spark, data_dir, table)
             draft.progress["deliveries"] = store.new_folder("_deliveries")
             _write_deliveries(prepared, increments, draft.progress["deliveries"])
     return _watch(store.progress["deliveries"], prepared, increments)
@@ -84,21 +94,26 @@ def catch_up(stream: DataFrame, store: Store, apply: ApplyBatch) -> None:
 
 
 def append_unseen(
-    draft: Draft, table: str, rows: DataFrame, keys: list[str], partitions: DataFrame
+    draft: Draft, table: str, rows: DataFrame, keys: list[str], places: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
     """Of rows with distinct keys, append those whose key the table lacks.
 
-    `partitions` is the micro-batch's partition column, such as its months. A redelivered row falls
-    in the same partition as its original, so no other partition is searched. Returns the added
-    rows, and what those partitions held before.
+    `places` has three columns of the micro-batch in which a redelivered row equals its original:
+    the table's partition, such as the month, a section of that, such as the day, and an id. Rows
+    are stored in that order, so the search reads only the batch's sections and range of ids.
+    Returns the added rows, and at least what those sections held before.
     """
-    (partition_by,) = partitions.columns
+    partition_by, section, id_column = order = places.columns
     if table in draft:
-        earlier = draft.read(table, {str(value) for (value,) in partitions.distinct().collect()})
-        rows = rows.join(earlier, keys, "anti").select(rows.columns)
+        partitions = {str(value) for (value,) in places.select(partition_by).distinct().collect()}
+        earlier = narrowed_to(draft.read(table, partitions), places, section)
+        seen = within_range_of(earlier, places, id_column)
+        rows = rows.join(seen, keys, "anti").select(rows.columns)
     else:
         earlier = rows.where("false")
-    return draft.append(table, rows.hint("rebalance", partition_by), partition_by), earlier
+    added = draft.append(table, rows.orderBy(*order), partition_by)
+    draft.merge_small_files(table, order, partition_by)
+    return added, earlier
 
 
 def _watch(folder: str, like: DataFrame, increments: int) -> DataFrame:

@@ -43,3 +43,90 @@ def invoice_line(line_id, file, version, invoice_id="INV1"):
         "account_id": 1,
         "line_amt": Decimal("10.00"),
     }
+
+
+_SOLD_ITEM = {
+    "source": "KGEN",
+    "order_id": "R1",
+    "item_id": "I1",
+    "product_code": "P1",
+    "issue_num": 1,
+    "udac": "AD",
+    "created_ts": datetime(2020, 6, 1),
+}
+
+
+def obligation(obligation_id, **columns):
+    """A completed directory line of 120.00 for the year 2021."""
+    line = {"obligation_id": obligation_id, "order_code": "G1~N-O", "amount": 120}
+    term = {"revenue_start": "20210101", "revenue_end": "20211231"}
+    kind = {"product_type": "Y", "alloc_map": "O", "status": "C"}
+    return _SOLD_ITEM | line | term | kind | columns
+
+
+def contract_version(contract_id, **columns):
+    """A processed sale of that line's item at 10.00 a month."""
+    sale = {"contract_id": contract_id, "transaction_type": "N", "transaction_amount": 10}
+    return _SOLD_ITEM | sale | {"status": "P", "status_name": "Completed"} | columns
+
+
+def group_link(group_type, ext_id):
+    """An active link to an order ('O') or a customer ('C')."""
+    alive = {"status": "A", "link_deleted": "N", "group_deleted": "N"}
+    return {"group_type": group_type, "ext_id": ext_id} | alive
+
+
+def forecast(number, status="A"):
+    return {"forecast_no": number, "status": status, "row_deleted": "N"}
+
+
+def allocation(bundle_id, day):
+    """An active place in an active bundle."""
+    alive = {"status": "A", "bundle_status": "A", "row_deleted": "N", "bundle_deleted": "N"}
+    return {"bundle_id": bundle_id, "alloc_date": day} | alive
+
+
+def revenue_item(rev_item_id, **columns):
+    """An active digital item of the billing book, with one order and one forecast."""
+    return {
+        "rev_item_id": rev_item_id,
+        "code": "77",
+        "source": "KGEN",
+        "book": "STD",
+        "activity_type": "ADS",
+        "product_type": "V",
+        "status": "A",
+        "row_deleted": "N",
+        "group_links": [group_link("O", "G1~N-O")],
+        "forecasts": [forecast(1)],
+    } | columns
+
+
+def schedule_line(line_id, rev_item_id, amount, **columns):
+    """A pending line of the item's first forecast, due at the end of November 2024."""
+    return {
+        "forecast_line_id": line_id,
+        "rev_item_id": rev_item_id,
+        "forecast_no": 1,
+        "recognition_date": date(2024, 11, 30),
+        "status": "P",
+        "trx_amount": amount,
+        "row_deleted": "N",
+    } | columns
+
+
+def entry(entry_id, rev_item_id, side, amount, **columns):
+    """A live posting to deferred revenue in November 2024."""
+    return {
+        "entry_id": entry_id,
+        "rev_item_id": rev_item_id,
+        "entry_type": side,
+        "transactional_amt": amount,
+        "functional_amt": amount,
+        "acct_type": "DR",
+        "book": "STD",
+        "period_code": "202411",
+        "period_start": date(2024, 11, 1),
+        "period_end": date(2024, 11, 30),
+        **dict.fromkeys(("row_deleted", "detail_deleted", "je_deleted", "period_deleted"), "N"),
+    } | columns

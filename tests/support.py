@@ -122,6 +122,13 @@ def stop_before_commit(number):
             yield
 
 
+def rows_scanned(result):
+    """How many rows the file scans of a plan without shuffles hand on, after any skipping."""
+    result.collect()
+    scans = result._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size()))
+
+
 def final_plan(result):
     """The physical plan as it was really run."""
     result.collect()

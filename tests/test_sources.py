@@ -13,11 +13,11 @@ from ledgerloom.plans.invoices.loads import invoice_file_status
 from ledgerloom.sources.delimited import UNPARSED, read_delimited, write_delimited
 from ledgerloom.sources.reports import write_report
 from ledgerloom.sources.scratch import materialize, scratch_folder, working_tables
-from ledgerloom.sources.store import FEW_FILES, Store
+from ledgerloom.sources.store import FEW_FILES, FEW_WRITES, Store
 from ledgerloom.sources.tables import SchemaMismatch, check_tables, land_table, read_table
 from ledgerloom.sqltext import sql_text
 from ledgerloom.streaming.invoices import stream_invoice_loads
-from tests.support import assert_matches_sql, assert_same_rows, frame
+from tests.support import assert_matches_sql, assert_same_rows, frame, settings
 
 PAIRS = "key string, number bigint"
 
@@ -92,16 +92,16 @@ def test_a_report_is_never_overwritten(spark, tmp_path):
     assert_same_rows(stored.collect(), [("a", 1)])
 
 
-def test_scratch_space_on_a_cluster_must_be_the_shared_folder():
+def test_scratch_space_is_always_a_shared_folder():
     def session(conf):
-        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        context = SimpleNamespace(getCheckpointDir=lambda: None)
         return SimpleNamespace(conf=conf, sparkContext=context)
 
     shared = session({"spark.checkpoint.dir": "hdfs:///shared/"})
     assert scratch_folder(shared, "step").startswith("hdfs:///shared/ledgerloom/step-")
     assert scratch_folder(shared, "step") != scratch_folder(shared, "step")
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch_folder(session({}), "step")
+    unset = session({"spark.sql.warehouse.dir": "hdfs:///warehouse"})
+    assert scratch_folder(unset, "step").startswith("hdfs:///warehouse/")
 
 
 def test_working_tables_remove_only_themselves(spark):
@@ -167,3 +167,31 @@ def test_changes_by_key_rewrite_only_the_files_they_touch(spark, tmp_path):
     changed = [(None, 7), ("new", 4), ("2", 20), ("2", 21)]
     assert_same_rows(store.read("numbers").collect(), untouched + changed)
     assert all(Path(file).exists() for file in before)
+
+
+def test_a_change_to_neighbouring_keys_keeps_most_files(spark, tmp_path):
+    def add(first, last):
+        key = F.format_string("%05d", "id").alias("key")
+        with store.commit() as draft:
+            rows = spark.range(first, last).select(key, F.col("id").alias("number"))
+            draft.upsert("numbers", rows, ["key"], add_up)
+        return set(store.files("numbers"))
+
+    store = Store(spark, tmp_path)
+    uncoalesced = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, uncoalesced | {"spark.sql.shuffle.partitions": "32"}):
+        before = add(1, 20_001)
+    assert len(before) == 32
+    assert len(before & add(7000, 7200)) >= 30
+    assert store.read("numbers").where("number = 2 * int(key)").count() == 200
+
+
+def test_small_files_of_many_writes_are_merged(spark, tmp_path):
+    rows = [("01", number) for number in range(FEW_WRITES + 2)]
+    for row in rows:
+        with Store(spark, tmp_path).commit() as draft:
+            draft.append("numbers", frame(spark, PAIRS, [row]), "key")
+            draft.merge_small_files("numbers", ["key", "number"], "key")
+    store = Store(spark, tmp_path)
+    assert len(store.files("numbers")) == 3
+    assert_same_rows(store.read("numbers", ["01"]).collect(), rows)

@@ -22,12 +22,14 @@ from ledgerloom.streaming.journal import (
     with_batch_month,
 )
 from ledgerloom.streaming.positions import stream_order_positions
-from ledgerloom.streaming.runner import start
+from ledgerloom.streaming.runner import append_unseen, start
 from tests.rows import catch_all_rule, invoice_line, journal_line
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     deliver,
+    frame,
+    rows_scanned,
     stop_before_commit,
     write_table,
 )
@@ -41,7 +43,7 @@ def test_a_stop_before_a_commit_loses_no_line(spark, awkward_dir, tmp_path):
     totals = stream_journal_ingest(spark, awkward_dir, output_dir=tmp_path)
     assert_matches_sql(totals, sql_text("stream_journal_ingest"), awkward_dir)
     assert_same_rows(
-        Store(spark, tmp_path).read("lines").drop("batch_month").collect(),
+        Store(spark, tmp_path).read("lines").drop("batch_month", "batch_day").collect(),
         set(read_table(spark, awkward_dir, "journal_lines").collect()),
     )
 
@@ -129,6 +131,31 @@ def test_a_newer_invoice_version_retracts_the_older(spark, tmp_path):
     assert totals_after(stragglers) == [(7, "INV", 2, 2, 1, 20)]
 
 
+def test_a_replaced_input_file_is_refused(spark, tmp_path):
+    write_table(tmp_path, "invoice_lines", [invoice_line(1, 7, 1)])
+    for _ in range(2):
+        assert stream_invoice_loads(spark, tmp_path, output_dir=tmp_path / "out").count() == 1
+    write_table(tmp_path, "invoice_lines", [invoice_line(1, 8, 1)])
+    with pytest.raises(ValueError, match="no longer the file"):
+        stream_invoice_loads(spark, tmp_path, output_dir=tmp_path / "out")
+
+
+def test_a_batch_does_not_read_the_earlier_days_of_its_month(spark):
+    def append(day, numbers):
+        lines = [journal_line(number, batch_ts=datetime(2024, 10, day)) for number in numbers]
+        batch = with_batch_month(frame(spark, SCHEMAS["journal_lines"], lines))
+        places = batch.select("batch_month", "batch_day", "journal_id")
+        with tables.commit() as draft:
+            return append_unseen(draft, "lines", batch, ["journal_id"], places)
+
+    tables = Store(spark)
+    for day in (1, 2, 3):
+        append(day, range(100 * day, 100 * day + 50))
+    added, searched = append(3, [349, 350])
+    assert [row.journal_id for row in added.collect()] == [350]
+    assert rows_scanned(searched) == 50
+
+
 def test_a_store_that_lost_its_stream_checkpoint_is_refused(spark, tmp_path):
     deliver(tmp_path, "invoice_lines", [invoice_line(1, 7, 1)])
     with Store(spark, tmp_path / "out").commit() as draft:
