@@ -46,9 +46,11 @@ def gl_account_suggestion(
         examples=cases.where(F.col("in_training") & ~unlabelled),
         cases=cases.where(F.col("in_holdout") | unlabelled).select(*FEATURES, "rule_account"),
     )
+    by_case = materialize(_with_case_id(suggestions).drop(*FEATURES), "suggestions")
+    lines = _with_case_id(journal).select("journal_id", "case_id", held_out.alias("held_out"))
     return (
-        lookup_join(journal, materialize(suggestions, "suggestions"), FEATURES, match_nulls=True)
-        .where(held_out | unlabelled)
+        lines.join(by_case, "case_id")
+        .where(F.col("held_out") | unlabelled)
         .select("journal_id", "rule_account", "suggested_account", "confidence")
         .distinct()
     )

@@ -1,7 +1,5 @@
 """Forecasting daily charges, for accruals before the close."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,17 +13,17 @@ from ledgerloom.plans.journal.lines import distinct_lines
 from ledgerloom.sources.scratch import materialize
 from ledgerloom.sources.tables import read_table
 
-# With fewer weeks than this a trend is mostly noise, and the mean is used instead.
-MIN_TREND_WEEKS = 13
+# Ridge penalty on the slope, in squared days. It halves the trend of about thirteen weeks, which
+# is mostly noise, and hardly touches that of a year.
+SLOPE_PENALTY = 9000
 
 
-def billing_forecast(
-    spark: SparkSession, data_dir: str, *, month: str = "2024-11", history_weeks: int = 104
-) -> DataFrame:
+def billing_forecast(spark: SparkSession, data_dir: str, *, month: str = "2024-11") -> DataFrame:
     """Each business entity's expected charges for every day of a month, beside the actual ones.
 
     Billing follows the working week and drifts slowly, so each entity and weekday gets its own
-    straight-line trend, fitted to the days before the month. Days without charges count as 0.
+    straight-line trend, fitted to all days before the month and flattened the shorter that
+    history is. Days without charges count as 0.
     """
     first_day, last_day = month_days(month)
     day = F.col("batch_day")
@@ -38,17 +36,16 @@ def billing_forecast(
     daily = charges.groupBy("entity", day).agg(total_or_zero("amount").alias("actual_amount"))
     daily = materialize(daily, "daily-charges")
 
-    history_start = F.greatest(F.min(day), F.lit(first_day - timedelta(weeks=history_weeks)))
     series = (
         daily.where(day < first_day)
         .groupBy("entity")
-        .agg(F.sequence(history_start, F.lit(last_day)).alias("days"))
+        .agg(F.sequence(F.min(day), F.lit(last_day)).alias("days"))
         .select("entity", F.explode("days").alias("batch_day"))
         .join(daily, ["entity", "batch_day"], "left")
         .withColumns({"actual_amount": or_else("actual_amount", 0), "weekday": F.weekday(day)})
     )
     amount, time = F.col("actual_amount").cast("double"), F.datediff(day, F.lit(first_day))
-    slope = F.when(F.count("*") >= MIN_TREND_WEEKS, F.regr_slope(amount, time)).otherwise(0.0)
+    slope = F.regr_sxy(amount, time) / (F.regr_sxx(amount, time) + SLOPE_PENALTY)
     trends = (
         series.where(day < first_day)
         .groupBy("entity", "weekday")

@@ -12,8 +12,8 @@ from ledgerloom.plans.pricing.products import PRICE_KEY, list_prices
 from ledgerloom.sources.scratch import materialize
 from ledgerloom.sources.tables import read_table
 
-# A segment with fewer sales than this takes the estimate of all sales.
-MIN_SEGMENT_SALES = 10
+# A segment's estimate is drawn towards that of all sales, as if it had this many more of those.
+PRIOR_SALES = 2
 _ALL_SALES = "all"
 
 
@@ -25,7 +25,8 @@ def selling_price_model(
     An item with a list price is expected at the share of list that earlier contracts of its term
     reached; if its issue has none, the directory's other issues stand in. Any other item is
     expected at what its advertisement code used to sell for. Both are medians, which give the
-    least absolute error and shrug off mistyped amounts.
+    least absolute error and shrug off mistyped amounts. The fewer sales a median rests on, the more
+    it gives way to that of all sales.
     """
     versions = processed_versions(read_table(spark, data_dir, "contract_versions")).select(
         *SOLD_ITEM, "contract_id", *PRICE_KEY, "contract_term", "transaction_amount", "created_ts"
@@ -43,15 +44,16 @@ def selling_price_model(
     medians = (
         history.withColumn("segment", F.explode(F.array("segment", F.lit(_ALL_SALES))))
         .groupBy("by_list", "segment")
-        .agg(F.exp(F.median(log_price)).alias("median"), F.count("*").alias("sales"))
+        .agg(F.median(log_price).alias("median"), F.count("*").alias("sales"))
     )
-    specific = medians.where(F.col("sales") >= MIN_SEGMENT_SALES)
     general = medians.where(F.col("segment") == _ALL_SALES).select(
         "by_list", F.col("median").alias("general_median")
     )
     targets = _with_segment(items.where(~is_history).withColumn("by_list", has_list))
-    targets = lookup_join(targets, specific, ["by_list", "segment"], "left")
-    learned = F.col("unit") * F.coalesce("median", "general_median")
+    targets = lookup_join(targets, medians, ["by_list", "segment"], "left")
+    trust = F.col("sales") / (F.col("sales") + PRIOR_SALES)
+    departure = or_else(trust * (F.col("median") - F.col("general_median")), 0.0)
+    learned = F.col("unit") * F.exp(F.col("general_median") + departure)
     return lookup_join(targets, general, ["by_list"], "left").select(
         "contract_id",
         F.col("transaction_amount").alias("actual_amount"),

@@ -15,7 +15,7 @@ from ledgerloom.models.prices import selling_price_model
 from ledgerloom.models.renewals import renewal_propensity
 from ledgerloom.sources.schemas import SCHEMAS
 from ledgerloom.sources.tables import read_table
-from tests.rows import journal_line
+from tests.rows import contract_version, journal_line
 from tests.support import assert_same_rows, connect, sql_rows, write_table
 
 
@@ -103,6 +103,30 @@ def test_predicted_prices_are_sane_and_ignore_the_amounts_to_predict(spark, awkw
     assert_same_rows([row[::2] for row in other_rows], [row[::2] for row in rows])
 
 
+def test_three_sales_move_the_price_of_their_segment(spark, tmp_path):
+    versions = [contract_version(n, item_id=f"I{n}") for n in range(20)]
+    versions += [contract_version(n, item_id=f"I{n}", udac="BIG") for n in range(20, 24)]
+    for sale in versions[20:]:
+        sale["transaction_amount"] = 320
+    versions[-1]["created_ts"] = datetime(2024, 5, 1)
+    write_table(tmp_path, "contract_versions", versions)
+    write_table(tmp_path, "product_issues", [])
+    (priced,) = selling_price_model(spark, tmp_path).collect()
+    assert priced.predicted_amount == pytest.approx(10 * 32 ** (3 / 5), rel=0.002)
+
+
+def test_a_charge_of_three_years_ago_moves_the_forecast(spark, tmp_path):
+    def charge(number, entity, weeks_ago, amount):
+        moment = datetime(2024, 10, 28) - timedelta(weeks=weeks_ago)
+        kind = {"logical_acnt": "UNBILLED", "activity_type": "CHGR", "business_entity": entity}
+        return journal_line(number, batch_ts=moment, activity_amt=amount, **kind)
+
+    recent = [charge(1, "A", 0, 500), charge(2, "B", 0, 500)]
+    write_table(tmp_path, "journal_lines", [*recent, charge(3, "A", 156, 1), charge(4, "B", 156, 900)])
+    monday = billing_forecast(spark, tmp_path).where("batch_day = '2024-11-04'").collect()
+    assert len({row.forecast_amount for row in monday}) == 2
+
+
 def test_the_billing_forecast_beats_last_months_mean(spark, large_sample_dir):
     *_, forecast = zip(*sorted(billing_forecast(spark, large_sample_dir).collect()))
     *_, actual, october_means = zip(*sorted(sql_rows("days_to_forecast", large_sample_dir)))
