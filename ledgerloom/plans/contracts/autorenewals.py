@@ -1,5 +1,6 @@
 """Print obligations whose contract renewed automatically, which a restatement excludes."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,19 +9,21 @@ from pyspark.sql import functions as F
 from ledgerloom.functions import contracts
 from ledgerloom.functions.dates import leading_year, month_end
 from ledgerloom.functions.money import total_or_zero
-from ledgerloom.operators.joins import lookup_join, update_matched
+from ledgerloom.operators.joins import lookup_join, narrowed_to, update_matched
 from ledgerloom.operators.versions import latest_by_id
 from ledgerloom.plans.contracts.obligations import (
+    ITEM_KEY,
     RESTATED_YEAR,
     VALUATION_DATE,
     lines_of_active_orders,
     with_item_totals,
 )
-from ledgerloom.sources.scratch import materialize
-from ledgerloom.sources.store import Store
+from ledgerloom.sources.scratch import Keep, working_tables
+from ledgerloom.sources.store import Draft, Store
 from ledgerloom.sources.tables import read_table
 
 REASON = "Autorenewal"
+_MARKS = ("exclude_n", "source_flag", "source_reason")
 
 
 def marked_links(versions: DataFrame, counts_by_item: Column) -> DataFrame:
@@ -33,22 +36,34 @@ def marked_links(versions: DataFrame, counts_by_item: Column) -> DataFrame:
     return marked.withColumn("link", F.explode(links)).where(F.col("link").isNotNull())
 
 
-def with_autorenewal_flags(
-    obligations: DataFrame, versions: DataFrame, year: int, valuation_date: date
-) -> DataFrame:
-    """All obligations, with the automatically renewed ones excluded and given a reason.
+def merge_review(
+    draft: Draft,
+    obligations: DataFrame,
+    versions: DataFrame,
+    year: int,
+    valuation_date: date,
+    **further_marks: Column,
+) -> None:
+    """Exclude the year's automatically renewed lines in the table `obligations`, with a reason.
 
-    An excluded line is no longer a candidate, so applying this to its own result changes nothing.
+    The review reads and updates the stored table, to which it first adds the given obligations
+    that it lacks. An excluded line is no longer a candidate, so it keeps its marks and never gets
+    the reason twice. Only files that hold a newly excluded line are rewritten.
     """
-    renewed = _renewed(obligations, versions, year, valuation_date)
-    # Once Spark knows how few ids there are, it can update the wide table without shuffling it.
-    return update_matched(
-        obligations,
-        materialize(renewed.select("obligation_id"), "renewed"),
-        exclude_n=F.lit("Y"),
-        source_flag=F.lit("Y"),
-        source_reason=F.concat_ws("; ", F.nullif("source_reason", F.lit("")), F.lit(REASON)),
-    )
+    reason = F.concat_ws("; ", F.nullif("source_reason", F.lit("")), F.lit(REASON))
+    marks = dict(zip(_MARKS, (F.lit("Y"), F.lit("Y"), reason))) | further_marks
+    with working_tables(draft.spark, "review") as keep:
+        if "obligations" not in draft:
+            renewed = _renewed_ids(obligations, versions, year, valuation_date, keep)
+            draft.replace("obligations", update_matched(obligations, renewed, **marks))
+            return
+        new = obligations.join(draft.read("obligations"), "obligation_id", "anti")
+        in_stored_form = draft.read("obligations").limit(0)
+        draft.append("obligations", in_stored_form.unionByName(new, allowMissingColumns=True))
+        stored = draft.read("obligations")
+        renewed = _renewed_ids(stored, versions, year, valuation_date, keep)
+        flagged = narrowed_to(stored, renewed, "obligation_id").join(renewed, "obligation_id")
+        draft.replace_keys("obligations", renewed, flagged.withColumns(marks))
 
 
 def flag_autorenewals(
@@ -61,14 +76,44 @@ def flag_autorenewals(
 ) -> DataFrame:
     """Exclude automatically renewed print obligations, and return the marks of all obligations.
 
-    The updated copy, with all rows and columns, is committed as the table `obligations`.
+    The flags are merged into the stored table `obligations`, which has all rows and columns. Flags
+    of earlier runs on the same folder stay, and obligations that are new in the input are added.
     """
     obligations = read_table(spark, data_dir, "obligations")
     versions = read_table(spark, data_dir, "contract_versions")
-    flagged = with_autorenewal_flags(obligations, versions, year, valuation_date)
-    with Store(spark, output_dir).commit() as draft:
-        stored = draft.replace("obligations", flagged)
-    return stored.select("obligation_id", "exclude_n", "source_flag", "source_reason")
+    store = Store(spark, output_dir)
+    with store.commit() as draft:
+        merge_review(draft, obligations, versions, year, valuation_date)
+    return store.read("obligations").select("obligation_id", *_MARKS)
+
+
+def cumulative_exclusion_merge(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    years: Sequence[int] = (2020, 2021, 2022, 2023, 2024),
+    valuation_dates: Sequence[date] | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Carry one table through yearly autorenewal reviews, and note which excluded each line.
+
+    Each year has its valuation date, by default its 1 December. A review is one commit and sees
+    what the earlier ones left. A finished review is on record and is not repeated, so a later run
+    applies only the others; obligations landed since then join the table with the next review.
+    """
+    valuation_dates = valuation_dates or [date(year, 12, 1) for year in years]
+    if not years or len(years) != len(valuation_dates):
+        raise ValueError("give at least one year, and as many valuation dates as years")
+    unreviewed = F.lit(None).cast("int").alias("review_year")
+    obligations = read_table(spark, data_dir, "obligations").select("*", unreviewed)
+    versions = read_table(spark, data_dir, "contract_versions")
+    store = Store(spark, output_dir)
+    for year, valued_on in zip(years, valuation_dates):
+        if (review := f"{year} valued on {valued_on}") not in store.progress:
+            with store.commit() as draft:
+                merge_review(draft, obligations, versions, year, valued_on, review_year=F.lit(year))
+                draft.progress[review] = True
+    return store.read("obligations").select("obligation_id", "review_year", *_MARKS)
 
 
 def autorenewal_evidence(
@@ -93,8 +138,8 @@ def autorenewal_evidence(
         contracts.item_link().alias("link"), *terms
     )
     evidence = by_serial.unionByName(latest_by_id(by_item, ["link"], "contract_id"))
-    candidates = _candidates(read_table(spark, data_dir, "obligations"), year, valuation_date)
-    return lookup_join(candidates, evidence, ["link"]).select(
+    lines = _open_lines(read_table(spark, data_dir, "obligations"), year, valuation_date)
+    return lookup_join(_candidates(lines), evidence, ["link"]).select(
         "obligation_id",
         "contract_id",
         contracts.link_type().alias("link_type"),
@@ -128,7 +173,7 @@ def autorenewal_impact(
     obligations = read_table(spark, data_dir, "obligations")
     versions = read_table(spark, data_dir, "contract_versions")
     return (
-        _renewed(obligations, versions, year, valuation_date)
+        _renewed(_open_lines(obligations, year, valuation_date), versions, valuation_date)
         .groupBy(
             leading_year("revenue_start").alias("revenue_year"),
             contracts.link_type().alias("link_type"),
@@ -141,19 +186,31 @@ def autorenewal_impact(
     )
 
 
-def _renewed(
-    obligations: DataFrame, versions: DataFrame, year: int, valuation_date: date
+def _renewed_ids(
+    obligations: DataFrame, versions: DataFrame, year: int, valuation_date: date, keep: Keep
 ) -> DataFrame:
-    """The candidates that some marked version leads to, each once."""
+    """The ids to flag, stored so that Spark sees how few they are and spares the wide table."""
+    narrow = ["obligation_id", "source", "serial_id", "amount", *ITEM_KEY]
+    lines = keep(_open_lines(obligations, year, valuation_date).select(narrow))
+    return keep(_renewed(lines, versions, valuation_date).select("obligation_id"))
+
+
+def _renewed(lines: DataFrame, versions: DataFrame, valuation_date: date) -> DataFrame:
+    """The candidates among open lines that some marked version leads to, each once."""
     links = marked_links(versions, _counts_by_item(valuation_date)).select("link").distinct()
-    return lookup_join(_candidates(obligations, year, valuation_date), links, ["link"], "semi")
+    return lookup_join(_candidates(lines), links, ["link"], "semi")
 
 
-def _candidates(obligations: DataFrame, year: int, valuation_date: date) -> DataFrame:
-    """Open print lines of the year's orders, unless their sold item nets to nothing."""
+def _open_lines(obligations: DataFrame, year: int, valuation_date: date) -> DataFrame:
+    """The open print lines of the year's orders."""
     lines = lines_of_active_orders(obligations, year, valuation_date)
+    return lines.where(contracts.is_open_print_line())
+
+
+def _candidates(lines: DataFrame) -> DataFrame:
+    """The open lines, unless their sold item nets to nothing."""
     return (
-        with_item_totals(lines.where(contracts.is_open_print_line()))
+        with_item_totals(lines)
         .where(F.col("total_amount") != 0)
         .withColumn("link", contracts.obligation_link())
     )
