@@ -1,15 +1,16 @@
 """Print obligations whose amount does not follow from their contract's monthly amount."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.codes import CRM_SOURCE, DIRECTORY_TYPE
+from ledgerloom.codes import CRM_SOURCE, DIRECTORY_TYPE, PRINT_TYPES
 from ledgerloom.functions import contracts
 from ledgerloom.functions.columns import or_else
 from ledgerloom.functions.dates import month_days, month_end, term_in_31sts
 from ledgerloom.functions.money import CENT, TOTAL
 from ledgerloom.operators.joins import lookup_join
 from ledgerloom.operators.versions import latest_by_id
+from ledgerloom.plans.contracts.history import SOLD_ITEM, latest_per_item, processed_versions
 from ledgerloom.plans.contracts.obligations import with_revenue_term
 from ledgerloom.plans.pricing.products import ISSUE_KEY, latest_versions
 from ledgerloom.sources.reports import write_report
@@ -82,25 +83,38 @@ def billing_cycle_variance(
 
 
 def extended_term_obligations(
-    spark: SparkSession, data_dir: str, *, cutoff_month: str = CUTOFF_MONTH
+    spark: SparkSession, data_dir: str, *, cutoff_month: str | None = None
 ) -> DataFrame:
-    """Obligations whose life or whose issue's billing cycle is longer than twelve months.
+    """Print obligations whose life or whose issue's billing cycle is longer than twelve months.
 
-    Extending a directory is the usual cause of a variance. `priced_as_year` marks the lines that
-    still carry twelve monthly amounts.
+    Extending a directory is the usual cause of a variance. Each such obligation is listed once,
+    whatever its sales system and status, with the longest cycle of its issue's latest versions and
+    the monthly amount of its item's latest processed contract, where those exist. `priced_as_year`
+    marks the lines that still carry twelve monthly amounts. With `cutoff_month`, only rows that the
+    variance reports would have seen for that month count.
     """
+    in_time = _created_by(cutoff_month) if cutoff_month else F.lit(True)
+    obligations = read_table(spark, data_dir, "obligations").where(in_time)
+    versions = processed_versions(read_table(spark, data_dir, "contract_versions")).where(in_time)
+    prices = latest_per_item(versions.select(*SOLD_ITEM, "contract_id", "transaction_amount"))
+    issues = latest_versions(read_table(spark, data_dir, "product_issues"))
+    cycles = issues.groupBy(*ISSUE_KEY).agg(F.max("billing_cycle").alias("billing_cycle"))
+    printed = _with_life(obligations.where(F.col("product_type").isin(*PRINT_TYPES)))
     life = F.col("life_in_31sts")
+    is_extended = (life > 12 * 31) | (F.col("billing_cycle") > 12)
     return (
-        _with_life(_priced_obligations(spark, data_dir, cutoff_month))
-        .where((life > 12 * 31) | (F.col("billing_cycle") > 12))
+        lookup_join(lookup_join(printed, cycles, ISSUE_KEY, "left"), prices, SOLD_ITEM, "left")
+        .where(is_extended)
         .select(
             "obligation_id",
+            "source",
+            "status",
             "order_id",
             "item_id",
             (life / 31).alias("life_months"),
             "billing_cycle",
             "transaction_amount",
-            "cycle_amount",
+            _cycle_amount(),
             "amount",
             (F.col("amount") == 12 * F.col("transaction_amount")).alias("priced_as_year"),
         )
@@ -108,14 +122,8 @@ def extended_term_obligations(
 
 
 def _priced_obligations(spark: SparkSession, data_dir: str, cutoff_month: str) -> DataFrame:
-    """Directory sales of the newer system, with their latest live contract and issue version.
-
-    Rows count if they were created by the start of the last day of the month after the cutoff.
-    """
-    cutoff = month_end(month_days(cutoff_month)[0], months_later=1)
-    in_scope = (
-        (F.col("source") == CRM_SOURCE) & F.isnull("is_coupon") & (F.col("created_ts") <= cutoff)
-    )
+    """Directory sales of the newer system, with their latest live contract and issue version."""
+    in_scope = (F.col("source") == CRM_SOURCE) & F.isnull("is_coupon") & _created_by(cutoff_month)
     is_sale = (
         contracts.is_complete_order_line()
         & (F.col("product_type") == DIRECTORY_TYPE)
@@ -134,9 +142,17 @@ def _priced_obligations(spark: SparkSession, data_dir: str, cutoff_month: str) -
     versions = read_table(spark, data_dir, "contract_versions").where(in_scope & is_live)
     prices = versions.select(*item, "contract_id", "transaction_amount")
     latest_prices = latest_by_id(prices, item, "contract_id")
-    cycle_amount = (F.col("billing_cycle") * F.col("transaction_amount")).cast(TOTAL)
     priced = lookup_join(sales.join(issues, ISSUE_KEY), latest_prices, item)
-    return priced.withColumn("cycle_amount", cycle_amount)
+    return priced.select("*", _cycle_amount())
+
+
+def _created_by(cutoff_month: str) -> Column:
+    """True for a row created by the start of the last day of the month after the cutoff."""
+    return F.col("created_ts") <= month_end(month_days(cutoff_month)[0], months_later=1)
+
+
+def _cycle_amount() -> Column:
+    return (F.col("billing_cycle") * F.col("transaction_amount")).cast(TOTAL).alias("cycle_amount")
 
 
 def _with_life(obligations: DataFrame) -> DataFrame:

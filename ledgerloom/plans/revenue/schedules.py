@@ -38,7 +38,7 @@ def deferred_revenue_waterfall(
     Missing journal and source codes print as empty text only after grouping, so rows may look
     alike. `schedule_status` marks posted lines, so it is always empty here.
     """
-    return write_report(_waterfall(_book_lines(spark, data_dir, book, PENDING)), output_dir)
+    return write_report(_waterfall(_pending_lines(spark, data_dir, book)), output_dir)
 
 
 def full_revenue_waterfall(
@@ -46,10 +46,15 @@ def full_revenue_waterfall(
 ) -> DataFrame:
     """The deferred-revenue waterfall together with the revenue that has been posted.
 
-    A posted line stands in the month of its journal, so the rows span each contract's whole life
-    and the past months agree with the ledger.
+    A posted line stands in the month of its journal, or in period '0' if that is missing. It
+    counts as long as its item is not deleted, even if the item has been closed or the forecast
+    replaced since, so the rows span each contract's whole life.
     """
-    return _waterfall(_book_lines(spark, data_dir, book, PENDING, POSTED))
+    is_posted = (F.col("status") == POSTED) & alive("row_deleted")
+    items = _book_items(spark, data_dir, book).where(alive("row_deleted"))
+    lines = read_table(spark, data_dir, "forecast_lines").where(is_posted)
+    posted = lines.join(items.drop("status", "row_deleted"), "rev_item_id")
+    return _waterfall(_pending_lines(spark, data_dir, book).unionByName(posted))
 
 
 def remaining_obligations(
@@ -70,7 +75,7 @@ def remaining_obligations(
         "undated_amount": due.isNull(),
     }
     return (
-        _book_lines(spark, data_dir, book, PENDING)
+        _pending_lines(spark, data_dir, book)
         .groupBy("account_id")
         .agg(
             F.count_distinct("rev_item_id").alias("item_count"),
@@ -131,16 +136,20 @@ def daily_rate_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _book_lines(spark: SparkSession, data_dir: str, book: str, *statuses: str) -> DataFrame:
-    items = read_table(spark, data_dir, "revenue_items").where(F.col("book") == book)
-    return active_schedule_lines(items, read_table(spark, data_dir, "forecast_lines"), *statuses)
+def _book_items(spark: SparkSession, data_dir: str, book: str) -> DataFrame:
+    return read_table(spark, data_dir, "revenue_items").where(F.col("book") == book)
+
+
+def _pending_lines(spark: SparkSession, data_dir: str, book: str) -> DataFrame:
+    lines = read_table(spark, data_dir, "forecast_lines")
+    return active_schedule_lines(_book_items(spark, data_dir, book), lines, PENDING)
 
 
 def _waterfall(lines: DataFrame) -> DataFrame:
     item = ["book", "alloc_map", "product_type", "udac"]
     codes = ["je_code", "source", "je_id", "je_period_code"]
     is_posted = F.col("status") == POSTED
-    month = month_start(F.coalesce(F.when(is_posted, F.col("je_date")), "recognition_date"))
+    month = month_start(F.when(is_posted, F.col("je_date")).otherwise(F.col("recognition_date")))
     return (
         lines.groupBy(month.alias("month"), "status", *item, *codes)
         .agg(total("trx_amount").alias("amount"))

@@ -9,7 +9,6 @@ from ledgerloom.functions.columns import alive, or_else
 from ledgerloom.functions.journal import credit_signed
 from ledgerloom.functions.money import TOTAL, total, total_or_zero
 from ledgerloom.operators.reconcile import tie_out
-from ledgerloom.plans.revenue.schedules import active_schedule_lines
 from ledgerloom.sources.tables import read_table
 
 
@@ -126,32 +125,51 @@ def schedule_ledger_tie_out(spark: SparkSession, data_dir: str) -> DataFrame:
 def deferred_balance_tie_out(spark: SparkSession, data_dir: str) -> DataFrame:
     """Items whose deferred revenue in the ledger is not what their schedule has left to release.
 
-    Such a balance will never run off to zero. The finding is 'not_deferred' for a schedule without
-    postings, 'nothing_scheduled' for a balance without open lines, and else 'amount_differs'.
+    Such a balance will never run off to zero, and neither will any balance of an inactive item.
+    Both sides cover all items. `scheduled_amount` totals the pending and held lines of an item's
+    active forecasts, and `stale_amount` its other such lines. The finding is the first that
+    applies: 'unknown_item', 'inactive_item', 'not_deferred' for a schedule without postings,
+    'nothing_scheduled' for a balance without any open line, and else 'amount_differs'.
     """
-    items = read_table(spark, data_dir, "revenue_items")
-    lines = read_table(spark, data_dir, "forecast_lines")
-    still_open = (
-        active_schedule_lines(items, lines, codes.PENDING, codes.HELD)
-        .groupBy("rev_item_id")
-        .agg(total("trx_amount").alias("amount"))
+    items = read_table(spark, data_dir, "revenue_items").select(
+        "rev_item_id",
+        or_else(revenue.is_active(), False).alias("is_active"),
+        revenue.active_forecasts().forecast_no.alias("forecasts"),
+    )
+    open_lines = (
+        read_table(spark, data_dir, "forecast_lines")
+        .where(F.col("status").isin(codes.PENDING, codes.HELD) & alive("row_deleted"))
+        .groupBy("rev_item_id", "forecast_no")
+        .agg(total_or_zero("trx_amount").alias("open"))
     )
-    credit = -revenue.balance_effect("transactional_amt")
-    deferred = (
+    balances = (
         read_table(spark, data_dir, "accounting_entries")
-        .where(revenue.posts_to(codes.DEFERRED_REVENUE))
-        .where(F.col("rev_item_id").isNotNull())
-        .select("rev_item_id", credit.alias("amount"))
+        .where(revenue.posts_to(codes.DEFERRED_REVENUE) & F.col("rev_item_id").isNotNull())
+        .groupBy("rev_item_id")
+        .agg(total_or_zero(-revenue.balance_effect("transactional_amt")).alias("balance"))
     )
-    breaks = tie_out(
-        still_open, deferred, "rev_item_id", missing="not_deferred", unsupported="nothing_scheduled"
+    is_current = or_else(F.array_contains("forecasts", F.col("forecast_no")), False)
+    finding = (
+        F.when(F.isnull("is_active"), "unknown_item")
+        .when(~F.col("is_active"), "inactive_item")
+        .when(F.count("balance") == 0, "not_deferred")
+        .when(F.count("open") == 0, "nothing_scheduled")
+        .otherwise("amount_differs")
     )
-    return breaks.where(F.col("difference") != 0).select(
-        "rev_item_id",
-        "finding",
-        F.col("expected_amount").alias("scheduled_amount"),
-        F.col("actual_amount").alias("deferred_amount"),
-        "difference",
+    deferred = F.col("deferred_amount")
+    return (
+        open_lines.unionByName(balances, allowMissingColumns=True)
+        .join(items, "rev_item_id", "left")
+        .groupBy("rev_item_id", "is_active")
+        .agg(
+            finding.alias("finding"),
+            total_or_zero("open", is_current).alias("scheduled_amount"),
+            total_or_zero("open", ~is_current).alias("stale_amount"),
+            total_or_zero("balance").alias("deferred_amount"),
+        )
+        .withColumn("difference", (deferred - F.col("scheduled_amount")).cast(TOTAL))
+        .where((F.col("difference") != 0) | (~F.col("is_active") & (deferred != 0)))
+        .drop("is_active")
     )
 
 
