@@ -48,6 +48,11 @@ def is_processed() -> Column:
     return F.col("status") == "P"
 
 
+def is_cancelled() -> Column:
+    """True for a contract version that cancels its item, by its type or by its status name."""
+    return (F.col("transaction_type") == "C") | (F.col("status_name") == CANCELLED_STATUS)
+
+
 def has_autorenewal_marker() -> Column:
     """True for a legacy contract version that carries any of the three renewal markers."""
     return (F.col("source") == codes.LEGACY_SOURCE) & (

@@ -97,10 +97,7 @@ def obligations_without_contract(spark: SparkSession, data_dir: str) -> DataFram
     links = F.when(source == CRM_SOURCE, F.array(contracts.order_link())).when(
         source == LEGACY_SOURCE, F.array(contracts.serial_link(), contracts.item_link())
     )
-    processed = contracts.is_processed()
-    cancelled = (F.col("transaction_type") == "C") | (
-        F.col("status_name") == contracts.CANCELLED_STATUS
-    )
+    processed, cancelled = contracts.is_processed(), contracts.is_cancelled()
     support = (
         read_table(spark, data_dir, "contract_versions")
         .withColumn("link", F.explode(links))

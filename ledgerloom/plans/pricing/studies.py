@@ -26,6 +26,7 @@ from ledgerloom.sources.tables import read_table
 
 # Product types that selling-price studies leave out: other and digital.
 UNSTUDIED_TYPES = ("O", "V")
+STUDY_KEY = ["collection_code", "udac", "tier"]
 
 
 def tiered_market_rates(
@@ -41,7 +42,8 @@ def tiered_market_rates(
     as fallbacks, as they stand rather than times twelve.
     """
     issues = read_table(spark, data_dir, "product_issues")
-    studied = _studied_lines(spark, data_dir).where(F.col("collection_code") == collection_code)
+    obligations = read_table(spark, data_dir, "obligations")
+    studied = _studied_lines(obligations).where(F.col("collection_code") == collection_code)
     prices = live_prices(issues)
     yearly = F.col("list_price") * 12
     ranges = (
@@ -67,34 +69,42 @@ def standalone_price_study(
     The median can serve as the standalone price where enough `lines_in_band` lie within `band` of
     it. An issue with several tiers counts under the least.
     """
-    group = ["collection_code", "udac", "tier"]
-    tiers = read_table(spark, data_dir, "product_issues").select(
-        *ISSUE_KEY, F.array_min(live_tiers()).alias("tier")
-    )
-    histogram = materialize(
-        _studied_lines(spark, data_dir)
-        .where(all_present("collection_code", "udac") & (F.col("amount") > CENT))
-        .join(tiers, ISSUE_KEY, "left")
-        .withColumn("tier", or_else("tier", UNKNOWN))
-        .groupBy(*group, "amount")
-        .count(),
-        "amounts",
+    obligations = read_table(spark, data_dir, "obligations")
+    issues = read_table(spark, data_dir, "product_issues")
+    histogram = materialize(sold_amounts(obligations, issues), "amounts")
+    quartiles = study_quartiles(histogram)
+    median = F.col("median_amount")
+    in_band = F.abs(F.col("amount") - median) <= median * band
+    return (
+        lookup_join(histogram, quartiles, STUDY_KEY)
+        .groupBy(*quartiles.columns)
+        .agg(F.sum(F.when(in_band, F.col("count"))).alias("lines_in_band"))
     )
-    quartiles = exact_quantiles(
+
+
+def with_tier(lines: DataFrame, issues: DataFrame) -> DataFrame:
+    """Add the `tier` under which a line is studied: its issue's least, or 'UNK' without one."""
+    tiers = issues.select(*ISSUE_KEY, F.array_min(live_tiers()).alias("tier"))
+    return lines.join(tiers, ISSUE_KEY, "left").withColumn("tier", or_else("tier", UNKNOWN))
+
+
+def sold_amounts(obligations: DataFrame, issues: DataFrame) -> DataFrame:
+    """The `count` of studied sales for each `amount` in each study, code and tier."""
+    is_sale = all_present("collection_code", "udac") & (F.col("amount") > CENT)
+    sales = with_tier(_studied_lines(obligations).where(is_sale), issues)
+    return sales.groupBy(*STUDY_KEY, "amount").count()
+
+
+def study_quartiles(histogram: DataFrame) -> DataFrame:
+    """The `line_count` and exact quartiles of stored `sold_amounts`."""
+    return exact_quantiles(
         histogram,
-        group,
+        STUDY_KEY,
         "amount",
         low_quartile=Fraction(1, 4),
         median_amount=Fraction(1, 2),
         high_quartile=Fraction(3, 4),
     ).withColumnRenamed("count", "line_count")
-    median = F.col("median_amount")
-    in_band = F.abs(F.col("amount") - median) <= median * band
-    return (
-        lookup_join(histogram, quartiles, group)
-        .groupBy(*quartiles.columns)
-        .agg(F.sum(F.when(in_band, F.col("count"))).alias("lines_in_band"))
-    )
 
 
 def discount_to_list(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,6 +134,6 @@ def discount_to_list(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _studied_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def _studied_lines(obligations: DataFrame) -> DataFrame:
     is_studied = (F.col("ssp_use_flg") == 0) & ~F.col("product_type").isin(*UNSTUDIED_TYPES)
-    return read_table(spark, data_dir, "obligations").where(is_studied)
+    return obligations.where(is_studied)
