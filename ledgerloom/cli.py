@@ -11,6 +11,9 @@ from ledgerloom.registry import Job, jobs
 from ledgerloom.session import build_session
 from ledgerloom.sources.reports import write_report
 
+# A scheduled command that left these to their defaults would report the same month for ever.
+REQUIRED_PARAMETERS = ("run_date", "run_dates")
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job named on the command line and print the first rows of its result."""
@@ -25,7 +28,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     result.show(truncate=False)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(required: Sequence[str] = REQUIRED_PARAMETERS) -> argparse.ArgumentParser:
     """A sub-command per job, with an option for each of its keyword parameters."""
     parser = argparse.ArgumentParser(prog="ledgerloom", description=__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
@@ -40,7 +43,8 @@ def build_parser() -> argparse.ArgumentParser:
                 command.add_argument(
                     f"--{parameter.name.replace('_', '-')}",
                     default=parameter.default,
-                    help="default: %(default)s",
+                    required=parameter.name in required,
+                    help="required" if parameter.name in required else "default: %(default)s",
                     **_parsing(parameter.annotation),
                 )
     return parser
@@ -52,7 +56,8 @@ def parse_job_parameters(settings: Sequence[str]) -> dict[str, dict[str, object]
     for setting in settings:
         target, _, text = setting.partition("=")
         job, _, name = target.partition(".")
-        options = build_parser().parse_args([job, "", f"--{name.replace('_', '-')}", text])
+        option = f"--{name.replace('_', '-')}"
+        options = build_parser(required=()).parse_args([job, "", option, text])
         parsed.setdefault(job, {})[name] = getattr(options, name)
     return parsed
 
@@ -70,7 +75,7 @@ def _parsing(annotation: object) -> dict:
     if origin is Mapping:
         return {"nargs": "+", "metavar": "JOB.PARAMETER=VALUE"}
     if origin is Sequence:
-        return {"nargs": "+"}
+        return {"nargs": "+", **_parsing(typing.get_args(annotation)[0])}
     if annotation is bool:
         return {"action": argparse.BooleanOptionalAction}
     return {"type": date.fromisoformat if annotation is date else annotation}

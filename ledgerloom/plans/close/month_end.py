@@ -5,6 +5,7 @@ from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor, as_completed
 from datetime import date
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -22,32 +23,35 @@ from ledgerloom.plans.revenue.postings import (
 )
 from ledgerloom.plans.revenue.schedules import deferred_revenue_waterfall
 from ledgerloom.plans.tax.reconciliation import charge_tax_reconciliation
+from ledgerloom.sources.fingerprints import table_fingerprint
 from ledgerloom.sources.store import Store
 from ledgerloom.sources.tables import check_tables
 
-# Each report of the close, with the column whose sum is its control total.
+
+class Report(NamedTuple):
+    """A report's control column, its input tables, and the parameters that set its own period."""
+
+    total_of: str
+    tables: tuple[str, ...]
+    period: tuple[str, ...] = ()
+
+
+_POSTINGS = ("accounting_entries", "revenue_items")
+_INVOICES = ("invoice_lines", "billing_accounts")
+_JOURNAL = ("journal_lines", "gl_rules")
 REPORTS = {
-    journal_gl_extract: "activity_amt",
-    invoice_detail_for_month: "line_amt",
-    charge_tax_reconciliation: "charge_amount",
-    asset_liability_position: "net_amount",
-    deferred_revenue_ar_extract: "je_amount",
-    deferred_revenue_release_extract: "je_amount",
-    deferred_revenue_waterfall: "amount",
-    revenue_by_period: "amount",
+    journal_gl_extract: Report("activity_amt", _JOURNAL, ("first_day", "last_day")),
+    invoice_detail_for_month: Report("line_amt", ("invoice_files", *_INVOICES), ("month",)),
+    charge_tax_reconciliation: Report(
+        "charge_amount", ("journal_lines", "ar_elements", "product_issues", *_INVOICES)
+    ),
+    asset_liability_position: Report("net_amount", _POSTINGS, ("fiscal_year", "fiscal_month")),
+    deferred_revenue_ar_extract: Report("je_amount", _POSTINGS),
+    deferred_revenue_release_extract: Report("je_amount", _POSTINGS),
+    deferred_revenue_waterfall: Report("amount", ("forecast_lines", "revenue_items")),
+    revenue_by_period: Report("amount", _POSTINGS, ("year", "month")),
 }
-INPUT_TABLES = (
-    "journal_lines",
-    "gl_rules",
-    "ar_elements",
-    "billing_accounts",
-    "invoice_files",
-    "invoice_lines",
-    "product_issues",
-    "revenue_items",
-    "forecast_lines",
-    "accounting_entries",
-)
+INPUT_TABLES = sorted({table for report in REPORTS.values() for table in report.tables})
 
 
 def month_end_close(
@@ -61,17 +65,25 @@ def month_end_close(
     """Run the monthly reports, store each, and return a manifest of row counts and control totals.
 
     `run_date` goes to every report that takes one. `job_parameters` maps a report's name to its
-    other keyword arguments; a report that has a period of its own must be given it there.
+    other keyword arguments. The default periods belong to the default run date, so on any other
+    the reports that have a period of their own must be given it there.
 
     The inputs are checked before anything is written. The reports run side by side, and each is
     committed as a table of its name when it is complete. A later run on the same folder does only
-    those that are missing or whose parameters have changed. The table `manifest` is there only
-    while it agrees with the stored reports.
+    those that are missing or whose parameters or input files have changed. The table `manifest` is
+    there only while it agrees with the stored reports.
     """
     arguments = _arguments(run_date, job_parameters or {})
     check_tables(spark, data_dir, INPUT_TABLES)
     store = Store(spark, output_dir)
-    notes = {job: {key: str(value) for key, value in arguments[job].items()} for job in REPORTS}
+    inputs = {table: table_fingerprint(spark, data_dir, table) for table in INPUT_TABLES}
+    notes = {
+        job: {
+            "parameters": {key: str(value) for key, value in arguments[job].items()},
+            "inputs": {table: inputs[table] for table in report.tables},
+        }
+        for job, report in REPORTS.items()
+    }
     due = [job for job in REPORTS if store.progress.get(job.__name__) != notes[job]]
 
     def write(job: Callable[..., DataFrame]) -> DataFrame:
@@ -96,10 +108,18 @@ def month_end_close(
 
 
 def _arguments(run_date: date, job_parameters: Mapping[str, Mapping[str, object]]) -> dict:
-    """The full keyword arguments of each report. Unknown names are an error."""
+    """The full keyword arguments of each report. Unknown names and unset periods are errors."""
     unknown = job_parameters.keys() - {job.__name__ for job in REPORTS}
     if unknown:
         raise ValueError(f"not reports of the close: {', '.join(sorted(unknown))}")
+    unset = [
+        f"{job.__name__}.{name}"
+        for job, report in REPORTS.items()
+        for name in report.period
+        if name not in job_parameters.get(job.__name__, {})
+    ]
+    if unset and run_date != RUN_DATE:
+        raise ValueError(f"a close on {run_date} would mix periods without {', '.join(unset)}")
     arguments = {}
     for job in REPORTS:
         defaults = dict(inspect.getfullargspec(job).kwonlydefaults)
@@ -117,8 +137,8 @@ def _manifest(store: Store) -> DataFrame:
         store.read(job.__name__).agg(
             F.lit(job.__name__).alias("job"),
             F.count("*").alias("row_count"),
-            total_or_zero(column).alias("control_total"),
+            total_or_zero(report.total_of).alias("control_total"),
         )
-        for job, column in REPORTS.items()
+        for job, report in REPORTS.items()
     )
     return reduce(DataFrame.union, rows).hint("rebalance")

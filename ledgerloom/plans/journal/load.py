@@ -9,7 +9,7 @@ from ledgerloom.functions.dates import month_label
 from ledgerloom.functions.journal import has_bad_indicator
 from ledgerloom.functions.money import total_or_zero
 from ledgerloom.sources.delimited import UNPARSED, read_delimited
-from ledgerloom.sources.files import is_folder, join_path, list_names
+from ledgerloom.sources.files import is_folder, join_path, list_names, sizes_and_times
 from ledgerloom.sources.schemas import SCHEMAS
 from ledgerloom.sources.scratch import working_tables
 from ledgerloom.sources.store import Store
@@ -25,13 +25,18 @@ def load_journal_extracts(
 
     Usable lines go to the table `lines`, partitioned by month. All other rows go to `quarantine`
     with their `outcome`; equal rows are kept there once, with their number of `copies`. Files are
-    remembered by name, so loading a folder again picks up only what is new. Rows that share a
-    `journal_id` are expected to be exact copies.
+    remembered by name, size and time, so loading a folder again picks up only what is new. Rows
+    that share a `journal_id` are expected to be exact copies, so a file that has changed since it
+    was loaded is refused: its corrections would be taken for repeats.
     """
     if not is_folder(spark, extract_dir):
         raise FileNotFoundError(extract_dir)
     store = Store(spark, output_dir)
     names = [name for name in list_names(spark, extract_dir) if not name.startswith(("_", "."))]
+    stamps = sizes_and_times(spark, extract_dir, names)
+    changed = [name for name in names if store.progress.get(name, stamps[name]) != stamps[name]]
+    if changed:
+        raise ValueError(f"changed since they were loaded into {store.root}: {', '.join(changed)}")
     new_names = [name for name in names if name not in store.progress]
     if new_names or "lines" not in store:
         paths = [join_path(extract_dir, name) for name in new_names]
@@ -44,7 +49,7 @@ def load_journal_extracts(
             loaded = rows.where(is_loaded).drop("outcome", "copies", UNPARSED)
             draft.append("lines", loaded.hint("rebalance", "batch_month"), "batch_month")
             draft.append("quarantine", rows.where(~is_loaded).hint("rebalance"))
-            draft.progress.update(dict.fromkeys(new_names, True))
+            draft.progress.update(stamps)
     return _summary(store)
 
 

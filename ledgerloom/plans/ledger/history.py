@@ -5,13 +5,14 @@ from datetime import date
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.codes import RUN_DATE
+from ledgerloom.codes import RULE_ATTRIBUTES, RUN_DATE
 from ledgerloom.functions.dates import month_days, month_label, month_number
 from ledgerloom.functions.journal import debit_and_credit_totals
 from ledgerloom.functions.money import TOTAL
 from ledgerloom.operators.rules import RuleIndex
 from ledgerloom.operators.sequences import period_to_date
 from ledgerloom.plans.ledger.rules import ledger_rules, with_account, with_ledger_columns
+from ledgerloom.sources.fingerprints import content_fingerprint
 from ledgerloom.sources.store import Store
 from ledgerloom.sources.tables import read_table
 
@@ -55,17 +56,18 @@ def gl_monthly_backfill(
 ) -> DataFrame:
     """Every journal line with its best rules, stored by month as the table `assignments`.
 
-    Without a range, the job does the months that are missing, or whose row count or run date has
-    changed, so it resumes after a stop. Months that have left the journal stay stored. With
-    `first_month` or `last_month` ('yyyy-mm') it restates exactly the months in that range, which is
-    the way to apply corrected rules.
+    Without a range, the job does the months that are missing, or whose lines or rules in force
+    differ from those they were stored with, so it resumes after a stop and follows corrections.
+    Months that have left the journal stay stored. With `first_month` or `last_month` ('yyyy-mm')
+    it restates exactly the months in that range.
     """
     rules = ledger_rules(read_table(spark, data_dir, "gl_rules"), run_date)
     lines = with_ledger_columns(read_table(spark, data_dir, "journal_lines"))
     store = Store(spark, output_dir)
 
     found = {month.label: month for month in _monthly_extents(lines).collect()}
-    wanted = {label: {"rows": found[label].rows, "run_date": str(run_date)} for label in found}
+    (in_force,) = rules.matrix.agg(content_fingerprint(F.to_json(F.struct("*")))).first()
+    wanted = {label: {"lines": found[label].content, "rules": in_force} for label in found}
     if first_month or last_month:
         first, last = month_days(first_month or "0001-01"), month_days(last_month or "9999-12")
         known = wanted.keys() | store.progress.keys()
@@ -87,9 +89,10 @@ def gl_monthly_backfill(
 
 
 def _monthly_extents(lines: DataFrame) -> DataFrame:
+    content = content_fingerprint("journal_id", "signed_amount", "logical_acnt", *RULE_ATTRIBUTES)
     return lines.groupBy("month").agg(
         month_label("month").alias("label"),
-        F.count("*").alias("rows"),
+        content.alias("content"),
         month_number("month").alias("number"),
         F.min("journal_id").alias("lowest_id"),
         F.max("journal_id").alias("highest_id"),

@@ -20,12 +20,23 @@ def test_options_get_the_types_of_the_parameters():
     parse = build_parser().parse_args
     assert parse(["orphan_taxes", "in", "--run-date", "2025-02-03"]).run_date == date(2025, 2, 3)
     assert parse(["monetary_unit_sample", "in", "--interval", "0.10"]).interval == Decimal("0.10")
-    assert parse(["allocation_detail", "in"]).order_code is None
+    assert parse(["allocation_detail", "in", "--run-date", "2025-02-03"]).order_code is None
+    assert parse(["cumulative_exclusion_merge", "in", "--years", "2021"]).years == [2021]
+    assert parse_job_parameters(["journal_gl_extract.last_day=2025-01-31"]) == {
+        "journal_gl_extract": {"last_day": date(2025, 1, 31)}
+    }
     assert parse_job_parameters(["revenue_by_period.month=11", "revenue_by_period.book=STAT"]) == {
         "revenue_by_period": {"month": 11, "book": "STAT"}
     }
 
 
+@pytest.mark.parametrize("job", ["month_end_close", "revenue_recognition_run"])
+def test_the_run_date_must_be_given(capsys, job):
+    with pytest.raises(SystemExit):
+        main([job, "in"])
+    assert "required: --run-date" in capsys.readouterr().err
+
+
 @pytest.mark.parametrize("job", ["revenue_by_period", "late_posting_cutoff"])
 def test_any_job_can_write_its_result(spark, awkward_dir, tmp_path, capsys, job):
     main([job, awkward_dir, "--output-dir", str(tmp_path)])

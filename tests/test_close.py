@@ -3,6 +3,7 @@
 import shutil
 from datetime import date
 
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
@@ -37,11 +38,30 @@ def test_the_close_redoes_only_what_is_unfinished_or_changed(spark, awkward_dir,
     assert redone == ["revenue_by_period"]
 
 
+def test_the_close_redoes_the_reports_of_a_corrected_table(spark, awkward_dir, tmp_path):
+    def totals():
+        manifest = month_end_close(spark, data_dir, output_dir=output_dir)
+        return dict(manifest.select("job", "control_total").collect())
+
+    data_dir, output_dir = shutil.copytree(awkward_dir, tmp_path / "data"), tmp_path / "out"
+    before, extract = totals(), Store(spark, output_dir).files("journal_gl_extract")
+    lines = pq.read_table(data_dir / "forecast_lines.parquet")
+    negated = pc.negate(lines["trx_amount"])
+    corrected = lines.drop_columns("trx_amount").append_column("trx_amount", negated)
+    pq.write_table(corrected, data_dir / "forecast_lines.parquet")
+
+    waterfall = before["deferred_revenue_waterfall"]
+    assert waterfall != 0 and totals() == before | {"deferred_revenue_waterfall": -waterfall}
+    assert Store(spark, output_dir).files("journal_gl_extract") == extract
+
+
 def test_the_close_writes_nothing_if_its_input_is_wrong(spark, awkward_dir, tmp_path):
     data_dir, output_dir = shutil.copytree(awkward_dir, tmp_path / "data"), tmp_path / "out"
     for wrong in ({"no_such_report": {}}, {"revenue_by_period": {"day": date(2024, 1, 1)}}):
         with pytest.raises(ValueError, match=next(iter(wrong))):
             month_end_close(spark, data_dir, job_parameters=wrong, output_dir=output_dir)
+    with pytest.raises(ValueError, match="mix periods without journal_gl_extract.first_day"):
+        month_end_close(spark, data_dir, run_date=date(2025, 1, 4), output_dir=output_dir)
 
     entries = data_dir / "accounting_entries.parquet"
     pq.write_table(pq.read_table(entries).drop_columns("functional_amt"), entries)

@@ -4,19 +4,23 @@ import csv
 from datetime import date, datetime
 from pathlib import Path
 
-from ledgerloom.plans.contracts.autorenewals import flag_autorenewals, with_autorenewal_flags
+import pytest
+
+from ledgerloom.plans.contracts.autorenewals import cumulative_exclusion_merge, flag_autorenewals
 from ledgerloom.plans.contracts.history import contract_upsert, merge_contract_extract
 from ledgerloom.plans.contracts.obligations import obligation_validation
 from ledgerloom.plans.invoices.loads import invoice_reload_merge
 from ledgerloom.plans.journal.load import load_journal_extracts
 from ledgerloom.plans.ledger.extracts import gl_posting_export
 from ledgerloom.plans.ledger.history import gl_monthly_backfill
+from ledgerloom.plans.revenue.inquiries import look_up_order, order_inquiry_table
+from ledgerloom.plans.revenue.releases import revenue_recognition_run
 from ledgerloom.sources.delimited import UNPARSED
 from ledgerloom.sources.schemas import SCHEMAS
 from ledgerloom.sources.store import Store
 from ledgerloom.sources.tables import read_table
 from ledgerloom.sqltext import sql_text
-from tests.rows import catch_all_rule, invoice_line, journal_line
+from tests.rows import catch_all_rule, contract_version, invoice_line, journal_line, obligation
 from tests.support import (
     arrow_table,
     assert_matches_sql,
@@ -81,8 +85,22 @@ def test_the_backfill_resumes_and_restates_only_the_months_asked_for(spark, tmp_
 
     write_table(tmp_path, "journal_lines", lines[:2])
     write_table(tmp_path, "gl_rules", [catch_all_rule("new")])
-    assert backfill() == [(1, "old"), (2, "old"), (3, "old")]
     assert backfill(first_month="2024-02", last_month="2024-03") == [(1, "old"), (2, "new")]
+    assert backfill() == [(1, "new"), (2, "new")]
+
+
+def test_the_backfill_redoes_just_the_month_of_a_corrected_amount(spark, tmp_path):
+    def backfill(amount):
+        january = journal_line(1, batch_ts=datetime(2024, 1, 5))
+        write_table(tmp_path, "journal_lines", [january, journal_line(2, activity_amt=amount)])
+        return gl_monthly_backfill(spark, tmp_path, output_dir=tmp_path / "out")
+
+    write_table(tmp_path, "gl_rules", [catch_all_rule("12000")])
+    files = set(backfill(10).inputFiles())
+    assert set(backfill(10).inputFiles()) == files
+    corrected = backfill(20)
+    assert sorted(row.signed_amount for row in corrected.collect()) == [10, 20]
+    assert len(files & set(corrected.inputFiles())) == 1
 
 
 def test_a_rerun_replaces_the_months_export(spark, tmp_path):
@@ -113,9 +131,56 @@ def test_flagging_keeps_all_else_and_never_repeats_the_reason(spark, awkward_dir
     assert stored.where("source_reason LIKE '%; Autorenewal'").count() > 0
     assert_same_rows(stored.drop(*marks).collect(), landed.drop(*marks).collect())
 
-    versions = read_table(spark, awkward_dir, "contract_versions")
-    again = with_autorenewal_flags(stored, versions, 2021, date(2024, 12, 1))
-    assert_same_rows(again.collect(), stored.collect())
+    flag_autorenewals(spark, awkward_dir, output_dir=tmp_path)
+    assert_same_rows(Store(spark, tmp_path).read("obligations").collect(), stored.collect())
+
+
+def test_flags_of_two_years_add_up_and_new_obligations_join(spark, tmp_path):
+    def line(number, year):
+        return obligation(number, order_code=f"G{number}", serial_id=5, revenue_start=f"{year}0101")
+
+    write_table(tmp_path, "contract_versions", [contract_version(1, serial_id=5, autorenew="A")])
+    write_table(tmp_path, "obligations", [line(1, 2021), line(2, 2022)])
+    flag_autorenewals(spark, tmp_path, output_dir=tmp_path / "out")
+    write_table(tmp_path, "obligations", [line(1, 2021), line(3, 2022), line(4, 2023)])
+    marks = flag_autorenewals(spark, tmp_path, year=2022, output_dir=tmp_path / "out")
+    flagged = [(number, "Y", "Y", "Autorenewal") for number in (1, 2, 3)]
+    assert_same_rows(marks.collect(), [*flagged, (4, None, None, None)])
+
+
+def test_reviews_resume_and_each_sees_what_the_last_one_left(spark, tmp_path):
+    late = {"serial_id": 5, "created_ts": datetime(2022, 6, 1), "revenue_start": "20220101"}
+    lines = [obligation(1, serial_id=5), obligation(2, amount=-120, **late)]
+    write_table(tmp_path, "obligations", lines)
+    write_table(tmp_path, "contract_versions", [contract_version(1, serial_id=5, autorenew="A")])
+
+    def review():
+        out = tmp_path / "out"
+        return cumulative_exclusion_merge(spark, tmp_path, years=[2021, 2022], output_dir=out)
+
+    with stop_before_commit(2):
+        review()
+    resumed = review()
+    expected = [(1, 2021, "Y", "Y", "Autorenewal"), (2, 2022, "Y", "Y", "Autorenewal")]
+    assert_same_rows(resumed.collect(), expected)
+    assert review().inputFiles() == resumed.inputFiles()
+
+
+def test_a_recognition_run_that_is_stopped_and_repeated_posts_once(spark, awkward_dir, tmp_path):
+    with stop_before_commit(2):
+        revenue_recognition_run(spark, awkward_dir, output_dir=tmp_path)
+    postings = revenue_recognition_run(spark, awkward_dir, output_dir=tmp_path)
+    assert_matches_sql(postings, sql_text("revenue_recognition_run"), awkward_dir)
+
+
+def test_one_order_is_answered_from_one_file(spark, awkward_dir, tmp_path):
+    order_inquiry_table(spark, awkward_dir, buckets=2, output_dir=tmp_path)
+    rows = order_inquiry_table(spark, awkward_dir, output_dir=tmp_path).collect()
+    store = Store(spark, tmp_path)
+    answer = look_up_order(store, "ORD0~N-O")
+    assert_same_rows(answer.collect(), [row for row in rows if row.order_code == "ORD0~N-O"])
+    assert (len(answer.inputFiles()), len(store.files("order_items"))) == (1, 16)
+    assert look_up_order(store, "unknown").isEmpty() and not answer.isEmpty()
 
 
 def test_every_obligation_is_either_sound_or_quarantined_unchanged(spark, awkward_dir, tmp_path):
@@ -159,3 +224,5 @@ def test_extracts_load_once_and_bad_rows_are_quarantined(spark, tmp_path):
     assert sorted(row.journal_id for row in store.read("lines", ["2024-10"]).collect()) == [1, 3]
     kept_text = {row[UNPARSED] for row in store.read("quarantine").collect()} - {None}
     assert {text.strip() for text in kept_text} == set(junk.split())
+    with pytest.raises(ValueError, match="b.csv"):
+        load("b.csv", [good, no_amount, journal_line(3, activity_amt="20.00")])
