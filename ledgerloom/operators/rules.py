@@ -103,12 +103,15 @@ class RuleIndex:
             }
         )
 
-    def match(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+    def match(self, rows: DataFrame, keep: Sequence[str], *, only_hits: bool = False) -> DataFrame:
         """One row per distinct value of the `keep` columns, with `match_columns` added.
 
-        Rows that agree in `keep` are taken to be copies. The one shuffle here removes them.
+        Rows that agree in `keep` are taken to be copies. The one shuffle here removes them. With
+        `only_hits`, rows that match no rule are dropped before it.
         """
         hits = rows.join(self._blocks(), self._key, "left").withColumn("_hits", self._hit_bits())
+        if only_hits:
+            hits = hits.where(F.col("_hits") != 0)
         lowest_bit = F.expr("bit_count(~_hits & (_hits - 1))")
         first = F.when(F.col("_hits") != 0, F.col("_block") * RULES_PER_BLOCK + lowest_bit)
         return hits.groupBy(*dict.fromkeys([*keep, self._key])).agg(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.columns import or_else
 from ledgerloom.operators.joins import lookup_join
+from ledgerloom.sources.scratch import materialize
 
 # A slice is a fraction of a shuffle partition, but worth a task, and no more than one can sort.
 SLICES_PER_PARTITION = 4
@@ -47,6 +48,14 @@ class Sequences:
         if self._most_cuts:
             self._cuts = like.sparkSession.createDataFrame(fetched, cut_points.schema)
 
+    def between_steps(self, rows: DataFrame) -> DataFrame:
+        """One step's result, ready for the next.
+
+        Where groups are cut a step reads its rows twice, so they are stored. A chain of steps would
+        otherwise double its work with each.
+        """
+        return materialize(rows, "sequence") if self._most_cuts else rows
+
     def running_totals(self, rows: DataFrame, **amounts: Column) -> DataFrame:
         """Add, for each amount, its sum from the start of the group through the row.
 

@@ -79,7 +79,7 @@ def contract_history(spark: SparkSession, data_dir: str) -> DataFrame:
     in_order = Sequences(delivered, SOLD_ITEM, ["contract_id"])
 
     starts_spell = ~F.col("previous").eqNullSafe(F.struct(*terms))
-    compared = in_order.with_previous(versions, *terms)
+    compared = in_order.between_steps(in_order.with_previous(versions, *terms))
     spells = (
         in_order.running_totals(compared, spell_no=starts_spell.cast("int"))
         .groupBy(*SOLD_ITEM, "spell_no", *terms)
@@ -89,7 +89,7 @@ def contract_history(spark: SparkSession, data_dir: str) -> DataFrame:
             F.min_by("created_ts", "contract_id").alias("valid_from"),
         )
     )
-    return in_order.with_next(spells, "valid_from").select(
+    return in_order.with_next(in_order.between_steps(spells), "valid_from").select(
         *SOLD_ITEM,
         F.col("spell_no").cast("int"),
         *terms,

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.columns import or_else
 from ledgerloom.functions.dates import month_days, within_days
 from ledgerloom.functions.money import total, total_or_zero
-from ledgerloom.operators.joins import lookup_join, within_range_of
+from ledgerloom.operators.joins import lookup_join, narrowed_to
 from ledgerloom.operators.versions import latest_by_version
 from ledgerloom.sources.increments import apply_in_increments
 from ledgerloom.sources.reports import write_report
@@ -33,7 +33,7 @@ def invoice_detail_for_month(
     loads = latest_by_version(_complete_loads(spark, data_dir), ["file_seq_num"], "version_num")
     files = loads.where(within_days("created_ts", *month_days(month))).select("file_seq_num")
     detail = (
-        read_table(spark, data_dir, "invoice_lines")
+        narrowed_to(read_table(spark, data_dir, "invoice_lines"), files, "file_seq_num")
         .where(F.col("last_version_ind") == "Y")
         .join(files, "file_seq_num")
         .join(read_table(spark, data_dir, "billing_accounts"), "account_id")
@@ -167,7 +167,7 @@ def invoice_reload_merge(
             same_file = F.col("stored_file") == F.col("file_seq_num")
             as_high = F.col("stored_version") >= F.col("version_num")
             newer = newer.join(stored, same_file & as_high, "anti")
-        nearby = within_range_of(invoice_lines, loads, "file_seq_num")
+        nearby = narrowed_to(invoice_lines, newer, "file_seq_num")
         new_lines = lookup_join(nearby, newer, newer.columns, "semi")
         draft.replace_keys("lines", newer.select("file_seq_num"), new_lines)
         draft.upsert("versions", newer, ["file_seq_num"], _highest_versions)

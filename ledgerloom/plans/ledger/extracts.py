@@ -39,7 +39,7 @@ def ledger_extract(
     rules = ledger_rules(gl_rules, run_date)
     lines = with_ledger_columns(batched_between(journal, first_day, last_day))
     kept = [*_LINE_IDS, *_LINE_DETAILS, "activity_type", "activity_sub_type", "signed_amount"]
-    return rules.best_rules(rules.match(lines, kept), "gl_physical_acnt").select(
+    return rules.best_rules(rules.match(lines, kept, only_hits=True), "gl_physical_acnt").select(
         *_LINE_IDS,
         line_description().alias("description"),
         *_LINE_DETAILS,
@@ -88,7 +88,7 @@ def journal_gl_assignment(
     journal = read_table(spark, data_dir, "journal_lines")
     lines = with_ledger_columns(batched_between(journal, first_day, last_day))
     shown = ["je_date", "trans_id", "journal_id", "logical_acnt", *RULE_ATTRIBUTES]
-    matched = rules.match(lines, [*shown, "signed_amount"])
+    matched = rules.match(lines, [*shown, "signed_amount"], only_hits=True)
     report = rules.best_rules(matched, "gl_physical_acnt").select(
         *shown,
         F.col("signed_amount").alias("activity_amt"),

@@ -4,6 +4,7 @@ An order is allocated afresh, in a new bundle, each time it changes.
 """
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,12 +15,13 @@ from ledgerloom.functions.columns import alive, or_else
 from ledgerloom.functions.dates import date_key
 from ledgerloom.functions.money import AMOUNT, TOTAL, prorate, total, total_or_zero
 from ledgerloom.operators.graphs import connected_components, with_component
-from ledgerloom.operators.joins import lookup_join, with_group_totals
+from ledgerloom.operators.joins import lookup_join, narrowed_to, with_group_totals
 from ledgerloom.operators.sequences import Sequences, validity_windows
 from ledgerloom.sources.reports import write_report
-from ledgerloom.sources.scratch import materialize
+from ledgerloom.sources.scratch import Keep, materialize, working_tables
 from ledgerloom.sources.tables import read_table
 
+_SCHEDULE = ["rev_item_id", "forecast_no"]
 _BLANK_IF_NULL = ["item_id", "order_id", "udac", "product_code", "product_type"]
 
 
@@ -30,7 +32,8 @@ def allocation_windows(
 
     A bundle holds until the day before the order's next one, and the last until the run date.
     """
-    return _windows(_order_allocations(read_table(spark, data_dir, "revenue_items")), run_date)
+    allocations = _order_allocations(read_table(spark, data_dir, "revenue_items"))
+    return _windows(allocations, run_date, partial(materialize, label="bundles"))
 
 
 def allocation_detail(
@@ -47,37 +50,17 @@ def allocation_detail(
     the order's other bundles. Split items, whose code has a '.', are left out. Rows that agree in
     everything shown and in the line's amount appear once.
     """
-    allocations = _order_allocations(read_table(spark, data_dir, "revenue_items"))
-    if order_code is not None:
-        allocations = allocations.where(F.col("order_code") == order_code)
-    schedule, bundle = ["rev_item_id", "forecast_no"], ["order_code", "bundle_id"]
-    window_keys = (date_key(name).alias(name) for name in ("begin_date", "end_date"))
-    windows = _windows(allocations, run_date).select(*bundle, *window_keys, "alloc_option")
-    lines = (
-        read_table(spark, data_dir, "forecast_lines")
-        .where(alive("row_deleted"))
-        .select(
-            *schedule,
-            date_key("recognition_date").alias("recognition_date"),
-            revenue.recognition_label().alias("recognition_label"),
-            date_key(revenue.revenue_date()).alias("counts_on"),
-            "trx_amount",
-            F.col("status").alias("line_status"),
-        )
-    )
-    items = _allocated_items(allocations)
-    # As one struct, these thirty columns are copied and compared in one piece for each line.
-    heading = F.struct(*windows.columns, *items.drop(*schedule, *bundle).columns)
-    headings = lookup_join(items, windows, bundle).select(*schedule, heading.alias("heading"))
-    in_window = F.col("counts_on").between(F.col("heading.begin_date"), F.col("heading.end_date"))
-    line = ["recognition_date", "recognition_label", "forecast_amount", "line_status"]
-    detail = (
-        lines.join(headings, schedule)
-        .withColumn("forecast_amount", F.when(in_window, F.col("trx_amount")).otherwise(0))
-        .dropDuplicates(["heading", *line, "trx_amount"])
-        .select("heading.*", *line)
-    )
-    return write_report(detail, output_dir)
+    items = read_table(spark, data_dir, "revenue_items")
+    lines = read_table(spark, data_dir, "forecast_lines")
+    with working_tables(spark, "allocation-detail") as keep:
+        if order_code is None:
+            allocations = _order_allocations(items)
+        else:
+            items = keep(items.where(F.array_contains("group_links.ext_id", order_code)))
+            lines = narrowed_to(lines, items, "rev_item_id")
+            allocations = _order_allocations(items).where(F.col("order_code") == order_code)
+        headings = keep(_headings(allocations, _windows(allocations, run_date, keep)))
+        return write_report(_lines_under_headings(lines, headings), output_dir)
 
 
 def allocation_recalculation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -206,11 +189,44 @@ def _allocated_items(allocations: DataFrame) -> DataFrame:
     )
 
 
-def _windows(allocations: DataFrame, run_date: date) -> DataFrame:
+def _headings(allocations: DataFrame, windows: DataFrame) -> DataFrame:
+    """For each schedule the thirty columns that its lines repeat, and a `digest` of those."""
+    bundle, items = ["order_code", "bundle_id"], _allocated_items(allocations)
+    window_keys = (date_key(name).alias(name) for name in ("begin_date", "end_date"))
+    windows = windows.select(*bundle, *window_keys, "alloc_option")
+    shown = [*windows.columns, *items.drop(*_SCHEDULE, *bundle).columns]
+    digest = F.unhex(F.md5(F.to_json(F.struct(*shown)))).alias("digest")
+    return lookup_join(items, windows, bundle).select(*_SCHEDULE, digest, *shown)
+
+
+def _lines_under_headings(lines: DataFrame, headings: DataFrame) -> DataFrame:
+    """Lines fan out and lose their repeats beside a heading's digest; the heading joins last."""
+    in_window = F.col("counts_on").between(F.col("begin_date"), F.col("end_date"))
+    shown = ["recognition_date", "recognition_label", "forecast_amount", "line_status"]
+    distinct_lines = (
+        lines.where(alive("row_deleted"))
+        .select(
+            *_SCHEDULE,
+            date_key("recognition_date").alias("recognition_date"),
+            revenue.recognition_label().alias("recognition_label"),
+            date_key(revenue.revenue_date()).alias("counts_on"),
+            "trx_amount",
+            F.col("status").alias("line_status"),
+        )
+        .join(headings, _SCHEDULE)
+        .withColumn("forecast_amount", F.when(in_window, F.col("trx_amount")).otherwise(0))
+        .select("digest", *shown, "trx_amount")
+        .distinct()
+    )
+    distinct_headings = headings.drop(*_SCHEDULE).distinct()
+    return distinct_headings.join(distinct_lines, "digest").drop("digest", "trx_amount")
+
+
+def _windows(allocations: DataFrame, run_date: date, keep: Keep) -> DataFrame:
     bundle = ["bundle_id", "alloc_date", "alloc_option"]
     allocated = allocations.where(revenue.is_allocated(F.col("allocation")))
     bundles = allocated.select("order_code", *(f"allocation.{name}" for name in bundle))
-    bundles = materialize(bundles.distinct(), "bundles")
+    bundles = keep(bundles.distinct())
     in_order = Sequences(bundles, ["order_code"], bundle)
     windows = validity_windows(bundles, in_order, "alloc_date", run_date)
     return windows.select("order_code", "bundle_id", "alloc_option", "begin_date", "end_date")

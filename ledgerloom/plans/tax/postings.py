@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import fiscal_window_start
@@ -19,13 +19,17 @@ SERVICE_ADJUSTMENT = "SCADJ"
 SERVICE_TAX = "SCTX"
 
 
+def in_fiscal_window(run_date: date) -> Column:
+    """True for a journal line that the tax reports cover on the run date."""
+    return F.col("batch_ts") >= fiscal_window_start(F.lit(run_date))
+
+
 def charge_and_tax_lines(journal: DataFrame, run_date: date) -> DataFrame:
     """The charge and tax lines of the run date's fiscal window, copies included.
 
     `is_tax` tells the two apart, and `je_amount` has debits positive.
     """
-    in_window = F.col("batch_ts") >= fiscal_window_start(F.lit(run_date))
-    return journal.where(in_window & (is_charge() | is_tax())).select(
+    return journal.where(in_fiscal_window(run_date) & (is_charge() | is_tax())).select(
         "journal_id",
         "account_id",
         F.col("ar_entity_id").alias("element_id"),

@@ -10,9 +10,14 @@ from ledgerloom.codes import RUN_DATE, UNKNOWN
 from ledgerloom.functions.columns import or_else
 from ledgerloom.functions.dates import month_label
 from ledgerloom.functions.money import total, total_or_zero
-from ledgerloom.operators.joins import lookup_join
+from ledgerloom.operators.joins import lookup_join, within_range_of
 from ledgerloom.plans.invoices.lines import current_lines
-from ledgerloom.plans.tax.postings import MATCH_KEY, charge_and_tax_lines, charge_and_tax_postings
+from ledgerloom.plans.tax.postings import (
+    MATCH_KEY,
+    charge_and_tax_lines,
+    charge_and_tax_postings,
+    in_fiscal_window,
+)
 from ledgerloom.sources.reports import write_report
 from ledgerloom.sources.tables import read_table
 
@@ -183,7 +188,9 @@ def _sides(
     below it. So the journal is read, joined and shuffled once for both. A charge's match key has no
     nulls, so the two can be joined with `match_nulls`, which adds no filter to either.
     """
-    lines = charge_and_tax_lines(read_table(spark, data_dir, "journal_lines"), run_date)
+    journal = read_table(spark, data_dir, "journal_lines")
+    recent = within_range_of(journal, journal.where(in_fiscal_window(run_date)), "journal_id")
+    lines = charge_and_tax_lines(recent, run_date)
     is_tax = F.col("is_tax")
     totals = (
         charge_and_tax_postings(lines, read_table(spark, data_dir, "ar_elements"))

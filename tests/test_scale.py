@@ -1,6 +1,7 @@
 """Properties of the plans that decide whether the jobs work on a cluster."""
 
 import re
+import sys
 from collections import Counter
 from datetime import datetime
 
@@ -8,14 +9,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import month_days
-from ledgerloom.operators import sequences
+from ledgerloom.operators import graphs, sequences
 from ledgerloom.operators.joins import groups_having, with_group_totals
 from ledgerloom.operators.sequences import Sequences
 from ledgerloom.plans.journal.lines import batched_between
 from ledgerloom.registry import jobs
 from ledgerloom.sources.tables import read_table
+from ledgerloom.sqltext import sql_text
 from tests.rows import journal_line
-from tests.support import final_plan, settings, write_table
+from tests.support import assert_matches_sql, final_plan, settings, write_table
 
 ROW_COUNT = 90_000
 
@@ -82,3 +84,60 @@ def test_a_month_of_the_journal_is_read_by_its_range_of_ids(spark, tmp_path):
 )
 def test_a_tie_out_takes_one_shuffle(spark, sample_dir, job):
     assert final_plan(jobs()[job](spark, sample_dir)).count("Exchange ") == 1
+
+
+@pytest.fixture
+def report_plan(spark, sample_dir, monkeypatch):
+    """A function that runs a report job and returns the plan of what it would write."""
+
+    def plan(job, **parameters):
+        module = sys.modules[jobs()[job].__module__]
+        monkeypatch.setattr(module, "write_report", lambda report, _: final_plan(report))
+        in_full = {"spark.sql.maxMetadataStringLength": "5000", "spark.sql.debug.maxToStringFields": "99"}
+        with settings(spark, in_full | {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            return jobs()[job](spark, sample_dir, **parameters)
+
+    return plan
+
+
+def test_a_months_files_reach_the_scan_of_invoice_lines(report_plan):
+    assert re.search(r"PushedFilters: .*In\(file_seq_num", report_plan("invoice_detail_for_month"))
+
+
+def test_the_tax_window_reaches_the_scan_as_a_range_of_ids(report_plan):
+    assert "GreaterThanOrEqual(journal_id," in report_plan("charge_tax_reconciliation")
+
+
+def test_lines_without_a_rule_are_dropped_before_the_shuffle(report_plan):
+    below_shuffle = report_plan("journal_gl_assignment").partition("hashpartitioning(je_date")[2]
+    assert re.search(r"NOT .*_any_channel_code.* = 0", below_shuffle)
+
+
+def test_schedule_lines_are_shuffled_without_their_headings(report_plan):
+    shuffles = re.findall(r"Exchange .*recognition_label.*", report_plan("allocation_detail"))
+    assert len(shuffles) == 1 and "digest" in shuffles[0] and "order_code" not in shuffles[0]
+
+
+def test_one_orders_items_reach_the_scan_of_schedule_lines(spark, sample_dir, report_plan):
+    order_code = jobs()["allocation_detail"](spark, sample_dir).first().order_code
+    plan = report_plan("allocation_detail", order_code=order_code)
+    assert re.search(r"forecast_lines.* PushedFilters: .*(In|EqualTo)\(rev_item_id", plan)
+
+
+def test_journal_lines_meet_their_suggestions_on_one_key(spark, sample_dir):
+    plan = final_plan(jobs()["gl_account_suggestion"](spark, sample_dir))
+    assert re.search(r"Join \[case_id#\d+L\], \[case_id#\d+L\]", plan)
+
+
+@pytest.mark.parametrize("job", ["combined_orders", "contract_lineages"])
+def test_graph_jobs_are_right_when_spread_over_tasks(spark, awkward_dir, monkeypatch, job):
+    task_counts, contract = [], graphs._contract
+
+    def counting(edges, tasks, seed):
+        task_counts.append(tasks)
+        return contract(edges, tasks, seed)
+
+    monkeypatch.setattr(graphs, "MIN_EDGES_PER_TASK", 5)
+    monkeypatch.setattr(graphs, "_contract", counting)
+    assert_matches_sql(jobs()[job](spark, awkward_dir), sql_text(job), awkward_dir)
+    assert len(task_counts) > 1 and task_counts[0] > 1
