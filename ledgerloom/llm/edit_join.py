@@ -34,7 +34,8 @@ def edit_join(lines: DataFrame, max_edits: int, keep: Keep) -> DataFrame:
     """
     if not 0 <= max_edits <= MOST_EDITS:
         raise ValueError(f"max_edits must be between 0 and {MOST_EDITS}")
-    lines = lines.select("line", F.length("line").alias("length")).where(F.col("length") > max_edits)
+    lines = lines.select("line", F.length("line").alias("length"))
+    lines = lines.where(F.col("length") > max_edits)
     contenders = keep(
         _sharing_a_segment(lines, max_edits, keep)
         .distinct()
@@ -99,9 +100,9 @@ def _with_keys(lines: DataFrame, max_edits: int) -> DataFrame:
 
     own, narrower = F.col("own_width"), F.col("narrower_width")
     length = F.col("length")
-    sized = lines.withColumns({"own_width": width(length), "narrower_width": width(length - max_edits)})
+    widths = {"own_width": width(length), "narrower_width": width(length - max_edits)}
     further = F.when(narrower != own, keys(narrower)).otherwise(F.array())
-    return sized.withColumn("keys", F.concat(keys(own), further))
+    return lines.withColumns(widths).withColumn("keys", F.concat(keys(own), further))
 
 
 def _sharing_a_segment(lines: DataFrame, max_edits: int, keep: Keep) -> DataFrame:
@@ -110,7 +111,8 @@ def _sharing_a_segment(lines: DataFrame, max_edits: int, keep: Keep) -> DataFram
     stored = keep(_with_keys(keyed, max_edits).select("line_key", "keys"))
     entries = stored.select("line_key", F.posexplode("keys").alias("place", "key"))
     is_shared = (F.min("line_key") != F.max("line_key")) & (F.min("place") <= max_edits)
-    shared = keep(entries.groupBy("key").agg(is_shared.alias("shared")).where("shared").select("key"))
+    keys = entries.groupBy("key").agg(is_shared.alias("is_shared"))
+    shared = keep(keys.where("is_shared").select("key"))
     wanted = entries.join(broadcast_if_few(shared), "key", "semi").select("line_key").distinct()
     return keyed.join(broadcast_if_few(keep(wanted)), "line_key", "semi").drop("line_key")
 
@@ -121,7 +123,8 @@ def _candidates(lines: DataFrame, max_edits: int) -> DataFrame:
     The lines indexed under a crowded key are dealt into tiles, and each probe visits all of those.
     """
     entries = _with_keys(lines, max_edits).select(
-        F.struct("length", "digest", "bigrams").alias("line"), F.posexplode("keys").alias("place", "key")
+        F.struct("length", "digest", "bigrams").alias("line"),
+        F.posexplode("keys").alias("place", "key"),
     )
     segments = entries.where(F.col("place") <= max_edits)
     tiling = segments.groupBy("key").agg(F.ceil(F.count("*") / LINES_PER_TILE).alias("tiles"))
@@ -129,7 +132,9 @@ def _candidates(lines: DataFrame, max_edits: int) -> DataFrame:
         "key", F.pmod(F.hash("line"), F.col("tiles")).alias("tile"), F.col("line").alias("src")
     )
     every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile")
-    probes = lookup_join(entries, tiling, ["key"]).select("key", every_tile, F.col("line").alias("dst"))
+    probes = lookup_join(entries, tiling, ["key"]).select(
+        "key", every_tile, F.col("line").alias("dst")
+    )
     src, dst = F.col("src"), F.col("dst")
     return (
         index.join(probes, ["key", "tile"])
@@ -198,7 +203,8 @@ def _common_length(end: Callable, first: Column, second: Column, most: Column) -
 
     def widen(known: Column, step: Column) -> Column:
         tried = known + step
-        return F.when((tried <= most) & (end(first, tried) == end(second, tried)), tried).otherwise(known)
+        is_shared = (tried <= most) & (end(first, tried) == end(second, tried))
+        return F.when(is_shared, tried).otherwise(known)
 
     return F.aggregate(F.lit([1 << power for power in reversed(range(31))]), F.lit(0), widen)
 

@@ -71,7 +71,7 @@ def embedding_duplicates(
 
         labels = connected_components(found.select("node", "root").toDF("src", "dst"))
         degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
-        nodes = with_component(vectors.select("digest", "node", "copies", "first_id"), "node", labels)
+        nodes = with_component(vectors.drop("label", "embedding"), "node", labels)
         named = with_group_totals(nodes, ["component"], F.min("first_id").alias("smallest"))
         smallest = F.when(F.isnotnull("digest"), F.col("smallest")).otherwise(F.col("vec_id"))
         result = (
@@ -87,7 +87,9 @@ def embedding_duplicates(
         return materialize(result, "embedding-duplicates")
 
 
-def _fit_centroids(vectors: DataFrame, cells: int | None, min_cosine: float, keep: Keep) -> np.ndarray:
+def _fit_centroids(
+    vectors: DataFrame, cells: int | None, min_cosine: float, keep: Keep
+) -> np.ndarray:
     """Unit centroids by Lloyd's iterations, in which the tasks sum their vectors per cell."""
     count, width = vectors.agg(F.count("*"), F.max(F.size("embedding"))).first()
     if not count:
@@ -125,7 +127,7 @@ def _cell_means(sample: DataFrame, centroids: np.ndarray) -> np.ndarray:
 
 
 def _separated(centroids: np.ndarray, max_cosine: float) -> np.ndarray:
-    """Drop centroids close to an earlier one, or a large group of near copies would be scattered."""
+    """Drop centroids close to an earlier one, lest they scatter a large group of near copies."""
     step, apart = max(PRODUCTS_AT_ONCE // len(centroids), 1), []
     for start in range(0, len(centroids), step):
         is_close = centroids[start : start + step] @ centroids[: start + step].T > max_cosine
@@ -148,8 +150,8 @@ def _compare_in_cells(assigned: DataFrame, min_cosine: float, block_rows: int) -
     """For each pair of blocks and each `node` linked in it: its `links` and its `root` there."""
 
     def compare(tile: pa.Table) -> pa.Table:
-        cell, low, high, width = (tile[name][0].as_py() for name in ("cell", "low", "high", "width"))
-        units = _unit_rows(tile["embedding"].combine_chunks(), width)
+        cell, low, high = (tile[name][0].as_py() for name in ("cell", "low", "high"))
+        units = _unit_rows(tile["embedding"].combine_chunks(), tile["width"][0].as_py())
         left, right = (np.flatnonzero(tile["block"].to_numpy() == block) for block in (low, high))
         is_close = units[left] @ units[right].T >= min_cosine
         src, dst = np.nonzero(np.triu(is_close, 1) if low == high else is_close)
@@ -166,7 +168,9 @@ def _compare_in_cells(assigned: DataFrame, min_cosine: float, block_rows: int) -
         return pa.table({"node": nodes, "links": links, "root": roots}).filter(links > 0)
 
     cell_key = ["label", "width", "cell"]
-    members = assigned.select("*", F.size("embedding").alias("width"), F.explode("cells").alias("cell"))
+    members = assigned.select(
+        "*", F.size("embedding").alias("width"), F.explode("cells").alias("cell")
+    )
     return (
         with_group_totals(members, cell_key, F.ceil(F.count("*") / block_rows).alias("blocks"))
         .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))

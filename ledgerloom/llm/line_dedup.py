@@ -10,7 +10,9 @@ from ledgerloom.operators.joins import lookup_join, with_group_totals
 from ledgerloom.sources.scratch import Keep, materialize
 
 
-def deduplicate_lines(documents: DataFrame, *, max_edits: int = 2, min_length: int = 20) -> DataFrame:
+def deduplicate_lines(
+    documents: DataFrame, *, max_edits: int = 2, min_length: int = 20
+) -> DataFrame:
     """For each row: `doc_id`, its `text` without repeated lines, and what was found in it.
 
     Lines end at line feeds. Two lines are linked if they are equal, or if both have `min_length`
@@ -60,7 +62,8 @@ def least_connected(edges: DataFrame, keep: Keep) -> DataFrame:
     number of rounds near the logarithm of its size (Kiveris and others, 2014).
     """
     node, least, best = F.col("node"), F.col("least"), F.col("best")
-    edges = keep(edges.select(F.greatest("src", "dst"), F.least("src", "dst")).toDF("node", "least"))
+    downward = edges.select(F.greatest("src", "dst"), F.least("src", "dst"))
+    edges = keep(downward.toDF("node", "least"))
     while not _are_stars(edges):
         onward = edges.groupBy("node").agg(F.min("least")).toDF("least", "best")
         shortened = lookup_join(edges, onward, ["least"], "left").select(
@@ -92,20 +95,26 @@ def _classes(occurrences: DataFrame, links: DataFrame, keep: Keep) -> DataFrame:
     )
     edges = links.select("src", "dst").toDF("src_digest", "dst_digest")
     for end in ("src", "dst"):
-        edges = edges.join(repeated.select("digest", "node").toDF(f"{end}_digest", end), f"{end}_digest")
+        first_places = repeated.select("digest", "node").toDF(f"{end}_digest", end)
+        edges = edges.join(first_places, f"{end}_digest")
     labelled = repeated.join(least_connected(edges, keep), "node", "left")
-    return labelled.select("digest", "n_copies", "n_links", F.coalesce("least", "node").alias("keeper"))
+    return labelled.select(
+        "digest", "n_copies", "n_links", F.coalesce("least", "node").alias("keeper")
+    )
 
 
 def _without_repeats(documents: DataFrame) -> DataFrame:
     split = documents.select(
-        "doc_id", F.split("text", "\n").alias("lines"), F.coalesce("repeats", F.array()).alias("repeats")
+        "doc_id",
+        F.split("text", "\n").alias("lines"),
+        F.coalesce("repeats", F.array()).alias("repeats"),
     )
     removed = F.filter("repeats", lambda repeat: ~repeat["kept"])["line_no"]
     staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), removed)
+    remaining = F.transform(staying, lambda number: F.get("lines", number))
     return split.select(
         "doc_id",
-        F.array_join(F.transform(staying, lambda number: F.get("lines", number)), "\n").alias("text"),
+        F.array_join(remaining, "\n").alias("text"),
         F.size("lines").cast("bigint").alias("n_lines"),
         F.size(removed).cast("bigint").alias("n_removed"),
         "repeats",

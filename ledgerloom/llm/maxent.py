@@ -2,7 +2,7 @@
 
 The softmax is factored by classes (Goodman, 2001): it predicts a word's class, then its subclass,
 then its leaf. A frequent word is a leaf of its own. The rarer words that sort between two frequent
-ones share a leaf, and divide its probability by their counts; so does one unseen word per such leaf.
+ones share a leaf with one unseen word, and divide its probability by their smoothed counts.
 
 Each choice adds up weights of n-gram and skip features, hashed into a table of fixed size (Mikolov
 and others, 2011), on top of the unigram odds. Shards of the corpus take gradient steps in parallel
@@ -53,7 +53,8 @@ class WordClasses:
     def leaves(self, spellings: pa.Array) -> np.ndarray:
         """The leaf of each word."""
         own = pc.index_in(spellings, self._frequent).fill_null(-1).to_numpy()
-        return np.where(own >= 0, 2 * own + 1, 2 * np.searchsorted(self._keys, _sort_keys(spellings)))
+        between = np.searchsorted(self._keys, _sort_keys(spellings))
+        return np.where(own >= 0, 2 * own + 1, 2 * between)
 
     def sequences(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The leaves of all texts' tokens, each text's end included, and where each text begins."""
@@ -91,7 +92,8 @@ def train_language_model(documents: DataFrame, *, mixing_steps: int = 4) -> Lang
         softmax = FactoredSoftmax(_leaf_masses(counts, classes, text_count))
 
         per_step, cores = tokens // mixing_steps, texts.sparkSession.sparkContext.defaultParallelism
-        shards = max(min(per_step // MIN_TOKENS_PER_SHARD, cores), per_step // MAX_TOKENS_PER_SHARD, 1)
+        worthwhile = min(per_step // MIN_TOKENS_PER_SHARD, cores)
+        shards = max(worthwhile, per_step // MAX_TOKENS_PER_SHARD, 1)
         for step in range(mixing_steps):
             part = texts.where(F.pmod(F.xxhash64("doc_id", "text"), mixing_steps) == step)
             _train_on(part.select("text").coalesce(shards), classes, softmax)
@@ -109,9 +111,8 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
     an empty table gives no rows.
     """
     with workspace(documents.sparkSession, "language-scores") as keep:
-        scored = keep(
-            _score_with_frequent_words(documents, model).withColumn("row", F.monotonically_increasing_id())
-        )
+        scored = _score_with_frequent_words(documents, model)
+        scored = keep(scored.withColumn("row", F.monotonically_increasing_id()))
         rare = (
             scored.select("row", F.explode("rare_words").alias("word"))
             .join(model.counts, "word")
@@ -144,7 +145,7 @@ def _count_tokens(texts: DataFrame) -> DataFrame:
 
 
 def _most_frequent(counts: DataFrame) -> pa.Table:
-    """The most frequent short words. A histogram of counts finds the cut, so tasks send few more."""
+    """The most frequent short words. A histogram finds the cut, so that tasks send few more."""
     short = counts.where(F.octet_length("word").between(1, BROADCAST_WORD_BYTES))
     histogram = short.groupBy(F.length(F.bin("count"))).count().collect()
     least, words = 1, 0
@@ -161,7 +162,8 @@ def _leaf_masses(counts: DataFrame, classes: WordClasses, texts: int) -> np.ndar
     def weigh(batches: Batches) -> Batches:
         masses = np.zeros(LEAVES)
         for batch in batches:
-            np.add.at(masses, classes.leaves(batch["word"]), batch["count"].to_numpy() + PSEUDO_COUNT)
+            smoothed = batch["count"].to_numpy() + PSEUDO_COUNT
+            np.add.at(masses, classes.leaves(batch["word"]), smoothed)
         yield pa.record_batch({"leaf": np.arange(LEAVES), "mass": masses}).filter(masses > 0)
 
     partial = map_batches(counts.where(F.col("word") != END), weigh, "leaf long, mass double")
@@ -245,7 +247,8 @@ def _score_with_frequent_words(documents: DataFrame, model: LanguageModel) -> Da
                     "log_counts": np.add.reduceat(np.log10(counts + PSEUDO_COUNT), starts),
                     "log_odds": np.add.reduceat(softmax.log_odds(leaves, starts), starts),
                     "rare_words": pa.ListArray.from_arrays(
-                        np.searchsorted(rare, words.offsets), words.spellings.take(words.codes[rare])
+                        np.searchsorted(rare, words.offsets),
+                        words.spellings.take(words.codes[rare]),
                     ),
                 }
             )

@@ -200,11 +200,12 @@ def _overlapping(members: DataFrame, similarity: Similarity) -> DataFrame:
     Long lists are cut into tiles, and a pivot of the main component is not sent to that component.
     """
     sides = F.when(F.col("in_main"), F.lit([False])).otherwise(F.lit([False, True]))
+    pivot = F.struct("node", "size", "room", "component").alias("p")
     pivots = (
         members.where("is_pivot")
         .withColumn("in_main", F.explode(sides))
         .withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-        .select("value", "in_main", "tile", F.struct("node", "size", "room", "component").alias("p"))
+        .select("value", "in_main", "tile", pivot)
     )
     sizes = F.col("size"), F.col("p.size")
     overlap = similarity.least_overlap(*sizes)

@@ -112,8 +112,9 @@ def pack_pieces(
 def assemble_sequences(placed: DataFrame) -> DataFrame:
     """For each `sequence_id`: its `token_ids`, and the `doc_ids` and `offsets` of its pieces."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "token_ids")))
+    joined = F.aggregate(pieces["token_ids"], F.lit(b""), lambda ids, more: F.concat(ids, more))
     return placed.groupBy("sequence_id").agg(
-        F.aggregate(pieces["token_ids"], F.lit(b""), lambda a, b: F.concat(a, b)).alias("token_ids"),
+        joined.alias("token_ids"),
         pieces["doc_id"].alias("doc_ids"),
         pieces["offset"].alias("offsets"),
     )

@@ -128,12 +128,14 @@ def train_quality_model(
     with workspace(documents.sparkSession, "quality") as keep:
         sample = broadcast_if_few(keep(_draw_labels(labels, max_examples)))
         labelled = ids_and_texts(documents).join(sample, "doc_id")
-        examples = keep(_examples(labelled.groupBy("doc_id", "label").agg(F.max("text").alias("text"))))
+        one_per_id = labelled.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
+        examples = keep(_examples(one_per_id))
         known = examples.select("doc_id", "label").toArrow().sort_by("doc_id")
         ids, classes = known["doc_id"].to_numpy(), known["label"].to_numpy()
         nothing = np.zeros(FEATURES, np.float32)
         if classes.all() or not classes.any():
-            return QualityModel(nothing, nothing, intercept=math.inf if classes.all() else -math.inf)
+            certainty = math.inf if classes.all() else -math.inf
+            return QualityModel(nothing, nothing, intercept=certainty)
 
         shards = min(math.ceil(len(ids) / EXAMPLES_PER_SHARD), MAX_SHARDS)
         is_held_back = F.pmod(F.hash("doc_id", F.lit("calibration")), HELD_BACK_ONE_IN) == 0
@@ -157,8 +159,8 @@ def ngram_indicators(texts: pa.Array) -> Indicators:
     spellings = hash_strings(pc.ascii_lower(words.spellings))[words.codes]
     shapes = _shape_hashes(words.spellings)[words.codes]
     shapes[1:][(np.diff(words.codes) == 0) & (np.diff(words.rows) == 0)] = _SAME_WORD_AGAIN
-    keys = []
-    for view, units, longest in ((0, spellings, LONGEST_WORD_GRAM), (1, shapes, LONGEST_SHAPE_GRAM)):
+    keys, views = [], ((spellings, LONGEST_WORD_GRAM), (shapes, LONGEST_SHAPE_GRAM))
+    for view, (units, longest) in enumerate(views):
         grams, prefixes = units, (2 * words.rows + view) << VIEW_BITS
         for reach in range(longest):
             if reach:
@@ -209,7 +211,7 @@ def _unpacked(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray, Indica
 
 
 def _log_count_ratios(examples: DataFrame) -> np.ndarray:
-    """How much likelier each feature is under label 1 than under 0, with one count added to each."""
+    """How much likelier each feature is under label 1 than under 0, with one count added."""
 
     def count(batches: Batches) -> Batches:
         counts = np.zeros(2 * FEATURES, np.int32)
@@ -226,7 +228,12 @@ def _log_count_ratios(examples: DataFrame) -> np.ndarray:
 
 
 def _descend(
-    examples: DataFrame, model: QualityModel, ids: np.ndarray, duals: np.ndarray, cost: float, seed: int
+    examples: DataFrame,
+    model: QualityModel,
+    ids: np.ndarray,
+    duals: np.ndarray,
+    cost: float,
+    seed: int,
 ) -> tuple[QualityModel, np.ndarray]:
     """One sweep of dual coordinate descent in every shard, and the average of their outcomes."""
     shared = examples.sparkSession.sparkContext.broadcast((model, ids, duals))
@@ -248,8 +255,8 @@ def _descend(
                     weights[features[row]] += change * signs[row] * x
                     bias += change * signs[row]
                     alphas[places[row]] += change
-        outcome = {"seen": seen, "weights": weights.tobytes(), "bias": bias, "duals": alphas.tobytes()}
-        yield pa.RecordBatch.from_pylist([outcome])
+        outcome = [[seen], [weights.tobytes()], [bias], [alphas.tobytes()]]
+        yield pa.record_batch(outcome, names=["seen", "weights", "bias", "duals"])
 
     schema = "seen long, weights binary, bias double, duals binary"
     shards = [shard for shard in map_batches(examples, descend, schema).collect() if shard.seen]
@@ -257,8 +264,9 @@ def _descend(
     if not shards:
         return model, duals
     weights = np.mean([np.frombuffer(shard.weights, np.float32) for shard in shards], axis=0)
-    averaged = replace(model, weights=weights, bias=float(np.mean([shard.bias for shard in shards])))
-    return averaged, np.mean([np.frombuffer(shard.duals) for shard in shards], axis=0)
+    bias = float(np.mean([shard.bias for shard in shards]))
+    duals = np.mean([np.frombuffer(shard.duals) for shard in shards], axis=0)
+    return replace(model, weights=weights, bias=bias), duals
 
 
 def _calibrated(model: QualityModel, held_back: DataFrame) -> QualityModel:

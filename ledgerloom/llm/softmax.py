@@ -38,7 +38,8 @@ class FactoredSoftmax:
 
     def __init__(self, masses: np.ndarray):
         self.masses = masses
-        by_node = [masses.reshape(-1, BRANCHES, size).sum(axis=2) for size in _LEAVES_PER_BRANCH.flat]
+        sizes = _LEAVES_PER_BRANCH.ravel()
+        by_node = [masses.reshape(-1, BRANCHES, size).sum(axis=2) for size in sizes]
         branches = np.concatenate(by_node) + np.finfo(np.float32).tiny
         self._priors = np.log(branches / branches.sum(axis=1, keepdims=True)).astype(np.float32)
         self.weights = np.zeros((WEIGHT_ROWS, BRANCHES), np.float32)
@@ -54,7 +55,8 @@ class FactoredSoftmax:
         for first in range(0, len(leaves), TOKENS_PER_STEP):
             step = slice(first, first + TOKENS_PER_STEP)
             _, odds, totals, chosen = self._predict(contexts[:, step], leaves[step])
-            chances[step] = (odds.take(chosen) / totals).reshape(LEVELS, -1).prod(axis=0, dtype=float)
+            by_level = (odds.take(chosen) / totals).reshape(LEVELS, -1)
+            chances[step] = by_level.prod(axis=0, dtype=float)
         return np.log10(chances / self.masses[leaves])
 
     def learn(self, leaves: np.ndarray, starts: np.ndarray) -> None:
@@ -80,7 +82,7 @@ class FactoredSoftmax:
             np.add.at(pairs, (rows[:, :, None] * len(columns) + columns).ravel(), changes.ravel())
 
     def _predict(self, contexts: np.ndarray, leaves: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Per level and token: rows of weights, odds of the branches, their sum, the branch taken."""
+        """Per level and token: rows of weights, the branches' odds, their sum, the one taken."""
         nodes = _NODES.take(leaves, axis=1)
         rows = (contexts[:, None, :] ^ nodes).reshape(FEATURE_KINDS, -1)
         odds = self._priors.take(nodes.ravel(), axis=0)
@@ -95,7 +97,8 @@ def _contexts(leaves: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """For each kind of feature and each token, a row of the table. Ends come before a text."""
     last, second_last = np.roll(leaves, 1), np.roll(leaves, 2)
     second_last[starts] = END_LEAF
-    class_bigram, bigram, trigram, skip = last // BRANCHES, last, last * LEAVES + second_last, second_last
-    hashes = scramble(np.stack([class_bigram, bigram, trigram, skip]).astype(np.uint64))
+    class_bigram, trigram = last // BRANCHES, last * LEAVES + second_last
+    bigram, skip_bigram = last, second_last
+    hashes = scramble(np.stack([class_bigram, bigram, trigram, skip_bigram]).astype(np.uint64))
     slots = (hashes & np.uint64(ROWS_PER_KIND - 1)).view(np.int64)
     return slots + np.arange(0, WEIGHT_ROWS, ROWS_PER_KIND)[:, None]

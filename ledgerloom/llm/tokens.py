@@ -27,11 +27,11 @@ LIBRARY_CALL_BYTES = 32 << 10
 REMEMBERED_CHUNKS = 600_000
 REMEMBERED_CHUNK_BYTES = 32
 
-_SPACE_MARK = "▁"
+_SPACE_MARK = "\u2581"
 # Unicode white space beyond ASCII, and the mark that stands for a space in SentencePiece.
 _WIDE_SPACES = (
-    "\x85\xa0            "
-    "    　" + _SPACE_MARK
+    "\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000" + _SPACE_MARK
 )
 _PROBE = " One of the  words, in the U.S. isn't 1 2 3 . . . \n Été\tà la 中 文 <s> end "
 _ID_LISTS = pa.list_(pa.uint32())

@@ -19,10 +19,10 @@ ODD_TEXTS = [
     " leading and trailing ",
     "two  spaces,\ttabs\nand\r\nline ends \n",
     "It's O'Neil's, they'll say: ''s 're' we've",
-    "ÉTÉ été Straße İstanbul ǅ J̌ é ́x",
-    "no break   　 wide   x \x85 y ▁ z ▁▁ w",
+    "ÉTÉ été Straße İstanbul ǅ J\u030c e\u0301 \u0301x",
+    "no\u00a0break \u00a0 \u3000 wide\u2003 \u2003x \x85 y \u2581 z \u2581\u2581 w",
     "中文没有空格" * 30,
-    "👩‍👩‍👧 🙂🙂🙂 \x00 \x1f ﻿ �",
+    "👩\u200d👩\u200d👧 🙂🙂🙂 \x00 \x1f \ufeff \ufffd",
     "<s> </s> <unk> <|endoftext|> a<|startoftext|>b <0x41>",
     "1234567890 3.14 1,000",
     "x" * 5000,
@@ -61,7 +61,7 @@ def tokenizer_file(name):
 
 def random_texts(seed, count, longest):
     """Texts of the characters and words at which tokenizers change their minds."""
-    parts = [*"aab  \n\t'.!1é中🙂 ▁　́", "'ll", "'s", " the", "ing", "<s>", "   "]
+    parts = [*"aab  \n\t'.!1é中🙂\u00a0\u2581\u3000\u0301", "'ll", "'s", " the", "ing", "<s>", "   "]
     rng = random.Random(seed)
     return ["".join(rng.choices(parts, k=rng.randrange(longest))) for _ in range(count)]
 

@@ -12,7 +12,14 @@ import tiktoken
 
 from ledgerloom.llm.byte_bpe import SPLIT_PATTERN, TreeCodec, decode_documents, encode_documents
 from ledgerloom.llm.queries import bpe_round_trip
-from tests.llm.corpus import ODD_TEXTS, documents, odd_rows, random_texts, sample_rows, tokenizer_file
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    documents,
+    odd_rows,
+    random_texts,
+    sample_rows,
+    tokenizer_file,
+)
 from tests.support import assert_same_rows
 
 RANKS = "byte_bpe_50k.tiktoken"
@@ -43,7 +50,7 @@ def test_any_tree_gives_the_ids_of_the_whole_text(name, leaf_size):
 
 def test_joining_is_associative_and_the_empty_span_is_neutral():
     codec = TreeCodec(tokenizer_file(RANKS))
-    text = b"they'll   see!'s aaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaa 12345\n\n we've " * 2
+    text = (b"they'll   see!'s " + b"a" * 52 + b" 12345\n\n we've ") * 2
     for first, second in combinations_with_replacement(range(0, len(text) + 1, 3), 2):
         spans = (0, first), (first, second), (second, len(text))
         a, b, c = (codec.encode(text, *span) for span in spans)

@@ -30,7 +30,9 @@ def test_crowded_cells_copies_and_chains_give_every_link_once(spark):
     crowd, chain = turned(rng, centres[[0] * 400], 0.995), [centres[1:40]]
     for _ in range(4):
         chain.append(turned(rng, chain[-1], 0.95))
-    vectors = np.concatenate([centres, crowd, crowd[:50], *chain, turned(rng, centres[50:90], 0.929)])
+    vectors = np.concatenate(
+        [centres, crowd, crowd[:50], *chain, turned(rng, centres[50:90], 0.929)]
+    )
     labels = rng.choice(2, len(vectors), p=[0.85, 0.15])
     linked = (vectors @ vectors.T >= 0.93) & (labels[:, None] == labels)
     least = smallest_reachable(range(len(vectors)), np.argwhere(linked).tolist())
@@ -53,7 +55,9 @@ def test_odd_rows_and_an_empty_table(spark):
     rows = [(number, vector, 1) for number, vector in enumerate(unusable * 2)]
     rows += [(20, [1.0, 0.0], None), (21, [1.0, 0.0], None), (22, [1.0, 0.0, 0.0], 1)]
     expected = [(vec_id, 0, vec_id, True) for vec_id, *_ in rows]
-    rows += [(31, [1e300, 0.0], 1), (31, [1e300, 0.0], 1), (30, [1e-300, 0.0], 1), (None, [2.0, 0.1], 1)]
+    rows += [
+        (31, [1e300, 0.0], 1), (31, [1e300, 0.0], 1), (30, [1e-300, 0.0], 1), (None, [2.0, 0.1], 1)
+    ]
     expected += [(31, 3, 30, False), (31, 3, 30, False), (30, 3, 30, True), (None, 3, 30, False)]
     assert_same_rows(embedding_duplicates(embeddings(spark, rows), 0.93).collect(), expected)
     assert embedding_duplicates(embeddings(spark, []), 0.93).count() == 0

@@ -47,14 +47,18 @@ def test_by_default_bytes_must_be_equal_and_the_smallest_id_stays(spark):
 
 
 def test_colliding_hashes_do_not_merge_texts(spark):
-    found = exact_duplicates(documents(spark, ROWS), fold_case=True, keep_largest=True, hash_bytes=1)
+    found = exact_duplicates(
+        documents(spark, ROWS), fold_case=True, keep_largest=True, hash_bytes=1
+    )
     assert_same_rows(found.drop("text_key").collect(), by_brute_force(ROWS, True, max))
 
 
 @pytest.mark.parametrize("broadcast_limit", [0, 1000])
 def test_dropping_leaves_one_whole_row_per_text(spark, monkeypatch, broadcast_limit):
     monkeypatch.setattr(document_helpers, "MAX_BROADCAST_KEYS", broadcast_limit)
-    rows = documents(spark, [(3, "a"), (2, "a"), (2, "a"), (2, "b"), (None, "c"), (7, None), (8, "")])
+    rows = documents(
+        spark, [(3, "a"), (2, "a"), (2, "a"), (2, "b"), (None, "c"), (7, None), (8, "")]
+    )
     kept = drop_exact_duplicates(rows)
     assert kept.columns == rows.columns
     expected = [(2, "a"), (2, "b"), (None, "c"), (7, None)]

@@ -23,7 +23,9 @@ def distance(a, b, most):
         return min(abs(len(a) - len(b)), most + 1)
     if most == 0:
         return 1
-    return 1 + min(distance(a[same + i :], b[same + j :], most - 1) for i, j in ((1, 1), (1, 0), (0, 1)))
+    return 1 + min(
+        distance(a[same + i :], b[same + j :], most - 1) for i, j in ((1, 1), (1, 0), (0, 1))
+    )
 
 
 def edited(rng, line, edits, alphabet):
@@ -42,7 +44,9 @@ def families(seed, lengths, members, alphabet="abé🙂"):
 
 @pytest.mark.parametrize("max_edits", [0, 2, 5, 30])
 def test_the_banded_distance_equals_the_full_one(spark, max_edits):
-    pairs = [*families(1, [*range(40)] * 30, 2), *families(2, [*range(12)] * 90, 2, "ab"), ["a" * 40, ""]]
+    pairs = [
+        *families(1, [*range(40)] * 30, 2), *families(2, [*range(12)] * 90, 2, "ab"), ["a" * 40, ""]
+    ]
     banded = banded_edit_distance(F.col("a"), F.col("b"), max_edits)
     full = F.least(F.levenshtein("a", "b"), F.lit(max_edits + 1))
     assert frame(spark, "a string, b string", pairs).where(~banded.eqNullSafe(full)).take(3) == []
@@ -60,7 +64,9 @@ def test_the_join_finds_every_pair(spark, monkeypatch, max_edits):
     ]
     with workspace(spark, "test") as keep:
         rows = frame(spark, "line string", [(line,) for line in [*lines, None]])
-        found = [(*sorted(row[:2]), row.distance) for row in edit_join(rows, max_edits, keep).collect()]
+        found = [
+            (*sorted(row[:2]), row.distance) for row in edit_join(rows, max_edits, keep).collect()
+        ]
     assert_same_rows(found, expected)
 
 
@@ -77,19 +83,24 @@ def test_only_the_first_line_of_each_class_stays(spark):
     rng = random.Random(3)
     pool = ["", " ", *(line for family in families(3, range(14, 70, 2), 7) for line in family)]
     texts = ["\n".join(rng.choices(pool, k=rng.randint(1, 9))) for _ in range(80)]
-    places = [(d, n, line) for d, text in enumerate(texts) for n, line in enumerate(text.split("\n"))]
+    places = [
+        (d, n, line) for d, text in enumerate(texts) for n, line in enumerate(text.split("\n"))
+    ]
     first = {line: (d, n) for d, n, line in reversed(places) if line.strip()}
     long_lines = (line for line in first if len(line) >= 20)
     links = [pair for pair in combinations(long_lines, 2) if distance(*pair, 2) <= 2]
-    keeper = smallest_reachable(first.values(), ((first[a], first[b]) for a, b in links))
-    copies, degree = Counter(line for *_, line in places), Counter(end for pair in links for end in pair)
+    least = smallest_reachable(first.values(), ((first[a], first[b]) for a, b in links))
+    keeper = {line: least[place] for line, place in first.items()}
+    copies, degree = Counter(line for *_, line in places), Counter(
+        end for pair in links for end in pair
+    )
 
     rows = deduplicate_lines(documents(spark, texts)).collect()
     assert len(rows) == len(texts)
     for row in rows:
         lines = list(enumerate(texts[row.doc_id].split("\n")))
         repeats = [
-            (n, copies[line], degree[line], *keeper[first[line]], keeper[first[line]] == (row.doc_id, n))
+            (n, copies[line], degree[line], *keeper[line], keeper[line] == (row.doc_id, n))
             for n, line in lines
             if line in first and copies[line] + degree[line] > 1
         ]
@@ -100,6 +111,10 @@ def test_only_the_first_line_of_each_class_stays(spark):
 
 def test_odd_rows_and_an_empty_table(spark):
     rows = [*odd_rows(), (None, "one\nnew"), (90, "x" * 2500 + "y" + "x" * 2499 + "\n\nend")]
-    expected = [*((doc_id, text or "") for doc_id, text in odd_rows()), (None, "new"), (90, "\nend")]
-    assert_same_rows(deduplicate_lines(documents(spark, rows)).select("doc_id", "text").collect(), expected)
+    expected = [
+        *((doc_id, text or "") for doc_id, text in odd_rows()), (None, "new"), (90, "\nend")
+    ]
+    assert_same_rows(
+        deduplicate_lines(documents(spark, rows)).select("doc_id", "text").collect(), expected
+    )
     assert deduplicate_lines(documents(spark, [])).count() == 0

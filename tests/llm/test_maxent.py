@@ -35,9 +35,13 @@ def test_the_query_beats_the_unigram_model_on_held_out_texts(spark, sample_dir,
     monkeypatch.setattr(maxent, "BROADCAST_WORDS", 3000)
     texts = {row["doc_id"]: row["text"] for row in sample_rows(sample_dir, "documents")}
     training = {n: text for n, text in texts.items() if zlib.crc32(b"%d" % n) % 5 != 1}
-    figures, rows = base_figures(training.values()), language_model_scores(spark, sample_dir).collect()
+    figures, rows = base_figures(
+        training.values()
+    ), language_model_scores(spark, sample_dir).collect()
     assert len(rows) == len(texts)
-    assert {row.train_tokens for row in rows} == {sum(len(tokens(each)) for each in training.values())}
+    assert {row.train_tokens for row in rows} == {
+        sum(len(tokens(each)) for each in training.values())
+    }
     for row in rows:
         assert row.held_out == (row.doc_id not in training)
         assert (row.n_tokens, row.n_known, row.base_score) == figures(texts[row.doc_id])

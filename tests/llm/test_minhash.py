@@ -17,7 +17,9 @@ from tests.support import assert_same_rows, frame
 def by_brute_force(rows, width, percent=80):
     def shingles(text):
         words = (text or "").encode().lower().split()
-        return {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))}
+        return {
+            tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))
+        }
 
     def is_link(a, b):
         if not a or 100 * min(len(a), len(b)) < percent * max(len(a), len(b)):
@@ -25,8 +27,12 @@ def by_brute_force(rows, width, percent=80):
         return (100 + percent) * len(a & b) >= percent * (len(a) + len(b))
 
     sets = {doc_id: shingles(text) for doc_id, text in rows}
-    least = smallest_reachable(sets, (ids for ids in combinations(sets, 2) if is_link(*map(sets.get, ids))))
-    return [(doc_id, len(sets[doc_id]), least[doc_id], least[doc_id] == doc_id) for doc_id, _ in rows]
+    least = smallest_reachable(
+        sets, (ids for ids in combinations(sets, 2) if is_link(*map(sets.get, ids)))
+    )
+    return [
+        (doc_id, len(sets[doc_id]), least[doc_id], least[doc_id] == doc_id) for doc_id, _ in rows
+    ]
 
 
 def found(spark, rows, similarity):
@@ -38,7 +44,9 @@ def variants(rng, words, copies, changes):
     original = [f"w{rng.randrange(10**6)}" for _ in range(words)]
     for _ in range(copies):
         changed = rng.sample(range(words), changes())
-        yield " ".join(f"x{rng.randrange(10**6)}" if at in changed else w for at, w in enumerate(original))
+        yield " ".join(
+            f"x{rng.randrange(10**6)}" if at in changed else w for at, w in enumerate(original)
+        )
 
 
 def test_the_query(spark, sample_dir):
@@ -54,7 +62,9 @@ def test_loose_groups_chains_and_pairs_right_at_the_threshold(spark, monkeypatch
     texts += (" ".join(f"c{at}" for at in range(start, start + 94)) for start in range(0, 300, 10))
     for size in (5, 80, 500, 4000):
         texts += (" ".join(f"s{size}-{at}" for at in range(n + 4)) for n in (size, size * 4 // 5))
-        texts += (" ".join(f"t{size}-{at}" for at in range(n + 4)) for n in (size + 1, size * 4 // 5))
+        texts += (
+            " ".join(f"t{size}-{at}" for at in range(n + 4)) for n in (size + 1, size * 4 // 5)
+        )
     rng.shuffle(texts)
     assert_same_rows(found(spark, texts, Similarity()), by_brute_force(list(enumerate(texts)), 5))
 
@@ -73,7 +83,8 @@ def test_a_large_group_of_near_copies_takes_few_comparisons(spark, monkeypatch):
 
 
 def test_null_ids_repeated_rows_and_an_empty_table(spark):
-    rows = [(None, "a b c"), (4, "a b c"), (4, "a b c"), (4, "d e"), (2, "D E"), (None, "f"), (None, None)]
+    rows = [(None, "a b c"), (4, "a b c"), (4, "a b c"), (4, "d e"), (2, "D E")]
+    rows += [(None, "f"), (None, None)]
     expected = [(None, 2, 4, False), (4, 2, 4, True), (4, 2, 4, True), (4, 1, 2, False)]
     expected += [(2, 1, 2, True), (None, 1, None, True), (None, 0, None, True)]
     assert_same_rows(found(spark, rows, Similarity(2)), expected)
@@ -84,7 +95,9 @@ def test_null_ids_repeated_rows_and_an_empty_table(spark):
 def test_a_sketch_hardly_ever_holds_fewer_hits_than_trusted(spark, share):
     sizes = [(size, math.ceil(share * size)) for size in [*range(1, 400), 1000, 10**4, 10**6]]
     least = Similarity().least_hits(F.col("size"), F.col("marked"))
-    for size, marked, hits in frame(spark, "size long, marked long", sizes).select("*", least).collect():
+    for size, marked, hits in frame(
+        spark, "size long, marked long", sizes
+    ).select("*", least).collect():
         drawn = min(size, Similarity().sketch_size)
         ways = sum(math.comb(marked, n) * math.comb(size - marked, drawn - n) for n in range(hits))
         assert ways / math.comb(size, drawn) < 1e-7

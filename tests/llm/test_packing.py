@@ -9,7 +9,13 @@ from itertools import combinations, permutations, product
 
 import pytest
 
-from ledgerloom.llm.packing import assemble_sequences, best_fit, cut_pieces, pack_lengths, pack_pieces
+from ledgerloom.llm.packing import (
+    assemble_sequences,
+    best_fit,
+    cut_pieces,
+    pack_lengths,
+    pack_pieces,
+)
 from ledgerloom.llm.queries import best_fit_packing
 from tests.llm.corpus import documents, odd_rows, sample_rows, tokenizer_file, with_clashes
 from tests.llm.test_tokens import library_ids

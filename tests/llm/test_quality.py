@@ -13,7 +13,9 @@ from tests.llm.corpus import ODD_TEXTS, documents, odd_rows, sample_rows
 from tests.support import assert_same_rows, frame
 
 # Made up for the test: plain sentences, and shouted ones that stand for junk.
-TEXTS = [f"BUY!! NOW!! OFFER{n}!!" if n % 3 == 0 else f"A calm line about item {n}." for n in range(90)]
+TEXTS = [
+    f"BUY!! NOW!! OFFER{n}!!" if n % 3 == 0 else f"A calm line about item {n}." for n in range(90)
+]
 LABELS = [(n, int(n % 3 != 0)) for n in range(90)]
 
 
@@ -34,7 +36,9 @@ def test_the_query_is_accurate_on_held_out_documents(spark, large_sample_dir, mo
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 4 == 2) for row in rows)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.7) for row in rows)
     for label in (0, 1):
-        predicted = [row.predicted for row in rows if row.held_out and truth.get(row.doc_id) == label]
+        predicted = [
+            row.predicted for row in rows if row.held_out and truth.get(row.doc_id) == label
+        ]
         assert predicted.count(label) / len(predicted) > 0.97
 
 

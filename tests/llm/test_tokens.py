@@ -10,7 +10,14 @@ from ledgerloom.llm import tokens
 from ledgerloom.llm.queries import token_counts
 from ledgerloom.llm.runtime import byte_ranges
 from ledgerloom.llm.tokens import ChunkEncoder, count_tokens
-from tests.llm.corpus import ODD_TEXTS, documents, odd_rows, random_texts, sample_rows, tokenizer_file
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    documents,
+    odd_rows,
+    random_texts,
+    sample_rows,
+    tokenizer_file,
+)
 from tests.support import assert_same_rows
 
 PIECES = "piece_bpe_32k.model"
@@ -54,7 +61,9 @@ def test_odd_rows_and_an_empty_table(spark):
     rows = odd_rows()
     ids = library_ids(PIECES, [text for _, text in rows])
     expected = [(row[0], len((row[1] or "").encode()), len(each)) for row, each in zip(rows, ids)]
-    assert_same_rows(count_tokens(documents(spark, rows), tokenizer_file(PIECES)).collect(), expected)
+    assert_same_rows(
+        count_tokens(documents(spark, rows), tokenizer_file(PIECES)).collect(), expected
+    )
     assert count_tokens(documents(spark, []), tokenizer_file(PIECES)).count() == 0
 
 

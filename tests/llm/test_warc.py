@@ -54,7 +54,9 @@ def test_every_payload_comes_back(spark, archive):
 def test_bundles_are_plain_zstandard_streams_of_records(archive):
     bundles, count = list(archive.glob("bundles/*.warc.zst")), 0
     for bundle in bundles:
-        stream = zstandard.ZstdDecompressor().stream_reader(bundle.read_bytes(), read_across_frames=True)
+        stream = zstandard.ZstdDecompressor().stream_reader(
+            bundle.read_bytes(), read_across_frames=True
+        )
         rest = stream.read()
         while rest:
             header, _, rest = rest.partition(b"\r\n\r\n")
@@ -83,7 +85,9 @@ def test_a_damaged_frame_is_noticed_and_spares_the_others():
     assert places == [(0, 0), (0, 5), (1, 0), (2, 0)]
     stream.getbuffer()[12] ^= 1
     reader = SeekableReader(stream)
-    assert (reader.frame_count, reader.frame(2), reader.frame(1)) == (3, b"last", b"a longer record")
+    assert (
+        reader.frame_count, reader.frame(2), reader.frame(1)
+    ) == (3, b"last", b"a longer record")
     with pytest.raises(zstandard.ZstdError):
         reader.frame(0)
     with pytest.raises(ValueError, match="seek table"):
