@@ -8,7 +8,7 @@ from ledgerloom.sources.tables import catalog_name, read_table, table_path
 
 
 def content_fingerprint(*columns: ColumnLike) -> Column:
-    """Aggregate: a text that changes with any value or repeat of a row, but not with their order."""
+    """Aggregate: a text that changes with any value or repeat of a row, but not with order."""
     row_hash = F.xxhash64(*columns, *map(F.isnull, columns))
     return or_else(F.sum(row_hash.cast("decimal(20,0)")).cast("string"), "empty")
 

@@ -122,7 +122,9 @@ def test_a_charge_of_three_years_ago_moves_the_forecast(spark, tmp_path):
         return journal_line(number, batch_ts=moment, activity_amt=amount, **kind)
 
     recent = [charge(1, "A", 0, 500), charge(2, "B", 0, 500)]
-    write_table(tmp_path, "journal_lines", [*recent, charge(3, "A", 156, 1), charge(4, "B", 156, 900)])
+    write_table(
+        tmp_path, "journal_lines", [*recent, charge(3, "A", 156, 1), charge(4, "B", 156, 900)]
+    )
     monday = billing_forecast(spark, tmp_path).where("batch_day = '2024-11-04'").collect()
     assert len({row.forecast_amount for row in monday}) == 2
 

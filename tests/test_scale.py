@@ -93,7 +93,9 @@ def report_plan(spark, sample_dir, monkeypatch):
     def plan(job, **parameters):
         module = sys.modules[jobs()[job].__module__]
         monkeypatch.setattr(module, "write_report", lambda report, _: final_plan(report))
-        in_full = {"spark.sql.maxMetadataStringLength": "5000", "spark.sql.debug.maxToStringFields": "99"}
+        in_full = {
+            "spark.sql.maxMetadataStringLength": "5000", "spark.sql.debug.maxToStringFields": "99"
+        }
         with settings(spark, in_full | {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
             return jobs()[job](spark, sample_dir, **parameters)
 

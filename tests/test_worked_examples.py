@@ -73,7 +73,9 @@ def test_a_shared_tax_counts_for_each_charge_and_each_invoice_line(expect, land)
         journal_lines=[
             journal_line(1, ar_entity_id=1, activity_amt=100, **charge),
             journal_line(2, ar_entity_id=2, activity_amt=50, **charge),
-            journal_line(3, ar_entity_id=3, activity_amt=8, logical_acnt="TAX-LIAB", cr_dr_ind="CR"),
+            journal_line(
+                3, ar_entity_id=3, activity_amt=8, logical_acnt="TAX-LIAB", cr_dr_ind="CR"
+            ),
         ],
         ar_elements=[
             (1, 1, None, "C77", "CHG", 100),
@@ -82,7 +84,9 @@ def test_a_shared_tax_counts_for_each_charge_and_each_invoice_line(expect, land)
         ],
         billing_accounts=[{"account_id": 1}],
         invoice_lines=[
-            invoice_line(number, 7, 1) | {"record_id": "C77", "udac": "AD", "last_version_ind": flag}
+            invoice_line(number, 7, 1) | {
+                "record_id": "C77", "udac": "AD", "last_version_ind": flag
+            }
             for number, flag in enumerate(["Y", None, "N"])
         ],
     )
@@ -113,7 +117,9 @@ def test_the_latest_complete_load_picks_the_file_and_the_flag_picks_its_lines(ex
 
 def test_directory_rates_are_yearly_ranges_and_fallbacks_stay_monthly(expect, land):
     def prices(*listed):
-        return [{"udac": u, "tier": "F", "list_price": Decimal(p), "isdeleted": 0} for u, p in listed]
+        return [
+            {"udac": u, "tier": "F", "list_price": Decimal(p), "isdeleted": 0} for u, p in listed
+        ]
 
     studied = {"collection_code": "20241001-20240331", "ssp_use_flg": 0}
     listed = prices(("AD", "10.00"), ("AD", "12.05"), ("BD", "100.00"), ("UNSOLD", "1.00"))
@@ -138,7 +144,9 @@ def test_extended_terms_cover_all_print_and_variances_only_their_own_scope(expec
             obligation(3, revenue_end="20250228", product_type="W", **recent),
             obligation(4, revenue_end="20250228", product_type="V", **recent),
         ],
-        contract_versions=[contract_version(1, transaction_amount=9, **crm), contract_version(2, **crm)],
+        contract_versions=[
+            contract_version(1, transaction_amount=9, **crm), contract_version(2, **crm)
+        ],
         product_issues=[ISSUE | {"versions": [{"version": 1, "billing_cycle": 12}] * 2}],
     )
     expect("contract_amount_variance", "obligation_id life_months life_amount", [(1, 13, 130)] * 2)
@@ -242,9 +250,11 @@ def test_waterfalls_keep_null_apart_from_empty_and_posted_revenue_for_good(expec
             schedule_line(8, 1, 128, status="JE"),
         ],
     )
-    columns, pending = "accounting_period schedule_status amount", [("202411", "", 3), ("202411", "", 4)]
-    expect("deferred_revenue_waterfall", columns, pending)
-    expect("full_revenue_waterfall", columns, [*pending, ("202412", "Posted", 96), ("0", "Posted", 128)])
+    columns = "accounting_period schedule_status amount"
+    rows = [("202411", "", 3), ("202411", "", 4)]
+    expect("deferred_revenue_waterfall", columns, rows)
+    rows += [("202412", "Posted", 96), ("0", "Posted", 128)]
+    expect("full_revenue_waterfall", columns, rows)
 
 
 def test_an_item_with_open_lines_is_never_called_unscheduled(expect, land):
@@ -294,7 +304,9 @@ def test_an_order_is_restated_by_median_prices_to_the_cent(expect, land):
     )
     rows = [(1, 2021, 20, Decimal("33.34")), (2, 2021, 50, Decimal("33.33")), (4, 2021, -5, -5)]
     rows += [(3, 2021, 15, Decimal("16.67")), (3, 2022, 15, Decimal("16.66"))]
-    expect("revenue_restatement", "obligation_id revenue_year booked_revenue restated_revenue", rows)
+    expect(
+        "revenue_restatement", "obligation_id revenue_year booked_revenue restated_revenue", rows
+    )
 
 
 def test_a_charge_meets_the_terms_of_its_first_day(expect, land):
