@@ -26,7 +26,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 
-from ledgerloom.llm.documents import ids_and_texts
+from ledgerloom.llm.documents import decodable_texts
 from ledgerloom.llm.runtime import BATCH_BYTES, Batches, byte_ranges, map_batches, text_batches
 
 # The split pattern of GPT-2's vocabulary, and the most bytes it looks at around a boundary.
@@ -159,7 +159,7 @@ def encode_documents(
             packed = [np.array(span.ids, "<u4").tobytes() for span in spans]
             yield pa.record_batch({"doc_id": batch["doc_id"], "token_ids": packed})
 
-    return map_batches(ids_and_texts(documents), encode, "doc_id long, token_ids binary")
+    return map_batches(decodable_texts(documents), encode, "doc_id long, token_ids binary")
 
 
 def decode_documents(encoded: DataFrame, ranks_path: str, leaf_size: int = LEAF_SIZE) -> DataFrame:

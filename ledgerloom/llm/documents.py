@@ -27,6 +27,11 @@ def ids_and_texts(documents: DataFrame) -> DataFrame:
     )
 
 
+def decodable_texts(documents: DataFrame) -> DataFrame:
+    """`ids_and_texts` for tokenizers, with U+FFFD in the place of bytes that are not UTF-8."""
+    return ids_and_texts(documents).withColumn("text", F.make_valid_utf8("text"))
+
+
 def text_key() -> Column:
     """A cheap hash that finds a text again. It never decides whether two texts are equal."""
     return F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_key")

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.documents import ids_and_texts
+from ledgerloom.llm.documents import decodable_texts
 from ledgerloom.llm.runtime import Batches, map_batches, ship_library, text_batches, workspace
 from ledgerloom.llm.tokens import ENCODER_BATCH_BYTES, ChunkEncoder
 from ledgerloom.sources.scratch import materialize
@@ -56,7 +56,7 @@ def cut_pieces(documents: DataFrame, tokenizer_path: str, capacity: int, end_id:
             )
 
     schema = "doc_id long, piece int, start long, length long, token_ids binary"
-    return map_batches(ids_and_texts(documents), cut, schema)
+    return map_batches(decodable_texts(documents), cut, schema)
 
 
 def pack_pieces(

@@ -5,6 +5,7 @@ import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from importlib.util import find_spec
 from itertools import pairwise
 from pathlib import Path
 
@@ -26,21 +27,28 @@ _contexts_with_library = weakref.WeakSet()
 
 
 def ship_library(spark: SparkSession) -> None:
-    """Make this library importable on the executors, by way of the shared scratch folder."""
+    """If the executors cannot import this library, send it by way of the shared scratch folder."""
     context, package = spark.sparkContext, Path(__file__).parents[1]
-    # A package that is no folder came in an archive, which Spark has already handed out.
-    if context in _contexts_with_library or not package.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
-        for source in package.rglob("*.py"):
-            archive.write(source, source.relative_to(package.parent))
-    path = f"{scratch_folder(spark, 'library')}.zip"
-    create_file(spark, path, content.getvalue())
-    context.addPyFile(path)
+    if context not in _contexts_with_library and not _executors_have(spark, package.name):
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
+            for source in package.rglob("*.py"):
+                archive.write(source, source.relative_to(package.parent))
+        path = f"{scratch_folder(spark, 'library')}.zip"
+        create_file(spark, path, content.getvalue())
+        context.addPyFile(path)
     _contexts_with_library.add(context)
 
 
+def _executors_have(spark: SparkSession, package: str) -> bool:
+    # Nested, so that it travels with the job.
+    def look(batches: Batches) -> Batches:
+        for _ in batches:
+            yield pa.record_batch({"found": [find_spec(package) is not None]})
+
+    return spark.range(1, numPartitions=1).mapInArrow(look, "found boolean").collect()[0].found
+
+
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """`mapInArrow` with a function that may use this library."""
     ship_library(rows.sparkSession)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from ledgerloom.llm.documents import ids_and_texts
+from ledgerloom.llm.documents import decodable_texts
 from ledgerloom.llm.runtime import Batches, byte_ranges, map_batches, text_batches
 from ledgerloom.llm.words import raw_bytes, sums_between
 
@@ -180,4 +180,5 @@ def count_tokens(documents: DataFrame, tokenizer_path: str) -> DataFrame:
                 }
             )
 
-    return map_batches(ids_and_texts(documents), count, "doc_id long, n_bytes long, n_tokens long")
+    schema = "doc_id long, n_bytes long, n_tokens long"
+    return map_batches(decodable_texts(documents), count, schema)

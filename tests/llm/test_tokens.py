@@ -67,6 +67,13 @@ def test_odd_rows_and_an_empty_table(spark):
     assert count_tokens(documents(spark, []), tokenizer_file(PIECES)).count() == 0
 
 
+def test_bytes_that_are_not_utf8_count_as_the_replacement_character(spark):
+    # A text damaged on purpose.
+    damaged = spark.sql("SELECT 1L AS doc_id, string(x'61FF62') AS text")
+    (ids,) = library_ids(PIECES, ["a\ufffdb"])
+    assert count_tokens(damaged, tokenizer_file(PIECES)).collect() == [(1, 5, len(ids))]
+
+
 def test_the_query(spark, sample_dir):
     rows = sample_rows(sample_dir, "documents")
     expected = [
