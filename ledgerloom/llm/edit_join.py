@@ -4,6 +4,9 @@ If a line is cut into one more segment than there are edits, some segment is unt
 are indexed by their segments, and each line probes that index with the few substrings that could
 be such a segment of a line no longer than itself (Li and others, "Pass-Join", 2011). Candidates are
 verified by bit-parallel edit distance in a diagonal band (Hyyrö, 2003).
+
+Lines made from one template crowd under the same segment. Taking out what they all share leaves
+their distances as they are, so the rest of them is cut into segments again.
 """
 
 from collections.abc import Callable
@@ -19,6 +22,7 @@ from ledgerloom.sources.scratch import Keep
 # The band, and the carry beyond it, must fit a signed 64-bit number.
 MOST_EDITS = 30
 LINES_PER_TILE = 256
+CROWDED_SEGMENT = 10_000
 
 
 def line_digest(line: Column | str = "line") -> Column:
@@ -41,7 +45,7 @@ def edit_join(lines: DataFrame, max_edits: int, keep: Keep) -> DataFrame:
         .distinct()
         .withColumns({"digest": line_digest(), "bigrams": _bigram_parities("line")})
     )
-    pairs = _candidates(contenders, max_edits)
+    pairs = _candidates(contenders, max_edits, keep)
     for end in ("src", "dst"):
         pairs = pairs.join(contenders.select("digest", "line").toDF(end, f"{end}_line"), end)
     distance = banded_edit_distance(F.col("src_line"), F.col("dst_line"), max_edits)
@@ -70,9 +74,11 @@ def banded_edit_distance(first: Column, second: Column, max_edits: int) -> Colum
     return _let(F.array(F.length(first), F.length(second)), between_common_ends)
 
 
-def _with_keys(lines: DataFrame, max_edits: int) -> DataFrame:
+def _with_keys(lines: DataFrame, max_edits: int, *, located: bool = False) -> DataFrame:
     """Add `keys`: first the line's own `max_edits + 1` segments, then its other probes.
 
+    If `located`, each is a struct of the `key` and the `start` and `width` of its substring.
+
     All segments of a line have one width, which is part of their keys. Widths are rounded to three
     binary digits, so lines of nearly the same length mostly share a layout and one set of probes.
     The last segment is taken from the line's end. An untouched segment can always be found with at
@@ -86,9 +92,11 @@ def _with_keys(lines: DataFrame, max_edits: int) -> DataFrame:
 
     def keys(width: Column) -> Column:
         def segment(number: int, shift: int = 0) -> Column:
-            inner = F.substr("line", number * width + shift + 1, width)
-            text = F.right("line", width) if number == max_edits else inner
-            return F.xxhash64(width, F.lit(number), text)
+            is_last = number == max_edits
+            start = 1 + (F.col("length") - width if is_last else number * width + shift)
+            key = F.xxhash64(width, F.lit(number), F.substr("line", start, width))
+            place = start.alias("start"), width.alias("width")
+            return F.struct(key.alias("key"), *place) if located else key
 
         shifted = (
             segment(number, shift)
@@ -117,31 +125,68 @@ def _sharing_a_segment(lines: DataFrame, max_edits: int, keep: Keep) -> DataFram
     return keyed.join(broadcast_if_few(keep(wanted)), "line_key", "semi").drop("line_key")
 
 
-def _candidates(lines: DataFrame, max_edits: int) -> DataFrame:
+def _candidates(lines: DataFrame, max_edits: int, keep: Keep) -> DataFrame:
     """Pairs in which the longer line finds the shorter, and lengths and bigrams allow a match.
 
-    The lines indexed under a crowded key are dealt into tiles, and each probe visits all of those.
+    At each level `line` is what is left of the `whole` line, and `scope` the crowded key above.
     """
-    entries = _with_keys(lines, max_edits).select(
-        F.struct("length", "digest", "bigrams").alias("line"),
-        F.posexplode("keys").alias("place", "key"),
-    )
-    segments = entries.where(F.col("place") <= max_edits)
-    tiling = segments.groupBy("key").agg(F.ceil(F.count("*") / LINES_PER_TILE).alias("tiles"))
-    index = lookup_join(segments, tiling, ["key"]).select(
-        "key", F.pmod(F.hash("line"), F.col("tiles")).alias("tile"), F.col("line").alias("src")
+    whole = F.struct("length", "digest", "bigrams").alias("whole")
+    lines = lines.select("line", "length", whole)
+    lines, found = lines.withColumns({"scope": _long(0), "is_indexed": F.lit(True)}), []
+    while True:
+        entries = (
+            _with_keys(lines, max_edits, located=True)
+            .select("*", F.posexplode("keys").alias("place", "segment"))
+            .select(
+                "whole",
+                F.xxhash64("scope", "segment.key").alias("key"),
+                (F.col("is_indexed") & (F.col("place") <= max_edits)).alias("is_indexed"),
+                F.overlay("line", F.lit(""), "segment.start", "segment.width").alias("line"),
+                (F.col("length") - F.col("segment.width")).alias("length"),
+            )
+        )
+        sizes = entries.where("is_indexed").groupBy("key").agg(
+            F.ceil(F.count("*") / LINES_PER_TILE).alias("tiles"),
+            ((F.count("*") > CROWDED_SEGMENT) & (F.min("length") > max_edits)).alias("is_crowded"),
+        )
+        sizes = keep(sizes)
+        found.append(_meetings(entries, sizes.where(~F.col("is_crowded")), max_edits))
+        if sizes.where("is_crowded").isEmpty():
+            return reduce(DataFrame.union, found).distinct()
+        crowd = entries.join(sizes.where("is_crowded"), "key", "semi")
+        crowd = crowd.where(F.col("length") > max_edits).withColumnRenamed("key", "scope")
+        lines = keep(_without_common_ends(crowd, max_edits))
+
+
+def _without_common_ends(lines: DataFrame, max_edits: int) -> DataFrame:
+    """Cut off the head and tail that all lines of a `scope` share, but leave enough to segment."""
+    backwards = F.reverse("line")
+    extremes = lines.groupBy("scope").agg(
+        F.array(F.min("line"), F.max("line")).alias("heads"),
+        F.array(F.min(backwards), F.max(backwards)).alias("tails"),
+        (F.min("length") - max_edits - 1).alias("spare"),
     )
+    heads, tails, spare, head = map(F.col, ("heads", "tails", "spare", "head"))
+    ends = extremes.withColumn("head", _common_length(F.left, heads[0], heads[1], spare))
+    ends = ends.withColumn("tail", _common_length(F.left, tails[0], tails[1], spare - head))
+    length = F.col("length") - head - F.col("tail")
+    middles = {"line": F.substr("line", head + 1, length), "length": length}
+    return lookup_join(lines, ends, ["scope"]).withColumns(middles).select(lines.columns)
+
+
+def _meetings(entries: DataFrame, tiling: DataFrame, max_edits: int) -> DataFrame:
+    """The candidates under each key. Its indexed lines lie in tiles, and a probe visits each."""
+    tiled = entries.select("key", "whole", "is_indexed").join(tiling, "key")
+    own_tile = F.pmod(F.hash("whole"), F.col("tiles")).alias("tile")
     every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile")
-    probes = lookup_join(entries, tiling, ["key"]).select(
-        "key", every_tile, F.col("line").alias("dst")
-    )
+    index = tiled.where("is_indexed").select("key", own_tile, F.col("whole").alias("src"))
+    probes = tiled.select("key", every_tile, F.col("whole").alias("dst"))
     src, dst = F.col("src"), F.col("dst")
     return (
         index.join(probes, ["key", "tile"])
         .where((src < dst) & (dst["length"] - src["length"] <= max_edits))
         .where(F.bit_count(src["bigrams"].bitwiseXOR(dst["bigrams"])) <= 4 * max_edits)
         .select(src["digest"].alias("src"), dst["digest"].alias("dst"))
-        .distinct()
     )
 
 

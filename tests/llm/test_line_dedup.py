@@ -56,6 +56,17 @@ def test_the_banded_distance_equals_the_full_one(spark, max_edits):
 def test_the_join_finds_every_pair(spark, monkeypatch, max_edits):
     monkeypatch.setattr(join_module, "LINES_PER_TILE", 3)
     lines = [line for family in families(max_edits, range(90), 6) for line in family]
+    assert_all_pairs_found(spark, lines, max_edits)
+
+
+def test_lines_of_one_template_are_segmented_again(spark, monkeypatch):
+    monkeypatch.setattr(join_module, "CROWDED_SEGMENT", 150)
+    fields = (field for family in families(5, [12] * 130, 4, "abcdefgh") for field in family)
+    lines = [f"This message was sent by {field} through the contact form." for field in fields]
+    assert_all_pairs_found(spark, [*lines, lines[0][1:], lines[1] + "!"], 2)
+
+
+def assert_all_pairs_found(spark, lines, max_edits):
     long_enough = {line for line in lines if len(line) > max_edits}
     expected = [
         (*sorted(hashlib.md5(line.encode()).digest() for line in pair), edits)
