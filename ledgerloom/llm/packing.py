@@ -1,10 +1,12 @@
 """Packing tokenised documents into few sequences of a fixed capacity, without needless cuts."""
 
 import bisect
+import heapq
 import math
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from itertools import combinations
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -162,25 +164,31 @@ def _sweep(bins: list[Bin], capacity: int) -> bool:
         offers.add(donor)
     for receiver in underfull:
         offers.withdraw(receiver)
-        fill, best_gain, best = sum(receiver), 0, None
-        for gives, takes in EXCHANGES:
-            for given in _bundles(receiver, gives):
-                if offer := offers.largest(takes, sum(given), sum(given) + capacity - fill):
-                    donor, taken = offer
-                    moved = sum(taken) - sum(given)
-                    if (gain := moved * (fill + moved - sum(donor))) > best_gain:
-                        best_gain, best = gain, (donor, given, taken)
-        if best:
-            donor, given, taken = best
+        if best := max(_exchanges(receiver, offers, capacity), key=itemgetter(0), default=None):
+            _, donor, given, taken = best
             for source, target, bundle in ((receiver, donor, given), (donor, receiver, taken)):
                 for length in bundle:
                     source.remove(length)
                     target.append(length)
             offers.add(donor)
             changed = True
+        if sum(receiver) < capacity:
+            offers.add(receiver)
     return changed
 
 
+def _exchanges(receiver: Bin, offers: "_Offers", capacity: int) -> Iterator[tuple]:
+    """For each bundle the bin could give: the gain, donor, and bundles that would fill it most."""
+    fill = sum(receiver)
+    for gives, takes in EXCHANGES:
+        for given in _bundles(receiver, gives):
+            for donor, taken in offers.between(takes, sum(given), sum(given) + capacity - fill):
+                moved = sum(taken) - sum(given)
+                if (gain := moved * (fill + moved - sum(donor))) > 0:
+                    yield gain, donor, given, taken
+                    break
+
+
 def _bundles(pieces: Bin, count: int) -> Iterator[tuple[int, ...]]:
     """The different ways to pick up to two lengths from a bin."""
     distinct = set(pieces)
@@ -193,29 +201,33 @@ class _Offers:
     """The single pieces and pairs that bins could give away, by their total length."""
 
     def __init__(self):
-        self._stacks = defaultdict(list)
+        self._heaps = defaultdict(list)
         self._total_bits = {1: 0, 2: 0}
-        self._edition = Counter()
+        self._editions = 0
+        self._current = {}
 
     def add(self, donor: Bin) -> None:
-        """Offer what the bin holds now, ahead of earlier offers of the same length."""
-        self.withdraw(donor)
+        """Offer what the bin holds now, in the place of its earlier offers."""
+        self._editions += 1
+        self._current[id(donor)], fill = self._editions, sum(donor)
         for count in self._total_bits:
             for bundle in _bundles(donor, count):
-                self._stacks[count, sum(bundle)].append((donor, bundle, self._edition[id(donor)]))
+                offer = fill, self._editions, bundle, donor
+                heapq.heappush(self._heaps[count, sum(bundle)], offer)
                 self._total_bits[count] |= 1 << sum(bundle)
 
     def withdraw(self, donor: Bin) -> None:
-        self._edition[id(donor)] += 1
+        self._current[id(donor)] = None
 
-    def largest(self, count: int, above: int, up_to: int) -> tuple[Bin, tuple[int, ...]] | None:
-        """A bin and `count` of its pieces, with the greatest total in the range."""
+    def between(self, count: int, above: int, up_to: int) -> Iterator[tuple[Bin, tuple[int, ...]]]:
+        """For each total in the range, greatest first: the emptiest bin that has it, and how."""
         while (total := (self._total_bits[count] & (2 << up_to) - 1).bit_length() - 1) > above:
-            stack = self._stacks[count, total]
-            while stack:
-                donor, bundle, edition = stack[-1]
-                if edition == self._edition[id(donor)]:
-                    return donor, bundle
-                stack.pop()
-            self._total_bits[count] ^= 1 << total
-        return None
+            heap, up_to = self._heaps[count, total], total - 1
+            while heap:
+                _, edition, bundle, donor = heap[0]
+                if edition == self._current[id(donor)]:
+                    yield donor, bundle
+                    break
+                heapq.heappop(heap)
+            else:
+                self._total_bits[count] ^= 1 << total
