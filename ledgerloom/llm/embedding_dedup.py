@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.runtime import Batches, map_batches, ship_library, workspace
+from ledgerloom.llm.tiles import TILE_KEY, in_tiles, local_roots, tile_sides
 from ledgerloom.operators.graphs import connected_components, with_component
 from ledgerloom.operators.joins import with_group_totals
 from ledgerloom.sources.scratch import Keep, materialize
@@ -152,7 +153,7 @@ def _compare_in_cells(assigned: DataFrame, min_cosine: float, block_rows: int) -
     def compare(tile: pa.Table) -> pa.Table:
         cell, low, high = (tile[name][0].as_py() for name in ("cell", "low", "high"))
         units = _unit_rows(tile["embedding"].combine_chunks(), tile["width"][0].as_py())
-        left, right = (np.flatnonzero(tile["block"].to_numpy() == block) for block in (low, high))
+        left, right = tile_sides(tile)
         is_close = units[left] @ units[right].T >= min_cosine
         src, dst = np.nonzero(np.triu(is_close, 1) if low == high else is_close)
         src, dst = left[src], right[dst]
@@ -164,19 +165,17 @@ def _compare_in_cells(assigned: DataFrame, min_cosine: float, block_rows: int) -
         links, copies = np.zeros(len(tile), np.int64), tile["copies"].to_numpy()
         np.add.at(links, np.append(src, dst), copies[np.append(dst, src)])
         nodes = tile["node"].to_numpy()
-        roots = nodes[_roots(len(tile), src, dst)]
+        roots = nodes[local_roots(len(tile), src, dst)]
         return pa.table({"node": nodes, "links": links, "root": roots}).filter(links > 0)
 
     cell_key = ["label", "width", "cell"]
     members = assigned.select(
         "*", F.size("embedding").alias("width"), F.explode("cells").alias("cell")
     )
+    sized = with_group_totals(members, cell_key, F.ceil(F.count("*") / block_rows).alias("blocks"))
     return (
-        with_group_totals(members, cell_key, F.ceil(F.count("*") / block_rows).alias("blocks"))
-        .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .groupBy(*cell_key, "low", "high")
+        in_tiles(sized, F.pmod(F.xxhash64("node"), F.col("blocks")), F.col("blocks"))
+        .groupBy(*cell_key, *TILE_KEY)
         .applyInArrow(compare, "node long, links long, root long")
     )
 
@@ -197,14 +196,3 @@ def _closest(units: np.ndarray, centroids: np.ndarray, count: int) -> np.ndarray
         cosines = units[start : start + step] @ centroids.T
         cells[start : start + step] = np.sort(np.argpartition(cosines, -count)[:, -count:])
     return cells
-
-
-def _roots(size: int, src: np.ndarray, dst: np.ndarray) -> np.ndarray:
-    """For each of `size` nodes, the least one that the edges connect it to."""
-    roots = np.arange(size)
-    while (apart := roots[src] != roots[dst]).any():
-        src, dst = roots[src[apart]], roots[dst[apart]]
-        np.minimum.at(roots, np.maximum(src, dst), np.minimum(src, dst))
-        while (roots != roots[roots]).any():
-            roots = roots[roots]
-    return roots
