@@ -20,11 +20,14 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.table(qualified) if qualified else spark.read.parquet(table_path(data_dir, name))
 
 
+def whole_text(column: str = "text") -> Column:
+    """The text, empty where it is null. A column of nothing but nulls may have any type."""
+    return F.coalesce(F.col(column).cast("string"), F.lit("")).alias("text")
+
+
 def ids_and_texts(documents: DataFrame) -> DataFrame:
     """Just `doc_id` and `text`, with a null text made empty."""
-    return documents.select(
-        F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text")
-    )
+    return documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), whole_text())
 
 
 def decodable_texts(documents: DataFrame) -> DataFrame:
@@ -34,7 +37,7 @@ def decodable_texts(documents: DataFrame) -> DataFrame:
 
 def text_key() -> Column:
     """A cheap hash that finds a text again. It never decides whether two texts are equal."""
-    return F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_key")
+    return F.xxhash64(whole_text()).alias("text_key")
 
 
 def in_fold(folds: int, fold: int) -> Column:

@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.documents import broadcast_if_few, ids_and_texts
+from ledgerloom.llm.documents import broadcast_if_few, ids_and_texts, whole_text
 from ledgerloom.llm.runtime import (
     BATCH_BYTES,
     Batches,
@@ -105,7 +105,7 @@ class QualityModel:
                 margins[rows] = model.margins(ngram_indicators(texts[rows]))
             return pa.array(_sigmoid(model.slope * margins + model.intercept))
 
-        return quality_score(F.coalesce(text, F.lit("")))
+        return quality_score(whole_text(text))
 
 
 def train_quality_model(

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from ledgerloom.llm.documents import whole_text
 from ledgerloom.llm.runtime import Batches, map_batches, workspace
 from ledgerloom.llm.seekable import SeekableReader, SeekableWriter
 from ledgerloom.operators.joins import lookup_join
@@ -139,7 +140,7 @@ def _plan_records(pages: DataFrame, min_revisit_bytes: int, keep: Keep) -> DataF
     Payloads count as equal by SHA-256, since colliding SHA-1 digests can be forged. Each task sends
     on only one copy of a payload, and revisits are worked out without any.
     """
-    payload = F.coalesce("html", F.lit("")).cast("binary").alias("payload")
+    payload = whole_text("html").cast("binary").alias("payload")
     rows = pages.select(F.col("page_id").cast("bigint").alias("page_id"), "url", payload)
     is_large = F.length("payload") >= min_revisit_bytes
     large = rows.where(is_large).withColumn("content", F.sha2("payload", 256))
