@@ -94,8 +94,8 @@ def _contract(edges: DataFrame, tasks: int, seed: int) -> DataFrame:
 
     node_type = edges.schema["src"].dataType.simpleString()
     hashes = {f"{end}_hash": F.xxhash64(end, F.lit(seed)) for end in ("src", "dst")}
-    dealt = edges.repartitionByRange(tasks, "src", "dst").withColumns(hashes)
-    return dealt.mapInArrow(local_roots, f"node {node_type}, root {node_type}")
+    dealt = edges.repartitionByRange(tasks, "src", "dst") if tasks > 1 else edges.coalesce(1)
+    return dealt.withColumns(hashes).mapInArrow(local_roots, f"node {node_type}, root {node_type}")
 
 
 def paths_to_root(links: DataFrame) -> DataFrame:

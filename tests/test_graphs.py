@@ -33,6 +33,13 @@ def test_components_of_chains_stars_and_tangles(spark, edges_per_task):
     assert len(labels) == sum(map(len, expected))
 
 
+def test_the_last_pass_does_not_rely_on_a_shuffle_for_its_single_task(spark, monkeypatch):
+    edges = spark.range(200, numPartitions=4).selectExpr("id AS src", "id + 1 AS dst")
+    monkeypatch.setattr(type(edges), "repartitionByRange", lambda rows, *_: rows.repartition(5))
+    labels = connected_components(edges).collect()
+    assert (len(labels), len({row.component for row in labels})) == (201, 1)
+
+
 @pytest.mark.parametrize("depth", [3, 4, 5, 24, 25, 700])
 def test_paths_of_any_depth_beside_cycles(spark, depth):
     parents = {node: node - 1 for node in range(1, depth + 1)}
