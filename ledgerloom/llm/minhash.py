@@ -8,14 +8,16 @@
    whose estimate is far too low are dropped.
 4. The others are compared exactly, on the words of their whole texts.
 
-Lists are worked off in passes, so that a large group of near copies never becomes all its pairs. A
-pass compares a list's members with a few pivots, but only across the components found so far. Each
-pass has more pivots, and a list is done when all that is left of it lies in one component.
+Lists are worked off in two passes, so that a large group of near copies never becomes all its
+pairs. The first compares each member of a list with its leader, which joins most of such a group
+into one component. The second compares all that is left, but only across components. In a crowded
+list it does so by products of blocks, which give exact overlaps without forming the pairs.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import lru_cache, reduce
-from itertools import count, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +28,8 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.documents import ids_and_texts, kept_documents, text_key, with_text_keys
 from ledgerloom.llm.runtime import Batches, map_batches, text_batches, workspace
-from ledgerloom.llm.words import extend_hash, hash_strings, sorted_distinct, split_words
+from ledgerloom.llm.tiles import TILE_KEY, in_tiles, local_roots, tile_sides
+from ledgerloom.llm.words import Words, extend_hash, hash_strings, sorted_distinct, split_words
 from ledgerloom.operators.graphs import connected_components, with_component
 from ledgerloom.operators.joins import lookup_join, with_group_totals
 from ledgerloom.sources.scratch import Keep, materialize
@@ -34,10 +37,12 @@ from ledgerloom.sources.scratch import Keep, materialize
 # Sketches may share this many standard deviations fewer values than the threshold leads one to
 # expect. A pair right at the threshold is then missed less than once in a million times.
 DEVIATIONS = 6
-# In a list this short every member is a pivot at once.
+# A short list is finished in the first pass, and a crowded one is compared in blocks.
 SHORT_LIST = 8
-PIVOT_GROWTH = 64
-MEMBERS_PER_TILE = 256
+CROWDED_LIST = 64
+SETS_PER_BLOCK = 1024
+SHINGLES_PER_BLOCK = 400_000
+SHINGLES_PER_PRODUCT = 2048
 
 
 @dataclass(frozen=True)
@@ -80,19 +85,8 @@ def near_duplicates(documents: DataFrame, similarity: Similarity = Similarity())
             .toDF("digest", "size", "first_id", "text_key", "sketch")
             .withColumn("node", F.monotonically_increasing_id())
         )
-        postings, links, labels = keep(_rare_postings(sets, similarity)), [], None
-        for pass_no in count():
-            members = keep(_open_lists(_labelled(postings, labels), PIVOT_GROWTH**pass_no))
-            if members.isEmpty():
-                break
-            pairs = keep(_plausible(_overlapping(members, similarity), sets, similarity))
-            if not pairs.isEmpty():
-                links.append(keep(_confirmed(pairs, documents, similarity, keep)))
-                if not links[-1].isEmpty():
-                    labels = connected_components(reduce(DataFrame.union, links))
-            postings = members.where(~F.col("is_pivot")).select(postings.columns)
-
-        nodes = _labelled(sets.select("digest", "node", "first_id"), labels)
+        labels = _components(sets, documents, similarity, keep)
+        nodes = with_component(sets.select("digest", "node", "first_id"), "node", labels)
         named = with_group_totals(nodes, ["component"], F.min("first_id").alias("smallest"))
         smallest = F.when(F.col("size") > 0, F.col("smallest")).otherwise(F.col("doc_id"))
         result = sketched.join(named.select("digest", "smallest"), "digest", "left").select(
@@ -113,17 +107,64 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
 def shingle_hashes(texts: pa.Array, width: int) -> list[np.ndarray]:
     """The distinct hashes of each text's shingles, in ascending order."""
     words = split_words(pc.ascii_lower(texts))
-    hashes = shingles = hash_strings(words.spellings)[words.codes]
+    return _shingle_sets(words, hash_strings(words.spellings)[words.codes], width, extend_hash)
+
+
+def shingle_numbers(texts: pa.Array, width: int) -> list[np.ndarray]:
+    """Like `shingle_hashes`, but no two shingles share a number. It holds for these texts only."""
+
+    def renumber(shingles: np.ndarray, following: np.ndarray) -> np.ndarray:
+        return np.unique(shingles << 32 | following, return_inverse=True)[1]
+
+    words = split_words(pc.ascii_lower(texts))
+    return _shingle_sets(words, words.codes.astype(np.int64) + 1, width, renumber)
+
+
+def _shingle_sets(words: Words, values: np.ndarray, width: int, extend: Callable) -> list:
+    shingles = values
     for ahead in range(1, width):
-        following = np.zeros_like(hashes)
-        following[:-ahead] = hashes[ahead:] * (words.rows[ahead:] == words.rows[:-ahead])
-        shingles = extend_hash(shingles, following)
+        following = np.zeros_like(values)
+        following[:-ahead] = values[ahead:] * (words.rows[ahead:] == words.rows[:-ahead])
+        shingles = extend(shingles, following)
     return [
         sorted_distinct(shingles[start:stop][: max(1, stop - start - width + 1)].view(np.int64))
         for start, stop in pairwise(words.offsets.tolist())
     ]
 
 
+def _components(
+    sets: DataFrame, documents: DataFrame, similarity: Similarity, keep: Keep
+) -> DataFrame:
+    """The `component` of each `node` of the distinct sets that has a link."""
+
+    def texts_for(*needs: DataFrame) -> DataFrame:
+        keys = keep(reduce(DataFrame.union, needs).toDF("text_key").distinct())
+        return keep(with_text_keys(documents, keys).select("text_key", "text").distinct())
+
+    postings = keep(_rare_postings(sets, similarity))
+    members = keep(_open_lists(postings.withColumn("component", F.col("node"))))
+    is_pivot = F.col("is_leader") | (F.col("length") <= SHORT_LIST)
+    pivots = members.where(is_pivot)
+    pairs = keep(_plausible(_overlapping(pivots, members, similarity), sets, similarity))
+    texts = texts_for(pairs.select("src_key"), pairs.select("dst_key"))
+    links = keep(_confirmed(pairs, texts, similarity))
+    labels = connected_components(links)
+
+    postings = members.where(~is_pivot).select(postings.columns)
+    members = keep(_open_lists(with_component(postings, "node", labels)))
+    if members.isEmpty():
+        return labels
+    is_crowded = F.col("length") > CROWDED_LIST
+    others = members.where(~is_crowded)
+    outsiders = others.where(F.col("component") != F.col("main"))
+    pairs = keep(_plausible(_overlapping(outsiders, others, similarity), sets, similarity))
+    crowds = members.where(is_crowded).select("main", "component", "node", "size").distinct()
+    crowds = keep(crowds.join(sets.select("node", "text_key"), "node"))
+    texts = texts_for(pairs.select("src_key"), pairs.select("dst_key"), crowds.select("text_key"))
+    further = _confirmed(pairs, texts, similarity).union(_in_crowds(crowds, texts, similarity))
+    return connected_components(links.union(further))
+
+
 def _sketch(documents: DataFrame, similarity: Similarity) -> DataFrame:
     """For each row the `size`, a 128-bit `digest` and the `sketch` of its set of shingles."""
 
@@ -163,55 +204,42 @@ def _rare_postings(sets: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _labelled(rows: DataFrame, labels: DataFrame | None) -> DataFrame:
-    if labels is None:
-        return rows.withColumn("component", F.col("node"))
-    return with_component(rows, "node", labels)
+def _open_lists(postings: DataFrame) -> DataFrame:
+    """The members of lists that span several components, with the list's `length`.
 
-
-def _open_lists(postings: DataFrame, pivots: int) -> DataFrame:
-    """The members of lists that span several components, with about `pivots` pivots in each.
-
-    The first pivot is the member with the fewest rarer values, which tends to be the original of a
-    group of near copies. `in_main` marks the members of a list's largest component.
+    `main` is the list's largest component. Its leader is the member with the fewest rarer values,
+    which tends to be the original of a group of near copies.
     """
+    # Adding a lot breaks ties alike in every list, so that the lists of one group agree.
+    merit, weight = F.col("room") + _lot("node"), F.col("members") + _lot("component")
     parts = postings.groupBy("value", "component").agg(
-        F.count("*").alias("members"), F.max(F.struct("room", "node")).alias("leader")
+        F.count("*").alias("members"),
+        F.max(merit).alias("merit"),
+        F.max_by("node", merit).alias("leader"),
     )
     lists = parts.groupBy("value").agg(
         F.count("*").alias("components"),
         F.sum("members").alias("length"),
-        F.max(F.struct("members", "component"))["component"].alias("main"),
-        F.max("leader")["node"].alias("leader"),
+        F.max_by("component", weight).alias("main"),
+        F.max_by("leader", "merit").alias("leader"),
     )
-    length, lot = F.col("length"), F.pmod(F.xxhash64("node"), 2**40) / 2**40
-    is_drawn = (F.col("node") == F.col("leader")) | (lot * length < pivots - 1)
     return lookup_join(postings, lists.where(F.col("components") > 1), ["value"]).select(
-        *postings.columns,
-        (is_drawn | (length <= SHORT_LIST)).alias("is_pivot"),
-        (F.col("component") == F.col("main")).alias("in_main"),
-        F.ceil(length / MEMBERS_PER_TILE).alias("tiles"),
+        *postings.columns, "length", "main", (F.col("node") == F.col("leader")).alias("is_leader")
     )
 
 
-def _overlapping(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Pairs (`src`, `dst`) of a pivot and a member of another component that could be similar.
+def _lot(column: str) -> Column:
+    """A fixed random number from 0 up to 1 for each value."""
+    return F.pmod(F.xxhash64(column), 2**40) / 2**40
 
-    Long lists are cut into tiles, and a pivot of the main component is not sent to that component.
-    """
-    sides = F.when(F.col("in_main"), F.lit([False])).otherwise(F.lit([False, True]))
+
+def _overlapping(pivots: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Pairs (`src`, `dst`) of a list's few pivots with members that could be similar to them."""
     pivot = F.struct("node", "size", "room", "component").alias("p")
-    pivots = (
-        members.where("is_pivot")
-        .withColumn("in_main", F.explode(sides))
-        .withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-        .select("value", "in_main", "tile", pivot)
-    )
     sizes = F.col("size"), F.col("p.size")
     overlap = similarity.least_overlap(*sizes)
     return (
-        members.withColumn("tile", F.pmod(F.hash("node"), F.col("tiles")))
-        .join(pivots, ["value", "in_main", "tile"])
+        members.join(pivots.select("value", pivot), "value")
         .where((F.col("component") != F.col("p.component")) & (F.least(*sizes) >= overlap))
         .where(F.least("room", "p.room") >= similarity.least_hits(F.greatest(*sizes), overlap))
         .select(F.least("node", "p.node").alias("src"), F.greatest("node", "p.node").alias("dst"))
@@ -232,9 +260,7 @@ def _plausible(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> Dat
     return pairs.where(in_both >= enough).select("src", "dst", "src_key", "dst_key")
 
 
-def _confirmed(
-    pairs: DataFrame, documents: DataFrame, similarity: Similarity, keep: Keep
-) -> DataFrame:
+def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs whose full sets of shingles, as words and not as hashes, are similar enough."""
 
     def confirm(batches: Batches) -> Batches:
@@ -253,10 +279,56 @@ def _confirmed(
             linked = list(map(is_link, batch["src_text"], batch["dst_text"]))
             yield batch.select(["src", "dst"]).filter(pa.array(linked, pa.bool_()))
 
-    keys = pairs.select(F.explode(F.array("src_key", "dst_key")).alias("text_key")).distinct()
-    texts = with_text_keys(documents, keep(keys)).select("text_key", F.col("text").cast("binary"))
-    texts = keep(texts.distinct())
+    texts = texts.select("text_key", F.col("text").cast("binary"))
     for end in ("src", "dst"):
         pairs = pairs.join(texts.toDF(f"{end}_key", f"{end}_text"), f"{end}_key")
     with_texts = pairs.select("src", "dst", "src_text", "dst_text")
     return map_batches(with_texts, confirm, "src long, dst long")
+
+
+def _in_crowds(crowds: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Edges that connect just what the links between a crowd's components connect.
+
+    A crowd is the members of the crowded lists with one main component. The blocks of that
+    component meet only the blocks of the outsiders, and a tile reports a spanning forest.
+    """
+
+    def connect(tile: pa.Table) -> pa.Table:
+        sets = shingle_numbers(tile["text"].combine_chunks(), similarity.shingle_words)
+        (left, right), sizes = tile_sides(tile), np.array([len(each) for each in sets])
+        shared = _overlaps(sets, left, right)
+        unions = sizes[left, None] + sizes[right] - shared
+        src, dst = np.nonzero(100 * shared >= similarity.min_percent * unions)
+        components = tile["component"].to_numpy()
+        roots = components[local_roots(len(tile), left[src], right[dst])]
+        return pa.table({"src": components, "dst": roots}).filter(components != roots)
+
+    def block_count(is_counted: Column) -> Column:
+        load = F.greatest(F.col("size") / SHINGLES_PER_BLOCK, F.lit(1 / SETS_PER_BLOCK))
+        return F.greatest(F.ceil(F.sum(F.when(is_counted, load))), F.lit(1))
+
+    in_main, outer, inner = F.col("component") == F.col("main"), F.col("outer"), F.col("inner")
+    counts = block_count(~in_main).alias("outer"), block_count(in_main).alias("inner")
+    members = with_group_totals(crowds, ["main"], *counts).join(texts, "text_key")
+    place = F.xxhash64("node")
+    block = F.when(in_main, outer + F.pmod(place, inner)).otherwise(F.pmod(place, outer))
+    return (
+        in_tiles(members, block, F.when(in_main, outer).otherwise(outer + inner))
+        .groupBy("main", *TILE_KEY)
+        .applyInArrow(connect, "src long, dst long")
+    )
+
+
+def _overlaps(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The size of each left set's intersection with each right set."""
+    rows = np.repeat(np.arange(len(sets)), [len(each) for each in sets])
+    shingles = np.concatenate(sets)
+    is_shared = np.bincount(shingles) > 1
+    rows, columns = rows[is_shared[shingles]], np.cumsum(is_shared)[shingles[is_shared[shingles]]]
+    products, places = np.divmod(columns, SHINGLES_PER_PRODUCT)
+    overlaps = np.zeros((len(left), len(right)))
+    for product in sorted_distinct(products):
+        holds = np.zeros((len(sets), SHINGLES_PER_PRODUCT), np.float32)
+        holds[rows[products == product], places[products == product]] = 1
+        overlaps += holds[left] @ holds[right].T
+    return overlaps

@@ -4,29 +4,31 @@ import math
 import random
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.llm import minhash
-from ledgerloom.llm.minhash import Similarity, near_duplicates
+from ledgerloom.llm.minhash import Similarity, near_duplicates, shingle_numbers
 from ledgerloom.llm.queries import minhash_near_dedup
 from tests.llm.corpus import ODD_TEXTS, documents, sample_rows, smallest_reachable
 from tests.support import assert_same_rows, frame
 
 
-def by_brute_force(rows, width, percent=80):
-    def shingles(text):
-        words = (text or "").encode().lower().split()
-        return {
-            tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))
-        }
+def shingles(text, width):
+    words = (text or "").encode().lower().split()
+    starts = range(max(len(words) - width + 1, bool(words)))
+    return {tuple(words[at : at + width]) for at in starts}
+
 
+def by_brute_force(rows, width, percent=80):
     def is_link(a, b):
         if not a or 100 * min(len(a), len(b)) < percent * max(len(a), len(b)):
             return False
         return (100 + percent) * len(a & b) >= percent * (len(a) + len(b))
 
-    sets = {doc_id: shingles(text) for doc_id, text in rows}
+    sets = {doc_id: shingles(text, width) for doc_id, text in rows}
     least = smallest_reachable(
         sets, (ids for ids in combinations(sets, 2) if is_link(*map(sets.get, ids)))
     )
@@ -54,8 +56,10 @@ def test_the_query(spark, sample_dir):
     assert_same_rows(minhash_near_dedup(spark, sample_dir).collect(), by_brute_force(rows, 2))
 
 
-def test_loose_groups_chains_and_pairs_right_at_the_threshold(spark, monkeypatch):
-    monkeypatch.setattr(minhash, "MEMBERS_PER_TILE", 16)
+@pytest.mark.parametrize("crowded_list", [1, 1000])
+def test_loose_groups_chains_and_pairs_right_at_the_threshold(spark, monkeypatch, crowded_list):
+    monkeypatch.setattr(minhash, "SETS_PER_BLOCK", 16)
+    monkeypatch.setattr(minhash, "CROWDED_LIST", crowded_list)
     rng = random.Random(1)
     texts = [*ODD_TEXTS, "ONE", "one two", "One\ttwo", "été", "ÉTÉ"]
     texts += variants(rng, 150, 120, lambda: rng.randint(2, 4))
@@ -69,7 +73,7 @@ def test_loose_groups_chains_and_pairs_right_at_the_threshold(spark, monkeypatch
     assert_same_rows(found(spark, texts, Similarity()), by_brute_force(list(enumerate(texts)), 5))
 
 
-def test_a_large_group_of_near_copies_takes_few_comparisons(spark, monkeypatch):
+def test_a_large_group_with_distant_copies_takes_few_comparisons(spark, monkeypatch):
     compared, plausible = [], minhash._plausible
 
     def counting(pairs, *arguments):
@@ -77,11 +81,23 @@ def test_a_large_group_of_near_copies_takes_few_comparisons(spark, monkeypatch):
         return plausible(pairs, *arguments)
 
     monkeypatch.setattr(minhash, "_plausible", counting)
-    rows = found(spark, variants(random.Random(2), 200, 2000, lambda: 1), Similarity())
-    assert {row.component_id for row in rows} == {0}
+    changes = iter([1] * 1500 + [6] * 500)
+    texts = list(variants(random.Random(2), 200, 2000, lambda: next(changes)))
+    rows = found(spark, texts, Similarity())
+    assert {row.component_id for row in rows if row.doc_id < 1500} == {0}
+    assert sum(row.kept for row in rows) > 400
     assert sum(compared) < 10 * len(rows)
 
 
+def test_block_products_count_shared_shingles_exactly(monkeypatch):
+    monkeypatch.setattr(minhash, "SHINGLES_PER_PRODUCT", 7)
+    texts = ["a", "a b", "A b", "a b a", *variants(random.Random(3), 40, 12, lambda: 3)]
+    left, right = np.arange(0, 16, 2), np.arange(1, 16, 2)
+    sets = [shingles(text, 3) for text in texts]
+    overlaps = minhash._overlaps(shingle_numbers(pa.array(texts), 3), left, right)
+    assert overlaps.tolist() == [[len(sets[a] & sets[b]) for b in right] for a in left]
+
+
 def test_null_ids_repeated_rows_and_an_empty_table(spark):
     rows = [(None, "a b c"), (4, "a b c"), (4, "a b c"), (4, "d e"), (2, "D E")]
     rows += [(None, "f"), (None, None)]
