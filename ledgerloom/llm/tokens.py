@@ -5,8 +5,10 @@ these safe boundaries, so that the library sees short chunks however long a text
 common chunk once instead of at every occurrence.
 """
 
+import os
 from collections.abc import Iterator
 from functools import cached_property
+from itertools import compress, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -22,7 +24,7 @@ from ledgerloom.llm.words import raw_bytes, sums_between
 
 # Bytes of text whose chunks are looked up together, and bytes handed to the library in one call.
 ENCODER_BATCH_BYTES = 6 << 20
-LIBRARY_CALL_BYTES = 32 << 10
+LIBRARY_CALL_BYTES = 4 << 10
 # A worker remembers the ids of this many recently seen chunks, if they are short.
 REMEMBERED_CHUNKS = 600_000
 REMEMBERED_CHUNK_BYTES = 32
@@ -33,6 +35,7 @@ _WIDE_SPACES = (
     "\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000" + _SPACE_MARK
 )
+_SEPARATOR = " ~"
 _PROBE = " One of the  words, in the U.S. isn't 1 2 3 . . . \n Été\tà la 中 文 <s> end "
 _ID_LISTS = pa.list_(pa.uint32())
 
@@ -48,6 +51,8 @@ class _SentencePieceModel:
     def encode(self, chunks: list[str]) -> list[list[int]]:
         return self._model.encode([chunk[1:] for chunk in chunks], num_threads=1)
 
+    encode_cut = encode
+
     def stops_at_spaces(self) -> bool:
         pieces = self._model.id_to_piece(list(range(len(self._model))))
         return not any(_SPACE_MARK in piece.lstrip(_SPACE_MARK) for piece in pieces)
@@ -59,9 +64,31 @@ class _JsonModel:
     lead = ""
 
     def __init__(self, content: bytes):
+        # A task has one core, and the library would start a thread for each of the machine's.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._model = Tokenizer.from_buffer(content)
         self._model.no_truncation()
         self._model.no_padding()
+        self._separator_ids = self._ids(_SEPARATOR)
+
+    def _ids(self, text: str) -> list[int]:
+        return self._model.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def encode_cut(self, chunks: list[str]) -> list[list[int]]:
+        """Like `encode`, but at twice the speed for chunks that begin and end at safe boundaries.
+
+        Those go to the library as one text with a separator between them, unless the separator
+        has no token of its own or a chunk yields that token too.
+        """
+        is_inner = [chunk[:1] == " " and chunk[1:].split() == [chunk[1:]] for chunk in chunks]
+        inner = list(compress(chunks, is_inner))
+        ids = self._ids(_SEPARATOR.join([*inner, ""]))
+        ends = [place for place, token in enumerate(ids) if token in self._separator_ids]
+        if len(self._separator_ids) != 1 or len(ends) != len(inner):
+            return self.encode(chunks)
+        together = (ids[previous + 1 : end] for previous, end in pairwise([-1, *ends]))
+        singly = iter(self.encode([chunk for chunk, taken in zip(chunks, is_inner) if not taken]))
+        return [next(together if taken else singly) for taken in is_inner]
 
     def encode(self, chunks: list[str]) -> list[list[int]]:
         whole = self._model.encode(chunks, is_pretokenized=True, add_special_tokens=False)
@@ -135,7 +162,8 @@ class ChunkEncoder:
         unknown = np.delete(np.arange(len(distinct)), known)
         chunks = distinct.take(unknown)
         calls = (chunks[call].to_pylist() for call in byte_ranges(chunks, LIBRARY_CALL_BYTES))
-        ids = [pa.array(self._model.encode(call), _ID_LISTS) for call in calls]
+        encode = self._model.encode_cut if self.cuts_texts else self._model.encode
+        ids = [pa.array(encode(call), _ID_LISTS) for call in calls]
         fresh = pa.table({"chunk": chunks, "ids": pa.chunked_array(ids, _ID_LISTS)})
         used = pa.concat_tables([self._memory.filter(places.is_valid()), fresh])
 
