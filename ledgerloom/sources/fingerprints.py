@@ -4,6 +4,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.columns import ColumnLike, or_else
+from ledgerloom.sources.files import is_folder, sizes_and_times
 from ledgerloom.sources.tables import catalog_name, read_table, table_path
 
 
@@ -18,9 +19,13 @@ def table_fingerprint(spark: SparkSession, data_dir: str, name: str) -> str:
 
     A catalog table need not have files, so its rows are read instead.
     """
+    path = table_path(data_dir, name)
     if catalog_name(data_dir, name):
         rows = read_table(spark, data_dir, name).select(F.to_json(F.struct("*")).alias("row"))
-    else:
+    elif is_folder(spark, path):
         reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        rows = reader.load(table_path(data_dir, name)).select("path", "length", "modificationTime")
+        rows = reader.load(path).select("path", "length", "modificationTime")
+    else:
+        ((size, changed),) = sizes_and_times(spark, data_dir, [path.rpartition("/")[2]]).values()
+        return f"{path} {size} {changed}"
     return rows.agg(content_fingerprint(*rows.columns)).first()[0]

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerloom.operators.joins import narrowed_to
 from ledgerloom.plans.revenue.positions import net_positions, order_groups, position_postings
 from ledgerloom.sources.scratch import working_tables
-from ledgerloom.sources.store import Draft, Store
+from ledgerloom.sources.store import FEW_FILES, Draft, Store
 from ledgerloom.sources.tables import read_table
 from ledgerloom.streaming.runner import INCREMENTS, catch_up, landed_stream
 
@@ -34,6 +34,7 @@ def stream_order_positions(
 
 def move_positions(groups: DataFrame, draft: Draft, batch: DataFrame) -> None:
     """Apply a micro-batch of `position_postings`, given the items' `order_groups` by item."""
-    nearby = narrowed_to(groups, batch, "rev_item_id")
-    movements = batch.join(nearby, "rev_item_id").select("order_group", "net_amount")
+    if len(groups.inputFiles()) > FEW_FILES:
+        groups = narrowed_to(groups, batch, "rev_item_id")
+    movements = batch.join(groups, "rev_item_id").select("order_group", "net_amount")
     draft.upsert("positions", movements, ["order_group"], net_positions)
