@@ -294,6 +294,8 @@ def _in_crowds(crowds: DataFrame, texts: DataFrame, similarity: Similarity) -> D
     """
 
     def connect(tile: pa.Table) -> pa.Table:
+        # In a fixed order, a task that is run again reports the same forest.
+        tile = tile.sort_by("node")
         sets = shingle_numbers(tile["text"].combine_chunks(), similarity.shingle_words)
         (left, right), sizes = tile_sides(tile), np.array([len(each) for each in sets])
         shared = _overlaps(sets, left, right)
