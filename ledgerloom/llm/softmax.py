@@ -13,16 +13,18 @@ LEAVES = BRANCHES**LEVELS
 END_LEAF = LEAVES - 1
 
 # Each kind of feature has its own part of the table, so that sparse ones do not blur the others.
-FEATURE_KINDS = 4
+FEATURE_KINDS = ("class_bigram", "bigram", "trigram", "skip")
 ROWS_PER_KIND = 1 << 17
-WEIGHT_ROWS = FEATURE_KINDS * ROWS_PER_KIND
+WEIGHT_ROWS = len(FEATURE_KINDS) * ROWS_PER_KIND
 
-TOKENS_PER_STEP = 1024
+# The rows that one step uses stay in the processor's cache.
+TOKENS_PER_STEP = 512
 LEARNING_RATE = 1.0
 # A row starts as if it had been used this often, so that a single token cannot move it far.
 PRIOR_VISITS = 16
 LOGIT_LIMIT = 40
 
+_WHOLE_ROW = np.dtype((np.void, 4 * BRANCHES))
 _LEAVES_PER_BRANCH = BRANCHES ** np.arange(LEVELS)[::-1, None]
 _FIRST_NODES = (BRANCHES ** np.arange(LEVELS)[:, None] - 1) // (BRANCHES - 1)
 # For each level and leaf: the node at which a choice is made, and the branch that is chosen.
@@ -55,8 +57,7 @@ class FactoredSoftmax:
         for first in range(0, len(leaves), TOKENS_PER_STEP):
             step = slice(first, first + TOKENS_PER_STEP)
             _, odds, totals, chosen = self._predict(contexts[:, step], leaves[step])
-            by_level = (odds.take(chosen) / totals).reshape(LEVELS, -1)
-            chances[step] = by_level.prod(axis=0, dtype=float)
+            chances[step] = (odds.take(chosen) / totals).prod(axis=0, dtype=float)
         return np.log10(chances / self.masses[leaves])
 
     def learn(self, leaves: np.ndarray, starts: np.ndarray) -> None:
@@ -65,40 +66,61 @@ class FactoredSoftmax:
         A row's rate falls with the root of its use so far, and with its use in the same step, so
         that a text which repeats one phrase cannot throw it off.
         """
-        contexts = _contexts(leaves, starts)
         order = np.random.default_rng(len(leaves)).permutation(len(leaves))
-        # Seen as complex numbers, two weights are updated by each scattered addition.
-        pairs, columns = self.weights.view(np.complex64).ravel(), np.arange(BRANCHES // 2)
+        contexts, leaves = _contexts(leaves, starts).take(order, axis=1), leaves.take(order)
+        last_use = np.empty(WEIGHT_ROWS, np.int16)
         for first in range(0, len(order), TOKENS_PER_STEP):
-            step = order[first : first + TOKENS_PER_STEP]
+            step = slice(first, first + TOKENS_PER_STEP)
             rows, gradient, totals, chosen = self._predict(contexts[:, step], leaves[step])
-            gradient /= -totals[:, None]
+            gradient /= -totals[:, :, None]
             gradient.ravel()[chosen] += 1
-            before = self.visits.take(rows)
-            np.add.at(self.visits, rows.ravel(), 1.0)
-            after = self.visits.take(rows)
-            rates = 1 / (np.sqrt(after + PRIOR_VISITS) / LEARNING_RATE + after - before)
-            changes = (rates.astype(np.float32)[:, :, None] * gradient).view(np.complex64)
-            np.add.at(pairs, (rows[:, :, None] * len(columns) + columns).ravel(), changes.ravel())
+
+            uses = np.arange(rows.size, dtype=np.int16)
+            last_use.put(rows, uses)
+            lasts = last_use.take(rows)
+            in_step = np.bincount(lasts.ravel()).take(lasts)
+            visits = self.visits.take(rows) + in_step
+            self.visits.put(rows, visits)
+            rates = 1 / (np.sqrt(visits + PRIOR_VISITS) / LEARNING_RATE + in_step)
+            changes = (rates.astype(np.float32)[..., None] * gradient).reshape(-1, BRANCHES)
+            self._add(rows.ravel(), changes, np.flatnonzero(lasts.ravel() != uses))
+
+    def _add(self, rows: np.ndarray, changes: np.ndarray, repeats: np.ndarray) -> None:
+        """Add changes to rows of weights. `repeats` are the uses of a row that are not its last.
+
+        Writing whole rows is fast but keeps only a row's last change. The others are scattered
+        afterwards, as complex numbers, which moves two weights at a time.
+        """
+        updated = self.weights.take(rows, axis=0) + changes
+        self.weights.view(_WHOLE_ROW).put(rows, updated.view(_WHOLE_ROW))
+        pairs = rows.take(repeats)[:, None] * (BRANCHES // 2) + np.arange(BRANCHES // 2)
+        further = changes.take(repeats, axis=0).view(np.complex64)
+        np.add.at(self.weights.view(np.complex64).ravel(), pairs.ravel(), further.ravel())
 
     def _predict(self, contexts: np.ndarray, leaves: np.ndarray) -> tuple[np.ndarray, ...]:
         """Per level and token: rows of weights, the branches' odds, their sum, the one taken."""
         nodes = _NODES.take(leaves, axis=1)
-        rows = (contexts[:, None, :] ^ nodes).reshape(FEATURE_KINDS, -1)
-        odds = self._priors.take(nodes.ravel(), axis=0)
+        rows = contexts[:, None, :] ^ nodes
+        odds = self._priors.take(nodes, axis=0)
         for of_one_kind in rows:
             odds += self.weights.take(of_one_kind, axis=0)
         np.exp(odds.clip(-LOGIT_LIMIT, LOGIT_LIMIT, out=odds), out=odds)
-        chosen = np.arange(0, odds.size, BRANCHES) + _CHOICES.take(leaves, axis=1).ravel()
-        return rows, odds, np.einsum("ij->i", odds), chosen
+        firsts = np.arange(0, odds.size, BRANCHES).reshape(nodes.shape)
+        return rows, odds, np.einsum("lij->li", odds), firsts + _CHOICES.take(leaves, axis=1)
 
 
 def _contexts(leaves: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """For each kind of feature and each token, a row of the table. Ends come before a text."""
     last, second_last = np.roll(leaves, 1), np.roll(leaves, 2)
     second_last[starts] = END_LEAF
-    class_bigram, trigram = last // BRANCHES, last * LEAVES + second_last
-    bigram, skip_bigram = last, second_last
-    hashes = scramble(np.stack([class_bigram, bigram, trigram, skip_bigram]).astype(np.uint64))
-    slots = (hashes & np.uint64(ROWS_PER_KIND - 1)).view(np.int64)
-    return slots + np.arange(0, WEIGHT_ROWS, ROWS_PER_KIND)[:, None]
+    seen = {
+        "class_bigram": last // BRANCHES,
+        "bigram": last,
+        "trigram": last * LEAVES + second_last,
+        "skip": second_last,
+    }
+    rows = np.empty((len(seen), len(leaves)), np.int32)
+    for kind, name in enumerate(FEATURE_KINDS):
+        rows[kind] = scramble(seen[name].astype(np.uint64)) & np.uint64(ROWS_PER_KIND - 1)
+        rows[kind] += kind * ROWS_PER_KIND
+    return rows
