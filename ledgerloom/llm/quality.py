@@ -11,7 +11,7 @@ Shapes carry over to words and languages that the labels do not cover.
 
 import math
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
@@ -42,7 +42,8 @@ from ledgerloom.llm.words import (
 
 MAX_EXAMPLES = 50_000
 MIN_SCORE = 0.7
-# Each shard sends one copy of the weights back per sweep.
+# Each shard sends one copy of the weights per sweep, in blocks that the executors add up.
+BLOCKS = 32
 MAX_SHARDS = 8
 EXAMPLES_PER_SHARD = 4000
 PASSES_PER_SWEEP = 3
@@ -210,21 +211,36 @@ def _unpacked(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray, Indica
             yield batch["doc_id"][rows].to_numpy(), batch["label"][rows].to_numpy(), indicators
 
 
+def _summed(shards: DataFrame, function: Callable[[Batches], np.ndarray]) -> np.ndarray:
+    """The sum of the vectors that the function gives for the partitions; only it comes back."""
+
+    def in_blocks(batches: Batches) -> Batches:
+        for block, part in enumerate(np.array_split(function(batches).astype(np.float32), BLOCKS)):
+            yield pa.record_batch({"block": [block], "part": [part.tobytes()]})
+
+    def add(parts: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(part.as_buffer(), np.float32) for part in parts["part"])
+        return pa.table({"block": parts["block"][:1], "part": [total.tobytes()]})
+
+    schema = "block long, part binary"
+    by_block = map_batches(shards, in_blocks, schema).repartition(BLOCKS, "block").groupBy("block")
+    totals = by_block.applyInArrow(add, schema).toArrow().sort_by("block")
+    return raw_bytes(totals["part"].combine_chunks())[0].view(np.float32)
+
+
 def _log_count_ratios(examples: DataFrame) -> np.ndarray:
     """How much likelier each feature is under label 1 than under 0, with one count added."""
 
-    def count(batches: Batches) -> Batches:
+    def count(batches: Batches) -> np.ndarray:
         counts = np.zeros(2 * FEATURES, np.int32)
         for _, labels, (features, offsets) in _unpacked(batches):
             cells = np.repeat(labels, np.diff(offsets)) * FEATURES + features
             np.add.at(counts, cells, np.int32(1))
-        yield pa.record_batch({"counts": [counts.tobytes()]})
+        return counts
 
-    counts = np.ones((2, FEATURES))
-    for (shard,) in map_batches(examples, count, "counts binary").collect():
-        counts += np.frombuffer(shard, np.int32).reshape(counts.shape)
+    counts = _summed(examples, count).reshape(2, FEATURES) + 1
     negative, positive = counts / counts.sum(axis=1, keepdims=True)
-    return np.log(positive / negative).astype(np.float32)
+    return np.log(positive / negative)
 
 
 def _descend(
@@ -238,7 +254,7 @@ def _descend(
     """One sweep of dual coordinate descent in every shard, and the average of their outcomes."""
     shared = examples.sparkSession.sparkContext.broadcast((model, ids, duals))
 
-    def descend(batches: Batches) -> Batches:
+    def descend(batches: Batches) -> np.ndarray:
         start, all_ids, start_duals = shared.value
         weights, bias, alphas = start.weights.copy(), start.bias, start_duals.copy()
         order, seen = np.random.default_rng(seed), 0
@@ -255,18 +271,12 @@ def _descend(
                     weights[features[row]] += change * signs[row] * x
                     bias += change * signs[row]
                     alphas[places[row]] += change
-        outcome = [[seen], [weights.tobytes()], [bias], [alphas.tobytes()]]
-        yield pa.record_batch(outcome, names=["seen", "weights", "bias", "duals"])
+        return seen * np.concatenate([[1, bias], weights, alphas], dtype=np.float32)
 
-    schema = "seen long, weights binary, bias double, duals binary"
-    shards = [shard for shard in map_batches(examples, descend, schema).collect() if shard.seen]
+    totals = _summed(examples, descend)
     shared.destroy()
-    if not shards:
-        return model, duals
-    weights = np.mean([np.frombuffer(shard.weights, np.float32) for shard in shards], axis=0)
-    bias = float(np.mean([shard.bias for shard in shards]))
-    duals = np.mean([np.frombuffer(shard.duals) for shard in shards], axis=0)
-    return replace(model, weights=weights, bias=bias), duals
+    _, (bias,), weights, duals = np.split(totals / max(totals[0], 1), [1, 2, 2 + FEATURES])
+    return replace(model, weights=weights, bias=float(bias)), duals
 
 
 def _calibrated(model: QualityModel, held_back: DataFrame) -> QualityModel:
