@@ -27,6 +27,7 @@ from ledgerloom.llm.runtime import (
     Batches,
     byte_ranges,
     map_batches,
+    release_memory,
     ship_library,
     text_batches,
     workspace,
@@ -104,6 +105,7 @@ class QualityModel:
             model, margins = shared.value, np.empty(len(texts))
             for rows in byte_ranges(texts, BATCH_BYTES):
                 margins[rows] = model.margins(ngram_indicators(texts[rows]))
+            release_memory()
             return pa.array(_sigmoid(model.slope * margins + model.intercept))
 
         return quality_score(whole_text(text))

@@ -51,8 +51,20 @@ def _executors_have(spark: SparkSession, package: str) -> bool:
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """`mapInArrow` with a function that may use this library."""
+
+    def tidily(batches: Batches) -> Batches:
+        release_memory()
+        yield from function(batches)
+        release_memory()
+
     ship_library(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+    return rows.mapInArrow(tidily, schema)
+
+
+def release_memory() -> None:
+    """Hand freed memory back. Python workers outlive their tasks, and each would keep its peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def byte_ranges(values: pa.Array, limit: int) -> Iterator[slice]:

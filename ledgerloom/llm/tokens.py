@@ -19,7 +19,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from ledgerloom.llm.documents import decodable_texts
-from ledgerloom.llm.runtime import Batches, byte_ranges, map_batches, text_batches
+from ledgerloom.llm.runtime import Batches, byte_ranges, map_batches, release_memory, text_batches
 from ledgerloom.llm.words import raw_bytes, sums_between
 
 # Bytes of text whose chunks are looked up together, and bytes handed to the library in one call.
@@ -153,6 +153,7 @@ class ChunkEncoder:
     def _look_up(self, chunks: pa.Array) -> Iterator[tuple[pa.ListArray, pa.Array]]:
         """Run by run: the ids of the distinct chunks, and each chunk's place among those."""
         for run in byte_ranges(chunks, ENCODER_BATCH_BYTES + ENCODER_BATCH_BYTES // 4):
+            release_memory()
             encoded = chunks[run].dictionary_encode()
             yield self._ids_of(encoded.dictionary), encoded.indices
 
