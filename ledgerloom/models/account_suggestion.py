@@ -18,6 +18,8 @@ FEATURES = ["logical_acnt", *RULE_ATTRIBUTES]
 
 # A pattern starts out doubted, as if this many examples had contradicted it.
 DOUBT = 2
+# Above this many cases, their suggestions are joined by shuffle rather than broadcast.
+MAX_BROADCAST_CASES = 500_000
 
 
 def gl_account_suggestion(
@@ -47,6 +49,7 @@ def gl_account_suggestion(
         cases=cases.where(F.col("in_holdout") | unlabelled).select(*FEATURES, "rule_account"),
     )
     by_case = materialize(_with_case_id(suggestions).drop(*FEATURES), "suggestions")
+    by_case = by_case.hint("broadcast" if by_case.count() <= MAX_BROADCAST_CASES else "merge")
     lines = _with_case_id(journal).select("journal_id", "case_id", held_out.alias("held_out"))
     return (
         lines.join(by_case, "case_id")
@@ -72,8 +75,10 @@ def suggest_accounts(examples: DataFrame, cases: DataFrame) -> DataFrame:
         (F.max("count") / (F.sum("count") + doubt)).alias("confidence"),
     )
     best = F.max(F.struct(F.col("pattern") != 0, "confidence", "suggested_account"))
+    # Spark sizes both sides by their compressed cases, overlooking that each case has dozens of
+    # patterns. Left to itself, it would broadcast millions of rows.
     chosen = (
-        lookup_join(_with_patterns(cases), model, ["pattern", "is_exact"])
+        lookup_join(_with_patterns(cases), model.hint("merge"), ["pattern", "is_exact"])
         .groupBy("case_id")
         .agg(best.suggested_account.alias("suggested_account"), best.confidence.alias("confidence"))
     )

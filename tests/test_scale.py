@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import month_days
+from ledgerloom.models import account_suggestion
 from ledgerloom.operators import graphs, sequences
 from ledgerloom.operators.joins import groups_having, with_group_totals
 from ledgerloom.operators.sequences import Sequences
@@ -16,8 +17,8 @@ from ledgerloom.plans.journal.lines import batched_between
 from ledgerloom.registry import jobs
 from ledgerloom.sources.tables import read_table
 from ledgerloom.sqltext import sql_text
-from tests.rows import journal_line
-from tests.support import assert_matches_sql, final_plan, settings, write_table
+from tests.rows import catch_all_rule, journal_line
+from tests.support import assert_matches_sql, assert_same_rows, final_plan, settings, write_table
 
 ROW_COUNT = 90_000
 
@@ -131,6 +132,29 @@ def test_journal_lines_meet_their_suggestions_on_one_key(spark, sample_dir):
     assert re.search(r"Join \[case_id#\d+L\], \[case_id#\d+L\]", plan)
 
 
+def test_patterns_are_not_broadcast_however_small_their_cases_look(spark, tmp_path):
+    lines = [journal_line(n, reason_code=f"R{n}") for n in range(20)]
+    write_table(tmp_path, "journal_lines", lines)
+    cases = read_table(spark, tmp_path, "journal_lines").select(account_suggestion.FEATURES)
+    examples = cases.withColumn("rule_account", F.lit("1200"))
+    suggested = account_suggestion.suggest_accounts(examples, cases)
+    assert re.findall(r"(\w+Join) .*pattern#", final_plan(suggested)) == ["SortMergeJoin"]
+    assert [row[-2:] for row in suggested.collect()] == [("1200", 1.0)] * 20
+
+
+@pytest.mark.parametrize("limit, join", [(2, "BroadcastHashJoin"), (1, "SortMergeJoin")])
+def test_only_few_suggestions_are_broadcast(spark, tmp_path, monkeypatch, limit, join):
+    monkeypatch.setattr(account_suggestion, "MAX_BROADCAST_CASES", limit)
+    learned, unknown = {"batch_ts": datetime(2024, 9, 1)}, {"logical_acnt": None}
+    lines = [journal_line(1, **learned), *[journal_line(2)] * 2, journal_line(3, **unknown)]
+    write_table(tmp_path, "journal_lines", lines)
+    write_table(tmp_path, "gl_rules", [catch_all_rule("1200")])
+    suggested = jobs()["gl_account_suggestion"](spark, tmp_path)
+    plan = final_plan(suggested)
+    assert re.findall(r"\w+Join", plan) == [join] and "BuildLeft" not in plan
+    assert_same_rows(suggested.collect(), [(2, "1200", "1200", 1.0), (3, None, "1200", 1 / 3)])
+
+
 @pytest.mark.parametrize("job", ["combined_orders", "contract_lineages"])
 def test_graph_jobs_are_right_when_spread_over_tasks(spark, awkward_dir, monkeypatch, job):
     task_counts, contract = [], graphs._contract
