@@ -46,7 +46,8 @@ def release_due_revenue(store: Store, data_dir: str, run_date: date) -> None:
     if "postings" in store:
         earlier = store.read("postings").where(F.col("acct_type") == SALES)
         released = released.union(earlier.select("forecast_line_id"))
-    unreleased = due.join(released.distinct(), "forecast_line_id", "anti")
+    # These ids span the ledger's history, yet compress so well that Spark would broadcast them.
+    unreleased = due.join(released.distinct().hint("merge"), "forecast_line_id", "anti")
 
     kind = F.when(due_date < je_date.replace(day=1), "-C").otherwise("-R")
     is_debit = (F.col("acct_type") == DEFERRED_REVENUE) == (amount >= 0)

@@ -15,10 +15,15 @@ from ledgerloom.sources.tables import read_table
 
 
 def schedule_lines(items: DataFrame, lines: DataFrame, forecasts: Column) -> DataFrame:
-    """The undeleted lines of the given forecasts of the items, each once, with item columns."""
+    """The undeleted lines of the given forecasts of the items, each once, with item columns.
+
+    The join is by sort and merge. Spark takes a few columns of the compressed items for a small
+    table, and would otherwise hand every task the schedules of millions of items.
+    """
     numbers = F.explode(F.array_distinct(forecasts.forecast_no))
     schedules = items.withColumn("forecast_no", numbers).drop("status", "row_deleted")
-    return lines.where(alive("row_deleted")).join(schedules, ["rev_item_id", "forecast_no"])
+    live_lines = lines.where(alive("row_deleted"))
+    return live_lines.join(schedules.hint("merge"), ["rev_item_id", "forecast_no"])
 
 
 def active_schedule_lines(items: DataFrame, lines: DataFrame, *statuses: str) -> DataFrame:

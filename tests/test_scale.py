@@ -3,7 +3,8 @@
 import re
 import sys
 from collections import Counter
-from datetime import datetime
+from datetime import date, datetime
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,9 +16,10 @@ from ledgerloom.operators.joins import groups_having, with_group_totals
 from ledgerloom.operators.sequences import Sequences
 from ledgerloom.plans.journal.lines import batched_between
 from ledgerloom.registry import jobs
+from ledgerloom.sources.store import Draft
 from ledgerloom.sources.tables import read_table
 from ledgerloom.sqltext import sql_text
-from tests.rows import catch_all_rule, journal_line
+from tests.rows import catch_all_rule, entry, journal_line, revenue_item, schedule_line
 from tests.support import assert_matches_sql, assert_same_rows, final_plan, settings, write_table
 
 ROW_COUNT = 90_000
@@ -127,6 +129,30 @@ def test_one_orders_items_reach_the_scan_of_schedule_lines(spark, sample_dir, re
     assert re.search(r"forecast_lines.* PushedFilters: .*(In|EqualTo)\(rev_item_id", plan)
 
 
+def test_a_recognition_run_broadcasts_no_released_ids_or_schedules(spark, tmp_path, monkeypatch):
+    write_table(tmp_path, "revenue_items", [revenue_item(1)])
+    lines = [schedule_line(n, 1, 10, recognition_date=date(2024, 9 + n, 15)) for n in (1, 2, 3)]
+    write_table(tmp_path, "forecast_lines", lines)
+    write_table(tmp_path, "accounting_entries", [entry(1, 1, "D", 10, forecast_line_id=2)])
+    plans, append = [], Draft.append
+
+    def recording(draft, table, rows, partition_by):
+        plans.append(final_plan(rows))
+        return append(draft, table, rows, partition_by)
+
+    monkeypatch.setattr(Draft, "append", recording)
+    postings = jobs()["revenue_recognition_run"](spark, tmp_path)
+    assert [re.findall(r"\w+Join", plan) for plan in plans] == [["SortMergeJoin"] * 2] * 2
+    assert_same_rows([row[:2] for row in postings.collect()], product((1, 3), ("DR", "SALES")))
+
+
+def test_schedules_are_not_broadcast_however_small_their_items_look(spark, tmp_path):
+    write_table(tmp_path, "revenue_items", [revenue_item(1)])
+    write_table(tmp_path, "forecast_lines", [schedule_line(1, 1, 10)])
+    plan = final_plan(jobs()["recognition_status_totals"](spark, tmp_path))
+    assert re.findall(r"\w+Join", plan) == ["SortMergeJoin"]
+
+
 def test_journal_lines_meet_their_suggestions_on_one_key(spark, sample_dir):
     plan = final_plan(jobs()["gl_account_suggestion"](spark, sample_dir))
     assert re.search(r"Join \[case_id#\d+L\], \[case_id#\d+L\]", plan)
