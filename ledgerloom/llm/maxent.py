@@ -235,8 +235,7 @@ def _score_with_frequent_words(documents: DataFrame, model: LanguageModel) -> Da
         for batch in text_batches(batches, COUNTING_BATCH_BYTES // 2):
             words = split_words(pc.ascii_lower(batch["text"]))
             leaves, starts = classes.sequences(words)
-            found = frequent["count"].take(pc.index_in(words.spellings, frequent["word"]))
-            word_counts = found.fill_null(0).to_numpy()[words.codes]
+            word_counts = _counts_among(frequent, words.spellings)[words.codes]
             counts = np.insert(word_counts, words.offsets[1:], end_count)
             rare = np.flatnonzero(word_counts == 0)
             yield pa.record_batch(
@@ -260,6 +259,17 @@ def _score_with_frequent_words(documents: DataFrame, model: LanguageModel) -> Da
     return map_batches(ids_and_texts(documents), score, schema)
 
 
+def _counts_among(frequent: pa.Table, spellings: pa.Array) -> np.ndarray:
+    """The count of each distinct spelling, or 0 if it is not a frequent word.
+
+    Arrow builds a hash table on every call, so it gets the batch's words, which are the fewer.
+    """
+    places = pc.index_in(frequent["word"], spellings)
+    counts = np.zeros(len(spellings), np.int64)
+    counts[places.drop_null().to_numpy()] = frequent["count"].filter(places.is_valid()).to_numpy()
+    return counts
+
+
 def _sort_keys(spellings: pa.Array) -> np.ndarray:
     """The first eight bytes of each word as a number that sorts as the word does."""
     content, offsets = raw_bytes(spellings)

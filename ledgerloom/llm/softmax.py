@@ -19,12 +19,18 @@ WEIGHT_ROWS = len(FEATURE_KINDS) * ROWS_PER_KIND
 
 # The rows that one step uses stay in the processor's cache.
 TOKENS_PER_STEP = 512
+# Rows and rates do not depend on the weights, so they are worked out for many steps at a time.
+TOKENS_PER_PLAN = 64 * TOKENS_PER_STEP
 LEARNING_RATE = 1.0
 # A row starts as if it had been used this often, so that a single token cannot move it far.
 PRIOR_VISITS = 16
 LOGIT_LIMIT = 40
 
 _WHOLE_ROW = np.dtype((np.void, 4 * BRANCHES))
+_ROWS_PER_STEP = len(FEATURE_KINDS) * LEVELS * TOKENS_PER_STEP
+_FIRST_BRANCHES = BRANCHES * np.arange(LEVELS * TOKENS_PER_STEP)
+_PAIRS_PER_ROW = BRANCHES // 2
+_PLACES_IN_ROW = np.tile(np.arange(_PAIRS_PER_ROW), LEVELS * TOKENS_PER_STEP)
 _LEAVES_PER_BRANCH = BRANCHES ** np.arange(LEVELS)[::-1, None]
 _FIRST_NODES = (BRANCHES ** np.arange(LEVELS)[:, None] - 1) // (BRANCHES - 1)
 # For each level and leaf: the node at which a choice is made, and the branch that is chosen.
@@ -44,82 +50,162 @@ class FactoredSoftmax:
         by_node = [masses.reshape(-1, BRANCHES, size).sum(axis=2) for size in sizes]
         branches = np.concatenate(by_node) + np.finfo(np.float32).tiny
         self._priors = np.log(branches / branches.sum(axis=1, keepdims=True)).astype(np.float32)
-        self.weights = np.zeros((WEIGHT_ROWS, BRANCHES), np.float32)
+        self.weights = _zero_rows(WEIGHT_ROWS)
         self.visits = np.zeros(WEIGHT_ROWS)
 
+    def __setstate__(self, state: dict) -> None:
+        """Give a copied or unpickled model tables of its own, with the rows aligned again."""
+        vars(self).update(state, weights=_zero_rows(WEIGHT_ROWS), visits=state["visits"].copy())
+        self.weights[:] = state["weights"]
+
     def copy(self) -> Self:
         """A copy that can learn on its own."""
-        return copy.deepcopy(self)
+        return copy.copy(self)
 
     def log_odds(self, leaves: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """For each token, log10 of its leaf's probability in its context over the leaf's mass."""
-        contexts, chances = _contexts(leaves, starts), np.empty(len(leaves))
-        for first in range(0, len(leaves), TOKENS_PER_STEP):
-            step = slice(first, first + TOKENS_PER_STEP)
-            _, odds, totals, chosen = self._predict(contexts[:, step], leaves[step])
-            chances[step] = (odds.take(chosen) / totals).prod(axis=0, dtype=float)
-        return np.log10(chances / self.masses[leaves])
+        """For each token, log10 of its leaf's probability in its context over the leaf's mass.
+
+        Each distinct trigram is predicted once. They are sorted, so neighbours share many rows.
+        """
+        last, second_last = _histories(leaves, starts)
+        keys = (last * LEAVES + leaves) * LEAVES + second_last
+        trigrams, places = np.unique(keys, return_inverse=True)
+        log_odds = np.empty(len(trigrams))
+        for part in _slices(len(trigrams), TOKENS_PER_PLAN):
+            log_odds[part] = self._trigram_log_odds(trigrams[part])
+        return log_odds[places]
 
     def learn(self, leaves: np.ndarray, starts: np.ndarray) -> None:
-        """Take gradient steps on the tokens in random order, using each once.
+        """Take gradient steps on the tokens in random order, using each once."""
+        order = np.random.default_rng(len(leaves)).permutation(len(leaves))
+        last, second_last = _histories(leaves, starts)
+        space = _zero_rows(_ROWS_PER_STEP)
+        for part in _slices(len(order), TOKENS_PER_PLAN):
+            tokens = order[part]
+            contexts, targets = _contexts(last[tokens], second_last[tokens]), leaves[tokens]
+            steps = _slices(len(tokens), TOKENS_PER_STEP)
+            used = [_nodes_and_rows(contexts[:, step], targets[step]) for step in steps]
+            plan = self._visit([rows for _, rows in used])
+            for step, (nodes, rows), (rates, repeats) in zip(steps, used, plan):
+                weights = self._read(rows, space)
+                gradient, totals = self._predict(nodes, weights)
+                gradient /= _per_branch(-totals)
+                gradient.ravel()[_chosen(targets[step])] += 1
+                for of_one_kind in zip(rows, weights, rates, repeats):
+                    self._descend(gradient, *of_one_kind)
+
+    def _trigram_log_odds(self, trigrams: np.ndarray) -> np.ndarray:
+        last, leaves, second_last = np.unravel_index(trigrams, (LEAVES,) * 3)
+        contexts, space = _contexts(last, second_last), _zero_rows(_ROWS_PER_STEP)
+        chances = np.empty(len(leaves))
+        for step in _slices(len(leaves), TOKENS_PER_STEP):
+            nodes, rows = _nodes_and_rows(contexts[:, step], leaves[step])
+            odds, totals = self._predict(nodes, self._read(rows, space))
+            chosen = odds.take(_chosen(leaves[step])) / totals
+            chances[step] = chosen.reshape(LEVELS, -1).prod(axis=0, dtype=float)
+        return np.log10(chances / self.masses[leaves])
+
+    def _visit(self, steps: list[np.ndarray]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Count the steps' uses of rows. Per use: its rate, and if the step uses the row again.
 
         A row's rate falls with the root of its use so far, and with its use in the same step, so
         that a text which repeats one phrase cannot throw it off.
         """
-        order = np.random.default_rng(len(leaves)).permutation(len(leaves))
-        contexts, leaves = _contexts(leaves, starts).take(order, axis=1), leaves.take(order)
-        last_use = np.empty(WEIGHT_ROWS, np.int16)
-        for first in range(0, len(order), TOKENS_PER_STEP):
-            step = slice(first, first + TOKENS_PER_STEP)
-            rows, gradient, totals, chosen = self._predict(contexts[:, step], leaves[step])
-            gradient /= -totals[:, :, None]
-            gradient.ravel()[chosen] += 1
-
-            uses = np.arange(rows.size, dtype=np.int16)
-            last_use.put(rows, uses)
+        last_use, plan = np.empty(WEIGHT_ROWS, np.int16), []
+        numbers = np.arange(_ROWS_PER_STEP, dtype=np.int16)
+        for by_kind in steps:
+            rows, uses = by_kind.ravel(), numbers[: by_kind.size]
+            last_use[rows] = uses
             lasts = last_use.take(rows)
-            in_step = np.bincount(lasts.ravel()).take(lasts)
+            in_step = np.bincount(lasts).astype(float).take(lasts)
             visits = self.visits.take(rows) + in_step
-            self.visits.put(rows, visits)
+            self.visits[rows] = visits
             rates = 1 / (np.sqrt(visits + PRIOR_VISITS) / LEARNING_RATE + in_step)
-            changes = (rates.astype(np.float32)[..., None] * gradient).reshape(-1, BRANCHES)
-            self._add(rows.ravel(), changes, np.flatnonzero(lasts.ravel() != uses))
-
-    def _add(self, rows: np.ndarray, changes: np.ndarray, repeats: np.ndarray) -> None:
-        """Add changes to rows of weights. `repeats` are the uses of a row that are not its last.
+            shape = by_kind.shape
+            plan.append((rates.astype(np.float32).reshape(shape), (lasts != uses).reshape(shape)))
+        return plan
+
+    def _descend(
+        self,
+        gradient: np.ndarray,
+        rows: np.ndarray,
+        weights: np.ndarray,
+        rates: np.ndarray,
+        is_repeat: np.ndarray,
+    ) -> None:
+        """Move the rows, which hold `weights`, along the gradient.
 
         Writing whole rows is fast but keeps only a row's last change. The others are scattered
         afterwards, as complex numbers, which moves two weights at a time.
         """
-        updated = self.weights.take(rows, axis=0) + changes
-        self.weights.view(_WHOLE_ROW).put(rows, updated.view(_WHOLE_ROW))
-        pairs = rows.take(repeats)[:, None] * (BRANCHES // 2) + np.arange(BRANCHES // 2)
+        changes = _per_branch(rates)
+        changes *= gradient
+        weights += changes
+        self.weights.view(_WHOLE_ROW).ravel()[rows] = weights.view(_WHOLE_ROW).ravel()
+        (repeats,) = is_repeat.nonzero()
+        pairs = (rows.take(repeats) * _PAIRS_PER_ROW).repeat(_PAIRS_PER_ROW)
+        pairs += _PLACES_IN_ROW[: len(pairs)]
         further = changes.take(repeats, axis=0).view(np.complex64)
-        np.add.at(self.weights.view(np.complex64).ravel(), pairs.ravel(), further.ravel())
+        np.add.at(self.weights.view(np.complex64).ravel(), pairs, further.ravel())
 
-    def _predict(self, contexts: np.ndarray, leaves: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Per level and token: rows of weights, the branches' odds, their sum, the one taken."""
-        nodes = _NODES.take(leaves, axis=1)
-        rows = contexts[:, None, :] ^ nodes
+    def _read(self, rows: np.ndarray, space: np.ndarray) -> np.ndarray:
+        """The rows' weights, in `space`. Numpy writes straight there unless it checks bounds."""
+        out = space[: rows.size].reshape(*rows.shape, BRANCHES)
+        return self.weights.take(rows, axis=0, out=out, mode="clip")
+
+    def _predict(self, nodes: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each choice, the branches' odds and their sum."""
         odds = self._priors.take(nodes, axis=0)
-        for of_one_kind in rows:
-            odds += self.weights.take(of_one_kind, axis=0)
+        for of_one_kind in weights:
+            odds += of_one_kind
         np.exp(odds.clip(-LOGIT_LIMIT, LOGIT_LIMIT, out=odds), out=odds)
-        firsts = np.arange(0, odds.size, BRANCHES).reshape(nodes.shape)
-        return rows, odds, np.einsum("lij->li", odds), firsts + _CHOICES.take(leaves, axis=1)
+        return odds, np.einsum("ij->i", odds)
+
 
+def _zero_rows(count: int) -> np.ndarray:
+    """Rows that each fill one cache line. As numpy places them, each would straddle two."""
+    memory = np.zeros((count + 1) * _WHOLE_ROW.itemsize, np.uint8)
+    offset = -memory.ctypes.data % _WHOLE_ROW.itemsize
+    return np.ndarray((count, BRANCHES), np.float32, memory, offset)
 
-def _contexts(leaves: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """For each kind of feature and each token, a row of the table. Ends come before a text."""
+
+def _per_branch(values: np.ndarray) -> np.ndarray:
+    """Each value once for every branch. On rows this short, that beats broadcasting."""
+    return values.repeat(BRANCHES).reshape(-1, BRANCHES)
+
+
+def _slices(length: int, size: int) -> list[slice]:
+    return [slice(first, first + size) for first in range(0, length, size)]
+
+
+def _nodes_and_rows(contexts: np.ndarray, leaves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens' choices, level after level: their nodes and, per kind of feature, their rows."""
+    nodes = _NODES.take(leaves, axis=1)
+    return nodes.ravel(), (contexts[:, None, :] ^ nodes).reshape(len(contexts), -1)
+
+
+def _chosen(leaves: np.ndarray) -> np.ndarray:
+    """Where the branch taken at each choice is among all the choices' odds."""
+    return _FIRST_BRANCHES[: LEVELS * len(leaves)] + _CHOICES.take(leaves, axis=1).ravel()
+
+
+def _histories(leaves: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The last leaf before each token, and the second last. Ends come before a text."""
+    leaves = leaves.astype(np.int64, copy=False)
     last, second_last = np.roll(leaves, 1), np.roll(leaves, 2)
     second_last[starts] = END_LEAF
+    return last, second_last
+
+
+def _contexts(last: np.ndarray, second_last: np.ndarray) -> np.ndarray:
+    """For each kind of feature and each token, a row of the table."""
     seen = {
         "class_bigram": last // BRANCHES,
         "bigram": last,
         "trigram": last * LEAVES + second_last,
         "skip": second_last,
     }
-    rows = np.empty((len(seen), len(leaves)), np.int32)
+    rows = np.empty((len(seen), len(last)), np.intp)
     for kind, name in enumerate(FEATURE_KINDS):
         rows[kind] = scramble(seen[name].astype(np.uint64)) & np.uint64(ROWS_PER_KIND - 1)
         rows[kind] += kind * ROWS_PER_KIND

@@ -1,6 +1,7 @@
 """The language model: exact counts, a proper distribution, and gains on held-out texts."""
 
 import math
+import pickle
 import zlib
 from collections import Counter
 
@@ -8,11 +9,15 @@ import numpy as np
 import pytest
 
 from ledgerloom.llm import maxent
+from ledgerloom.llm import softmax as arithmetic
 from ledgerloom.llm.maxent import score_documents, train_language_model
 from ledgerloom.llm.queries import language_model_scores
 from ledgerloom.llm.softmax import END_LEAF, LEAVES, FactoredSoftmax
+from ledgerloom.llm.words import scramble
 from tests.llm.corpus import documents, odd_rows, sample_rows
 
+ROWS_PER_TOKEN = len(arithmetic.FEATURE_KINDS) * arithmetic.LEVELS
+
 
 def tokens(text):
     return [*(text or "").encode().lower().split(), None]
@@ -71,6 +76,78 @@ def test_probabilities_after_a_context_sum_to_one():
     assert 10**log_odds @ softmax.masses == pytest.approx(1, abs=1e-4)
 
 
+def count_reads(softmax):
+    """A list that gets the number of rows of each read from the model's weights."""
+    reads = []
+
+    class CountedRows(np.ndarray):
+        def take(self, rows, **options):
+            reads.append(rows.size)
+            return np.asarray(self).take(rows, **options)
+
+    softmax.weights = softmax.weights.view(CountedRows)
+    return reads
+
+
+def test_training_reads_the_weights_once_per_use():
+    softmax = FactoredSoftmax(np.ones(LEAVES))
+    reads = count_reads(softmax)
+    softmax.learn(np.arange(LEAVES), np.array([0]))
+    assert sum(reads) == softmax.visits.sum() == LEAVES * ROWS_PER_TOKEN
+
+
+def test_scoring_predicts_a_repeated_trigram_once():
+    softmax, text = FactoredSoftmax(np.ones(LEAVES)), np.array([7, 263, 7, 4000, END_LEAF])
+    softmax.learn(text, np.array([0]))
+    alone, reads = softmax.log_odds(text, np.array([0])), count_reads(softmax)
+    together = softmax.log_odds(np.tile(text, 300), len(text) * np.arange(300))
+    assert np.array_equal(together, np.tile(alone, 300))
+    assert sum(reads) == len(text) * ROWS_PER_TOKEN
+
+
+def test_copies_are_independent_and_keep_each_row_in_one_cache_line():
+    softmax = FactoredSoftmax(np.ones(LEAVES))
+    softmax.learn(np.arange(LEAVES), np.array([0]))
+    assert softmax.weights.ctypes.data % 64 == 0
+    for other in softmax.copy(), pickle.loads(pickle.dumps(softmax)):
+        assert other.weights.ctypes.data % 64 == 0
+        for own, copied in (softmax.weights, other.weights), (softmax.visits, other.visits):
+            assert np.array_equal(own, copied) and not np.shares_memory(own, copied)
+
+
+def test_learning_and_scoring_equal_plain_gradient_descent():
+    rng, size = np.random.default_rng(2), arithmetic.TOKENS_PER_PLAN + 700
+    leaves = np.append(rng.integers(0, 64, size - 1) ** 2, END_LEAF)
+    last, second_last = np.append(END_LEAF, leaves[:-1]), np.append([END_LEAF] * 2, leaves[:-2])
+    features = np.array([last // 16, last, last * LEAVES + second_last, second_last], np.uint64)
+    contexts = (scramble(features) % arithmetic.ROWS_PER_KIND).astype(int)
+    contexts += arithmetic.ROWS_PER_KIND * np.arange(4)[:, None]
+    rows = contexts[:, None] ^ np.array([0 * leaves, 1 + leaves // 256, 17 + leaves // 16])
+    wanted = np.eye(16)[np.array([leaves // 256, leaves // 16 % 16, leaves % 16])]
+    weights, visits = np.zeros((arithmetic.WEIGHT_ROWS, 16)), np.zeros(arithmetic.WEIGHT_ROWS)
+
+    def chances(used):
+        odds = np.exp(weights[used].sum(axis=0))
+        return odds / odds.sum(axis=-1, keepdims=True)
+
+    order = np.random.default_rng(size).permutation(size)
+    for first in range(0, size, arithmetic.TOKENS_PER_STEP):
+        step = order[first : first + arithmetic.TOKENS_PER_STEP]
+        used = rows[:, :, step]
+        uses = np.bincount(used.ravel(), minlength=len(visits))
+        visits += uses
+        damping = np.sqrt(visits[used] + arithmetic.PRIOR_VISITS) / arithmetic.LEARNING_RATE
+        gradient = wanted[:, step] - chances(used)
+        np.add.at(weights, used, gradient / (damping + uses[used])[..., None])
+
+    softmax, text = FactoredSoftmax(np.ones(LEAVES)), (leaves.astype(np.int32), np.array([0]))
+    softmax.learn(*text)
+    expected = np.log10((chances(rows) * wanted).sum(axis=-1)).sum(axis=0)
+    assert np.array_equal(softmax.visits, visits)
+    assert np.abs(softmax.weights - weights).max() < 1e-5
+    assert np.abs(softmax.log_odds(*text) - expected).max() < 1e-5
+
+
 def test_empty_tables(spark):
     model = train_language_model(documents(spark, []), mixing_steps=1)
     assert score_documents(documents(spark, []), model).count() == 0
