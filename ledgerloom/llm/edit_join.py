@@ -74,51 +74,52 @@ def banded_edit_distance(first: Column, second: Column, max_edits: int) -> Colum
     return _let(F.array(F.length(first), F.length(second)), between_common_ends)
 
 
-def _with_keys(lines: DataFrame, max_edits: int, *, located: bool = False) -> DataFrame:
-    """Add `keys`: first the line's own `max_edits + 1` segments, then its other probes.
+def _probes(lines: DataFrame, max_edits: int) -> DataFrame:
+    """A row for each probe of a line: its `key`, and the `start` and `width` of its substring.
 
-    If `located`, each is a struct of the `key` and the `start` and `width` of its substring.
+    `is_own` marks the `max_edits + 1` probes that are the line's own segments.
 
     All segments of a line have one width, which is part of their keys. Widths are rounded to three
     binary digits, so lines of nearly the same length mostly share a layout and one set of probes.
     The last segment is taken from the line's end. An untouched segment can always be found with at
     most as many edits before and after it as there are segments, which limits its shift.
+
+    The key is computed after the rows are made. Exploding an array of keys would have Spark copy
+    every key's expression into a filter, whose generated code can fill the heap as it is compiled.
     """
 
-    def width(length: Column) -> Column:
+    def rounded_width(length: Column) -> Column:
         exact = F.greatest(F.floor(length / (max_edits + 1)), F.lit(1))
         unit = F.pow(2, F.greatest(F.floor(F.log2(exact)) - 2, F.lit(0)))
         return (F.floor(exact / unit) * unit).cast("int")
 
-    def keys(width: Column) -> Column:
-        def segment(number: int, shift: int = 0) -> Column:
-            is_last = number == max_edits
-            start = 1 + (F.col("length") - width if is_last else number * width + shift)
-            key = F.xxhash64(width, F.lit(number), F.substr("line", start, width))
-            place = start.alias("start"), width.alias("width")
-            return F.struct(key.alias("key"), *place) if located else key
-
-        shifted = (
-            segment(number, shift)
-            for number in range(max_edits)
-            for shift in range(-min(number, max_edits - number), number + 1)
-            if shift
-        )
-        return F.array(*map(segment, range(max_edits + 1)), *shifted)
-
+    places = [
+        F.struct(F.lit(number).alias("number"), F.lit(shift).alias("shift"))
+        for number in range(max_edits + 1)
+        for shift in range(-min(number, max_edits - number), number + 1)
+        if number < max_edits or not shift
+    ]
+    length, width, number, shift = map(F.col, ("length", "width", "number", "shift"))
     own, narrower = F.col("own_width"), F.col("narrower_width")
-    length = F.col("length")
-    widths = {"own_width": width(length), "narrower_width": width(length - max_edits)}
-    further = F.when(narrower != own, keys(narrower)).otherwise(F.array())
-    return lines.withColumns(widths).withColumn("keys", F.concat(keys(own), further))
+    widths = F.when(narrower != own, F.array(own, narrower)).otherwise(F.array(own))
+    start = 1 + F.when(number == max_edits, length - width).otherwise(number * width + shift)
+    key = F.xxhash64(width, number, F.substr("line", "start", width)).alias("key")
+    is_own = ((F.col("layout") == 0) & (shift == 0)).alias("is_own")
+    return (
+        lines.withColumn("own_width", rounded_width(length))
+        .withColumn("narrower_width", rounded_width(length - max_edits))
+        .select("*", F.posexplode(widths).alias("layout", "width"))
+        .select("*", F.inline(F.array(*places)))
+        .withColumn("start", start)
+        .select(*lines.columns, key, "start", "width", is_own)
+    )
 
 
 def _sharing_a_segment(lines: DataFrame, max_edits: int, keep: Keep) -> DataFrame:
     """The lines with a key under which one line finds another. No text is shuffled to tell."""
     keyed = lines.withColumn("line_key", F.xxhash64("line"))
-    stored = keep(_with_keys(keyed, max_edits).select("line_key", "keys"))
-    entries = stored.select("line_key", F.posexplode("keys").alias("place", "key"))
-    is_shared = (F.min("line_key") != F.max("line_key")) & (F.min("place") <= max_edits)
+    entries = keep(_probes(keyed, max_edits).select("line_key", "key", "is_own"))
+    is_shared = (F.min("line_key") != F.max("line_key")) & F.bool_or("is_own")
     keys = entries.groupBy("key").agg(is_shared.alias("is_shared"))
     shared = keep(keys.where("is_shared").select("key"))
     wanted = entries.join(broadcast_if_few(shared), "key", "semi").select("line_key").distinct()
@@ -129,31 +130,28 @@ def _candidates(lines: DataFrame, max_edits: int, keep: Keep) -> DataFrame:
     """Pairs in which the longer line finds the shorter, and lengths and bigrams allow a match.
 
     At each level `line` is what is left of the `whole` line, and `scope` the crowded key above.
+    Only the few keys that need more than one tile are listed, which spares the entries a shuffle.
     """
     whole = F.struct("length", "digest", "bigrams").alias("whole")
     lines = lines.select("line", "length", whole)
     lines, found = lines.withColumns({"scope": _long(0), "is_indexed": F.lit(True)}), []
     while True:
-        entries = (
-            _with_keys(lines, max_edits, located=True)
-            .select("*", F.posexplode("keys").alias("place", "segment"))
-            .select(
-                "whole",
-                F.xxhash64("scope", "segment.key").alias("key"),
-                (F.col("is_indexed") & (F.col("place") <= max_edits)).alias("is_indexed"),
-                F.overlay("line", F.lit(""), "segment.start", "segment.width").alias("line"),
-                (F.col("length") - F.col("segment.width")).alias("length"),
-            )
+        entries = _probes(lines, max_edits).select(
+            "whole",
+            F.xxhash64("scope", "key").alias("key"),
+            (F.col("is_indexed") & F.col("is_own")).alias("is_indexed"),
+            F.overlay("line", F.lit(""), "start", "width").alias("line"),
+            (F.col("length") - F.col("width")).alias("length"),
         )
         sizes = entries.where("is_indexed").groupBy("key").agg(
             F.ceil(F.count("*") / LINES_PER_TILE).alias("tiles"),
             ((F.count("*") > CROWDED_SEGMENT) & (F.min("length") > max_edits)).alias("is_crowded"),
         )
-        sizes = keep(sizes)
-        found.append(_meetings(entries, sizes.where(~F.col("is_crowded")), max_edits))
-        if sizes.where("is_crowded").isEmpty():
+        large = keep(sizes.where((F.col("tiles") > 1) | F.col("is_crowded")))
+        found.append(_meetings(entries, large, max_edits))
+        if large.where("is_crowded").isEmpty():
             return reduce(DataFrame.union, found).distinct()
-        crowd = entries.join(sizes.where("is_crowded"), "key", "semi")
+        crowd = entries.join(large.where("is_crowded"), "key", "semi")
         crowd = crowd.where(F.col("length") > max_edits).withColumnRenamed("key", "scope")
         lines = keep(_without_common_ends(crowd, max_edits))
 
@@ -174,9 +172,17 @@ def _without_common_ends(lines: DataFrame, max_edits: int) -> DataFrame:
     return lookup_join(lines, ends, ["scope"]).withColumns(middles).select(lines.columns)
 
 
-def _meetings(entries: DataFrame, tiling: DataFrame, max_edits: int) -> DataFrame:
-    """The candidates under each key. Its indexed lines lie in tiles, and a probe visits each."""
-    tiled = entries.select("key", "whole", "is_indexed").join(tiling, "key")
+def _meetings(entries: DataFrame, large: DataFrame, max_edits: int) -> DataFrame:
+    """The candidates under each key that is not crowded.
+
+    Its indexed lines lie in one tile unless it is among the `large`, and a probe visits each tile.
+    """
+    tiled = (
+        entries.select("key", "whole", "is_indexed")
+        .join(large, "key", "left")
+        .fillna({"tiles": 1, "is_crowded": False})
+        .where(~F.col("is_crowded"))
+    )
     own_tile = F.pmod(F.hash("whole"), F.col("tiles")).alias("tile")
     every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile")
     index = tiled.where("is_indexed").select("key", own_tile, F.col("whole").alias("src"))

@@ -13,7 +13,7 @@ from ledgerloom.llm.edit_join import banded_edit_distance, edit_join
 from ledgerloom.llm.line_dedup import deduplicate_lines, least_connected
 from ledgerloom.llm.runtime import workspace
 from tests.llm.corpus import documents, odd_rows, smallest_reachable
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, settings
 
 
 def distance(a, b, most):
@@ -66,6 +66,20 @@ def test_lines_of_one_template_are_segmented_again(spark, monkeypatch):
     assert_all_pairs_found(spark, [*lines, lines[0][1:], lines[1] + "!"], 2)
 
 
+@pytest.mark.parametrize("max_edits, broadcast_limit", [(2, "10m"), (4, "-1")])
+def test_the_join_generates_no_code_too_large_to_compile(
+    spark, monkeypatch, max_edits, broadcast_limit
+):
+    monkeypatch.setattr(join_module, "LINES_PER_TILE", 3)
+    lines = [line for family in families(7, range(20, 60, 2), 6) for line in family]
+    must_compile = {
+        "spark.sql.codegen.fallback": "false",
+        "spark.sql.autoBroadcastJoinThreshold": broadcast_limit,
+    }
+    with settings(spark, must_compile):
+        assert_all_pairs_found(spark, lines, max_edits)
+
+
 def assert_all_pairs_found(spark, lines, max_edits):
     long_enough = {line for line in lines if len(line) > max_edits}
     expected = [
