stream_journal_ingest: shuffle whole lines once

Symptom: Ingesting 2.26 million journal lines (34 MB) wrote 476 MB of shuffle and read 680 MB.
Evidence: A batch of a million lines was shuffled whole three times: to drop copies (86 MB), to join it with the stored ids (93 MB) and to sort it (81 MB).
Fix: The sort's shuffle now also drops copies and lines that are already stored, and the join with the stored ids carries three columns. A batch flooded with copies of one line is still made distinct first, so that they do not meet in one task.
Effect: at 1 GB of input CPU 1082 -> 772 s, shuffle 5.15 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 1.49 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 707 -> 218 MB; at 6 GB of input CPU 4000 -> 2730 s, shuffle 30.16 -> 8.98 GB, spill 6.66 -> 0.00 GB, read 7.11 -> 8.47 GB, longest task 54 -> 17 s, peak JVM execution memory of a task 885 -> 403 MB; with hot keys, at 1 GB of input CPU 1095 -> 658 s, shuffle 4.33 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 1.40 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 307 -> 218 MB.

@@ -14,6 +14,7 @@ from ledgerloom.operators.joins import lookup_join, within_range_of
 from ledgerloom.operators.rules import RuleIndex
 from ledgerloom.plans.ledger.rules import ledger_rules, with_account, with_ledger_columns
 from ledgerloom.plans.tax.postings import MATCH_KEY, charge_and_tax_lines, charge_and_tax_postings
+from ledgerloom.sources.scratch import working_tables
 from ledgerloom.sources.store import Draft, Store
 from ledgerloom.sources.tables import read_table
 from ledgerloom.streaming.runner import INCREMENTS, append_unseen, catch_up, landed_stream
@@ -21,6 +22,9 @@ from ledgerloom.streaming.runner import INCREMENTS, append_unseen, catch_up, lan
 # Copies of a line agree in all of these, and a charge agrees with its taxes in month and day.
 _PLACE = ("batch_month", "batch_day", "journal_id")
 
+# Copies of a line are sorted by one task. More than this many are worth dropping beforehand.
+MAX_SORTED_COPIES = 1000
+
 
 def with_batch_month(journal: DataFrame) -> DataFrame:
     """Add `batch_month` and `batch_day`, by which these jobs lay out the lines they remember."""
@@ -55,7 +59,11 @@ def ingest_lines(draft: Draft, batch: DataFrame) -> None:
             F.max("last_journal_id").alias("last_journal_id"),
         )
 
-    new, _ = _append_lines(draft, "lines", batch.distinct(), batch)
+    with working_tables(draft.spark, "days") as keep:
+        days = keep(_ends_of_days(batch))
+        flooded = days.where(F.col("most_copies") > MAX_SORTED_COPIES)
+        lines = batch if flooded.isEmpty() else keep(batch.distinct())
+        new, _ = _append_lines(draft, "lines", lines, days, drop_copies=True)
     totals = new.groupBy(*day).agg(
         F.count("*").alias("line_count"),
         *debit_and_credit_totals(),
@@ -161,7 +169,23 @@ def _pairs(charges_from: DataFrame, taxes_from: DataFrame) -> DataFrame:
     )
 
 
+def _ends_of_days(batch: DataFrame) -> DataFrame:
+    """Each day's least and greatest `journal_id`, and the `most_copies` that any of its lines has.
+
+    These rows span the same days and ids as the batch, so they stand in for it in a search.
+    """
+    ends = F.array(F.min("journal_id"), F.max("journal_id"))
+    return (
+        batch.groupBy("batch_day", "journal_id")
+        .count()
+        .groupBy("batch_day")
+        .agg(F.explode(ends).alias("journal_id"), F.max("count").alias("most_copies"))
+        .withColumn("batch_month", month_label("batch_day"))
+    )
+
+
 def _append_lines(
-    draft: Draft, table: str, lines: DataFrame, batch: DataFrame
+    draft: Draft, table: str, lines: DataFrame, batch: DataFrame, *, drop_copies: bool = False
 ) -> tuple[DataFrame, DataFrame]:
-    return append_unseen(draft, table, lines, ["journal_id"], batch.select(*_PLACE))
+    places = batch.select(*_PLACE)
+    return append_unseen(draft, table, lines, ["journal_id"], places, drop_copies=drop_copies)

@@ -2,11 +2,14 @@
 
 import math
 from collections.abc import Callable
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerloom.operators.joins import narrowed_to, within_range_of
+from ledgerloom.operators.joins import lookup_join, narrowed_to, within_range_of
 from ledgerloom.sources.files import is_folder, join_path
 from ledgerloom.sources.fingerprints import table_fingerprint
 from ledgerloom.sources.store import Draft, Store
@@ -94,7 +97,13 @@ def catch_up(stream: DataFrame, store: Store, apply: ApplyBatch) -> None:
 
 
 def append_unseen(
-    draft: Draft, table: str, rows: DataFrame, keys: list[str], places: DataFrame
+    draft: Draft,
+    table: str,
+    rows: DataFrame,
+    keys: list[str],
+    places: DataFrame,
+    *,
+    drop_copies: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
     """Of rows with distinct keys, append those whose key the table lacks.
 
@@ -102,20 +111,49 @@ def append_unseen(
     the table's partition, such as the month, a section of that, such as the day, and an id. Rows
     are stored in that order, so the search reads only the batch's sections and range of ids.
     Returns the added rows, and at least what those sections held before.
+
+    With `drop_copies`, rows may also be equal; those meet in one task and are appended once. The
+    keys must then be among the columns of `places`.
     """
     partition_by, section, id_column = order = places.columns
     if table in draft:
         partitions = {str(value) for (value,) in places.select(partition_by).distinct().collect()}
         earlier = narrowed_to(draft.read(table, partitions), places, section)
         seen = within_range_of(earlier, places, id_column)
-        rows = rows.join(seen, keys, "anti").select(rows.columns)
     else:
-        earlier = rows.where("false")
-    added = draft.append(table, rows.orderBy(*order), partition_by)
+        earlier = seen = rows.where("false")
+    if drop_copies:
+        # The stored keys grow with the table, however small their files look, so none is broadcast.
+        redelivered = lookup_join(rows.select(order), seen.select(keys).hint("merge"), keys, "semi")
+        unseen = _distinct_in_order(rows, order, without=redelivered)
+    else:
+        unseen = rows.join(seen, keys, "anti").select(rows.columns).orderBy(*order)
+    added = draft.append(table, unseen, partition_by)
     draft.merge_small_files(table, order, partition_by)
     return added, earlier
 
 
+def _distinct_in_order(rows: DataFrame, order: list[str], without: DataFrame) -> DataFrame:
+    """The distinct rows, sorted, but for those that agree in `order` with a row of `without`.
+
+    One shuffle is enough, as the sort puts a row next to its copies and to its match in `without`.
+    """
+    others = [column for column in rows.columns if column not in order]
+    place = Window.partitionBy(*order).orderBy(F.desc("_unwanted"), *others)
+    so_far = place.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    is_wanted = F.first("_unwanted").over(so_far).isNull()
+    as_before = [F.lag(column).over(place).eqNullSafe(F.col(column)) for column in others]
+    is_copy = reduce(and_, as_before, F.row_number().over(place) > 1)
+    return (
+        rows.unionByName(without.withColumn("_unwanted", F.lit(True)), allowMissingColumns=True)
+        .repartitionByRange(*order)
+        .withColumn("_kept", is_wanted & ~is_copy)
+        .where("_kept")
+        .select(rows.columns)
+        .sortWithinPartitions(*order)
+    )
+
+
 def _watch(folder: str, like: DataFrame, increments: int) -> DataFrame:
     spark = like.sparkSession
     file_count = len(spark.read.schema(like.schema).parquet(folder).inputFiles())

@@ -9,7 +9,7 @@ from ledgerloom.codes import POSITION_ACCOUNTS
 from ledgerloom.sources import store
 from ledgerloom.sources.files import create_text
 from ledgerloom.sources.schemas import SCHEMAS
-from ledgerloom.sources.store import Store
+from ledgerloom.sources.store import Draft, Store
 from ledgerloom.sources.tables import read_table
 from ledgerloom.sqltext import sql_text
 from ledgerloom.streaming.contracts import stream_autorenewal_watch
@@ -30,6 +30,7 @@ from tests.support import (
     deliver,
     frame,
     rows_scanned,
+    settings,
     stop_before_commit,
     write_table,
 )
@@ -156,6 +157,69 @@ def test_a_batch_does_not_read_the_earlier_days_of_its_month(spark):
     assert rows_scanned(searched) == 50
 
 
+def ingest(tables, lines):
+    """Apply the lines as one micro-batch."""
+    with tables.commit() as draft:
+        ingest_lines(draft, with_batch_month(frame(tables.spark, SCHEMAS["journal_lines"], lines)))
+
+
+@pytest.fixture
+def shuffled(monkeypatch):
+    """For each append of the test, how many rows go into each shuffle of whole journal lines."""
+    appends, append = [], Draft.append
+
+    def counts(node):
+        if node.nodeName().endswith("QueryStage"):
+            yield from counts(node.plan())
+        if node.nodeName() == "Exchange" and "channel_code" in node.output().toString():
+            yield node.metrics().apply("shuffleRecordsWritten").value()
+        for number in range(node.children().size()):
+            yield from counts(node.children().apply(number))
+
+    def recording(draft, table, rows, partition_by):
+        rows.collect()
+        appends.append(list(counts(rows._jdf.queryExecution().executedPlan().executedPlan())))
+        return append(draft, table, rows, partition_by)
+
+    monkeypatch.setattr(Draft, "append", recording)
+    return appends
+
+
+def test_arriving_lines_are_shuffled_once_and_stored_in_order(spark, shuffled):
+    tables = Store(spark)
+    lines = [journal_line(n, batch_ts=datetime(2024, 10, 1 + n % 5)) for n in range(60)]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        ingest(tables, lines[:40] * 2)
+        ingest(tables, lines[30:] * 2)
+    assert [len(shuffles) for shuffles in shuffled] == [1, 1]
+    assert sorted(row.journal_id for row in tables.read("lines").collect()) == list(range(60))
+    for file in tables.files("lines"):
+        stored = spark.read.parquet(file).select("batch_day", "journal_id").collect()
+        assert stored == sorted(stored)
+
+
+def test_a_flood_of_copies_is_dropped_before_it_meets_in_one_task(spark, shuffled):
+    tables = Store(spark)
+    for number in (2, 3):
+        ingest(tables, [journal_line(1)] * 5000 + [journal_line(number)])
+        assert max(shuffled[-1]) < 1000
+    assert sorted(row.journal_id for row in tables.read("lines").collect()) == [1, 2, 3]
+
+
+def test_only_equal_lines_are_copies_but_a_stored_id_is_not_stored_again(spark):
+    tables, next_day = Store(spark), datetime(2024, 10, 8)
+    unequal = [journal_line(1), journal_line(1, reason_code=""), journal_line(1, reason_code=" ")]
+    no_id, no_time = journal_line(None), journal_line(3, batch_ts=None, logical_acnt=None)
+    first = [*unequal, journal_line(2), no_id, no_time]
+    altered = [journal_line(1, activity_amt=None), journal_line(2, batch_ts=next_day)]
+    for lines in ([], first * 2, [], [*altered, no_id, journal_line(4)]):
+        ingest(tables, lines)
+    assert_same_rows(
+        tables.read("lines").drop("batch_month", "batch_day").collect(),
+        frame(spark, SCHEMAS["journal_lines"], [*first, no_id, journal_line(4)]).collect(),
+    )
+
+
 def test_a_store_that_lost_its_stream_checkpoint_is_refused(spark, tmp_path):
     deliver(tmp_path, "invoice_lines", [invoice_line(1, 7, 1)])
     with Store(spark, tmp_path / "out").commit() as draft:
