@@ -38,7 +38,7 @@ def marked_links(versions: DataFrame, counts_by_item: Column) -> DataFrame:
 
 def merge_review(
     draft: Draft,
-    obligations: DataFrame,
+    obligations: DataFrame | None,
     versions: DataFrame,
     year: int,
     valuation_date: date,
@@ -48,7 +48,8 @@ def merge_review(
 
     The review reads and updates the stored table, to which it first adds the given obligations
     that it lacks. An excluded line is no longer a candidate, so it keeps its marks and never gets
-    the reason twice. Only files that hold a newly excluded line are rewritten.
+    the reason twice. Only files that hold a newly excluded line are rewritten. `obligations` may
+    be None if the table is known to lack none.
     """
     reason = F.concat_ws("; ", F.nullif("source_reason", F.lit("")), F.lit(REASON))
     marks = dict(zip(_MARKS, (F.lit("Y"), F.lit("Y"), reason))) | further_marks
@@ -57,13 +58,15 @@ def merge_review(
             renewed = _renewed_ids(obligations, versions, year, valuation_date, keep)
             draft.replace("obligations", update_matched(obligations, renewed, **marks))
             return
-        new = obligations.join(draft.read("obligations"), "obligation_id", "anti")
-        in_stored_form = draft.read("obligations").limit(0)
-        draft.append("obligations", in_stored_form.unionByName(new, allowMissingColumns=True))
+        if obligations is not None:
+            new = obligations.join(draft.read("obligations"), "obligation_id", "anti")
+            in_stored_form = draft.read("obligations").limit(0)
+            draft.append("obligations", in_stored_form.unionByName(new, allowMissingColumns=True))
         stored = draft.read("obligations")
         renewed = _renewed_ids(stored, versions, year, valuation_date, keep)
         flagged = narrowed_to(stored, renewed, "obligation_id").join(renewed, "obligation_id")
-        draft.replace_keys("obligations", renewed, flagged.withColumns(marks))
+        # The rewrite sorts its rows, for which Spark computes them twice.
+        draft.replace_keys("obligations", renewed, keep(flagged.withColumns(marks)))
 
 
 def flag_autorenewals(
@@ -108,10 +111,19 @@ def cumulative_exclusion_merge(
     obligations = read_table(spark, data_dir, "obligations").select("*", unreviewed)
     versions = read_table(spark, data_dir, "contract_versions")
     store = Store(spark, output_dir)
-    for year, valued_on in zip(years, valuation_dates):
-        if (review := f"{year} valued on {valued_on}") not in store.progress:
+    reviews = {f"{year} valued on {day}": (year, day) for year, day in zip(years, valuation_dates)}
+    pending = [review for review in reviews if review not in store.progress]
+    with working_tables(spark, "marked-versions") as keep:
+        unmatched = None
+        if len(pending) > 1:
+            # Their links take far more memory than their files suggest, so they are not broadcast.
+            versions = keep(_marked_versions(versions)).hint("merge")
+            unmatched = _never_matched(obligations)
+        for review in pending:
+            year, valued_on = reviews[review]
+            to_add = obligations if review == pending[0] else unmatched
             with store.commit() as draft:
-                merge_review(draft, obligations, versions, year, valued_on, review_year=F.lit(year))
+                merge_review(draft, to_add, versions, year, valued_on, review_year=F.lit(year))
                 draft.progress[review] = True
     return store.read("obligations").select("obligation_id", "review_year", *_MARKS)
 
@@ -186,6 +198,20 @@ def autorenewal_impact(
     )
 
 
+def _marked_versions(versions: DataFrame) -> DataFrame:
+    """The rows and columns of contract versions that a review of any date can use."""
+    markers = ["source", "batch_prog_id", "autorenew_ind", "autorenew"]
+    links = ["serial_id", "product_code", "issue_num", "item_id", "udac"]
+    marked = versions.where(contracts.has_autorenewal_marker())
+    return marked.select(*markers, *links, "status", "created_ts")
+
+
+def _never_matched(obligations: DataFrame) -> DataFrame | None:
+    """The lines without an id, if any. They alone still count as new once they are stored."""
+    without_id = obligations.where(F.isnull("obligation_id"))
+    return None if without_id.isEmpty() else without_id
+
+
 def _renewed_ids(
     obligations: DataFrame, versions: DataFrame, year: int, valuation_date: date, keep: Keep
 ) -> DataFrame:

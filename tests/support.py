@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ledgerloom.sources import store
+from ledgerloom.sources import scratch, store
 from ledgerloom.sources.files import create_text
 from ledgerloom.sources.schemas import SCHEMAS
 from ledgerloom.sqltext import sql_text
@@ -129,6 +129,23 @@ def rows_scanned(result):
     return sum(scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size()))
 
 
+def record_writes(monkeypatch, describe):
+    """A list that gets `describe(rows)` for all rows written to a store or a working table."""
+    described, to_store, to_scratch = [], store.Draft._write, scratch._write
+
+    def write_to_store(draft, table, rows, *arguments):
+        described.append(describe(rows))
+        return to_store(draft, table, rows, *arguments)
+
+    def write_to_scratch(rows, *arguments):
+        described.append(describe(rows))
+        return to_scratch(rows, *arguments)
+
+    monkeypatch.setattr(store.Draft, "_write", write_to_store)
+    monkeypatch.setattr(scratch, "_write", write_to_scratch)
+    return described
+
+
 def final_plan(result):
     """The physical plan as it was really run."""
     result.collect()

@@ -25,6 +25,7 @@ from tests.support import (
     arrow_table,
     assert_matches_sql,
     assert_same_rows,
+    record_writes,
     stop_before_commit,
     write_table,
 )
@@ -166,6 +167,32 @@ def test_reviews_resume_and_each_sees_what_the_last_one_left(spark, tmp_path):
     assert review().inputFiles() == resumed.inputFiles()
 
 
+def test_five_reviews_read_each_input_as_often_as_one(spark, awkward_dir, monkeypatch):
+    scanned = record_writes(monkeypatch, lambda rows: {Path(f).stem for f in rows.inputFiles()})
+    result = cumulative_exclusion_merge(spark, awkward_dir)
+    assert sum("contract_versions" in tables for tables in scanned) == 1
+    # One write takes the first review's open lines, the other is the stored copy.
+    assert sum("obligations" in tables for tables in scanned) == 2
+    assert_matches_sql(result, sql_text("cumulative_exclusion_merge"), awkward_dir)
+
+
+def test_reviews_give_the_same_in_one_run_as_in_several_even_on_odd_ids(spark, tmp_path):
+    later = obligation(2, order_code="G2", item_id="I2", revenue_start="20220101")
+    lines = [obligation(1, serial_id=5), later, later, obligation(None, order_code=None)]
+    by_item = contract_version(2, item_id="I2", autorenew_ind="Y", created_ts=datetime(2022, 6, 1))
+    by_serial = contract_version(1, serial_id=5, udac=None, batch_prog_id="BCUPDT")
+    write_table(tmp_path, "obligations", lines)
+    write_table(tmp_path, "contract_versions", [by_serial, by_item, by_item])
+
+    def review(years, out=None):
+        return cumulative_exclusion_merge(spark, tmp_path, years=years, output_dir=out).collect()
+
+    review([2021], tmp_path / "out")
+    at_once = review([2021, 2022, 2021])
+    assert_same_rows(at_once, review([2021, 2022], tmp_path / "out"))
+    assert {row[:2] for row in at_once} == {(1, 2021), (2, 2022), (None, None)}
+
+
 def test_a_recognition_run_that_is_stopped_and_repeated_posts_once(spark, awkward_dir, tmp_path):
     with stop_before_commit(2):
         revenue_recognition_run(spark, awkward_dir, output_dir=tmp_path)
