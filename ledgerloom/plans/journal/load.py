@@ -58,22 +58,22 @@ def _with_outcomes(counted: DataFrame, store: Store) -> DataFrame:
     is_parsed = F.col(UNPARSED).isNull() & all_present(
         "journal_id", "trans_id", "account_id", "batch_ts"
     )
-    first_outcome = (
+    is_first = F.col("copy_no") == 1
+    outcome = (
         F.when(~is_parsed, UNPARSABLE)
-        .when(F.col("seen_before"), "repeat")
+        .when(~is_first | F.col("seen_before"), "repeat")
         .when(F.col("activity_amt").isNull(), "no_amount")
         .when(has_bad_indicator(), "bad_indicator")
         .when(F.col("logical_acnt").isNull(), "no_logical_account")
         .when(~all_present(*REQUIRED_ATTRIBUTES), "no_account_type")
         .otherwise(LOADED)
     )
-    further_outcome = F.when(is_parsed, "repeat").otherwise(UNPARSABLE)
-    record = counted.drop("count").columns
-    first_copies = _mark_seen_before(counted, store).select(
-        *record, first_outcome.alias("outcome"), F.lit(1).alias("copies")
+    copies = F.when(is_first, 1).otherwise(F.col("count") - 1)
+    return (
+        _mark_seen_before(counted, store)
+        .withColumn("copy_no", F.explode(F.sequence(F.lit(1), F.least("count", F.lit(2)))))
+        .select(*counted.drop("count").columns, outcome.alias("outcome"), copies.alias("copies"))
     )
-    repeated = counted.where(F.col("count") > 1)
-    return first_copies.union(repeated.select(*record, further_outcome, F.col("count") - 1))
 
 
 def _mark_seen_before(records: DataFrame, store: Store) -> DataFrame:

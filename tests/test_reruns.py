@@ -15,9 +15,9 @@ from ledgerloom.plans.ledger.extracts import gl_posting_export
 from ledgerloom.plans.ledger.history import gl_monthly_backfill
 from ledgerloom.plans.revenue.inquiries import look_up_order, order_inquiry_table
 from ledgerloom.plans.revenue.releases import revenue_recognition_run
-from ledgerloom.sources.delimited import UNPARSED
+from ledgerloom.sources.delimited import UNPARSED, write_delimited
 from ledgerloom.sources.schemas import SCHEMAS
-from ledgerloom.sources.store import Store
+from ledgerloom.sources.store import Draft, Store
 from ledgerloom.sources.tables import read_table
 from ledgerloom.sqltext import sql_text
 from tests.rows import catch_all_rule, contract_version, invoice_line, journal_line, obligation
@@ -25,7 +25,10 @@ from tests.support import (
     arrow_table,
     assert_matches_sql,
     assert_same_rows,
+    frame,
     record_writes,
+    rows_scanned,
+    settings,
     stop_before_commit,
     write_table,
 )
@@ -253,3 +256,35 @@ def test_extracts_load_once_and_bad_rows_are_quarantined(spark, tmp_path):
     assert {text.strip() for text in kept_text} == set(junk.split())
     with pytest.raises(ValueError, match="b.csv"):
         load("b.csv", [good, no_amount, journal_line(3, activity_amt="20.00")])
+
+
+def test_lines_and_quarantine_each_scan_the_records_once(spark, tmp_path, monkeypatch):
+    lines = [*map(journal_line, range(100)), journal_line(1), journal_line(100, activity_amt=None)]
+    write_delimited(frame(spark, SCHEMAS["journal_lines"], lines), tmp_path / "inbox")
+    scanned, append = {}, Draft.append
+
+    def recording(draft, table, rows, *partition_by):
+        with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+            scanned[table] = rows_scanned(rows)
+        return append(draft, table, rows, *partition_by)
+
+    monkeypatch.setattr(Draft, "append", recording)
+    load_journal_extracts(spark, tmp_path / "inbox")
+    assert scanned == {"lines": 101, "quarantine": 101}
+
+
+def test_copies_of_faulty_lines_and_lines_of_many_months_are_all_counted(spark, tmp_path):
+    months = [datetime(2015 + n // 12, 1 + n % 12, 5) for n in range(40)]
+    lines = [journal_line(n, batch_ts=day, activity_sub_type="") for n, day in enumerate(months)]
+    faulty = [journal_line(50, cr_dr_ind=None), journal_line(None), journal_line(51, batch_ts=None)]
+    write_delimited(frame(spark, SCHEMAS["journal_lines"], lines + faulty * 3), tmp_path / "inbox")
+    assert_same_rows(
+        load_journal_extracts(spark, tmp_path / "inbox").collect(),
+        [
+            *((f"{day:%Y-%m}", "loaded", 1, 10, 0) for day in months),
+            ("2024-10", "bad_indicator", 1, 10, 1),
+            ("2024-10", "repeat", 2, 20, 2),
+            ("2024-10", "unparsable", 3, 30, 3),
+            (None, "unparsable", 3, 30, 3),
+        ],
+    )
